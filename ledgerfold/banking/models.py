@@ -1,0 +1,217 @@
+"""Models learned from the books: customer segments, closure and reversal risk, and a volume forecast."""
+
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerfold.banking import gold, silver
+from ledgerfold.banking.feeds import ACCOUNTS, KNOWN_TRANSACTION_TYPES, TRANSACTIONS
+from ledgerfold.functions import utc
+from ledgerfold.operators import cdc
+from ledgerfold.operators.combine import lookup, stack
+from ledgerfold.operators.learning import Scorecard, Segmentation
+from ledgerfold.session import literal_rows, materialize
+from ledgerfold.sources.tables import SnapshotTable
+
+# Each segment feature is the logarithm of 1 plus the size of a figure in the behaviour report.
+SEGMENT_FEATURES = {
+    "log_balance": "total_balance",
+    "log_accounts": "total_accounts",
+    "log_transactions": "total_transactions",
+    "log_amount": "avg_transaction_amount",
+}
+
+_CLOSURE_FEATURES = {
+    "log_balance": "ln(1 + balance)",
+    "usual_log_balance": "usual_log_balance",
+    "log_transaction_rate": "ln((1 + coalesce(transactions, 0)) / (20 + days_known))",
+    "log_recent_transactions": "ln(1 + coalesce(recent_transactions, 0))",
+    "log_idle_days": "ln(1 + least(idle_days, days_known, 60))",
+    "is_business": "account_type <=> 'BUSINESS'",
+    "is_savings": "account_type <=> 'SAVINGS'",
+    "is_fixed_term": "account_type <=> 'FIXED TERM'",
+}
+
+_REVERSAL_FEATURES = {
+    "is_posted": "status <=> 'POSTED'",
+    "is_withdrawal": "transaction_type <=> 'WITHDRAWAL'",
+    "is_card_payment": "merchant IS NOT NULL",
+    "at_night": "(hour < 6) IS TRUE",
+    "log_amount": "rint(4 * ln(1 + abs(amount))) / 4",
+    "merchant_lift": "rint(10 * merchant_lift) / 10",
+}
+
+# A merchant's reversal rate starts out as that of this many average card payments.
+_MERCHANT_PRIOR_PAYMENTS = 50
+
+
+def customer_segments(behavior: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
+    """Cluster the customers by k-means on their standardized features, and save the scaling and the centres."""
+    features = (f"log1p(abs(double(coalesce({figure}, 0)))) AS {name}" for name, figure in SEGMENT_FEATURES.items())
+    customers = materialize(behavior.selectExpr("customer_id", *features), "segment-features")
+    model = Segmentation.fit(customers, list(SEGMENT_FEATURES), segments)
+    model.save(behavior.sparkSession, model_path)
+    return customers.withColumn("segment", model.segment())
+
+
+def _with_features(rows: DataFrame, kept: Sequence[str], features: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*kept, *(f"double({value}) AS {name}" for name, value in features.items()))
+
+
+def closure_examples(kept_changes: DataFrame, ledger: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
+    """The accounts active at the cutoff: features from before it, and whether they `closed` in the horizon."""
+    days_ago = F.expr(f"({cutoff.timestamp()} - double(op_ts)) / 86400").alias("days_ago")
+    known = F.col("op_ts") < F.lit(cutoff)
+    closes = ~known & (F.col("op_ts") < F.lit(cutoff + horizon)) & F.expr("status <=> 'CLOSED'")
+    accounts = (
+        kept_changes.select("*", days_ago, known.alias("known"), closes.alias("closes"))
+        .groupBy("account_id")
+        .agg(
+            F.expr("max(struct(op_ts, is_delete, status, account_type, balance)) FILTER (WHERE known) AS state"),
+            F.expr("avg(ln(1 + balance)) FILTER (WHERE known) AS usual_log_balance"),
+            F.expr("max(days_ago) AS days_known"),
+            F.expr("any(closes) AS closed"),
+        )
+        .selectExpr("*", "state.*")
+    )
+    activity = (
+        ledger.where(known)
+        .select("account_id", days_ago)
+        .groupBy("account_id")
+        .agg(
+            F.expr("count(*) AS transactions"),
+            F.expr("count_if(days_ago <= 30) AS recent_transactions"),
+            F.expr("min(days_ago) AS idle_days"),
+        )
+    )
+    active = gold.open_accounts(cdc.without_deletes(accounts)).join(activity, "account_id", "left")
+    return _with_features(active, ["account_id", "closed"], _CLOSURE_FEATURES)
+
+
+def closure_risk(
+    account_changes: DataFrame,
+    ledger: DataFrame,
+    cutoff: datetime,
+    model_path: str,
+    horizon: timedelta = timedelta(days=60),
+) -> DataFrame:
+    """Score each account active at the cutoff for closing within the horizon, beside what happened.
+
+    The model learns from the same question asked one horizon earlier, whose answers were all known
+    at the cutoff. Nothing later influences a score.
+    """
+    needed = cdc.narrowed(account_changes, ACCOUNTS.spec, ["account_type", "balance", "status"])
+    kept = cdc.kept_changes(needed, ACCOUNTS.spec)
+    model = Scorecard.fit(closure_examples(kept, ledger, cutoff - horizon, horizon), list(_CLOSURE_FEATURES), "closed")
+    model.save(ledger.sparkSession, model_path)
+    accounts = closure_examples(kept, ledger, cutoff, horizon)
+    return accounts.select("account_id", "closed", model.probability().alias("score"))
+
+
+def reversal_risk(
+    raw: DataFrame, cutoff: datetime, model_path: str, settling: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """Score each transaction first inserted from the cutoff on for being reversed, beside what happened.
+
+    The model learns from transactions that had `settling` time to be reversed before the cutoff, and
+    only from reversals before it. The folder gets the scorecard and the merchants' track records.
+    """
+    transactions = materialize(_transaction_outcomes(raw), "reversal-examples")
+    past = transactions.where(F.col("op_ts") < F.lit(cutoff - settling)).withColumn(
+        "reversed", (F.col("reversed_at") < F.lit(cutoff)).eqNullSafe(True)
+    )
+    merchants = SnapshotTable(raw.sparkSession, f"{model_path}/merchants").replace(
+        past.where("merchant IS NOT NULL")
+        .groupBy("merchant")
+        .agg(F.expr("count(*) AS payments"), F.expr("count_if(reversed) AS reversals"))
+    )
+    usual_rate = merchants.selectExpr("(coalesce(sum(reversals), 0) + 1) / (coalesce(sum(payments), 0) + 2)").first()[0]
+
+    def examples(rows: DataFrame, own_payment: str, own_reversal: str) -> DataFrame:
+        rate = (
+            f"(reversals - {own_reversal} + {_MERCHANT_PRIOR_PAYMENTS * usual_rate}D) "
+            f"/ (payments - {own_payment} + {_MERCHANT_PRIOR_PAYMENTS})"
+        )
+        rated = lookup(rows, merchants, "merchant", "left").selectExpr(
+            "*", f"coalesce(ln({rate} / {usual_rate}D), 0) AS merchant_lift"
+        )
+        return _with_features(rated, ["transaction_id", "reversed"], _REVERSAL_FEATURES)
+
+    # A training example is left out of its own merchant's record, which would otherwise give its answer away.
+    training = examples(past, own_payment="1", own_reversal="int(reversed)")
+    model = Scorecard.fit(training, list(_REVERSAL_FEATURES), "reversed")
+    model.save(raw.sparkSession, model_path)
+    new = transactions.where(F.col("op_ts") >= F.lit(cutoff)).withColumnRenamed("ever_reversed", "reversed")
+    scored = examples(new, own_payment="0", own_reversal="0")
+    return scored.select("transaction_id", "reversed", model.probability().alias("score"))
+
+
+def _transaction_outcomes(raw: DataFrame) -> DataFrame:
+    """Each transaction as first inserted, with whether it was `ever_reversed` and `reversed_at` when."""
+    inserts = silver.ledger_entries(raw).where("op_ts IS NOT NULL")
+    first_seen = F.struct(
+        "op_ts",
+        "amount",
+        "status",
+        "transaction_type",
+        F.expr("nullif(upper(merchant), '') AS merchant"),
+        utc.hour("transaction_date").alias("hour"),
+    )
+    reversals = TRANSACTIONS.normalized(raw).where("op_type = 'U' AND status = 'REVERSED'")
+    events = [
+        inserts.select("transaction_id", first_seen.alias("inserted")),
+        reversals.selectExpr("transaction_id", "op_ts AS reversed_at"),
+    ]
+    return (
+        stack(events)
+        .where("transaction_id IS NOT NULL")
+        .groupBy("transaction_id")
+        .agg(
+            F.expr("min(inserted) AS inserted"),
+            F.expr("any(inserted IS NULL) AS ever_reversed"),
+            F.expr("min(reversed_at) AS reversed_at"),
+        )
+        .selectExpr("transaction_id", "inserted.*", "ever_reversed", "reversed_at")
+    )
+
+
+def daily_volume_forecast(ledger: DataFrame, start: date, days: int = 28, history_weeks: int = 16) -> DataFrame:
+    """Forecast daily transaction counts per type from `start` on, beside the actual counts.
+
+    The model is a straight trend times a factor for each weekday, fitted to the weeks before
+    `start`. It works on daily counts, so each window below holds one row per calendar day.
+    """
+    first, last = -7 * history_weeks, days - 1
+    counts = (
+        ledger.select("transaction_type", F.datediff(utc.day("transaction_date"), F.lit(start)).alias("step"))
+        .where(f"transaction_type IN {KNOWN_TRANSACTION_TYPES} AND step BETWEEN {first} AND {last}")
+        .withColumn("rows", F.lit(1))
+    )
+    calendar = literal_rows(ledger.sparkSession, zip(KNOWN_TRANSACTION_TYPES), "transaction_type string").selectExpr(
+        "*", f"explode(sequence({first}, {last})) AS step", "0 AS rows"
+    )
+    daily = stack([counts, calendar]).groupBy("transaction_type", "step").agg(F.sum("rows").alias("actual_count"))
+
+    of_type = "OVER (PARTITION BY transaction_type)"
+    of_weekday = "OVER (PARTITION BY transaction_type, pmod(step, 7))"
+    began = f"min(if(actual_count > 0, step, NULL)) {of_type}"
+    fitted = (
+        daily.selectExpr("*", f"if(step < 0 AND step >= {began}, actual_count, NULL) AS seen")
+        .selectExpr("*", f"coalesce(try_divide(avg(seen) {of_weekday}, avg(seen) {of_type}), 1) AS weekday_factor")
+        .selectExpr("*", "try_divide(seen, weekday_factor) AS level")
+        .selectExpr(
+            "*",
+            f"avg(level) {of_type} AS mean_level",
+            f"regr_avgx(level, step) {of_type} AS mean_step",
+            # A history shorter than the forecast says too little about the trend.
+            f"if(count(level) {of_type} >= {days}, regr_slope(level, step) {of_type}, 0) AS slope",
+        )
+    )
+    return fitted.where("step >= 0").selectExpr(
+        "transaction_type",
+        f"date_add(DATE '{start}', step) AS forecast_day",
+        "actual_count",
+        "greatest(0D, (mean_level + slope * (step - mean_step)) * weekday_factor) AS forecast_count",
+    )

@@ -1,0 +1,75 @@
+"""Folders on any file system that Spark can write to."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API. Names may be relative paths."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(location).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._files.exists(self._hadoop_path(self / name))
+
+    def names(self, within: str = "") -> list[str]:
+        """The sorted entries of this folder or a subfolder. A missing folder has none."""
+        if not self.holds(within):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self / within)))
+
+    def make(self, name: str = "") -> None:
+        """Create this folder or a subfolder, if it is missing."""
+        self._files.mkdirs(self._hadoop_path(self / name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        if self._files.exists(target):
+            raise FileExistsError(self / new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not rename {self / name} to {self / new_name}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small metadata file."""
+        stream = self._files.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small metadata file, which appears whole or not at all."""
+        with self.staged(name) as path:
+            stream = self._files.create(self._hadoop_path(path), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def staged(self, name: str) -> Iterator[str]:
+        """Lend a new private path to write to, and rename it to `name` if the block succeeds.
+
+        If the block fails, the private path is removed and nothing else is touched.
+        """
+        draft = f"staging-{uuid.uuid4().hex}"
+        try:
+            yield self / draft
+            self.rename(draft, name)
+        except Exception:
+            self._files.delete(self._hadoop_path(self / draft), True)
+            raise
