@@ -1,0 +1,68 @@
+"""Every ready-made job with an exact result gives the same columns and rows as its DuckDB statement."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from ledgerfold.operators.quality import RuleViolation
+from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
+from ledgerfold.plans import analyses, changes, checks, ingest, layers, runs, sql, streams, upkeep
+from tests import awkward
+from tests.support import assert_same_table, session_settings, stated
+
+JOBS = {
+    name: getattr(module, name)
+    for name in sql.names()
+    for module in (analyses, changes, checks, ingest, layers, runs, streams, upkeep)
+    if hasattr(module, name)
+}
+
+# As on a large cluster: some keys count as hot, and no table is small enough to broadcast.
+AT_SCALE = {HOT_KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def extract(request, spark):
+    if request.param == "sample":
+        yield str(request.getfixturevalue("data_root") / "sf0.01")
+    else:
+        with session_settings(spark, AT_SCALE):
+            yield request.getfixturevalue("awkward_extract")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, extract):
+    """The selected jobs' results. They run a few at a time, because each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_job_matches_its_statement"]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda job: job(spark, extract).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_job_matches_its_statement(name, extract, results):
+    assert_same_table(results[name].result(), stated(extract, name))
+
+
+@pytest.fixture(scope="module")
+def rule_breaking_extract(tmp_path_factory):
+    return awkward.write_extract(tmp_path_factory.mktemp("rule_breaking"), seed=2, size=50, breaks_fail_rules=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "rule"),
+    [
+        ("customer_bronze_clean", "valid_timestamp"),
+        ("customer_silver", "adult_customers"),
+        ("banking_cdc_flow", "valid_timestamp"),
+    ],
+)
+def test_guarded_jobs_stop_and_name_the_broken_rule(spark, rule_breaking_extract, name, rule):
+    with pytest.raises(RuleViolation, match=rule):
+        JOBS[name](spark, rule_breaking_extract)
+
+
+@pytest.mark.parametrize("name", ["active_customers", "quality_warn", "cdc_bootstrap_customers", "stream_cdc_scd2"])
+def test_other_jobs_carry_on_past_broken_fail_rules(spark, rule_breaking_extract, name):
+    assert_same_table(JOBS[name](spark, rule_breaking_extract).toArrow(), stated(rule_breaking_extract, name))
