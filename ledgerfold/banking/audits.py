@@ -1,133 +1,15 @@
-"""Checks on the feeds and the books: what arrived, what was set aside, and what does not add up."""
+"""Checks on the books: what the reports lose or count twice, and where they disagree with the source."""
 
-from datetime import date, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.banking import schemas, silver
-from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, Feed, birth_date_rules
-from ledgerfold.functions import json_lines, utc
+from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS
+from ledgerfold.functions import utc
 from ledgerfold.operators import cdc, quality
 from ledgerfold.operators.combine import differences, lookup, stack
-from ledgerfold.operators.quality import Action, Rule
-from ledgerfold.sources.tables import AppendTable
-
-# The column that each drop rule tests.
-_TESTED_COLUMNS = {
-    "valid_email": "email",
-    "valid_dob": "date_of_birth",
-    "valid_balance": "balance",
-    "valid_amount": "amount",
-}
-
-
-def file_lineage(raw: DataFrame, late_after: timedelta = timedelta(hours=48)) -> DataFrame:
-    """Per loaded file: its rows by operation, the period they cover, and how many were loaded late."""
-    delay = "unix_micros(_load_timestamp) - unix_micros(op_ts)"
-    return raw.groupBy(F.col("_file_name").alias("file_name")).agg(
-        F.expr("min(_load_timestamp) AS loaded_at"),
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(op_type = 'I') AS inserts"),
-        F.expr("count_if(op_type = 'U') AS updates"),
-        F.expr("count_if(op_type = 'D') AS deletes"),
-        F.expr("count_if((op_type IN ('I', 'U', 'D')) IS NOT TRUE) AS other_ops"),
-        F.expr("min(op_ts) AS first_op_ts"),
-        F.expr("max(op_ts) AS last_op_ts"),
-        F.expr(f"count_if({delay} > {late_after // timedelta(microseconds=1)}) AS late_rows"),
-    )
-
-
-def business_rules(feed: Feed, today: date) -> list[Rule]:
-    """A feed's bronze and silver rules as one list over its normalized changes, each seeing its usual rows."""
-    staged = quality.in_sequence(feed.rules, silver.rules(feed, today))
-    return [rule for rule in staged if rule.name != feed.spec.placement_rule.name]
-
-
-def rule_counts(feed: Feed, raw: DataFrame, today: date) -> DataFrame:
-    """Checked and violating rows for each of a feed's rules, by the `dataset` it guards, in one pass."""
-    in_bronze = F.col("rule_name").isin([rule.name for rule in feed.rules])
-    dataset = F.when(in_bronze, f"{feed.entity}_bronze_clean").otherwise(f"{feed.entity}_silver")
-    return quality.report(feed.normalized(raw), business_rules(feed, today)).select(dataset.alias("dataset"), "*")
-
-
-def offending_values(feed: Feed, quarantine: DataFrame) -> DataFrame:
-    """Each quarantined change with its rule and, as text, the value that the rule rejected."""
-    cases = "".join(
-        f"WHEN '{rule}' THEN string({column}) " for rule, column in _TESTED_COLUMNS.items() if column in feed.record.names
-    )
-    return quarantine.selectExpr(
-        "rule_name",
-        f"{feed.key} AS record_id",
-        f"CASE rule_name {cases} END AS bad_value",
-        "op_type",
-        "op_ts",
-        "_file_name",
-    )
-
-
-def admit_deliveries(raw: DataFrame, today: date, target: AppendTable, log: AppendTable, label: str) -> None:
-    """Append the customer files that break no fail rule, each whole, and log the verdict on every file."""
-    drops_first = sorted([*CUSTOMERS.rules, *birth_date_rules(today)], key=lambda rule: rule.action is Action.FAIL)
-    rules = [rule.only_where(f"op_type IN {CUSTOMERS.operations}") for rule in drops_first]
-    log.append(quality.verdicts(raw, rules, by="_file_name"), label)
-    accepted = log.read(label).where("accepted").select("_file_name")
-    candidates = quality.passing(CUSTOMERS.normalized(raw), rules)
-    target.append(lookup(candidates, accepted, "_file_name", "left_semi"), label)
-
-
-def delivery_report(verdicts: DataFrame, published: DataFrame) -> DataFrame:
-    """The verdict on each customer file, beside the number of its rows that are really in the target."""
-    found = published.groupBy("_file_name").agg(F.count("*").alias("found"))
-    failed = "map_from_arrays(rule_counts.rule_name, rule_counts.failed_rows)"
-    return verdicts.join(found, "_file_name", "left").selectExpr(
-        "_file_name AS file_name",
-        "row_count",
-        f"{failed}['valid_timestamp'] AS missing_timestamps",
-        f"{failed}['adult_customers'] AS minors",
-        "accepted",
-        "coalesce(found, 0) AS published_rows",
-    )
-
-
-def repaired_transactions(raw: DataFrame) -> DataFrame:
-    """The transaction changes whose rescued data gives back an amount, a date or the `channel` field.
-
-    Amounts may carry $ signs and commas, and dates may be written day first. A value that the row
-    already has is never overwritten. The rows keep all their columns, so they can be replayed.
-    """
-    readings = F.struct(
-        json_lines.object_fields("_rescued_data").alias("_texts"),
-        json_lines.unquoted_fields("_rescued_data").alias("_unquoted"),
-    )
-    amount, moment, channel = (
-        f"if(_unquoted['{name}'] = '', _texts['{name}'], NULL)" for name in ("amount", "transaction_date", "channel")
-    )
-    day_first = r"r'\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z'"
-    texts = (
-        raw.where("_rescued_data IS NOT NULL")
-        # Spark pushes no filter through a generator, so the JSON is not parsed again for the filter below.
-        .select("*", F.inline(F.array(readings)))
-        .selectExpr(
-            "*",
-            rf"regexp_extract(translate({amount}, '$,', ''), r'\A-?[\d.]+\z', 0) AS _amount_text",
-            f"regexp_replace(regexp_extract({moment}, {day_first}, 0), {day_first}, '$3-$2-$1 $4') AS _moment_text",
-        )
-    )
-    recovered = texts.selectExpr(
-        *raw.columns,
-        f"if(amount IS NULL, {json_lines.fitted('_amount_text', schemas.MONEY)}, NULL) AS _amount",
-        f"if(transaction_date IS NULL, {json_lines.fitted('_moment_text', schemas.TIME)}, NULL) AS _moment",
-        f"{channel} AS channel",
-    ).where("_amount IS NOT NULL OR _moment IS NOT NULL OR channel IS NOT NULL")
-    return recovered.withColumns(
-        {
-            "amount": F.coalesce("amount", "_amount"),
-            "transaction_date": F.coalesce("transaction_date", "_moment"),
-            "amount_repaired": F.isnotnull("_amount"),
-            "date_repaired": F.isnotnull("_moment"),
-        }
-    ).drop("_amount", "_moment")
 
 
 def orphan_transactions(ledger: DataFrame, account_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
@@ -164,6 +46,7 @@ def duplicate_transactions(ledger: DataFrame) -> DataFrame:
     A plain count finds the few repeated ids first, so the costly distinct counts see only their rows.
     """
     repeated = ledger.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
+    original = "min(struct(_load_timestamp, amount))"
     return (
         lookup(ledger, repeated, "transaction_id", "left_semi")
         .groupBy("transaction_id")
@@ -173,7 +56,7 @@ def duplicate_transactions(ledger: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT _file_name) AS distinct_files"),
             F.expr("min(_load_timestamp) AS first_loaded_at"),
             F.expr("max(_load_timestamp) AS last_loaded_at"),
-            F.expr("cast(sum(amount) - min(struct(_load_timestamp, amount)).amount AS decimal(25, 2)) AS excess_amount"),
+            F.expr(f"cast(sum(amount) - {original}.amount AS decimal(25, 2)) AS excess_amount"),
         )
     )
 
@@ -225,6 +108,16 @@ def reconcile_accounts(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def account_corrections(snapshot: DataFrame, accounts: DataFrame, taken_at: datetime) -> DataFrame:
+    """The changes, dated at the snapshot, that bring the state built from the feed into line with the source.
+
+    They have the shape of the account feed, so they can be applied like any others. That repairs lost
+    changes without loading the whole snapshot again. The drop rules still apply to them.
+    """
+    corrections = cdc.changes_between(accounts, ACCOUNTS.tidy(snapshot), [ACCOUNTS.key])
+    return corrections.withColumns({name: F.lit(taken_at) for name in schemas.CHANGE_TIMES.names})
+
+
 def reconcile_ledger(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     """Daily control totals of a source snapshot and the ledger, with the rows that each side lacks."""
     day = utc.day("transaction_date").alias("transaction_day")

@@ -1,18 +1,26 @@
-"""Looking back in time: audit trails, month-end states and transactions in the setting of their day."""
+"""Looking back in time: audit trails, monthly balances and transactions in the setting of their day."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, Feed
+from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc
-from ledgerfold.operators.timeline import join_as_of
 from ledgerfold.session import materialize
 
 AUDITED_FIELDS = ("first_name", "last_name", "email", "phone", "address", "date_of_birth")
 
+# What a transaction is told about its account and the owner, and the column that each detail comes from.
+_ACCOUNT_DETAILS = {
+    "account_type": "account_type",
+    "account_status": "status",
+    "account_balance": "balance",
+    "customer_id": "customer_id",
+}
+_OWNER_DETAILS = {"last_name": "last_name", "email": "email", "customer_valid_from": "op_ts"}
+
 
 def customer_field_changes(changes: DataFrame) -> DataFrame:
     """One row for each field that a customer's version changed, with its old and new value as text."""
@@ -63,24 +71,40 @@ def month_end_balances(changes: DataFrame, first_month: date, last_month: date)
     )
 
 
-def transactions_as_of(ledger: DataFrame, account_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
-    """Each ledger row with the account state and the owner's version that were valid when it took place."""
-    accounts = _states(
-        ACCOUNTS,
-        account_changes,
-        account_type="account_type",
-        account_status="status",
-        account_balance="balance",
-        customer_id="customer_id",
+def average_monthly_balances(changes: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """Each account's lowest, highest and time-weighted mean balance per UTC month, between two instants.
+
+    Interest and fee waivers go by these rather than by the month-end figure. `open_seconds` tells for
+    how much of the month the account existed.
+    """
+    versions = cdc.history(cdc.narrowed(changes, ACCOUNTS.spec, ["balance"]), ACCOUNTS.spec)
+    held = versions.select(
+        "account_id",
+        "balance",
+        F.greatest("valid_from", F.lit(since)).alias("held_from"),
+        F.least("valid_to", F.lit(until)).alias("held_to"),
+    ).where("held_from < held_to")
+    months = F.explode(F.sequence(utc.month("held_from"), utc.month("held_to"), F.expr("INTERVAL 1 MONTH")))
+    end = F.least("held_to", utc.midnight(F.add_months("month_start", 1)))
+    start = F.greatest("held_from", utc.midnight(F.col("month_start")))
+    return (
+        held.withColumn("month_start", months)
+        .withColumn("micros", F.unix_micros(end) - F.unix_micros(start))
+        .where("micros > 0")
+        .groupBy("account_id", "month_start")
+        .agg(
+            F.expr("sum(micros) div 1000000 AS open_seconds"),
+            F.expr("min(balance) AS lowest_balance"),
+            F.expr("max(balance) AS highest_balance"),
+            # Whole cents, rounded down. Decimal division would round twice at this precision.
+            F.expr("cast(sum(balance * micros) div (sum(micros) * 0.01) * 0.01 AS decimal(15, 2)) AS average_balance"),
+        )
     )
-    owners = _states(CUSTOMERS, customer_changes, last_name="last_name", email="email", customer_valid_from="op_ts")
-    entries = ledger.selectExpr("transaction_id", "account_id", "transaction_date", "amount")
-    with_account = join_as_of(entries, accounts, "account_id", at="transaction_date", since="op_ts")
-    return join_as_of(materialize(with_account, "as-of"), owners, "customer_id", at="transaction_date", since="op_ts")
 
 
-def _states(feed: Feed, changes: DataFrame, **columns: str) -> DataFrame:
-    """The renamed columns in force from each kept change on. After a delete they are all null."""
-    kept = cdc.kept_changes(cdc.narrowed(changes, feed.spec, list(columns.values())), feed.spec)
-    values = (f"if(is_delete, NULL, {source}) AS {name}" for name, source in columns.items())
-    return kept.selectExpr(feed.key, "op_ts", *values)
+def transactions_as_of(ledger: DataFrame, account_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
+    """Each ledger row with the account state and the owner's version that were valid when it took place."""
+    entries = ledger.selectExpr("transaction_id", "account_id", "transaction_date", "amount")
+    with_account = cdc.join_as_of(entries, account_changes, ACCOUNTS.spec, "transaction_date", _ACCOUNT_DETAILS)
+    stored = materialize(with_account, "as-of")
+    return cdc.join_as_of(stored, customer_changes, CUSTOMERS.spec, "transaction_date", _OWNER_DETAILS)

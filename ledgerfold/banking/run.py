@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from ledgerfold.functions import utc
 from ledgerfold.operators import cdc, quality
 from ledgerfold.operators.quality import Rule
 from ledgerfold.session import side_by_side
+from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.landing import stream_lines
+from ledgerfold.sources.snapshot import Source, land_snapshot
 from ledgerfold.streaming import writers
 from ledgerfold.streaming.flows import AfterWrite, BatchWriter, Flow, FlowChain, Runner
 
@@ -62,12 +65,22 @@ class BankingRun:
         A protected table is only brought up to date. Tables are reset from gold backwards, so that a
         stop halfway never leaves a table that would take a rebuilt source for new rows.
         """
+        for feed in FEEDS:
+            self.tables.raw(feed).require_columns()
         reset = [name for name in reversed(DERIVED) if self.tables[name].reset_allowed]
         for name in reset:
             self.tables[name].reset()
         self.derive()
         return reset
 
+    def seed(self, source: Source, taken_at: datetime) -> None:
+        """Land a snapshot of the source database as inserts, for the next update to take in."""
+
+        def land(feed: Feed) -> None:
+            land_snapshot(source.read(self.spark, feed.name), self.settings.sources[feed.name], taken_at)
+
+        side_by_side(self.spark, land, FEEDS)
+
     def load_history(self, raw: Mapping[Feed, DataFrame], label: str) -> None:
         """Add changes that are already typed to the raw histories, once per label."""
         side_by_side(self.spark, lambda feed: self.tables.raw(feed).append(raw[feed], label), raw)
@@ -98,19 +111,20 @@ class BankingRun:
 
     def ingest(self, feed: Feed) -> Flow:
         """Start the flow from a feed's landing folder into its raw history."""
-        table = self.tables.raw(feed)
+        table, landing = self.tables.raw(feed), self.settings.sources.get(feed.name)
+        if not landing or not Folder(self.spark, landing).holds(""):
+            raise FileNotFoundError(f"The sources setting names no existing folder for {feed.name}: {landing}")
         table.declare(feed.raw_schema)
 
         def write(lines: DataFrame, label: str) -> None:
             writers.append_json(table, lines, label, {"_load_timestamp": F.lit(self.settings.now())})
 
-        lines = stream_lines(self.spark, self.settings.sources[feed.name], **self._batch_limit)
-        return self._runner.start(lines, table, write)
+        return self._runner.start(stream_lines(self.spark, landing, **self._batch_limit), table, write)
 
     def clean(self, feed: Feed, raw: DataFrame | None = None) -> Flow:
         """Start the flow into a feed's cleaned table, from its raw history or from another raw stream."""
         table = self.tables.cleaned(feed)
-        changes = feed.normalized(self._raw_stream(feed) if raw is None else raw)
+        changes = feed.normalized(self.raw_stream(feed) if raw is None else raw)
         rules = self._enforced(feed.cleaning_rules(self.settings.key_only_deletes))
         table.declare(changes.schema)
         return self._runner.start(changes, table, lambda rows, label: writers.append_checked(table, rows, label, rules))
@@ -151,9 +165,13 @@ class BankingRun:
         side_by_side(self.spark, lambda refresh: refresh(), [customer_reports, daily_report])
         tables.publish()
 
+    def raw_stream(self, feed: Feed) -> DataFrame:
+        """Follow the declared columns of a feed's raw history."""
+        return self.tables.raw(feed).stream(**self._batch_limit).selectExpr(*feed.raw_schema.names)
+
     def inspection_view(self, raw: DataFrame | None = None) -> DataFrame:
         """Offer the raw customer stream, narrowed for inspection, as the view `customer_bronze_validate`."""
-        changes = self._raw_stream(CUSTOMERS) if raw is None else raw
+        changes = self.raw_stream(CUSTOMERS) if raw is None else raw
         changes.selectExpr(*INSPECTED_COLUMNS).createOrReplaceTempView("customer_bronze_validate")
         return self.spark.table("customer_bronze_validate")
 
@@ -167,9 +185,6 @@ class BankingRun:
 
         side_by_side(self.spark, advance, FEEDS)
 
-    def _raw_stream(self, feed: Feed) -> DataFrame:
-        return self.tables.raw(feed).stream(**self._batch_limit).selectExpr(*feed.raw_schema.names)
-
     def _enforced(self, rules: list[Rule]) -> list[Rule]:
         return rules if self.settings.stop_on_failure else quality.lenient(rules)
 

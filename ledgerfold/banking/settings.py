@@ -18,9 +18,9 @@ class Settings:
     sources: the landing folder of each feed, by its name: customers, accounts or transactions.
     namespace: the catalog database in which the tables are published.
     clock: a fixed time for stamps and for "today". By default each batch reads the real time.
-    interval: how often flows look for new files in always-on mode, such as "30 seconds".
+    interval: how often flows look for new rows in always-on mode, such as "30 seconds". A file passes
+        three flows, so it reaches silver within about three intervals.
     max_bytes_per_batch: splits a large backlog into batches that each keep their progress, such as "500g".
-    key_buckets: into how many buckets new customer and account tables hash their keys.
     key_only_deletes: exempt deletes from the drop rules, for a source whose deletes carry only the key.
     stop_on_failure: whether a broken fail rule stops the run. If not, it is only counted.
     """
@@ -32,20 +32,19 @@ class Settings:
     clock: datetime | None = None
     interval: str | None = None
     max_bytes_per_batch: str | None = None
-    key_buckets: int = 8
     key_only_deletes: bool = False
     stop_on_failure: bool = True
 
     def __post_init__(self) -> None:
         if self.clock is not None and self.clock.tzinfo is None:
             raise ValueError("clock needs a time zone")
-        if self.key_buckets < 1:
-            raise ValueError("key_buckets must be at least 1")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Settings":
         """Read the settings from a JSON object with the same names. `clock` is an ISO timestamp."""
         values = json.loads(Path(path).read_text(encoding="utf-8"))
+        if not isinstance(values, dict):
+            raise ValueError("the settings must be a JSON object")
         if values.get("clock"):
             values["clock"] = utc.instant(values["clock"])
         return cls(**values)

@@ -108,10 +108,6 @@ class Warehouse:
     def _open(self, name: str) -> StoredTable:
         dataset = DATASETS[name]
         properties = {"quality": dataset.quality} | ({RESET_ALLOWED: "false"} if dataset.protected else {})
-        arrangement = (
-            {"keys": [dataset.key], "buckets": self._settings.key_buckets}
-            if dataset.key
-            else {"partition_by": dataset.partition_by}
-        )
+        arrangement = {"keys": [dataset.key]} if dataset.key else {"partition_by": dataset.partition_by}
         path = f"{self._settings.storage}/{name}"
         return dataset.kind(self.spark, path, comment=dataset.comment, properties=properties, **arrangement)

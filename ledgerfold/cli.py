@@ -1,94 +1,159 @@
-"""The command line: `python -m ledgerfold <command> --settings <file>`."""
+"""The command line: `python -m ledgerfold <command>`."""
 
 import argparse
+import json
 import signal
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 from threading import Event
 
 from pyspark.sql import functions as F
 
+from ledgerfold.banking.feeds import ACCOUNTS, FEEDS
+from ledgerfold.banking.monitors import MONITORS, EnrichedTransactions
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.banking.settings import Settings
+from ledgerfold.functions import utc
 from ledgerfold.operators.quality import RuleViolation
+from ledgerfold.plans.registry import JOBS
 from ledgerfold.session import build_session
+from ledgerfold.sources.snapshot import ExportedSource, JdbcSource
+from ledgerfold.sources.tables import MissingTable
 
 _DEFAULT_INTERVAL = "1 minute"
-_SHOWN_ROWS = 1000
 
+# More than there are tables or rules.
+_LISTED_ROWS = 100
 
-def _update(run: BankingRun, _: argparse.Namespace) -> None:
-    """take the files that have arrived through every table, then stop"""
-    run.update()
 
+def _run(arguments: argparse.Namespace, interval: str | None = None) -> BankingRun:
+    return BankingRun(build_session(), replace(arguments.settings, interval=interval))
 
-def _serve(run: BankingRun, arguments: argparse.Namespace) -> None:
-    """keep the flows running and the reports fresh until interrupted"""
-    stop = Event()
+
+def _update(arguments: argparse.Namespace) -> None:
+    _run(arguments).update()
+
+
+def _serve(arguments: argparse.Namespace) -> None:
+    run, stop = _run(arguments, arguments.settings.interval or _DEFAULT_INTERVAL), Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
     run.serve(stop, arguments.report_seconds)
 
 
-def _full_refresh(run: BankingRun, _: argparse.Namespace) -> None:
-    """rebuild every derived table from the raw history"""
-    print("Reset and rebuilt:", ", ".join(sorted(run.full_refresh())))
+def _full_refresh(arguments: argparse.Namespace) -> None:
+    print("Reset and rebuilt:", ", ".join(sorted(_run(arguments).full_refresh())))
+
+
+def _seed(arguments: argparse.Namespace) -> None:
+    if arguments.export:
+        source = ExportedSource(arguments.export)
+    else:
+        keys = {feed.name: feed.key for feed in FEEDS}
+        source = JdbcSource(arguments.jdbc_url, keys, properties=arguments.jdbc_properties)
+    _run(arguments).seed(source, arguments.taken_at)
+
+
+def _monitor(arguments: argparse.Namespace) -> None:
+    run = _run(arguments)
+    monitor = MONITORS[arguments.name](run.spark, run.settings)
+    if isinstance(monitor, EnrichedTransactions):
+        monitor.refresh_context(run.tables.silver(ACCOUNTS).read(), run.tables["customer_summary_gold"].read())
+    monitor.start(run.raw_stream(monitor.feed)).wait()
+    monitor.read().show()
 
 
-def _tables(run: BankingRun, _: argparse.Namespace) -> None:
-    """publish the tables in the catalog and list them"""
-    run.tables.publish()
-    run.tables.inventory().orderBy("dataset").show(_SHOWN_ROWS, truncate=False)
+def _tables(arguments: argparse.Namespace) -> None:
+    tables = _run(arguments).tables
+    tables.publish()
+    tables.inventory().orderBy("dataset").show(_LISTED_ROWS, truncate=False)
 
 
-def _quality(run: BankingRun, _: argparse.Namespace) -> None:
-    """show how many rows each rule has checked and how many violated it"""
+def _quality(arguments: argparse.Namespace) -> None:
     rules = ["dataset", "rule_name", "rule_action"]
-    totals = (F.sum(name).alias(name) for name in ("checked_rows", "failed_rows"))
-    run.tables.quality_log().groupBy(*rules).agg(*totals).orderBy(*rules).show(_SHOWN_ROWS, truncate=False)
+    sums = (F.sum(name).alias(name) for name in ("checked_rows", "failed_rows"))
+    _run(arguments).tables.quality_log().groupBy(*rules).agg(*sums).orderBy(*rules).show(_LISTED_ROWS, truncate=False)
 
 
-def _superseded(run: BankingRun, _: argparse.Namespace) -> None:
-    """list the folders that no table reads any more, for a storage clean-up"""
-    for folder in run.tables.superseded():
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in _run(arguments).tables.superseded():
         print(folder)
 
 
-_COMMANDS = {
-    "update": _update,
-    "serve": _serve,
-    "full-refresh": _full_refresh,
-    "tables": _tables,
-    "quality": _quality,
-    "superseded": _superseded,
-}
+def _jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name}: {job.__doc__.splitlines()[0]}")
+
+
+def _job(arguments: argparse.Namespace) -> None:
+    result = JOBS[arguments.name](build_session(), arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+
+
+def _file_argument(read: Callable[[Path], object]) -> Callable[[str], object]:
+    """An argument type that reads a file, and reports any trouble with it as a usage error."""
+
+    def convert(path: str) -> object:
+        try:
+            return read(Path(path))
+        except (OSError, TypeError, ValueError) as problem:
+            raise argparse.ArgumentTypeError(f"cannot use {path}: {problem}") from problem
+
+    return convert
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerfold", description="Keep the banking warehouse up to date.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, action in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__)
-        command.add_argument("--settings", required=True, help="a JSON file of run settings")
-        if action is _serve:
-            command.add_argument("--report-seconds", type=float, default=900, help="pause between report refreshes")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    update = command("update", _update, "take the files that have arrived through every table, then stop")
+    serve = command("serve", _serve, "keep the flows running and the reports fresh until interrupted")
+    refresh = command("full-refresh", _full_refresh, "rebuild every derived table from the raw history")
+    seed = command("seed", _seed, "land a snapshot of the source database as inserts")
+    monitor = command("monitor", _monitor, "bring a monitor's table up to date with the raw history")
+    tables = command("tables", _tables, "publish the tables in the catalog and list them")
+    quality = command("quality", _quality, "show how many rows each rule has checked and how many violated it")
+    superseded = command("superseded", _superseded, "list the folders that no table reads, for a storage clean-up")
+    command("jobs", _jobs, "list the ready-made jobs")
+    job = command("job", _job, "run a ready-made job on an extract")
+
+    settings = _file_argument(Settings.from_file)
+    for on_warehouse in (update, serve, refresh, seed, monitor, tables, quality, superseded):
+        on_warehouse.add_argument("--settings", required=True, type=settings, help="a JSON file of run settings")
+
+    serve.add_argument("--report-seconds", type=float, default=900, help="pause between report refreshes")
+
+    seed.add_argument("--taken-at", required=True, type=utc.instant, help="the ISO time of the snapshot")
+    origin = seed.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--export", help="the path of each table's Parquet export, with {table} for its name")
+    origin.add_argument("--jdbc-url", help="the source database")
+    properties = _file_argument(lambda path: json.loads(path.read_text(encoding="utf-8")))
+    seed.add_argument("--jdbc-properties", type=properties, default={}, help="a JSON file of connection properties")
+
+    monitor.add_argument("name", choices=MONITORS)
+
+    job.add_argument("name", choices=JOBS, metavar="name", help="one of those that `jobs` lists")
+    job.add_argument("--data", required=True, help="the folder of the extract")
+    job.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if an update breaks a fail rule."""
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    try:
-        settings = Settings.from_file(arguments.settings)
-    except (OSError, TypeError, ValueError) as problem:
-        parser.error(f"cannot use {arguments.settings}: {problem}")
-    interval = (settings.interval or _DEFAULT_INTERVAL) if arguments.command == "serve" else None
-    run = BankingRun(build_session(), replace(settings, interval=interval))
+    """Run a command. The exit status is 1 if an update breaks a fail rule, or a table or folder is missing."""
+    arguments = _parser().parse_args(argv)
     try:
-        _COMMANDS[arguments.command](run, arguments)
-    except RuleViolation as violation:
-        print(violation, file=sys.stderr)
+        arguments.action(arguments)
+    except (RuleViolation, MissingTable, FileNotFoundError) as problem:
+        print(problem, file=sys.stderr)
         return 1
     return 0

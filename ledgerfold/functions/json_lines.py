@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ledgerfold.functions.sql import string
 
 # The token shapes of JSON.
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_STRING = r'(?>"[^"\\]*(?:\\.[^"\\]*+)*+")'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _WHOLE_NUMBER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
 

@@ -32,3 +32,8 @@ def month(column: str) -> Column:
 def hour(column: str) -> Column:
     """The UTC hour, 0 to 23, of a timestamp column."""
     return F.expr(f"int(pmod(unix_seconds({identifier(column)}), 86400) div 3600)")
+
+
+def midnight(day: Column) -> Column:
+    """The instant at which a UTC day begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)

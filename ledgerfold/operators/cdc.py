@@ -4,13 +4,14 @@ Every change carries the whole record. The sequence column alone orders a key's
 results do not depend on arrival order, batch boundaries or repeats.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import identifier
+from ledgerfold.operators.combine import differences, stack
 from ledgerfold.operators.quality import Action, Rule
 from ledgerfold.operators.timeline import Running, Timeline, along_timelines
 
@@ -60,14 +61,18 @@ def _payload(changes: DataFrame, spec: ChangeSpec) -> list[str]:
     return [name for name in changes.columns if name not in envelope]
 
 
+def _precedence(changes: DataFrame, spec: ChangeSpec) -> list[str]:
+    """The columns by which a key's changes are compared, so that the greatest one is the last."""
+    return [spec.sequence, *spec.tie_breakers, IS_DELETE, *_payload(changes, spec)]
+
+
 def last_changes(changes: DataFrame, spec: ChangeSpec, per: Sequence[str] = ()) -> DataFrame:
     """The winning change of each key, or of each key and value of `per`. Deletes are included.
 
     This is an aggregate, so a hot key shrinks to one row per input partition before the shuffle.
     """
     groups = [*spec.keys, *per]
-    precedence = [spec.sequence, *spec.tie_breakers, IS_DELETE, *_payload(changes, spec)]
-    ranked = ", ".join(identifier(name) for name in precedence if name not in groups)
+    ranked = ", ".join(identifier(name) for name in _precedence(changes, spec) if name not in groups)
     winners = changes.groupBy(*groups).agg(F.expr(f"max(struct({ranked})) AS _winner"))
     return winners.selectExpr(
         *(identifier(name) if name in groups else f"_winner.{identifier(name)}" for name in changes.columns)
@@ -112,6 +117,28 @@ def valid_at(versions: DataFrame, instant: object) -> DataFrame:
     return versions.where((F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at)))
 
 
+def join_as_of(facts: DataFrame, changes: DataFrame, spec: ChangeSpec, at: str, added: Mapping[str, str]) -> DataFrame:
+    """Give every fact columns of its key's record as that stood at the fact's instant `at`.
+
+    `added` maps each new column to the record's column. All are null if the record did not exist at
+    the time. Facts and changes are merged in time order rather than joined, so a key's facts are
+    never paired with all of its changes.
+    """
+    needed = narrowed(changes, spec, list(added.values()))
+    change = F.struct(*_precedence(needed, spec))
+    packed = needed.select(*spec.keys, F.col(spec.sequence).alias(at), change.alias("_change"))
+    values = [
+        f"if(_last.{IS_DELETE}, NULL, _last.{identifier(source)}) AS {identifier(name)}"
+        for name, source in added.items()
+    ]
+
+    def carry_changes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        matched = timeline.running(rows, _last=Running("max", "_change")).where("_change IS NULL")
+        return matched.selectExpr(*map(identifier, facts.columns), *values)
+
+    return along_timelines(stack([facts, packed]), spec.keys, at, carry_changes)
+
+
 def retained(changes: DataFrame, spec: ChangeSpec, horizon: object) -> DataFrame:
     """The shortest log that gives the same state at every instant from the horizon on.
 
@@ -213,3 +240,13 @@ def overtaken(feed: DataFrame, spec: ChangeSpec, arrival: str) -> DataFrame:
 
     arrivals = feed.where(spec.placement_rule.condition).select(*spec.keys, spec.sequence, arrival)
     return along_timelines(arrivals, spec.keys, arrival, compare)
+
+
+def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that turn one state of a keyed table into another: the columns of `new`, and `op_type`.
+
+    An insert (I) or update (U) carries the new record, and a delete (D) the old one.
+    """
+    compared = [name for name in new.columns if name not in keys]
+    found = differences(old.select(*new.columns), new, keys, compared, added="I", removed="D", changed="U")
+    return found.selectExpr("coalesce(new, old) AS record", "difference AS op_type").select("record.*", "op_type")

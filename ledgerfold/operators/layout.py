@@ -11,31 +11,21 @@ from ledgerfold.operators.combine import join_null_safe, stack
 from ledgerfold.session import materialize
 
 
-def _row_hash(rows: DataFrame, *extra: str) -> str:
-    """SQL for a hash of the whole row. Spark's hash skips nulls, so each column also gives a null flag."""
-    parts = list(extra)
-    for column in rows.schema:
-        name = identifier(column.name)
-        is_plain = isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
-        parts += [name if is_plain else f"to_json({name})", f"{name} IS NULL"]
-    return f"xxhash64({', '.join(parts)})"
-
-
 def spread_for_files(rows: DataFrame, folders: Sequence[str], rows_per_file: int) -> DataFrame:
     """Shuffle rows for a write that is partitioned by `folders` and limited to `rows_per_file`.
 
     A folder that needs n files is dealt out over n lanes, so a folder with a third of all rows is
-    written by many tasks. Each lane leaves at most one part-filled file, which keeps a folder
-    under twice the fewest possible files. The lane depends on a row's values and input partition,
-    so identical rows spread out too, and a retried task deals the same way.
+    written by many tasks. Each lane leaves at most one part-filled file, which keeps a folder under
+    twice the fewest possible files. Rows are dealt by input partition: identical rows spread out
+    too, neighbours stay together and compress well, and a retried task deals the same way.
     """
     lanes = rows.groupBy(*folders).agg(F.expr(f"ceil(count(*) / {rows_per_file}) AS _lanes"))
-    hashed = rows.selectExpr("*", f"{_row_hash(rows, 'spark_partition_id()')} AS _hash")
+    placed = rows.withColumn("_origin", F.spark_partition_id())
     if folders:
-        dealt = join_null_safe(hashed, materialize(lanes, "file-lanes"), folders, "left")
+        dealt = join_null_safe(placed, materialize(lanes, "file-lanes"), folders, "left")
     else:
-        dealt = hashed.withColumn("_lanes", F.lit(max(lanes.first()["_lanes"], 1)))
-    return dealt.repartition(*folders, F.pmod("_hash", "_lanes")).drop("_hash", "_lanes")
+        dealt = placed.withColumn("_lanes", F.lit(max(lanes.first()["_lanes"], 1)))
+    return dealt.repartition(*folders, F.pmod("_origin", "_lanes")).drop("_origin", "_lanes")
 
 
 def separate_by_value(rows: DataFrame, folders: Sequence[str], column: str) -> DataFrame:
@@ -72,3 +62,13 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
         for sign, side in ((1, one), (-1, other))
     ]
     return not any(stack(sides).agg(F.sum("rows"), F.sum("hashes")).first())
+
+
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a hash of the whole row. Spark's hash skips nulls, so each column also gives a null flag."""
+    parts = []
+    for column in rows.schema:
+        name = identifier(column.name)
+        is_plain = isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
+        parts += [name if is_plain else f"to_json({name})", f"{name} IS NULL"]
+    return f"xxhash64({', '.join(parts)})"

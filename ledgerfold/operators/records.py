@@ -3,22 +3,22 @@
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerfold.functions import json_lines
-from ledgerfold.functions.sql import identifier, string
+from ledgerfold.functions.sql import identifier, string, total
 
 LINE = "_line"
-FIELDS = "_fields"
 RESCUED = "_rescued_data"
 
 MAX_COLUMNS = 1000
 
+_FIELDS = "_fields"
 _SOURCE_NAME = "json_name"
 
-# The column type for each inferred type. Nested values keep drifting, so they are stored as variants.
+# The column type for each inferred type, narrowest first. Nested values keep drifting, so they become variants.
 _COLUMN_TYPES = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
@@ -34,45 +34,42 @@ def json_name(column: T.StructField) -> str:
     return column.metadata.get(_SOURCE_NAME, column.name)
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Skip blank lines and add `_fields`, the text of each top-level value of `_line`."""
-    return lines.where(F.col(LINE).rlike(r"\S")).withColumn(FIELDS, json_lines.object_fields(LINE))
-
-
-def has_new_fields(schema: T.StructType) -> Column:
-    """Whether a row of `split_fields` names a field that has no column yet, even with a null value."""
-    known = ", ".join(string(json_name(column)) for column in schema)
-    return F.expr(f"size(array_except(map_keys({FIELDS}), cast(array({known}) AS array<string>))) > 0")
-
-
-def typed_records(split: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert the rows of `split_fields` to the schema's columns, `_rescued_data` and their other columns.
+def parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """One typed record per non-blank `_line`: the schema's columns, `_rescued_data`, and the line's other columns.
 
     A value that does not fit its column, or has none, is kept by name in `_rescued_data`. A line
-    that is not one JSON object gives null columns and is itself the rescued data.
+    that is not one JSON object gives null columns and is itself the rescued data. No line can make
+    this fail.
     """
-    carried = [identifier(name) for name in split.columns if name not in (LINE, FIELDS)]
-    converted = [
-        f"{json_lines.fitted(f'{FIELDS}[{string(json_name(column))}]', column.dataType)} AS {identifier(column.name)}"
-        for column in schema
-    ]
-    unused = "".join(f"WHEN {string(json_name(column))} THEN {identifier(column.name)} IS NULL " for column in schema)
-    is_left_over = f"CASE _name {unused} ELSE true END" if unused else "true"
-    left_over = f"to_json(map_filter({FIELDS}, (_name, _text) -> _text IS NOT NULL AND {is_left_over}))"
+    typed = [f"{json_lines.fitted(_text(column), column.dataType)} AS {identifier(column.name)}" for column in schema]
+    carried = [identifier(name) for name in lines.columns if name != LINE]
     return (
-        split.selectExpr("*", *converted)
-        .selectExpr("*", f"{left_over} AS _left_over")
-        .selectExpr(
-            *map(identifier, schema.names),
-            f"CASE WHEN _left_over IS NULL THEN {LINE} WHEN _left_over != '{{}}' THEN _left_over END AS {RESCUED}",
-            *carried,
-        )
+        lines.where(F.col(LINE).rlike(r"\S"))
+        .withColumn(_FIELDS, json_lines.object_fields(LINE))
+        .selectExpr("*", *typed)
+        .selectExpr(*map(identifier, schema.names), f"{_left_over(schema)} AS {RESCUED}", *carried)
     )
 
 
-def parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """One typed record per non-blank `_line`. No line can make this fail."""
-    return typed_records(split_fields(lines), schema)
+def _text(column: T.StructField) -> str:
+    return f"{_FIELDS}[{string(json_name(column))}]"
+
+
+def _left_over(schema: T.StructType) -> str:
+    """SQL for what a line holds beyond its typed columns.
+
+    Most lines hold nothing more. Counting the fields that are accounted for tells so at a fraction
+    of the cost of going through them.
+    """
+    accounted_for, is_unused = ["0"], ["WHEN false THEN false"]
+    for column in schema:
+        name, value = string(json_name(column)), identifier(column.name)
+        is_given_as_null = f"map_contains_key({_FIELDS}, {name}) AND {_text(column)} IS NULL"
+        accounted_for.append(f"int({value} IS NOT NULL OR {is_given_as_null})")
+        is_unused.append(f"WHEN _name = {name} THEN {value} IS NULL")
+    unused = f"map_filter({_FIELDS}, (_name, _text) -> _text IS NOT NULL AND CASE {' '.join(is_unused)} ELSE true END)"
+    return f"""CASE WHEN {_FIELDS} IS NULL THEN {LINE}
+                    WHEN size({_FIELDS}) > {total(accounted_for)} AND size({unused}) > 0 THEN to_json({unused}) END"""
 
 
 def rescue_reasons(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -91,44 +88,50 @@ def rescue_reasons(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 def field_fill(records: DataFrame, columns: Sequence[T.StructField]) -> DataFrame:
     """Per column, by its JSON name: the `filled_rows` whose line gave it a value, kept or rescued, and the rest."""
-    with_rescued = records.withColumn(FIELDS, json_lines.object_fields(RESCUED))
     counts = []
     for column in columns:
         name = string(json_name(column))
-        filled = f"count_if({identifier(column.name)} IS NOT NULL OR {FIELDS}[{name}] IS NOT NULL)"
+        filled = f"count_if({identifier(column.name)} IS NOT NULL OR {_FIELDS}[{name}] IS NOT NULL)"
         counts.append(f"struct({name}, {filled}, count(*) - {filled})")
     shape = "array<struct<column_name: string, filled_rows: bigint, empty_rows: bigint>>"
-    return with_rescued.selectExpr(f"cast(array({', '.join(counts)}) AS {shape}) AS counts").selectExpr("inline(counts)")
+    return (
+        records.withColumn(_FIELDS, json_lines.object_fields(RESCUED))
+        .selectExpr(f"cast(array({', '.join(counts)}) AS {shape}) AS counts")
+        .selectExpr("inline(counts)")
+    )
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: DataFrame, known: Sequence[T.StructField] = ()) -> DataFrame:
     """Give each top-level `field_name` its `inferred_type` and `value_count`, judging by every line.
 
     Integers widen to double. Any other mix of kinds, and a field that is only ever null, is a string.
+    The fields of `known` columns are left out, and a line that has no others is merely skimmed.
     """
-    values = lines.select(F.explode_outer(json_lines.unquoted_fields(LINE)).alias("field_name", "value"))
-    kinds = values.groupBy("field_name", json_lines.kind_of("value").alias("kind")).agg(F.count("value").alias("n"))
-    widest = """CASE WHEN count(kind) = 1 THEN max(kind)
-                     WHEN every(kind IN ('bigint', 'double')) THEN 'double'
-                     ELSE 'string' END"""
-    return (
-        kinds.where("field_name IS NOT NULL")
-        .groupBy("field_name")
-        .agg(F.expr(widest).alias("inferred_type"), F.sum("n").alias("value_count"))
+    is_new = "field_name IS NOT NULL"
+    if known:
+        is_new = f"field_name NOT IN ({', '.join(string(json_name(column)) for column in known)})"
+        lines = lines.where(f"exists(json_object_keys({LINE}), field_name -> {is_new})")
+    kinds = (
+        lines.select(F.explode_outer(json_lines.unquoted_fields(LINE)).alias("field_name", "value"))
+        .where(is_new)
+        .withColumn("kind", json_lines.kind_of("value"))
+    )
+    is_only = {kind: f"every(kind = '{kind}')" for kind in _COLUMN_TYPES} | {
+        "double": "every(kind IN ('bigint', 'double'))"
+    }
+    narrowest = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in is_only.items())
+    return kinds.groupBy("field_name").agg(
+        F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"), F.expr("count(value) AS value_count")
     )
 
 
 def widened(schema: T.StructType, field_types: DataFrame, max_columns: int = MAX_COLUMNS) -> T.StructType:
-    """Add a column for each new field in the result of `infer_types`. Existing columns never change.
+    """Add a column for each field that `infer_types` found beyond the schema. Existing columns never change.
 
     A source that uses data as field names must not grow a table without end, so at `max_columns`
     the best-filled fields win. The values of the others still reach `_rescued_data`.
     """
-    new_fields = (
-        field_types.where(~F.col("field_name").isin([json_name(column) for column in schema]))
-        .orderBy(F.desc("value_count"), "field_name")
-        .limit(max(max_columns - len(schema), 0))
-    )
+    new_fields = field_types.orderBy(F.desc("value_count"), "field_name").limit(max(max_columns - len(schema), 0))
     columns = list(schema)
     for field_name, inferred_type, _ in sorted(new_fields.collect()):
         name = _free_name(field_name, (column.name for column in columns))

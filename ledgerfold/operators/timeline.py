@@ -1,17 +1,20 @@
-"""Ordered work per key (previous and next rows, running totals, as-of joins) that stands up to hot keys.
+"""Ordered work per key (previous and next rows, running totals) that stands up to hot keys.
 
 A window partitioned by key sends all rows of a key through one task. That is the cheapest plan for
 ordinary keys, and hopeless for a settlement account with a third of all rows. `along_timelines`
-therefore counts the keys first and runs the same job in two ways:
+therefore looks for hot keys first and runs the same job in two ways:
 
 * Ordinary keys are shuffled once, and every window and grouping of the job reuses that shuffle.
 * Hot keys are cut into slices of time that are worked on in parallel. Only one or two rows per
   slice meet in a single task, to carry values from slice to slice.
 
-Both ways are exact, so the split affects speed and never the result.
+Both ways are exact and together take every row. Which keys count as hot and where they are cut is
+estimated, which affects speed and never the result.
 """
 
 import math
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -22,17 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerfold.functions.sql import identifier
-from ledgerfold.operators.combine import join_null_safe, stack
+from ledgerfold.operators.combine import stack
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# Whatever is not among this many heaviest key groups holds less than 1/2048 of the rows.
-_MAX_HOT_GROUPS = 2048
+# A key that is not among this many heaviest holds less than 1/2048 of the rows, and goes the ordinary way.
+_MAX_HOT_KEYS = 2048
 _MAX_SLICES = 20_000
 _SLICES_PER_TASK = 8
-_DRAWS_PER_SLICE = 50
-_SLICE = "_slice"
+# The size of a key or slice is estimated from about this many of its rows.
+_DRAWS = 100
+# Up to here a double tells all integers apart.
+_EXACT_IN_DOUBLE = 2**53
+
+_SLICE, _LANE, _POSITION = "_slice", "_lane", "_position"
 
 # How each running aggregate folds rows, and how it joins two partial results.
 _AGGREGATES = {
@@ -46,7 +53,8 @@ _AGGREGATES = {
 class Running:
     """An aggregate of a column over a key's rows up to the current instant, or from it on if `backward`.
 
-    Rows of the same instant all count, or none of them if `strict`. Nulls are skipped.
+    Rows of the same instant all count, or none of them if `strict`. Null values are skipped. Rows
+    without an instant come before all others, and are not allowed if `strict`.
     """
 
     aggregate: Literal["sum", "min", "max"]
@@ -55,12 +63,15 @@ class Running:
     backward: bool = False
 
     def of(self, column: str) -> Column:
+        """The plain aggregate of a column."""
         return _AGGREGATES[self.aggregate][0](column)
 
     def merged(self, one: Column, other: Column) -> Column:
+        """The aggregate of two sets of rows, from that of each."""
         return _AGGREGATES[self.aggregate][1](one, other)
 
     def over(self, column: str, partition: Sequence[str], position: str) -> Column:
+        """The running aggregate of a column, in the order of the integer column `position`."""
         window = Window.partitionBy(*partition).orderBy(F.desc(position) if self.backward else position)
         last = -1 if self.strict else Window.currentRow
         return self.of(column).over(window.rangeBetween(Window.unboundedPreceding, last))
@@ -74,9 +85,7 @@ class Timeline:
     order: str
     position: str
 
-    def neighbours(
-        self, rows: DataFrame, *, previous: Sequence[str] = (), following: Sequence[str] = ()
-    ) -> DataFrame:
+    def neighbours(self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
         """Add `previous_<column>` and `next_<column>`. The rows must be unique by key and order."""
         window = Window.partitionBy(*self.keys).orderBy(self.order)
         return rows.withColumns(
@@ -87,21 +96,25 @@ class Timeline:
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add one column per running aggregate. Any number of rows may share an instant."""
         return (
-            rows.withColumn("_position", F.expr(self.position))
-            .withColumns({name: total.over(total.column, self.keys, "_position") for name, total in totals.items()})
-            .drop("_position")
+            rows.withColumn(_POSITION, F.expr(self.position))
+            .withColumns({name: total.over(total.column, self.keys, _POSITION) for name, total in totals.items()})
+            .drop(_POSITION)
         )
 
 
 @dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """The same operations for hot keys, spread over the slices between ascending positions `cuts`."""
+    """The same operations for hot keys, spread over the slices between ascending positions `cuts`.
+
+    An instant with too many rows for one task is a `crowded` slice of its own, and so is the lack of
+    an instant. All rows of such a slice have the same running totals, so they are dealt out over `lanes`.
+    """
 
     cuts: Sequence[float]
+    crowded: Sequence[int]
+    lanes: int
 
-    def neighbours(
-        self, rows: DataFrame, *, previous: Sequence[str] = (), following: Sequence[str] = ()
-    ) -> DataFrame:
+    def neighbours(self, rows: DataFrame, previous: Sequence[str] = (), following: Sequence[str] = ()) -> DataFrame:
         in_slice = Timeline([*self.keys, _SLICE], self.order, self.position).neighbours(
             self._sliced(rows), previous=[*previous, _SLICE], following=[*following, _SLICE]
         )
@@ -114,46 +127,51 @@ class SlicedTimeline(Timeline):
         return mended.drop(_SLICE, f"previous_{_SLICE}", f"next_{_SLICE}")
 
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        instants = self._sliced(
-            rows.groupBy(*self.keys, self.order).agg(
-                *(total.of(total.column).alias(name) for name, total in totals.items())
-            )
+        sliced, types = self._sliced(rows), super().running(rows, **totals).schema
+        dealt = sliced.withColumns(
+            {_LANE: F.pmod(F.spark_partition_id(), self._lane_count), _POSITION: F.expr(self.position)}
         )
-        partition = [*self.keys, _SLICE]
-        types = super().running(rows, **totals).schema
-        results = [
-            total.merged(
-                total.over(name, partition, "_position"),
-                F.max(f"_carried_{name}").over(Window.partitionBy(*partition)),
-            )
-            .cast(types[name].dataType)
-            .alias(name)
-            for name, total in totals.items()
-        ]
-        per_instant = (
-            stack([instants, self._carried_into_slices(instants, totals)])
-            .withColumn("_position", F.expr(self.position))
-            .select(*self.keys, self.order, "_is_carrier", *results)
+        lane = [*self.keys, _SLICE, _LANE]
+        results = []
+        for name, total in totals.items():
+            carried = F.max(f"_carried_{name}").over(Window.partitionBy(*lane))
+            in_slice = F.when(~self._is_crowded, total.over(total.column, lane, _POSITION))
+            results.append(total.merged(carried, in_slice).cast(types[name].dataType).alias(name))
+        return (
+            stack([dealt, self._carriers(sliced, totals)])
+            .select(*map(identifier, rows.columns), *results, "_is_carrier")
             .where("_is_carrier IS NULL")
             .drop("_is_carrier")
         )
-        return join_null_safe(rows, per_instant, [*self.keys, self.order], "left")
 
-    def _carried_into_slices(self, instants: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
-        """One row per key and slice, with what the slices before it (or after it) add up to."""
-        per_slice = instants.groupBy(*self.keys, _SLICE).agg(
-            *(total.of(name).alias(name) for name, total in totals.items())
+    def _carriers(self, sliced: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+        """One row per key, slice and lane, with the part of each total that lies outside that lane's window."""
+        per_slice = sliced.groupBy(*self.keys, _SLICE).agg(
+            *(total.of(total.column).alias(name) for name, total in totals.items())
         )
         carried = [
-            replace(total, strict=True).over(name, self.keys, _SLICE).alias(f"_carried_{name}")
+            F.when(self._is_crowded, total.over(name, self.keys, _SLICE))
+            .otherwise(replace(total, strict=True).over(name, self.keys, _SLICE))
+            .alias(f"_carried_{name}")
             for name, total in totals.items()
         ]
-        return per_slice.select(*self.keys, _SLICE, F.lit(True).alias("_is_carrier"), *carried)
+        carriers = per_slice.select(*self.keys, _SLICE, F.lit(True).alias("_is_carrier"), *carried)
+        return carriers.withColumn(_LANE, F.explode(F.sequence(F.lit(0), self._lane_count - 1)))
+
+    @property
+    def _is_crowded(self) -> Column:
+        return F.expr(f"{_SLICE} IN ({', '.join(map(str, [-1, *self.crowded]))})")
+
+    @property
+    def _lane_count(self) -> Column:
+        return F.when(self._is_crowded, self.lanes).otherwise(1)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("_place", F.expr(f"coalesce(double({self.position}), double('-inf'))"))
+        """Add the number of each row's slice, which is -1 without an instant."""
+        placed = rows.withColumn("_place", F.expr(f"double({self.position})"))
         slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_place", outputCol="_bucket")
-        return slicer.transform(placed).withColumn(_SLICE, F.expr("int(_bucket)")).drop("_place", "_bucket")
+        numbered = slicer.transform(placed).withColumn(_SLICE, F.expr("coalesce(int(_bucket), -1)"))
+        return numbered.drop("_place", "_bucket")
 
 
 def along_timelines(
@@ -161,25 +179,21 @@ def along_timelines(
 ) -> DataFrame:
     """Run a job that treats each key on its own and uses the given `Timeline` for its ordered steps.
 
-    The keys are counted right away, and with hot keys the rows are read several times, so pass a
-    scan rather than the result of costly joins. `order` is a timestamp, date or integer column.
+    The search for hot keys runs right away, and the rows are read several times, so pass a scan rather
+    than the result of costly joins. `order` is a timestamp, date or integer column. A key is hot above
+    the number of rows in the session setting `spark.ledgerfold.hotKeyRows`.
     """
-    position = _position(order, rows.schema[order].dataType)
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    # Counting 65,536 groups of keys instead of the keys themselves keeps this shuffle tiny.
-    group = f"shiftrightunsigned(xxhash64({', '.join(map(identifier, keys))}), 48)"
-    loads = rows.groupBy(F.expr(group)).count().where(f"count > {threshold}")
-    hot_groups = dict(loads.orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS).collect())
+    timeline = Timeline(keys, order, _position(order, rows.schema[order].dataType))
+    rows_per_task = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    hot_keys = _frequent_values(rows, key_hash, rows_per_task)
+    if not hot_keys:
+        return job(rows.repartition(*keys), timeline)
 
-    def in_one_shuffle(part: DataFrame) -> DataFrame:
-        return job(part.repartition(*keys), Timeline(keys, order, position))
-
-    if not hot_groups:
-        return in_one_shuffle(rows)
-    is_hot = F.expr(f"{group} IN ({', '.join(map(str, hot_groups))})")
-    hot = rows.where(is_hot)
-    cuts = _even_cuts(hot, position, sum(hot_groups.values()), threshold)
-    return in_one_shuffle(rows.where(~is_hot)).unionByName(job(hot, SlicedTimeline(keys, order, position, cuts)))
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_keys))})")
+    ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
+    in_slices = _cut_evenly(timeline, hot, sum(hot_keys.values()), rows_per_task)
+    return job(ordinary.repartition(*keys), timeline).unionByName(job(hot, in_slices))
 
 
 def _position(order: str, data_type: T.DataType) -> str:
@@ -196,29 +210,27 @@ def _position(order: str, data_type: T.DataType) -> str:
     raise TypeError(f"{order} must be a timestamp, date or integer, not {data_type.simpleString()}")
 
 
-def _even_cuts(rows: DataFrame, position: str, row_count: int, rows_per_task: int) -> list[float]:
-    """Estimate positions that cut the rows into slices of similar size, however they bunch in time."""
-    slices = min(math.ceil(_SLICES_PER_TASK * row_count / max(rows_per_task, 1)), _MAX_SLICES)
-    draws = rows.selectExpr(f"double({position}) AS position").sample(
-        fraction=min(_DRAWS_PER_SLICE * slices / row_count, 1.0), seed=0
-    )
-    quantiles = draws.approxQuantile("position", [step / slices for step in range(1, slices)], 0.25 / slices)
-    return sorted(set(quantiles)) or [0.0]
-
-
-def join_as_of(facts: DataFrame, states: DataFrame, key: str, *, at: str, since: str) -> DataFrame:
-    """Give every fact the other columns of its key's latest state with `since` at or before `at`.
-
-    The states must be unique by key and `since`. Facts and states are merged in time order rather
-    than joined, so a key's facts are never paired with all of its states. Unmatched facts get nulls.
-    """
-    carried = [name for name in states.columns if name not in (key, since)]
-    packed = states.dropna(subset=[key, since]).select(
-        key, F.col(since).alias(at), F.struct(since, *carried).alias("_state")
+def _frequent_values(rows: DataFrame, value: str, limit: int) -> dict[int, float]:
+    """The values of an SQL expression that seem to occur in more than `limit` rows, with that estimate."""
+    fraction = min(_DRAWS / limit, 1.0)
+    draws = rows.selectExpr(f"{value} AS value").sample(fraction=fraction, seed=0)
+    frequent = draws.groupBy("value").count().where(F.col("count") > limit * fraction)
+    return {value: count / fraction for value, count in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)}
+
+
+def _cut_evenly(timeline: Timeline, rows: DataFrame, row_count: float, rows_per_task: int) -> SlicedTimeline:
+    """Cut at quantiles, which gives slices of similar size however the rows bunch in time."""
+    slices = min(math.ceil(_SLICES_PER_TASK * row_count / rows_per_task), _MAX_SLICES)
+    positions = rows.selectExpr(f"double({timeline.position}) AS position")
+    draws = positions.sample(fraction=min(_DRAWS * slices / row_count, 1.0), seed=0)
+    quantiles = Counter(draws.approxQuantile("position", [step / slices for step in range(1, slices)], 0.25 / slices))
+    crowded = [at for at, times in quantiles.items() if times >= _SLICES_PER_TASK and abs(at) < _EXACT_IN_DOUBLE]
+    cuts = sorted({*quantiles, *(at + 1 for at in crowded)}) or [0.0]
+    return SlicedTimeline(
+        timeline.keys,
+        timeline.order,
+        timeline.position,
+        cuts,
+        crowded=[bisect_right(cuts, at) for at in crowded],
+        lanes=math.ceil(slices / 2),
     )
-
-    def carry_states(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        matched = timeline.running(rows, _latest=Running("max", "_state")).where("_state IS NULL")
-        return matched.select(*facts.columns, *(f"_latest.{identifier(name)}" for name in carried))
-
-    return along_timelines(stack([facts, packed]), [key], at, carry_states)

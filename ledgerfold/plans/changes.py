@@ -15,6 +15,7 @@ from ledgerfold.plans.extract import (
     APRIL,
     FEED_START,
     JUNE,
+    RUN_CLOCK,
     SNAPSHOT_TIME,
     TODAY,
     Extract,
@@ -129,3 +130,8 @@ def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every account's balance and status at each month end since the feeds began."""
     return history.month_end_balances(Extract(spark, data_dir).books().account_changes, FEED_START.date(), TODAY)
+
+
+def average_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each account's balances by how long they stood, giving the monthly mean that interest is paid on."""
+    return history.average_monthly_balances(Extract(spark, data_dir).books().account_changes, FEED_START, RUN_CLOCK)

@@ -1,9 +1,10 @@
 """Jobs that measure and guard data quality, and reconcile the books with the source."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerfold.banking import audits, schemas, silver
+from ledgerfold.banking import arrivals, audits, schemas, screening, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from ledgerfold.operators import cdc, profile, quality
 from ledgerfold.operators.combine import labelled, stack
@@ -17,22 +18,35 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(spark, lambda feed: profile.column_profile(extract.raw(feed).selectExpr(*feed.change_schema.names)))
 
 
+def feed_silences(spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(hours=4)) -> DataFrame:
+    """List the spells in which a feed had neither a change nor a heartbeat, to find outages of its reader."""
+    extract = Extract(spark, data_dir)
+    return labelled("feed", {feed.name: arrivals.silences(extract.raw(feed), longer_than) for feed in FEEDS})
+
+
+def feed_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes that only make sense if the source lost an earlier insert or delete of the record."""
+    extract = Extract(spark, data_dir)
+    return per_feed(spark, lambda feed: arrivals.broken_life_cycles(feed, extract.raw(feed)))
+
+
 def quality_warn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the checked and violating rows of all twelve rules, without removing a row or stopping."""
     extract = Extract(spark, data_dir)
-    counts = stack(audits.rule_counts(feed, extract.raw(feed), TODAY) for feed in FEEDS)
+    counts = stack(screening.rule_counts(feed, extract.raw(feed), TODAY) for feed in FEEDS)
     return scratch_table(spark, "rule_counts").replace(counts)
 
 
 def quality_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each feed, in one pass, into passed rows and a quarantine, and list what was set aside and why."""
+    """Split each feed into a table of passed rows and a quarantine, and list what was set aside and why."""
 
     def sift(feed: Feed) -> DataFrame:
-        rule_name = quality.dropped_by(audits.business_rules(feed, TODAY))
-        checked = feed.normalized(Extract(spark, data_dir).raw(feed)).withColumn("rule_name", rule_name)
-        sifted = checked.withColumn("verdict", F.expr("if(rule_name IS NULL, 'passed', 'quarantined')"))
-        stored = scratch_table(spark, f"{feed.entity}_sifted", partition_by=["verdict"]).replace(sifted)
-        return audits.offending_values(feed, stored.where("verdict = 'quarantined'"))
+        changes, rules = feed.normalized(Extract(spark, data_dir).raw(feed)), screening.business_rules(feed, TODAY)
+        parts = {"passed": quality.passing(changes, rules), "quarantine": quality.quarantined(changes, rules)}
+        _, quarantine = side_by_side(
+            spark, lambda part: scratch_table(spark, f"{feed.entity}_{part}").replace(parts[part]), parts
+        )
+        return screening.offending_values(feed, quarantine)
 
     return per_feed(spark, sift)
 
@@ -41,8 +55,8 @@ def quality_fail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit each backfilled customer file whole or not at all, and report the verdict on every file."""
     backfill = Extract(spark, data_dir).table("customer_backfill", CUSTOMERS.raw_schema)
     target, log = scratch_log(spark, "admitted_customers"), scratch_log(spark, "delivery_verdicts")
-    audits.admit_deliveries(backfill, TODAY, target, log, "backfill")
-    return audits.delivery_report(log.read(), target.read())
+    screening.admit_deliveries(backfill, TODAY, target, log, "backfill")
+    return screening.delivery_report(log.read(), target.read())
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +99,14 @@ def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_accounts(extract.snapshot(ACCOUNTS), accounts)
 
 
+def account_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inserts, updates and deletes that would make the accounts agree with the source snapshot."""
+    extract = Extract(spark, data_dir)
+    accounts = extract.books().before("op_ts", SNAPSHOT_TIME).accounts(*schemas.ACCOUNT.names)
+    corrections = audits.account_corrections(extract.snapshot(ACCOUNTS), accounts, SNAPSHOT_TIME)
+    return scratch_table(spark, "account_corrections").replace(corrections)
+
+
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set daily control totals of the source snapshot against those of the ledger up to the same instant."""
     extract = Extract(spark, data_dir)

@@ -70,10 +70,15 @@ class Extract:
         """A feed's JSON files, ready to land again in waves."""
         return Replay(self.spark, scratch_folder(self.spark, feed.name), cutoffs).hold_files(self.archive(feed))
 
-    def replay_loads(self, feed: Feed, cutoffs: Sequence[datetime]) -> tuple[Replay, DataFrame]:
-        """A feed's raw history in waves by load time, and the stream that sees each wave once it is released."""
+    def replay_loads(
+        self, feed: Feed, cutoffs: Sequence[datetime], unread: Sequence[str] = ()
+    ) -> tuple[Replay, DataFrame]:
+        """A feed's raw history in waves by load time, and the stream that sees each wave once it is released.
+
+        Columns that the job leaves `unread` are not copied, and are null in the stream.
+        """
         replay = Replay(self.spark, scratch_folder(self.spark, feed.name), cutoffs)
-        replay.hold_rows(self.raw(feed), "_load_timestamp")
+        replay.hold_rows(self.raw(feed).drop(*unread), "_load_timestamp")
         return replay, stream_parquet(self.spark, replay.folder, feed.raw_schema)
 
 

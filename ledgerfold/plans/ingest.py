@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerfold.banking import audits, schemas
+from ledgerfold.banking import arrivals, schemas, screening
 from ledgerfold.banking.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.operators import records
@@ -24,7 +24,7 @@ from ledgerfold.plans.extract import (
 )
 from ledgerfold.session import scratch_folder
 from ledgerfold.sources.landing import read_lines, stream_lines
-from ledgerfold.sources.snapshot import ExportedSource, seed_feed
+from ledgerfold.sources.snapshot import ExportedSource, land_snapshot
 from ledgerfold.streaming import writers
 from ledgerfold.streaming.flows import Runner
 
@@ -99,7 +99,7 @@ def ingest_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each loaded file: what it brought, which period it covers and how much of it came late."""
     extract = Extract(spark, data_dir)
-    return labelled("feed", {feed.name: audits.file_lineage(extract.raw(feed)) for feed in FEEDS})
+    return labelled("feed", {feed.name: arrivals.file_lineage(extract.raw(feed)) for feed in FEEDS})
 
 
 def ingest_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def ingest_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_folder(spark, "landing")
 
     def seed(feed: Feed) -> DataFrame:
-        return seed_feed(spark, source, feed.name, landing, SNAPSHOT_TIME).selectExpr(f"{feed.key} AS record_id", "*")
+        inserts = land_snapshot(source.read(spark, feed.name), f"{landing}/{feed.name}", SNAPSHOT_TIME)
+        return inserts.selectExpr(f"{feed.key} AS record_id", "*")
 
     envelope = schemas.joined(schemas.OPERATION, schemas.CHANGE_TIMES).names
     return per_feed(spark, seed).selectExpr(f"* EXCEPT ({', '.join(envelope)})", *envelope)
@@ -116,7 +117,7 @@ def ingest_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescued_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover amounts, dates and the channel from rescued transaction data, into a table ready for replay."""
-    repaired = audits.repaired_transactions(Extract(spark, data_dir).raw(TRANSACTIONS))
+    repaired = screening.repaired_transactions(Extract(spark, data_dir).raw(TRANSACTIONS))
     return (
         scratch_table(spark, "repaired_transactions")
         .replace(repaired)

@@ -1,12 +1,12 @@
 """Jobs that look after stored tables: several writers, restatements, file sizes and retention."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.banking import audits, silver
-from ledgerfold.banking.feeds import ACCOUNTS, TRANSACTIONS
+from ledgerfold.banking import audits, privacy, silver
+from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerfold.banking.warehouse import Warehouse
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc, layout
@@ -35,7 +35,8 @@ def sink_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     def entries(raw: DataFrame, flow: str) -> DataFrame:
         return silver.ledger_entries(raw).selectExpr(f"'{flow}' AS flow_name", *silver.ENTRY_COLUMNS)
 
-    history, live = entries(as_inserts(old, SNAPSHOT_TIME), "history"), entries(extract.raw_stream(TRANSACTIONS), "live")
+    history = entries(as_inserts(old, SNAPSHOT_TIME), "history")
+    live = entries(extract.raw_stream(TRANSACTIONS), "live")
     for _ in ("first run", "retry"):
         flow = runner.append(live, table, name="live")
         table.append(history, "history")
@@ -77,3 +78,10 @@ def change_log_retention(spark: SparkSession, data_dir: str, horizon: datetime =
     """Store the shortest account change log that still gives the same state from the horizon on."""
     changes = Extract(spark, data_dir).books().account_changes.drop("_rescued_data")
     return scratch_table(spark, "retained_account_log").replace(cdc.retained(changes, ACCOUNTS.spec, horizon))
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, grace: timedelta = timedelta(days=30)) -> DataFrame:
+    """Store the raw customer history without the personal data of those deleted longer ago than the grace period."""
+    raw = Extract(spark, data_dir).raw(CUSTOMERS)
+    former = privacy.former_customers(raw, deleted_before=RUN_CLOCK - grace)
+    return scratch_table(spark, "erased_customer_history").replace(privacy.erased(raw, former))

@@ -28,8 +28,13 @@ _SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The jobs give the same rows in any other session."""
-    builder = SparkSession.builder.appName("ledgerfold").config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    """Start a session with the recommended settings, or join the running one as it is.
+
+    The jobs give the same rows in any other session.
+    """
+    builder = SparkSession.builder.config(map=dict(settings or {}))
+    if SparkSession.getActiveSession() is None:
+        builder = builder.appName("ledgerfold").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,6 +1,5 @@
 """Publish tables in Spark's catalog, so that anyone can query them by name, and list what it holds."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +38,13 @@ class Namespace:
 
     def publish(self, table: AppendTable | SnapshotTable | KeyedTable) -> None:
         """Point the table's name at its current content, with its comment and properties."""
+        table.require_columns()
+        generation = self._published_generation(table.name)
         properties = _assignments({**table.properties, _GENERATION: str(table.generation)})
         if isinstance(table, KeyedTable):
-            self._publish_buckets(table, properties)
+            self._publish_layers(table, properties)
         else:
-            self._publish_folder(table, properties)
+            self._publish_folder(table, properties, generation)
 
     def inventory(self) -> DataFrame:
         """Each published `dataset` with its `table_comment`, `properties` and the `row_count` read by name."""
@@ -60,21 +61,27 @@ class Namespace:
         counts = stack([described.selectExpr("dataset", "0 AS found"), *rows]).groupBy("dataset")
         return described.join(counts.agg(F.sum("found").alias("row_count")), "dataset")
 
-    def _publish_folder(self, table: AppendTable | SnapshotTable, properties: str) -> None:
+    def _published_generation(self, table_name: str) -> int | None:
+        """The generation that a name points at, or None if it is free. Somebody else's entry is refused."""
+        if not self.spark.catalog.tableExists(self.qualified(table_name)):
+            return None
+        generation = self.properties(table_name).get(_GENERATION)
+        if generation is None:
+            raise ValueError(f"{self.qualified(table_name)} exists and was not published by this library")
+        return int(generation)
+
+    def _publish_folder(self, table: AppendTable | SnapshotTable, properties: str, generation: int | None) -> None:
+        """Register a table's folder, or bring its entry up to date."""
         name, sql = self.qualified(table.name), self.spark.sql
         schema, partitions = table.schema, table.partition_by
         if partitions and isinstance(table, AppendTable):
             schema, partitions = table.folder_schema(), [BATCH, *partitions]
 
-        exists = self.spark.catalog.tableExists(name)
-        if exists:
-            generation = self.properties(table.name).get(_GENERATION)
-            if generation is None:
-                raise ValueError(f"{name} exists and was not published by this library")
-            # Registered partitions would go on pointing into the folder that has been superseded.
-            if generation != str(table.generation) or (partitions and isinstance(table, SnapshotTable)):
-                sql(f"DROP TABLE {name}")
-                exists = False
+        exists = generation is not None
+        # Registered partitions would go on pointing into the folder that has been superseded.
+        if exists and (generation != table.generation or (partitions and isinstance(table, SnapshotTable))):
+            sql(f"DROP TABLE {name}")
+            exists = False
 
         if exists:
             registered = self.spark.table(name).columns
@@ -96,20 +103,21 @@ class Namespace:
         if partitions and Folder(self.spark, table.location).names():
             sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
-    def _publish_buckets(self, table: KeyedTable, properties: str) -> None:
-        """Register a keyed table as a view, which hides its deletes and switches all buckets at once."""
-        visible = [column for column in table.schema if column.name != IS_DELETE]
-        buckets = defaultdict(list)
-        for bucket, merge in table.index().items():
-            buckets[merge].append(bucket)
-        if buckets:
-            folders = ",".join(f"{merge}/{{{','.join(names)}}}" for merge, names in buckets.items())
-            files = identifier(f"{table.location}/{{{folders}}}")
-            live = f"NOT {IS_DELETE}" if IS_DELETE in table.schema.names else "true"
-            query = f"SELECT {', '.join(identifier(c.name) for c in visible)} FROM parquet.{files} WHERE {live}"
-        else:
-            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {identifier(c.name)}" for c in visible)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
+    def _publish_layers(self, table: KeyedTable, properties: str) -> None:
+        """Register a keyed table as a view, which lays the patch over the base and hides the deletes."""
+        match [f"parquet.{identifier(folder)}" for folder in table.folders()]:
+            case [base, patch]:
+                keys = ", ".join(map(identifier, table.keys))
+                columns = ", ".join(map(identifier, table.schema.names))
+                unchanged = f"{base} ANTI JOIN (SELECT DISTINCT {keys} FROM {patch}) USING ({keys})"
+                stored = f"(SELECT {columns} FROM {patch} UNION ALL SELECT {columns} FROM {unchanged})"
+            case [base]:
+                stored = base
+            case _:
+                stored = f"(SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema.toDDL()}>>)))"
+        query = f"SELECT * FROM {stored}"
+        if IS_DELETE in table.schema.names:
+            query = f"SELECT * EXCEPT ({IS_DELETE}) FROM {stored} WHERE NOT {IS_DELETE}"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(table.name)} COMMENT {string(table.comment)} "
             f"TBLPROPERTIES ({properties}) AS {query}"

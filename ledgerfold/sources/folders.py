@@ -6,13 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's file listings skip names that start with an underscore, so no stream picks up a draft.
+_DRAFTS = "_drafts"
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Names may be relative paths."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         location = self._hadoop_path(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
@@ -28,7 +31,11 @@ class Folder:
         """The sorted entries of this folder or a subfolder. A missing folder has none."""
         if not self.holds(within):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self / within)))
+        entries = self._files.listStatus(self._hadoop_path(self / within))
+        # Joined in the JVM, a long listing takes one call to fetch instead of several per entry.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make(self, name: str = "") -> None:
         """Create this folder or a subfolder, if it is missing."""
@@ -64,12 +71,19 @@ class Folder:
     def staged(self, name: str) -> Iterator[str]:
         """Lend a new private path to write to, and rename it to `name` if the block succeeds.
 
-        If the block fails, the private path is removed and nothing else is touched.
+        If the block fails, what it wrote is removed and nothing else is touched.
         """
-        draft = f"staging-{uuid.uuid4().hex}"
+        draft = f"{_DRAFTS}/{uuid.uuid4().hex}"
         try:
             yield self / draft
             self.rename(draft, name)
         except Exception:
             self._files.delete(self._hadoop_path(self / draft), True)
             raise
+
+    def drafts(self) -> list[str]:
+        """The paths that `staged` has lent out: writes in progress, and those of runs that were killed."""
+        return [self / f"{_DRAFTS}/{name}" for name in self.names(_DRAFTS)]
+
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)

@@ -3,12 +3,13 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.records import LINE
+from ledgerfold.session import side_by_side
 from ledgerfold.sources.folders import Folder
 
 FILE_NAME = "_file_name"
@@ -70,14 +71,25 @@ class Replay:
             arrivals = archive.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
             archive = lookup(archive.drop("arrived_at"), arrivals, "file_name")
         folders = ["_wave", FILE_NAME]
-        lines = archive.select(self._wave("arrived_at"), F.col("file_name").alias(FILE_NAME), "line_no", "body")
+        wave = sum(((F.col("arrived_at") >= F.lit(cutoff)).cast("int") for cutoff in self._cutoffs), F.lit(0))
+        lines = archive.select(wave.alias("_wave"), F.col("file_name").alias(FILE_NAME), "line_no", "body")
         in_order = lines.hint("rebalance", *folders).sortWithinPartitions(*folders, "line_no").drop("line_no")
         in_order.write.partitionBy(*folders).text(self._root / "held")
         return self
 
     def hold_rows(self, rows: DataFrame, arrival: str) -> "Replay":
-        """Prepare Parquet files from rows that arrived at the times in the column `arrival`."""
-        rows.select("*", self._wave(arrival)).write.partitionBy("_wave").parquet(self._root / "held")
+        """Prepare Parquet files from rows that arrived at the times in the column `arrival`, which is never null."""
+        arrived = F.col(arrival)
+
+        def hold(wave: int) -> None:
+            due = rows
+            if wave > 0:
+                due = due.where(arrived >= F.lit(self._cutoffs[wave - 1]))
+            if wave < len(self._cutoffs):
+                due = due.where(arrived < F.lit(self._cutoffs[wave]))
+            due.write.parquet(self._root / f"held/_wave={wave}")
+
+        side_by_side(rows.sparkSession, hold, range(len(self._cutoffs) + 1))
         return self
 
     def release(self) -> "Replay":
@@ -91,7 +103,3 @@ class Replay:
     def __iter__(self) -> Iterator[int]:
         while self._released <= len(self._cutoffs):
             yield self.release()._released
-
-    def _wave(self, arrival: str) -> Column:
-        passed = (F.when(F.col(arrival) < F.lit(cutoff), 0).otherwise(1) for cutoff in self._cutoffs)
-        return sum(passed, F.lit(0)).alias("_wave")

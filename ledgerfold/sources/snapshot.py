@@ -63,19 +63,19 @@ def as_inserts(records: DataFrame, taken_at: datetime) -> DataFrame:
     return records.withColumns({"op_type": F.lit("I"), "op_ts": F.lit(taken_at), "source_ts": F.lit(taken_at)})
 
 
-def seed_feed(spark: SparkSession, source: Source, table: str, landing: str, taken_at: datetime) -> DataFrame:
-    """Write a source table as JSON inserts under `<landing>/<table>`, and return them as read back.
+def land_snapshot(records: DataFrame, landing: str, taken_at: datetime) -> DataFrame:
+    """Write a source table into its feed's landing folder as JSON inserts, and return them as read back.
 
     The files appear together, and only if they hold as many lines as the source gave rows. A
     snapshot that has already landed is not written again.
     """
-    inserts = as_inserts(source.read(spark, table), taken_at)
-    root, name = Folder(spark, landing), f"{table}/snapshot-{int(taken_at.timestamp())}"
+    spark, inserts = records.sparkSession, as_inserts(records, taken_at)
+    root, name = Folder(spark, landing), f"snapshot-{int(taken_at.timestamp())}"
     if not root.holds(name):
         with root.staged(name) as draft:
             given = Observation()
             inserts.observe(given, F.count("*").alias("rows")).write.options(**_JSON_FORMAT).json(draft)
             written = spark.read.text(draft, lineSep="\n").count()
             if written != given.get["rows"]:
-                raise RuntimeError(f"{table} has {given.get['rows']} rows, but {written} were written")
+                raise RuntimeError(f"The source gave {given.get['rows']} rows, but {written} were written to {landing}")
     return spark.read.schema(inserts.schema).json(root / name)

@@ -1,6 +1,6 @@
 """Tables as plain Parquet folders that readers never see half written.
 
-Each write goes to a staging folder and becomes visible through one rename. Nothing that was once
+Each write goes to a draft folder and becomes visible through one rename. Nothing that was once
 visible is changed or removed, so a DataFrame keeps reading the state it was opened on, and a failed
 write leaves the table as it was. This needs a file system with atomic folder renames, as streaming
 checkpoints do.
@@ -11,17 +11,19 @@ checkpoints do.
 """
 
 import json
+import re
 import time
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators import layout
 from ledgerfold.operators.cdc import IS_DELETE, without_deletes
-from ledgerfold.operators.combine import join_null_safe
+from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.operators.quality import RuleCount
 from ledgerfold.session import literal_rows
 from ledgerfold.sources.folders import Folder
@@ -30,8 +32,9 @@ from ledgerfold.sources.landing import ANY_FILE_AGE
 RESET_ALLOWED = "reset.allowed"
 BATCH = "_batch"
 
-_BUCKET = "_bucket"
-_BUCKET_INDEX = "_buckets.json"
+# A batch with up to this share of a keyed table's rows is merged without rewriting the table.
+_SMALL_BATCH_SHARE = 0.1
+_LAYERS_FILE = "_layers.json"
 _QUALITY_SCHEMA = (
     "batch string, attempt bigint, rule_name string, rule_action string, checked_rows bigint, failed_rows bigint"
 )
@@ -41,6 +44,17 @@ class ProtectedTable(Exception):
     """A reset was refused because the table's properties forbid it."""
 
 
+class MissingTable(LookupError):
+    """A table was used before anything had defined its columns."""
+
+
+def _plain(label: str) -> str:
+    """A batch label, checked to be safe as part of a folder name."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", label):
+        raise ValueError(f"A label takes letters and digits, and after the first also _ . and -, unlike {label!r}")
+    return label
+
+
 class Table:
     """What all tables share: a stored definition, a log of rule counts, and resets."""
 
@@ -70,6 +84,11 @@ class Table:
         """False for a table that is protected against resets."""
         return self.properties.get(RESET_ALLOWED) != "false"
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been written since the table was created or reset."""
+        return not self._writes()
+
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
         raise NotImplementedError
@@ -78,6 +97,11 @@ class Table:
         """The labels of the batches that this table would skip if they were written again."""
         return []
 
+    def require_columns(self) -> None:
+        """Raise `MissingTable` unless the table has been declared or written."""
+        if not self.schema:
+            raise MissingTable(f"{self.root.path} has not been written yet")
+
     def declare(self, schema: StructType) -> None:
         """Store the definition, adding any of these columns that are new. Older rows read them as null."""
         known = {column.name: column.dataType.simpleString() for column in self.schema}
@@ -94,15 +118,15 @@ class Table:
         self._define([])
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer reads. They can go once no running job has them open."""
+        """Folders that the table does not read, drafts of killed runs included. They can go while no job runs."""
         earlier = {f"{kind}-{number}" for kind in ("generation", "quality") for number in range(self.generation)}
-        return [self.root / name for name in self.root.names() if name in earlier]
+        return [self.root / name for name in self.root.names() if name in earlier] + self.root.drafts()
 
     def record_quality(self, label: str, counts: Sequence[RuleCount]) -> None:
         """Log the rule counts of a batch, whether or not the batch is then accepted."""
         attempt = time.time_ns()
         lines = "".join(json.dumps({"batch": label, "attempt": attempt, **count._asdict()}) + "\n" for count in counts)
-        self.root.write_text(f"quality-{self.generation}/{label}-{attempt}.json", lines)
+        self.root.write_text(f"quality-{self.generation}/{_plain(label)}-{attempt}.json", lines)
 
     def quality_log(self) -> DataFrame:
         """The logged counts per `batch` and rule. Of a retried batch only the last attempt counts."""
@@ -119,6 +143,18 @@ class Table:
     def _rows(self) -> str:
         return f"generation-{self.generation}"
 
+    def _writes(self) -> list[str]:
+        """The names of this generation's folders of rows, in order."""
+        return self.root.names(self._rows)
+
+    def _folder(self, write: str) -> str:
+        return self.root / f"{self._rows}/{write}"
+
+    def _next_number(self) -> str:
+        """The start of a folder name that sorts after all earlier ones."""
+        writes = self._writes()
+        return f"{int(writes[-1].partition('-')[0]) + 1 if writes else 0:09d}"
+
     def _define(self, columns: Sequence[StructField]) -> None:
         self.schema = StructType([StructField(c.name, c.dataType, metadata=c.metadata) for c in columns])
         definition = {
@@ -147,8 +183,7 @@ class Table:
         return rows.selectExpr(*map(identifier, self.schema.names))
 
     def _empty(self) -> DataFrame:
-        if not self.schema:
-            raise LookupError(f"{self.root.path} has not been written yet")
+        self.require_columns()
         return literal_rows(self.spark, [], self.schema).where("false")
 
 
@@ -161,11 +196,11 @@ class AppendTable(Table):
         return self.root / self._rows
 
     def labels(self) -> list[str]:
-        return [name.removeprefix(f"{BATCH}=") for name in self.root.names(self._rows)]
+        return [name.removeprefix(f"{BATCH}=") for name in self._writes()]
 
     def holds(self, label: str) -> bool:
         """Whether the batch of this label has been appended."""
-        return self.root.holds(f"{self._rows}/{BATCH}={label}")
+        return self.root.holds(self._batch(label))
 
     def append(self, rows: DataFrame, label: str, approve: Callable[[], None] | None = None) -> None:
         """Add a batch, unless one of this label is already there.
@@ -174,7 +209,7 @@ class AppendTable(Table):
         """
         if self.holds(label):
             return
-        with self.root.staged(f"{self._rows}/{BATCH}={label}") as draft:
+        with self.root.staged(self._batch(label)) as draft:
             self._write(rows, draft)
             if approve:
                 approve()
@@ -182,13 +217,15 @@ class AppendTable(Table):
 
     def read(self, label: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        if not self.root.holds(self._rows):
+        folder = self._rows if label is None else self._batch(label)
+        if not self.root.holds(folder):
             return self._empty()
-        rows = self.spark.read.schema(self.folder_schema()).parquet(self.location)
-        return self._in_declared_order(rows if label is None else rows.where(F.col(BATCH) == label))
+        reader = self.spark.read.schema(self.folder_schema()).option("basePath", self.location)
+        return self._in_declared_order(reader.parquet(self.root / folder))
 
     def stream(self, **options: str) -> DataFrame:
         """Follow the table: every appended row comes once. Options go to Spark's file source."""
+        self.require_columns()
         self.root.make(self._rows)
         reader = self.spark.readStream.schema(self.folder_schema()).options(**ANY_FILE_AGE, **options)
         return self._in_declared_order(reader.parquet(self.location))
@@ -199,6 +236,9 @@ class AppendTable(Table):
         in_paths = [self.schema[name] for name in self.partition_by]
         return StructType([*in_files, StructField(BATCH, StringType()), *in_paths])
 
+    def _batch(self, label: str) -> str:
+        return f"{self._rows}/{BATCH}={_plain(label)}"
+
 
 class SnapshotTable(Table):
     """A table whose whole content is replaced by each refresh."""
@@ -206,8 +246,7 @@ class SnapshotTable(Table):
     @property
     def location(self) -> str:
         """The folder of the current version."""
-        versions = self.root.names(self._rows)
-        return self.root / "/".join([self._rows, *versions[-1:]])
+        return self.root / "/".join([self._rows, *self._writes()[-1:]])
 
     def replace(
         self,
@@ -222,9 +261,7 @@ class SnapshotTable(Table):
         `rows_per_file` bounds the files' size, and `file_per` keeps each value of a column in a file
         of its own. `approve` gets the written rows before they show, and refuses them by raising.
         """
-        versions = self.root.names(self._rows)
-        number = int(versions[-1]) + 1 if versions else 0
-        with self.root.staged(f"{self._rows}/{number:09d}") as draft:
+        with self.root.staged(f"{self._rows}/{self._next_number()}") as draft:
             self._write(rows, draft, rows_per_file, file_per)
             if approve:
                 approve(self.spark.read.schema(rows.schema).parquet(draft))
@@ -247,105 +284,137 @@ class SnapshotTable(Table):
         return self.replace(before, rows_per_file=rows_per_file, approve=approve)
 
     def superseded(self) -> list[str]:
-        return super().superseded() + [self.root / f"{self._rows}/{name}" for name in self.root.names(self._rows)[:-1]]
+        return super().superseded() + [self._folder(name) for name in self._writes()[:-1]]
+
+
+class Layers(NamedTuple):
+    """Where the rows of a keyed table lie after a merge, and what it has cost to keep them that way."""
+
+    base: str
+    base_rows: int
+    base_columns: list[str]
+    patch: str | None = None
+    rows_patched: int = 0
 
 
 class KeyedTable(Table):
-    """A table that batches are merged into by key.
+    """A table that batches are merged into by key. Keys are never null.
+
+    Rewriting a large table would dwarf the work of a small batch. The rows therefore lie in a base
+    and in a patch that overrides it for the keys changed since. A small batch rewrites only the patch.
+    The base is rewritten for a large batch, for a new column, and once the patches have cost as much
+    as rewriting it would.
 
-    Keys are hashed into buckets, and a merge reads and rewrites only the buckets that its batch
-    touches. Each merge leaves an index of where every bucket now lies. Rows flagged `is_delete` are
-    stored, so that deletes stay in force against late changes, and hidden from readers.
+    Rows flagged `is_delete` are stored, so that deletes stay in force against late changes, and
+    hidden from readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], *, buckets: int = 8, **description):
-        super().__init__(spark, path, partition_by=[_BUCKET], **description)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **description):
+        super().__init__(spark, path, **description)
         self.keys = list(keys)
-        self._wanted_buckets = str(buckets)
-        self.properties.setdefault("buckets", self._wanted_buckets)
-
-    def reset(self) -> None:
-        """Start again. Only now can the number of buckets change."""
-        if self.reset_allowed:
-            self.properties["buckets"] = self._wanted_buckets
-        super().reset()
 
     def labels(self) -> list[str]:
-        return [name.partition("-")[2] for name in self.root.names(self._rows)]
+        return [name.partition("-")[2] for name in self._writes()]
 
     def holds(self, label: str) -> bool:
         """Whether the batch of this label has been merged."""
         return label in self.labels()
 
-    def bucket(self) -> Column:
-        """The number of the bucket that a row's key belongs to."""
-        return F.pmod(F.xxhash64(*self.keys), F.lit(int(self.properties["buckets"])))
+    def merge(self, batch: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold a batch into the table, unless its label is merged already.
 
-    def merge(self, batch: DataFrame, label: str, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that the batch touches by `fold(stored, batch)`, unless its label is merged.
-
-        `stored` holds the rows of those buckets, deletes included, and is None for the first batch.
+        `fold` gets the batch together with all stored rows of its keys, and perhaps of others. It must
+        treat each key on its own and leave it at least one row, if only one flagged `is_delete`. The
+        batch is read more than once, so pass a scan rather than the result of costly joins.
         """
         if self.holds(label):
             return
-        merges = self.root.names(self._rows)
-        index = self._index(merges)
-        bucket = self.bucket().alias(_BUCKET)
-        stored = None
-        if index:
-            touched = [f"{_BUCKET}={number}" for (number,) in batch.select(bucket).distinct().collect()]
-            stored = self._scan({name: index.pop(name) for name in touched if name in index})
-        rows = fold(stored, batch)
-        merge = f"{int(merges[-1].partition('-')[0]) + 1 if merges else 0:09d}-{label}"
-        with self.root.staged(f"{self._rows}/{merge}") as draft:
-            self._write(rows.select("*", bucket), draft)
-            written = Folder(self.spark, draft)
-            index |= {name: merge for name in written.names() if name.startswith(f"{_BUCKET}=")}
-            written.write_text(_BUCKET_INDEX, json.dumps(index))
-            self.declare(rows.schema)
+        layers = self._layers(self._writes())
+        if layers is None:
+            self._store(fold(batch), label)
+        elif self._needs_new_base(layers, batch) or batch.count() > _SMALL_BATCH_SHARE * layers.base_rows:
+            self._store(fold(stack([self._resolved(layers), batch])), label)
+        else:
+            self._store(fold(stack([self._resolved(layers, keys_of=batch), batch])), label, patching=layers)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Put these rows in the place of the stored rows with the same keys."""
+        """Put each of these rows, one per key, in the place of the stored row with its key."""
+        if self.holds(label):
+            return
 
-        def overwrite(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-            if stored is None:
-                return batch
-            return batch.unionByName(join_null_safe(stored, batch.select(*self.keys), self.keys, "left_anti"))
+        def laid_over(stored: DataFrame) -> DataFrame:
+            both = stack([stored.withColumn("_age", F.lit(1)), rows.withColumn("_age", F.lit(0))])
+            rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
+            return both.withColumn("_rank", rank).where("_rank = 1").drop("_age", "_rank")
 
-        self.merge(rows, label, overwrite)
+        layers = self._layers(self._writes())
+        if layers is None:
+            self._store(rows, label)
+        elif self._needs_new_base(layers, rows):
+            self._store(laid_over(self._resolved(layers)), label)
+        else:
+            self._store(laid_over(self._scan(layers.patch)) if layers.patch else rows, label, patching=layers)
 
     def read(self) -> DataFrame:
-        return self._visible(self._scan(self.index()))
+        return self._visible(self._resolved(self._layers(self._writes())))
 
     def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """What readers saw in the buckets that a merge rewrote, just before and just after it."""
-        merges = self.root.names(self._rows)[: self.labels().index(label) + 1]
-        old, new = self._index(merges[:-1]).items(), self._index(merges).items()
-        return self._visible(self._scan(dict(old - new))), self._visible(self._scan(dict(new - old)))
+        """What readers saw just before and just after a merge, for at least the keys that it changed."""
+        merges = self._writes()[: self.labels().index(label) + 1]
+        old, new = self._layers(merges[:-1]), self._layers(merges)
+        after = self._scan(merges[-1])
+        before = self._resolved(old, keys_of=after if new.patch else None)
+        return self._visible(before), self._visible(after)
 
-    def index(self) -> dict[str, str]:
-        """For the folder name of each filled bucket, the subfolder of `location` that holds its rows now."""
-        return self._index(self.root.names(self._rows))
-
-    @property
-    def location(self) -> str:
-        """The folder that holds one subfolder per merge."""
-        return self.root / self._rows
+    def folders(self) -> list[str]:
+        """The folders of the base and, if there is one, the patch. A table without a merge has neither."""
+        return self._folders(self._writes())
 
     def superseded(self) -> list[str]:
-        merges = self.root.names(self._rows)
+        merges = self._writes()
         # The last merge may be replayed after a stop, and then needs the state before it.
-        needed = {*merges[-2:], *self._index(merges).values(), *self._index(merges[:-1]).values()}
-        return super().superseded() + [f"{self.location}/{name}" for name in merges if name not in needed]
+        needed = {*self._folders(merges), *self._folders(merges[:-1])}
+        return super().superseded() + [folder for folder in map(self._folder, merges) if folder not in needed]
+
+    def _needs_new_base(self, layers: Layers, batch: DataFrame) -> bool:
+        return layers.rows_patched >= layers.base_rows or not set(batch.columns) <= set(layers.base_columns)
+
+    def _store(self, rows: DataFrame, label: str, patching: Layers | None = None) -> None:
+        """Write rows as the new base, or as the new patch over the base of `patching`."""
+        name, seen = f"{self._next_number()}-{_plain(label)}", Observation()
+        with self.root.staged(f"{self._rows}/{name}") as draft:
+            self._write(rows.observe(seen, F.count("*").alias("rows")), draft)
+            written = seen.get["rows"]
+            layers = Layers(name, written, rows.columns)
+            if patching:
+                layers = patching._replace(patch=name, rows_patched=patching.rows_patched + written)
+            Folder(self.spark, draft).write_text(_LAYERS_FILE, json.dumps(layers._asdict()))
+            self.declare(rows.schema)
+
+    def _layers(self, merges: Sequence[str]) -> Layers | None:
+        """The layers after the last of these merges."""
+        if not merges:
+            return None
+        return Layers(**json.loads(self.root.read_text(f"{self._rows}/{merges[-1]}/{_LAYERS_FILE}")))
 
-    def _index(self, merges: Sequence[str]) -> dict[str, str]:
-        return json.loads(self.root.read_text(f"{self._rows}/{merges[-1]}/{_BUCKET_INDEX}")) if merges else {}
+    def _folders(self, merges: Sequence[str]) -> list[str]:
+        layers = self._layers(merges)
+        return [self._folder(name) for name in (layers.base, layers.patch) if name] if layers else []
 
-    def _scan(self, index: Mapping[str, str]) -> DataFrame:
-        if not index:
+    def _resolved(self, layers: Layers | None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The patch with the base rows that it does not override, or only those with a key in `keys_of`."""
+        if layers is None:
             return self._empty()
-        folders = [f"{self.location}/{merge}/{bucket}" for bucket, merge in index.items()]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        base = self._scan(layers.base)
+        if keys_of is not None:
+            base = lookup(base, keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
+        if layers.patch is None:
+            return base
+        patch = self._scan(layers.patch)
+        return patch.unionByName(lookup(base, patch.select(*self.keys).distinct(), self.keys, "left_anti"))
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(name))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return without_deletes(rows) if IS_DELETE in self.schema.names else rows

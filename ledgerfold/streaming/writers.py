@@ -1,22 +1,17 @@
 """Batch writers for flows and one-off loads. Writing the same label again changes nothing."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.operators import cdc, quality, records
-from ledgerfold.operators.combine import join_null_safe, stack
+from ledgerfold.operators.combine import join_null_safe
 from ledgerfold.operators.quality import Rule, RuleCount
 from ledgerfold.sources.tables import AppendTable, KeyedTable, Table
 
 
-class _NewFieldsFound(Exception):
-    """A batch has to be written again, with more columns."""
-
-
 def _settle(table: Table, label: str, counts: Sequence[RuleCount]) -> None:
     table.record_quality(label, counts)
     quality.enforce(table.name, counts)
@@ -42,7 +37,7 @@ def append_unseen(table: AppendTable, rows: DataFrame, label: str) -> None:
     store has to hold every row. Only the partitions that the batch falls into are searched.
     """
     fresh = rows.distinct()
-    if table.labels() and not table.holds(label):
+    if not table.is_new and not table.holds(label):
         fresh = join_null_safe(fresh, partitions_of(table, rows), rows.columns, "left_anti")
     table.append(fresh, label)
 
@@ -70,41 +65,23 @@ def append_json(
     stamps: Mapping[str, Column],
     max_columns: int = records.MAX_COLUMNS,
 ) -> None:
-    """Append JSON lines under the table's remembered schema, which gains a column for each new field.
+    """Append JSON lines under the table's remembered schema, which first gains a column for each new field.
 
-    New fields are rare once a feed is established, so a batch is parsed once and merely watched for
-    them. Only if some turn up are their types inferred and the batch written again. `stamps` are
-    added as lineage columns. A `max_columns` of 0 freezes the schema, and new fields are rescued.
+    `stamps` are added as lineage columns. A `max_columns` of 0 freezes the schema, so that new fields
+    are rescued instead.
     """
-
-    def write(schema: StructType, watch: bool) -> None:
-        split, seen = records.split_fields(lines), Observation()
-        if watch:
-            split = split.observe(seen, F.count_if(records.has_new_fields(schema)).alias("lines"))
-
-        def approve() -> None:
-            if watch and seen.get["lines"]:
-                raise _NewFieldsFound
-
-        table.append(records.typed_records(split, schema).withColumns(dict(stamps)), label, approve)
-
+    if table.holds(label):
+        return
     schema = record_schema(table)
-    if len(schema) >= max_columns:
-        return write(schema, watch=False)
-    if table.labels():
-        with suppress(_NewFieldsFound):
-            return write(schema, watch=True)
-    table.declare(records.widened(schema, records.infer_types(lines), max_columns))
-    write(record_schema(table), watch=False)
+    if len(schema) < max_columns:
+        schema = records.widened(schema, records.infer_types(lines, known=schema), max_columns)
+        table.declare(schema)
+    table.append(records.parse(lines, schema).withColumns(dict(stamps)), label)
 
 
 def merge_current(table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec) -> None:
     """Merge the rows of `cdc.as_changes` into a current-state table (type 1)."""
-
-    def fold(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return cdc.last_changes(batch if stored is None else stack([stored, batch]), spec)
-
-    table.merge(changes, label, fold)
+    table.merge(changes, label, lambda rows: cdc.last_changes(rows, spec))
 
 
 def merge_history(table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec) -> None:
@@ -113,8 +90,4 @@ def merge_history(table: KeyedTable, changes: DataFrame, label: str, spec: cdc.C
     The stored versions and deletes are themselves the kept changes, so folding them again with the
     batch lets a late change split or shorten the version that it falls into.
     """
-
-    def fold(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return cdc.intervals(batch if stored is None else stack([stored.drop(*cdc.VALIDITY), batch]), spec)
-
-    table.merge(changes, label, fold)
+    table.merge(changes, label, lambda rows: cdc.intervals(rows.drop(*cdc.VALIDITY), spec))

@@ -173,10 +173,10 @@ def write_extract(folder: Path, seed: int, size: int = 100, breaks_fail_rules: b
         "events": pa.Table.from_pylist([invent.event() for _ in range(4 * size)], _EVENTS),
     }
     for feed, weight in zip(FEEDS, (2, 4, 12)):
-        keys = [key for key in range(1, size * weight // 8) if key % 5]
+        keys = [{feed.key: key} for key in range(1, size * weight // 8) if key % 5]
         tables[f"{feed.entity}_cdc"] = arrow_table(invent.raw(feed, weight * size), feed.raw_schema)
         tables[f"{feed.entity}_json"] = pa.Table.from_pylist(invent.archive(feed, weight * size), _ARCHIVE)
-        tables[f"source_{feed.name}"] = arrow_table([invent.record(feed) | {feed.key: key} for key in keys], feed.record)
+        tables[f"source_{feed.name}"] = arrow_table([invent.record(feed) | key for key in keys], feed.record)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

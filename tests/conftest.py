@@ -1,11 +1,15 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from ledgerfold.banking.feeds import FEEDS
+from ledgerfold.banking.settings import Settings
 from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
+from ledgerfold.plans.extract import RUN_CLOCK
 from ledgerfold.session import build_session
 from tests import awkward
 from tests.support import session_settings
@@ -49,3 +53,17 @@ def either_timeline(request, spark):
     """Run a test once as usual, and once with every key of more than two rows treated as hot."""
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "2"} if request.param == "sliced keys" else {}):
         yield
+
+
+@pytest.fixture
+def settings(tmp_path) -> Settings:
+    """Settings for a new warehouse whose landing folders are `tmp_path/<feed>`."""
+    for feed in FEEDS:
+        (tmp_path / feed.name).mkdir()
+    return Settings(
+        storage=str(tmp_path / "tables"),
+        checkpoints=str(tmp_path / "progress"),
+        sources={feed.name: str(tmp_path / feed.name) for feed in FEEDS},
+        namespace=f"test_{uuid.uuid4().hex}",
+        clock=RUN_CLOCK,
+    )

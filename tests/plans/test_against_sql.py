@@ -6,17 +6,11 @@ import pytest
 
 from ledgerfold.operators.quality import RuleViolation
 from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
-from ledgerfold.plans import analyses, changes, checks, ingest, layers, runs, sql, streams, upkeep
+from ledgerfold.plans import sql
+from ledgerfold.plans.registry import JOBS
 from tests import awkward
 from tests.support import assert_same_table, session_settings, stated
 
-JOBS = {
-    name: getattr(module, name)
-    for name in sql.names()
-    for module in (analyses, changes, checks, ingest, layers, runs, streams, upkeep)
-    if hasattr(module, name)
-}
-
 # As on a large cluster: some keys count as hot, and no table is small enough to broadcast.
 AT_SCALE = {HOT_KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

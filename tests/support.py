@@ -85,7 +85,8 @@ def land(folder: Path, name: str, *lines: dict | str) -> None:
     """Let a file of JSON lines appear in a folder all at once."""
     folder.mkdir(parents=True, exist_ok=True)
     hidden = folder / f".{name}"
-    hidden.write_text("".join((json.dumps(line) if isinstance(line, dict) else line) + "\n" for line in lines), "utf-8")
+    texts = (json.dumps(line, default=str) if isinstance(line, dict) else line for line in lines)
+    hidden.write_text("".join(f"{text}\n" for text in texts), "utf-8")
     hidden.rename(folder / name)
 
 
