@@ -79,30 +79,26 @@ def repaired_transactions(raw: DataFrame) -> DataFrame:
     Amounts may carry $ signs and commas, and dates may be written day first. A value that the row
     already has is never overwritten. The rows keep all their columns, so they can be replayed.
     """
-    readings = F.struct(
-        json_lines.object_fields("_rescued_data").alias("_texts"),
-        json_lines.unquoted_fields("_rescued_data").alias("_unquoted"),
-    )
     amount, moment, channel = (
-        f"if(_unquoted['{name}'] = '', _texts['{name}'], NULL)" for name in ("amount", "transaction_date", "channel")
+        f"if(schema_of_variant(_rescued:{name}) = 'STRING', _rescued:{name}::string, NULL)"
+        for name in ("amount", "transaction_date", "channel")
     )
     day_first = r"r'\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z'"
-    texts = (
+    plain_amount = rf"regexp_extract(translate({amount}, '$,', ''), r'\A-?[\d.]+\z', 0)"
+    iso_moment = f"regexp_replace(regexp_extract({moment}, {day_first}, 0), {day_first}, '$3-$2-$1 $4')"
+    recovered = (
         raw.where("_rescued_data IS NOT NULL")
+        .withColumn("_rescued", json_lines.typed_value("_rescued_data"))
         # Spark pushes no filter through a generator, so the JSON is not parsed again for the filter below.
-        .select("*", F.inline(F.array(readings)))
+        .selectExpr("*", f"stack(1, {plain_amount}, {iso_moment}, {channel}) AS (_amount, _moment, channel)")
         .selectExpr(
-            "*",
-            rf"regexp_extract(translate({amount}, '$,', ''), r'\A-?[\d.]+\z', 0) AS _amount_text",
-            f"regexp_replace(regexp_extract({moment}, {day_first}, 0), {day_first}, '$3-$2-$1 $4') AS _moment_text",
+            *raw.columns,
+            f"if(amount IS NULL, {json_lines.fitted('_amount', schemas.MONEY)}, NULL) AS _amount",
+            f"if(transaction_date IS NULL, {json_lines.fitted('_moment', schemas.TIME)}, NULL) AS _moment",
+            "channel",
         )
+        .where("_amount IS NOT NULL OR _moment IS NOT NULL OR channel IS NOT NULL")
     )
-    recovered = texts.selectExpr(
-        *raw.columns,
-        f"if(amount IS NULL, {json_lines.fitted('_amount_text', schemas.MONEY)}, NULL) AS _amount",
-        f"if(transaction_date IS NULL, {json_lines.fitted('_moment_text', schemas.TIME)}, NULL) AS _moment",
-        f"{channel} AS channel",
-    ).where("_amount IS NOT NULL OR _moment IS NOT NULL OR channel IS NOT NULL")
     return recovered.withColumns(
         {
             "amount": F.coalesce("amount", "_amount"),

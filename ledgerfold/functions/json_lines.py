@@ -5,6 +5,8 @@ passes fractions through a double, which loses digits, and it ignores whatever f
 value of a line.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,31 +25,28 @@ _LOCAL_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 _MAX_NESTING = 32
-_END_MARK = "end of line 5f1c9e"
+_END_MARK = "end_of_line_5f1c9e"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _members_up_to(target: str, skipped: str) -> str:
-    """A pattern for the next top-level value that matches the target. Group 1 is the text before it."""
+def _next_fraction() -> str:
+    """A pattern for the next top-level number that is not a plain integer (group 2), and the text before it."""
     nested = "(?!)"
     for _ in range(_MAX_NESTING):
         nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    return rf"\G((?:(?:^\s*+\{{|\s*+,)\s*+{_STRING}\s*+:\s*+(?:{skipped}|{nested})?+)++)(?:{target})"
+    name = rf"(?:^\s*+\{{|\s*+,)\s*+{_STRING}\s*+:\s*+"
+    other_value = f"{_STRING}|{_WHOLE_NUMBER}|null|true|false|{nested}"
+    return rf"\G((?:{name}(?:{other_value})?+)++)({_NUMBER})"
 
 
-_NEXT_FRACTION = _members_up_to(f"({_NUMBER})", skipped=f"{_STRING}|{_WHOLE_NUMBER}|null|true|false")
-_NEXT_STRING_OR_NUMBER = _members_up_to(f"{_STRING}|({_NUMBER})", skipped="null|true|false")
+def _followed_by_mark(line: Column | str) -> Column:
+    """The line as the first of two array elements, so that anything after its first value is an error."""
+    return F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":0}}]'))
 
 
-def _one_object(text: Column) -> Column:
-    """Parse the text as the first of two array elements, so that anything after the object is an error."""
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')), "array<map<string,string>>", _STRICT
-    )
-    checked = F.transform(
-        F.array(pair), lambda parsed: F.when(F.get(parsed, 1)[_END_MARK].isNotNull(), _last_wins(parsed[0]))
-    )
-    return checked[0]
+def _using(value: Column, result: Callable[[Column], Column]) -> Column:
+    """`result(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), result)[0]
 
 
 def _last_wins(fields: Column) -> Column:
@@ -66,24 +65,27 @@ def object_fields(line: Column | str) -> Column:
 
     Numbers keep their digits as written, strings are unescaped, and nested values are JSON text.
     """
-    return _one_object(F.regexp_replace(line, _NEXT_FRACTION, '$1"$2"'))
+    quoted = F.regexp_replace(line, _next_fraction(), '$1"$2"')
+    parsed = F.from_json(_followed_by_mark(quoted), "array<map<string,string>>", _STRICT)
+    return _using(parsed, lambda pair: F.when(F.get(pair, 1)[_END_MARK].isNotNull(), _last_wins(pair[0])))
 
 
-def unquoted_fields(line: Column | str) -> Column:
-    """Like `object_fields`, but with every string emptied, so that "7" can be told from 7."""
-    return _one_object(F.regexp_replace(line, _NEXT_STRING_OR_NUMBER, '$1"$2"'))
+def typed_value(line: Column | str) -> Column:
+    """The line as a variant, which tells "7" from 7. Null unless it is one JSON value that repeats no name."""
 
+    def first_if_marked(pair: Column) -> Column:
+        is_marked = F.variant_get(pair, f"$[1].{_END_MARK}", "variant").isNotNull()
+        return F.when(is_marked, F.variant_get(pair, "$[0]", "variant"))
 
-def kind_of(value: str) -> Column:
-    """Classify a value of `unquoted_fields`, given as SQL. Null has no kind."""
-    return F.expr(
-        f"""CASE WHEN {value} = '' THEN 'string'
-                 WHEN {value} IN ('true', 'false') THEN 'boolean'
-                 WHEN startswith({value}, '{{') THEN 'struct'
-                 WHEN startswith({value}, '[') THEN 'array'
-                 WHEN {fitted(value, T.LongType())} IS NOT NULL THEN 'bigint'
-                 WHEN {value} IS NOT NULL THEN 'double' END"""
-    )
+    return _using(F.try_parse_json(_followed_by_mark(line)), first_if_marked)
+
+
+def kind_of(variant: str) -> str:
+    """SQL that names the kind of the SQL expression `variant`. A JSON null has no kind."""
+    return f"""CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
+                   WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'bigint'
+                   WHEN 'DECIMAL' THEN 'double' WHEN 'DOUBLE' THEN 'double'
+                   WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array' END"""
 
 
 def fitted(text: str, data_type: T.DataType) -> str:

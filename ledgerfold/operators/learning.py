@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators.combine import stack
-from ledgerfold.session import literal_rows
+from ledgerfold.session import literal_rows, materialize
 from ledgerfold.sources.folders import Folder
 
 _MODEL_FILE = "model.json"
@@ -47,11 +47,11 @@ class Scorecard(_StoredModel):
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> Self:
         """Learn a boolean outcome.
 
-        Equal examples are counted first, so the solver's passes read weighted cells rather than rows.
+        Equal examples are counted and stored first, so the solver's passes read weighted cells rather than rows.
         Half an example of each outcome acts as a prior, which keeps the fit defined when history is thin.
         """
         label = F.col(outcome).cast("double").alias("label")
-        cells = examples.groupBy(*features, label).agg(F.count("*").alias("weight"))
+        cells = materialize(examples.groupBy(*features, label).agg(F.count("*").alias("weight")), "training-cells")
         prior = literal_rows(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
         vector = array_to_vector(F.array(*(F.coalesce(name, F.lit(0.0)) for name in features)))
         solver = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, tol=1e-4)

@@ -41,35 +41,34 @@ def parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
     that is not one JSON object gives null columns and is itself the rescued data. No line can make
     this fail.
     """
+    texts = ", ".join(f"{_FIELDS}[{string(json_name(column))}] AS {identifier(column.name)}" for column in schema)
     typed = [f"{json_lines.fitted(_text(column), column.dataType)} AS {identifier(column.name)}" for column in schema]
     carried = [identifier(name) for name in lines.columns if name != LINE]
     return (
         lines.where(F.col(LINE).rlike(r"\S"))
         .withColumn(_FIELDS, json_lines.object_fields(LINE))
+        .selectExpr("*", f"struct({texts}) AS _texts")
         .selectExpr("*", *typed)
         .selectExpr(*map(identifier, schema.names), f"{_left_over(schema)} AS {RESCUED}", *carried)
     )
 
 
 def _text(column: T.StructField) -> str:
-    return f"{_FIELDS}[{string(json_name(column))}]"
+    return f"_texts.{identifier(column.name)}"
 
 
 def _left_over(schema: T.StructType) -> str:
     """SQL for what a line holds beyond its typed columns.
 
-    Most lines hold nothing more. Counting the fields that are accounted for tells so at a fraction
-    of the cost of going through them.
+    Most lines hold nothing more. Counting the values tells so at a fraction of the cost of going
+    through them by name.
     """
-    accounted_for, is_unused = ["0"], ["WHEN false THEN false"]
-    for column in schema:
-        name, value = string(json_name(column)), identifier(column.name)
-        is_given_as_null = f"map_contains_key({_FIELDS}, {name}) AND {_text(column)} IS NULL"
-        accounted_for.append(f"int({value} IS NOT NULL OR {is_given_as_null})")
-        is_unused.append(f"WHEN _name = {name} THEN {value} IS NULL")
-    unused = f"map_filter({_FIELDS}, (_name, _text) -> _text IS NOT NULL AND CASE {' '.join(is_unused)} ELSE true END)"
+    stored = total(["0", *(f"int({identifier(name)} IS NOT NULL)" for name in schema.names)])
+    cases = "".join(f"WHEN {string(json_name(column))} THEN {identifier(column.name)} IS NULL " for column in schema)
+    is_unused = f"CASE _name {cases} ELSE true END" if cases else "true"
+    unused = f"map_filter({_FIELDS}, (_name, _text) -> _text IS NOT NULL AND {is_unused})"
     return f"""CASE WHEN {_FIELDS} IS NULL THEN {LINE}
-                    WHEN size({_FIELDS}) > {total(accounted_for)} AND size({unused}) > 0 THEN to_json({unused}) END"""
+                    WHEN size(array_compact(map_values({_FIELDS}))) > {stored} THEN to_json({unused}) END"""
 
 
 def rescue_reasons(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -105,23 +104,24 @@ def infer_types(lines: DataFrame, known: Sequence[T.StructField] = ()) -> DataFr
     """Give each top-level `field_name` its `inferred_type` and `value_count`, judging by every line.
 
     Integers widen to double. Any other mix of kinds, and a field that is only ever null, is a string.
-    The fields of `known` columns are left out, and a line that has no others is merely skimmed.
+    The fields of `known` columns are left out, and a line that has no others is merely skimmed. An
+    object that repeats a name is ambiguous, and has no say.
     """
-    is_new = "field_name IS NOT NULL"
+    is_new = "true"
     if known:
-        is_new = f"field_name NOT IN ({', '.join(string(json_name(column)) for column in known)})"
-        lines = lines.where(f"exists(json_object_keys({LINE}), field_name -> {is_new})")
+        is_new = f"key NOT IN ({', '.join(string(json_name(column)) for column in known)})"
+        lines = lines.where(f"exists(json_object_keys({LINE}), key -> {is_new})")
+    members = lines.sparkSession.tvf.variant_explode(F.col("record").outer())
     kinds = (
-        lines.select(F.explode_outer(json_lines.unquoted_fields(LINE)).alias("field_name", "value"))
-        .where(is_new)
-        .withColumn("kind", json_lines.kind_of("value"))
+        lines.select(json_lines.typed_value(LINE).alias("record"))
+        .lateralJoin(members)
+        .where(f"key IS NOT NULL AND {is_new}")
+        .selectExpr("key AS field_name", f"{json_lines.kind_of('value')} AS kind")
     )
-    is_only = {kind: f"every(kind = '{kind}')" for kind in _COLUMN_TYPES} | {
-        "double": "every(kind IN ('bigint', 'double'))"
-    }
-    narrowest = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in is_only.items())
+    holds = {kind: f"kind = '{kind}'" for kind in _COLUMN_TYPES} | {"double": "kind IN ('bigint', 'double')"}
+    narrowest = " ".join(f"WHEN every({condition}) THEN '{kind}'" for kind, condition in holds.items())
     return kinds.groupBy("field_name").agg(
-        F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"), F.expr("count(value) AS value_count")
+        F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"), F.expr("count(kind) AS value_count")
     )
 
 

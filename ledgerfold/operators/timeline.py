@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators.combine import stack
+from ledgerfold.session import cached
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
@@ -34,8 +35,8 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 _MAX_HOT_KEYS = 2048
 _MAX_SLICES = 20_000
 _SLICES_PER_TASK = 8
-# The size of a key or slice is estimated from about this many of its rows.
-_DRAWS = 100
+# Sizes are estimated from this many random draws out of each task's worth of rows.
+_DRAWS_PER_TASK = 200
 # Up to here a double tells all integers apart.
 _EXACT_IN_DOUBLE = 2**53
 
@@ -186,13 +187,18 @@ def along_timelines(
     timeline = Timeline(keys, order, _position(order, rows.schema[order].dataType))
     rows_per_task = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
-    hot_keys = _frequent_values(rows, key_hash, rows_per_task)
-    if not hot_keys:
-        return job(rows.repartition(*keys), timeline)
-
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_keys))})")
-    ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
-    in_slices = _cut_evenly(timeline, hot, sum(hot_keys.values()), rows_per_task)
+    share = min(_DRAWS_PER_TASK / rows_per_task, 1.0)
+    positions = rows.selectExpr(f"{key_hash} AS key", f"double({timeline.position}) AS position")
+    with cached(positions.sample(fraction=share, seed=0)) as draws:
+        frequent = draws.groupBy("key").count().where(F.col("count") > share * rows_per_task)
+        hot_keys = dict(frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+        if not hot_keys:
+            return job(rows.repartition(*keys), timeline)
+        is_hot = f"IN ({', '.join(map(str, hot_keys))})"
+        tasks = sum(hot_keys.values()) / (share * rows_per_task)
+        in_slices = _cut_evenly(timeline, draws.where(f"key {is_hot}"), tasks)
+
+    ordinary, hot = rows.where(f"{key_hash} NOT {is_hot}"), rows.where(f"{key_hash} {is_hot}")
     return job(ordinary.repartition(*keys), timeline).unionByName(job(hot, in_slices))
 
 
@@ -210,19 +216,9 @@ def _position(order: str, data_type: T.DataType) -> str:
     raise TypeError(f"{order} must be a timestamp, date or integer, not {data_type.simpleString()}")
 
 
-def _frequent_values(rows: DataFrame, value: str, limit: int) -> dict[int, float]:
-    """The values of an SQL expression that seem to occur in more than `limit` rows, with that estimate."""
-    fraction = min(_DRAWS / limit, 1.0)
-    draws = rows.selectExpr(f"{value} AS value").sample(fraction=fraction, seed=0)
-    frequent = draws.groupBy("value").count().where(F.col("count") > limit * fraction)
-    return {value: count / fraction for value, count in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)}
-
-
-def _cut_evenly(timeline: Timeline, rows: DataFrame, row_count: float, rows_per_task: int) -> SlicedTimeline:
-    """Cut at quantiles, which gives slices of similar size however the rows bunch in time."""
-    slices = min(math.ceil(_SLICES_PER_TASK * row_count / rows_per_task), _MAX_SLICES)
-    positions = rows.selectExpr(f"double({timeline.position}) AS position")
-    draws = positions.sample(fraction=min(_DRAWS * slices / row_count, 1.0), seed=0)
+def _cut_evenly(timeline: Timeline, draws: DataFrame, tasks: float) -> SlicedTimeline:
+    """Cut at quantiles of the drawn positions, which gives slices of similar size however the rows bunch in time."""
+    slices = min(math.ceil(_SLICES_PER_TASK * tasks), _MAX_SLICES)
     quantiles = Counter(draws.approxQuantile("position", [step / slices for step in range(1, slices)], 0.25 / slices))
     crowded = [at for at, times in quantiles.items() if times >= _SLICES_PER_TASK and abs(at) < _EXACT_IN_DOUBLE]
     cuts = sorted({*quantiles, *(at + 1 for at in crowded)}) or [0.0]

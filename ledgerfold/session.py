@@ -3,8 +3,10 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,15 +19,30 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings that make the jobs faster and change no result.
+_TUNING = {
+    # Unlike the legacy INT96 encoding, this one carries the statistics that let scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With a class loader of its own, every streaming query would compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _SESSION_DEFAULTS = {
+    **_TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the legacy INT96 encoding, this one carries the statistics that let scans skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One run generates several hundred classes, and always-on mode needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Join the ledger by hash table instead of sorting it, where the other side's partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FEWEST_LISTING_TASKS = 16
+
+_tuning_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, or join the running one as it is.
@@ -38,6 +55,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply the tuning that a session has no choice of its own about, until the block ends.
+
+    A streaming query that starts in the block keeps it, because it runs in a copy of the session.
+    """
+    # By default Spark lists many files with one task each, and starting a task takes longer than the listing.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    tuning = {**_TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    with _tuning_lock:
+        open_choices = [name for name in tuning if spark.conf.get(name, None) is None]
+        for name in open_choices:
+            spark.conf.set(name, tuning[name])
+        try:
+            yield
+        finally:
+            for name in open_choices:
+                spark.conf.unset(name)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
     application = spark.sparkContext.applicationId
@@ -66,6 +103,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors until the block ends. They keep their lineage, so lost ones are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few rows of metadata into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

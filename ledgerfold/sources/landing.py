@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.records import LINE
-from ledgerfold.session import side_by_side
+from ledgerfold.session import side_by_side, tuned
 from ledgerfold.sources.folders import Folder
 
 FILE_NAME = "_file_name"
@@ -22,17 +22,22 @@ _LINES = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 def _named_lines(text: DataFrame) -> DataFrame:
     """Name each line's file. A large file may land as parts in a folder called `_file_name=<name>`."""
-    path = "replace(_metadata.file_path, '+', '%2B')"
-    folder = f"split_part({path}, '/', -2)"
-    name = f"""if(startswith({folder}, '{FILE_NAME}='),
-                  url_decode(replace(url_decode(substr({folder}, {len(FILE_NAME) + 2})), '+', '%2B')),
-                  url_decode(substring_index({path}, '/', -1)))"""
-    return text.selectExpr(f"value AS {LINE}", f"{name} AS {FILE_NAME}")
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    # The path is escaped as a URL, and a folder's name once more by the writer.
+    of_parts = _unescaped(_unescaped(f"substr(_folder, {len(FILE_NAME) + 2})"))
+    name = f"if(startswith(_folder, '{FILE_NAME}='), {of_parts}, {_unescaped('_file')})"
+    located = text.selectExpr("value", f"{folder} AS _folder", "_metadata.file_name AS _file")
+    return located.selectExpr(f"value AS {LINE}", f"{name} AS {FILE_NAME}")
+
+
+def _unescaped(text: str) -> str:
+    return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every `_line` of the files under a folder, with its `_file_name`."""
-    return _named_lines(spark.read.options(**_LINES).format("text").load(folder))
+    with tuned(spark):
+        return _named_lines(spark.read.options(**_LINES).format("text").load(folder))
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.session import tuned
 from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.tables import AppendTable, Table
 
@@ -104,4 +105,5 @@ class Runner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-        return Flow(writer.start(checkpointLocation=progress.path), failures)
+        with tuned(stream.sparkSession):
+            return Flow(writer.start(checkpointLocation=progress.path), failures)

@@ -68,18 +68,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 @contextmanager
 def session_settings(spark, settings: dict):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+    """Change settings until the block ends. None unsets one."""
+
+    def apply(values: dict) -> None:
+        for name, value in values.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
+    before = {name: spark.conf.get(name, None) for name in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def land(folder: Path, name: str, *lines: dict | str) -> None:
     """Let a file of JSON lines appear in a folder all at once."""

@@ -4,7 +4,8 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from ledgerfold.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, side_by_side
+from ledgerfold.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, side_by_side, tuned
+from tests.support import session_settings
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -24,6 +25,16 @@ def test_a_cluster_never_falls_back_to_a_folder_of_one_machine(master):
         scratch_folder(spark, "example")
 
 
+@pytest.mark.parametrize(("chosen", "applied"), [(None, "TIMESTAMP_MICROS"), ("INT96", "INT96")])
+def test_tuning_respects_a_choice_and_leaves_the_session_as_it_was(spark, chosen, applied):
+    name = "spark.sql.parquet.outputTimestampType"
+
+    with session_settings(spark, {name: chosen}):
+        with tuned(spark):
+            assert spark.conf.get(name) == applied
+        assert spark.conf.get(name, None) == chosen
+
+
 def test_all_jobs_end_before_the_first_failure_is_raised(spark):
     finished = []
 
