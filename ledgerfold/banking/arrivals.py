@@ -27,23 +27,24 @@ def file_lineage(raw: DataFrame, late_after: timedelta = timedelta(hours=48)) ->
     )
 
 
-def silences(raw: DataFrame, longer_than: timedelta) -> DataFrame:
-    """The spells in which a feed recorded neither a change nor a heartbeat, as when its reader was down.
+def silences(heard: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The spells in which a `feed` has no `op_ts` of any change or heartbeat, as when its reader was down.
 
     No such spell fits into a period of that length, so only each period's first and last instant
     matter. The window below therefore grows with the calendar and not with the feed.
     """
     micros = longer_than // _MICROSECOND
     periods = (
-        raw.where("op_ts IS NOT NULL")
-        .groupBy(F.expr(f"unix_micros(op_ts) - pmod(unix_micros(op_ts), {micros})"))
+        heard.where("op_ts IS NOT NULL")
+        .groupBy("feed", F.expr(f"unix_micros(op_ts) - pmod(unix_micros(op_ts), {micros})"))
         .agg(F.min("op_ts").alias("silent_to"), F.max("op_ts").alias("last_heard"))
     )
     length = "unix_micros(silent_to) - unix_micros(silent_from)"
+    in_order = Window.partitionBy("feed").orderBy("silent_to")
     return (
-        periods.withColumn("silent_from", F.lag("last_heard").over(Window.orderBy("silent_to")))
+        periods.withColumn("silent_from", F.lag("last_heard").over(in_order))
         .where(f"{length} > {micros}")
-        .selectExpr("silent_from", "silent_to", f"({length}) div 1000000 AS silent_seconds")
+        .selectExpr("feed", "silent_from", "silent_to", f"({length}) div 1000000 AS silent_seconds")
     )
 
 

@@ -61,21 +61,16 @@ class Books:
 
     def customer_summary(self) -> DataFrame:
         """Each active customer's open accounts, balance and tier."""
-        return gold.customer_summary(self.summary_customers, self.summary_accounts, self.clock)
+        customers = self.customers("first_name", "last_name", "email")
+        return gold.customer_summary(customers, self.summary_accounts, self.clock)
 
     def daily_summary(self) -> DataFrame:
         """Transaction totals per day, account type and transaction type."""
         return gold.daily_transaction_summary(self.analytics(), self.clock)
 
     def customer_behavior(self) -> DataFrame:
-        """The customer summary with transaction statistics. Both halves share one fold of each feed."""
-        analytics = silver.transaction_analytics(self.ledger, self.summary_accounts, self.summary_customers)
-        return gold.customer_behavior(self.customer_summary(), analytics, self.clock)
-
-    @cached_property
-    def summary_customers(self) -> DataFrame:
-        """The active customers, with the columns that the customer summary needs."""
-        return self.customers("first_name", "last_name", "email")
+        """The customer summary with transaction statistics. Both halves share one fold of the accounts."""
+        return gold.customer_behavior(self.customer_summary(), self.summary_accounts, self.ledger, self.clock)
 
     @cached_property
     def summary_accounts(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions import utc
+from ledgerfold.operators.combine import lookup
 
 # The least total balance of each tier.
 TIER_FLOORS = {"PREMIUM": 100_000, "GOLD": 50_000, "SILVER": 10_000}
@@ -75,14 +76,28 @@ def daily_transaction_summary(analytics: DataFrame, clock: datetime) -> DataFram
     )
 
 
-def customer_behavior(summary: DataFrame, analytics: DataFrame, clock: datetime) -> DataFrame:
-    """The customer summary with lifetime transaction statistics, null without any, and the activity class."""
-    activity = analytics.groupBy("customer_id").agg(
-        F.expr("count(transaction_id) AS total_transactions"),
-        F.expr("sum(amount) AS total_transaction_amount"),
-        F.expr("avg(amount) AS avg_transaction_amount"),
-        F.expr("count(DISTINCT transaction_type) AS unique_transaction_types"),
-        F.expr("max(transaction_date) AS last_transaction_date"),
+def customer_behavior(summary: DataFrame, accounts: DataFrame, ledger: DataFrame, clock: datetime) -> DataFrame:
+    """The customer summary with lifetime statistics of the current accounts' transactions, and the activity class.
+
+    The statistics are null without any transaction. The ledger is summed per account and type before
+    it meets the accounts, so even a settlement account brings only a few rows to the joins.
+    """
+    per_account = ledger.groupBy("account_id", "transaction_type").agg(
+        F.expr("count(*) AS entries"),
+        F.expr("count(transaction_id) AS transactions"),
+        F.expr("sum(amount) AS amount"),
+        F.expr("max(transaction_date) AS last_date"),
+    )
+    activity = (
+        lookup(per_account, accounts.select("account_id", "customer_id"), "account_id")
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(transactions) AS total_transactions"),
+            F.expr("cast(sum(amount) AS decimal(25, 2)) AS total_transaction_amount"),
+            F.expr("cast(total_transaction_amount / sum(entries) AS decimal(19, 6)) AS avg_transaction_amount"),
+            F.expr("count(DISTINCT transaction_type) AS unique_transaction_types"),
+            F.expr("max(last_date) AS last_transaction_date"),
+        )
     )
     frequency = transaction_frequency("total_transactions", "last_transaction_date", clock)
     return summary.join(activity, "customer_id", "left").withColumn("transaction_frequency", frequency)

@@ -1,49 +1,39 @@
 """The whole job: three folders of JSON change files through bronze and silver to the gold reports."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import time
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerfold.banking import gold, schemas, silver
+from ledgerfold.banking import gold, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
+from ledgerfold.banking.flows import FeedFlows
 from ledgerfold.banking.settings import Settings
-from ledgerfold.banking.warehouse import DERIVED, Warehouse
+from ledgerfold.banking.warehouse import Warehouse
 from ledgerfold.functions import utc
-from ledgerfold.operators import cdc, quality
-from ledgerfold.operators.quality import Rule
 from ledgerfold.session import side_by_side
-from ledgerfold.sources.folders import Folder
-from ledgerfold.sources.landing import stream_lines
-from ledgerfold.sources.snapshot import Source, land_snapshot
-from ledgerfold.streaming import writers
-from ledgerfold.streaming.flows import AfterWrite, BatchWriter, Flow, FlowChain, Runner
+from ledgerfold.sources.snapshot import Source, land_tables
+from ledgerfold.streaming.flows import AfterWrite, FlowChain
 
 INSPECTED_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "op_type", "op_ts", "_file_name")
 
-_MERGES = {
-    CUSTOMERS: (schemas.STORED_CUSTOMER_HISTORY, writers.merge_history),
-    ACCOUNTS: (schemas.STORED_ACCOUNT_STATE, writers.merge_current),
-}
+_HEALTH_CHECK_SECONDS = 1
 
 
 class BankingRun:
-    """The flows and refreshes that keep the warehouse up to date.
+    """Keeps the warehouse up to date. A run can be stopped anywhere and started again.
 
-    Each table is fed by a flow of its own that reads only the new rows of the table before it, so a
-    run can be stopped anywhere and started again. Only one run may write to a warehouse at a time.
+    Only one run may write to a warehouse at a time.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings, after_write: AfterWrite | None = None):
         self.spark = spark
         self.settings = settings
         self.tables = Warehouse(spark, settings)
-        self._runner = Runner(settings.checkpoints, settings.interval, after_write)
-        limit = settings.max_bytes_per_batch
-        self._batch_limit = {"maxBytesPerTrigger": limit} if limit else {}
+        self.flows = {feed: FeedFlows(feed, self.tables, after_write) for feed in FEEDS}
 
     def update(self) -> None:
         """Take the files that have arrived through every table, then stop.
@@ -51,98 +41,63 @@ class BankingRun:
         The three feeds advance side by side. A broken fail rule raises `RuleViolation` before any
         report changes.
         """
-        self._advance(self.ingest, self.clean, self.apply)
-        self.refresh_reports()
+        self._catch_up(ingest=True)
 
     def derive(self) -> None:
         """Bring every derived table up to date with the raw history, without looking for new files."""
-        self._advance(self.clean, self.apply)
-        self.refresh_reports()
+        self._catch_up(ingest=False)
 
     def full_refresh(self) -> list[str]:
         """Rebuild the derived tables from the raw history, and name those that were reset.
 
-        A protected table is only brought up to date. Tables are reset from gold backwards, so that a
-        stop halfway never leaves a table that would take a rebuilt source for new rows.
+        A protected table is only brought up to date.
         """
-        for feed in FEEDS:
-            self.tables.raw(feed).require_columns()
-        reset = [name for name in reversed(DERIVED) if self.tables[name].reset_allowed]
-        for name in reset:
-            self.tables[name].reset()
+        self._require_triggered_mode()
+        reset = self.tables.reset_derived()
         self.derive()
         return reset
 
     def seed(self, source: Source, taken_at: datetime) -> None:
         """Land a snapshot of the source database as inserts, for the next update to take in."""
-
-        def land(feed: Feed) -> None:
-            land_snapshot(source.read(self.spark, feed.name), self.settings.sources[feed.name], taken_at)
-
-        side_by_side(self.spark, land, FEEDS)
+        land_tables(self.spark, source, self.settings.sources, taken_at)
 
     def load_history(self, raw: Mapping[Feed, DataFrame], label: str) -> None:
         """Add changes that are already typed to the raw histories, once per label."""
         side_by_side(self.spark, lambda feed: self.tables.raw(feed).append(raw[feed], label), raw)
 
+    def apply_streams(self, raw: Mapping[Feed, DataFrame]) -> None:
+        """Route raw streams straight to their silver tables, side by side, until nothing is left."""
+        self._require_triggered_mode()
+        side_by_side(self.spark, lambda feed: self.flows[feed].apply_directly(raw[feed]).wait(), raw)
+
     @contextmanager
     def always_on(self, feeds: Iterable[Feed] = FEEDS) -> Iterator[FlowChain]:
-        """Keep the feeds' flows running, upstream first, until the block ends."""
+        """Keep the feeds' flows running until the block ends."""
         if not self.settings.interval:
             raise ValueError("Always-on mode needs the interval setting")
         with ExitStack() as running:
             flows = []
             for feed in feeds:
-                for start in (self.ingest, self.clean, self.apply):
-                    flows.append(start(feed))
+                for start in self.flows[feed].steps:
+                    flows.append(start())
                     running.callback(flows[-1].stop)
             yield FlowChain(flows)
 
     def serve(self, stop: Event, report_seconds: float) -> None:
-        """Run always-on until `stop` is set, refreshing the reports at intervals if silver has moved."""
-        reported = None
+        """Run always-on until `stop` is set or a flow fails.
+
+        The reports are refreshed after each pause of `report_seconds`, if silver or the date has moved on.
+        """
+        reported, due = None, time.monotonic() + report_seconds
         with self.always_on() as flows:
-            while not stop.wait(report_seconds):
+            while not stop.wait(_HEALTH_CHECK_SECONDS):
                 flows.check()
-                applied = [self.tables.silver(feed).labels() for feed in FEEDS]
-                if applied != reported:
+                if time.monotonic() < due:
+                    continue
+                inputs = utc.today(self.settings.now()), [self.tables.silver(feed).labels() for feed in FEEDS]
+                if inputs != reported:
                     self.refresh_reports()
-                    reported = applied
-
-    def ingest(self, feed: Feed) -> Flow:
-        """Start the flow from a feed's landing folder into its raw history."""
-        table, landing = self.tables.raw(feed), self.settings.sources.get(feed.name)
-        if not landing or not Folder(self.spark, landing).holds(""):
-            raise FileNotFoundError(f"The sources setting names no existing folder for {feed.name}: {landing}")
-        table.declare(feed.raw_schema)
-
-        def write(lines: DataFrame, label: str) -> None:
-            writers.append_json(table, lines, label, {"_load_timestamp": F.lit(self.settings.now())})
-
-        return self._runner.start(stream_lines(self.spark, landing, **self._batch_limit), table, write)
-
-    def clean(self, feed: Feed, raw: DataFrame | None = None) -> Flow:
-        """Start the flow into a feed's cleaned table, from its raw history or from another raw stream."""
-        table = self.tables.cleaned(feed)
-        changes = feed.normalized(self.raw_stream(feed) if raw is None else raw)
-        rules = self._enforced(feed.cleaning_rules(self.settings.key_only_deletes))
-        table.declare(changes.schema)
-        return self._runner.start(changes, table, lambda rows, label: writers.append_checked(table, rows, label, rules))
-
-    def apply(self, feed: Feed, raw: DataFrame | None = None) -> Flow:
-        """Start the flow into a feed's silver table, from its cleaned table or, cleaning it, from a raw stream."""
-        changes = self.tables.cleaned(feed).stream(**self._batch_limit) if raw is None else feed.normalized(raw)
-        write = self._silver_writer(feed, changes, cleaned=raw is None)
-        return self._runner.start(changes, self.tables.silver(feed), write, name="main" if raw is None else "direct")
-
-    def apply_all(self, raw: Mapping[Feed, DataFrame]) -> None:
-        """Route raw streams to their silver tables side by side, each with its own progress, until all are done."""
-        side_by_side(self.spark, lambda feed: self.apply(feed, raw[feed]).wait(), raw)
-
-    def apply_once(self, feed: Feed, raw: DataFrame, label: str) -> None:
-        """Clean a fixed set of changes, such as a snapshot or a backfill, and apply it once per label."""
-        changes = feed.normalized(raw)
-        self._silver_writer(feed, changes, cleaned=False)(changes, label)
+                reported, due = inputs, time.monotonic() + report_seconds
 
     def refresh_reports(self) -> None:
         """Replace the active customers and the gold tables, and publish everything in the catalog.
@@ -151,13 +106,13 @@ class BankingRun:
         """
         tables, clock = self.tables, self.settings.now()
         customers = tables["active_customers"].replace(silver.active_customers(tables.silver(CUSTOMERS).read()))
-        accounts = tables.silver(ACCOUNTS).read()
-        analytics = silver.transaction_analytics(tables.silver(TRANSACTIONS).read(), accounts, customers)
+        accounts, ledger = tables.silver(ACCOUNTS).read(), tables.silver(TRANSACTIONS).read()
+        analytics = silver.transaction_analytics(ledger, accounts, customers)
         analytics.createOrReplaceTempView("transaction_analytics")
 
         def customer_reports() -> None:
             summary = tables["customer_summary_gold"].replace(gold.customer_summary(customers, accounts, clock))
-            tables["customer_behavior_gold"].replace(gold.customer_behavior(summary, analytics, clock))
+            tables["customer_behavior_gold"].replace(gold.customer_behavior(summary, accounts, ledger, clock))
 
         def daily_report() -> None:
             tables["daily_transaction_summary_gold"].replace(gold.daily_transaction_summary(analytics, clock))
@@ -165,45 +120,24 @@ class BankingRun:
         side_by_side(self.spark, lambda refresh: refresh(), [customer_reports, daily_report])
         tables.publish()
 
-    def raw_stream(self, feed: Feed) -> DataFrame:
-        """Follow the declared columns of a feed's raw history."""
-        return self.tables.raw(feed).stream(**self._batch_limit).selectExpr(*feed.raw_schema.names)
-
     def inspection_view(self, raw: DataFrame | None = None) -> DataFrame:
         """Offer the raw customer stream, narrowed for inspection, as the view `customer_bronze_validate`."""
-        changes = self.raw_stream(CUSTOMERS) if raw is None else raw
+        changes = self.flows[CUSTOMERS].raw_stream() if raw is None else raw
         changes.selectExpr(*INSPECTED_COLUMNS).createOrReplaceTempView("customer_bronze_validate")
         return self.spark.table("customer_bronze_validate")
 
-    def _advance(self, *steps: Callable[[Feed], Flow]) -> None:
+    def _catch_up(self, ingest: bool) -> None:
+        self._require_triggered_mode()
+
+        def advance(flows: FeedFlows) -> None:
+            if ingest:
+                flows.ingest().wait()
+            flows.clean().wait()
+            flows.apply().wait()
+
+        side_by_side(self.spark, advance, self.flows.values())
+        self.refresh_reports()
+
+    def _require_triggered_mode(self) -> None:
         if self.settings.interval:
             raise ValueError("With the interval setting flows never end; use serve() or always_on()")
-
-        def advance(feed: Feed) -> None:
-            for start in steps:
-                start(feed).wait()
-
-        side_by_side(self.spark, advance, FEEDS)
-
-    def _enforced(self, rules: list[Rule]) -> list[Rule]:
-        return rules if self.settings.stop_on_failure else quality.lenient(rules)
-
-    def _silver_writer(self, feed: Feed, changes: DataFrame, cleaned: bool) -> BatchWriter:
-        """Declare a feed's silver table, and give the writer for batches of these normalized changes."""
-        table = self.tables.silver(feed)
-        schema, merge = _MERGES.get(feed) or (silver.ledger(changes, self.settings.now()).schema, None)
-        table.declare(schema)
-        outstanding = [] if cleaned else feed.cleaning_rules(self.settings.key_only_deletes)
-
-        def write(rows: DataFrame, label: str) -> None:
-            if table.holds(label):
-                return
-            clock = self.settings.now()
-            rules = self._enforced(quality.in_sequence(outstanding, silver.rules(feed, utc.today(clock))))
-            passing = writers.checked(table, rows, label, rules) if rules else rows
-            if merge:
-                merge(table, silver.stamped(cdc.as_changes(passing, feed.spec), clock), label, feed.spec)
-            else:
-                table.append(silver.ledger(passing, clock), label)
-
-        return write

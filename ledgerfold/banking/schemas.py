@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -66,11 +67,16 @@ LINEAGE = _columns(_file_name=TEXT, _load_timestamp=TIME)
 # What silver adds.
 _VALIDITY = _columns(valid_from=TIME, valid_to=TIME)
 _ACTIVE = _columns(is_active=BooleanType())
+_CALENDAR = _columns(year=IntegerType(), month=IntegerType(), day=IntegerType())
 _STAMP = _columns(cdc_timestamp=TIME)
 _TOMBSTONE = _columns(is_delete=BooleanType())
 
-STORED_CUSTOMER_HISTORY = joined(CUSTOMER, CHANGE_TIMES, _VALIDITY, _ACTIVE, _STAMP, _TOMBSTONE)
-STORED_ACCOUNT_STATE = joined(ACCOUNT, CHANGE_TIMES, RESCUE, _STAMP, _TOMBSTONE)
+# The silver tables as they are stored.
+STORED_SILVER = {
+    "customer_silver": joined(CUSTOMER, CHANGE_TIMES, _VALIDITY, _ACTIVE, _STAMP, _TOMBSTONE),
+    "account_silver": joined(ACCOUNT, CHANGE_TIMES, RESCUE, _STAMP, _TOMBSTONE),
+    "transaction_silver": joined(TRANSACTION, CHANGE_TIMES, RESCUE, _CALENDAR, _STAMP),
+}
 
 # The shapes that consumers of the silver tables are promised.
 DECLARED_SILVER = {

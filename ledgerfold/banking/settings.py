@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from pathlib import Path
 
+from ledgerfold.banking.feeds import FEEDS
 from ledgerfold.functions import utc
 
 
@@ -20,7 +21,8 @@ class Settings:
     clock: a fixed time for stamps and for "today". By default each batch reads the real time.
     interval: how often flows look for new rows in always-on mode, such as "30 seconds". A file passes
         three flows, so it reaches silver within about three intervals.
-    max_bytes_per_batch: splits a large backlog into batches that each keep their progress, such as "500g".
+    max_bytes_per_batch: splits a large backlog into batches of about this many bytes that each keep their progress.
+    optimize_writes: spend a shuffle on each write to get fewer, larger files. The ledger always does.
     key_only_deletes: exempt deletes from the drop rules, for a source whose deletes carry only the key.
     stop_on_failure: whether a broken fail rule stops the run. If not, it is only counted.
     """
@@ -31,13 +33,19 @@ class Settings:
     namespace: str = "banking"
     clock: datetime | None = None
     interval: str | None = None
-    max_bytes_per_batch: str | None = None
+    max_bytes_per_batch: int | None = None
+    optimize_writes: bool = False
     key_only_deletes: bool = False
     stop_on_failure: bool = True
 
     def __post_init__(self) -> None:
         if self.clock is not None and self.clock.tzinfo is None:
             raise ValueError("clock needs a time zone")
+        limit = self.max_bytes_per_batch
+        if limit is not None and not (isinstance(limit, int) and limit > 0):
+            raise ValueError("max_bytes_per_batch must be a positive whole number")
+        if unknown := sorted(set(self.sources) - {feed.name for feed in FEEDS}):
+            raise ValueError(f"sources names unknown feeds: {', '.join(unknown)}")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Settings":

@@ -1,7 +1,7 @@
 """The silver layer: customer history, current accounts, the ledger, and the view that joins them.
 
 Functions that take a raw change history derive their result in one go, without counting rules or
-stopping. `banking.run` maintains the same tables incrementally.
+stopping. `banking.flows` maintains the same tables incrementally.
 """
 
 from collections.abc import Sequence

@@ -5,12 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.banking.feeds import Feed
+from ledgerfold.banking.books import Books
+from ledgerfold.banking.feeds import FEEDS, Feed
 from ledgerfold.banking.settings import Settings
 from ledgerfold.operators.combine import labelled
 from ledgerfold.session import side_by_side
 from ledgerfold.sources.catalog import Namespace
-from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable, KeyedTable, SnapshotTable
+from ledgerfold.sources.keyed import KeyedTable
+from ledgerfold.sources.tables import OPTIMIZE_WRITES, RESET_ALLOWED, AppendTable, SnapshotTable
 
 StoredTable = AppendTable | KeyedTable | SnapshotTable
 
@@ -53,7 +55,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
-        self._settings = settings
+        self.settings = settings
         self._opened: dict[str, StoredTable] = {}
 
     def __getitem__(self, name: str) -> StoredTable:
@@ -71,6 +73,28 @@ class Warehouse:
         """The table that a feed's changes are applied to."""
         return self[f"{feed.entity}_silver"]
 
+    def reset_derived(self) -> list[str]:
+        """Empty the derived tables that allow it, and name them.
+
+        A table that outlived its source would take the rebuilt rows for new ones. So the source of a
+        protected silver table is spared too, and the order is from gold backwards in case of a stop halfway.
+        """
+        for feed in FEEDS:
+            self.raw(feed).require_columns()
+        spared = {self.cleaned(feed).name for feed in FEEDS if not self.silver(feed).reset_allowed}
+        reset = [name for name in reversed(DERIVED) if self[name].reset_allowed and name not in spared]
+        for name in reset:
+            self[name].reset()
+        return reset
+
+    def books(self) -> Books:
+        """The datasets derived from the raw histories as they are now, for audits and analyses."""
+
+        def declared_columns(feed: Feed) -> DataFrame:
+            return self.raw(feed).read().selectExpr(*feed.raw_schema.names)
+
+        return Books(declared_columns, self.settings.now(), self.settings.key_only_deletes)
+
     def publish(self) -> None:
         """Register every table in the configured namespace, creating that if it is missing."""
         side_by_side(self.spark, self._namespace().publish, [self[name] for name in DATASETS])
@@ -103,11 +127,13 @@ class Warehouse:
         return [folder for name in DATASETS for folder in self[name].superseded()]
 
     def _namespace(self) -> Namespace:
-        return Namespace(self.spark, self._settings.namespace, self._settings.storage)
+        return Namespace(self.spark, self.settings.namespace, self.settings.storage)
 
     def _open(self, name: str) -> StoredTable:
         dataset = DATASETS[name]
-        properties = {"quality": dataset.quality} | ({RESET_ALLOWED: "false"} if dataset.protected else {})
+        properties = {"quality": dataset.quality, OPTIMIZE_WRITES: str(self.settings.optimize_writes).lower()}
+        if dataset.protected:
+            properties[RESET_ALLOWED] = "false"
         arrangement = {"keys": [dataset.key]} if dataset.key else {"partition_by": dataset.partition_by}
-        path = f"{self._settings.storage}/{name}"
+        path = f"{self.settings.storage}/{name}"
         return dataset.kind(self.spark, path, comment=dataset.comment, properties=properties, **arrangement)

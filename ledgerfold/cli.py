@@ -61,7 +61,7 @@ def _monitor(arguments: argparse.Namespace) -> None:
     monitor = MONITORS[arguments.name](run.spark, run.settings)
     if isinstance(monitor, EnrichedTransactions):
         monitor.refresh_context(run.tables.silver(ACCOUNTS).read(), run.tables["customer_summary_gold"].read())
-    monitor.start(run.raw_stream(monitor.feed)).wait()
+    monitor.start(run.flows[monitor.feed].raw_stream()).wait()
     monitor.read().show()
 
 

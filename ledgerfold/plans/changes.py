@@ -60,16 +60,16 @@ def cdc_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge June's loads into the stored account table, and list the rows inserted, updated and deleted."""
     raw, run = Extract(spark, data_dir).raw(ACCOUNTS), BankingRun(spark, scratch_settings(spark))
     is_new = F.col("_load_timestamp") >= F.lit(JUNE)
-    run.apply_once(ACCOUNTS, raw.where(~is_new), "earlier")
-    run.apply_once(ACCOUNTS, raw.where(is_new), "june")
+    run.flows[ACCOUNTS].apply_once(raw.where(~is_new), "earlier")
+    run.flows[ACCOUNTS].apply_once(raw.where(is_new), "june")
     return audits.merge_actions(*run.tables.silver(ACCOUNTS).before_and_after("june"))
 
 
 def cdc_bootstrap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the customer history from the source snapshot, and continue it with the changes from that instant on."""
     extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark, stop_on_failure=False))
-    run.apply_once(CUSTOMERS, as_inserts(extract.snapshot(CUSTOMERS), SNAPSHOT_TIME), "snapshot")
-    run.apply_once(CUSTOMERS, extract.raw(CUSTOMERS).where(F.col("op_ts") >= F.lit(SNAPSHOT_TIME)), "feed")
+    run.flows[CUSTOMERS].apply_once(as_inserts(extract.snapshot(CUSTOMERS), SNAPSHOT_TIME), "snapshot")
+    run.flows[CUSTOMERS].apply_once(extract.raw(CUSTOMERS).where(F.col("op_ts") >= F.lit(SNAPSHOT_TIME)), "feed")
     return run.tables.silver(CUSTOMERS).read().drop("cdc_timestamp")
 
 

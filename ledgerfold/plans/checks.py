@@ -21,7 +21,8 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silences(spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(hours=4)) -> DataFrame:
     """List the spells in which a feed had neither a change nor a heartbeat, to find outages of its reader."""
     extract = Extract(spark, data_dir)
-    return labelled("feed", {feed.name: arrivals.silences(extract.raw(feed), longer_than) for feed in FEEDS})
+    heard = labelled("feed", {feed.name: extract.raw(feed).select("op_ts") for feed in FEEDS})
+    return arrivals.silences(heard, longer_than)
 
 
 def feed_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs around loading: incremental runs, schemas that drift, rescued data, lineage and the first snapshot."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ledgerfold.plans.extract import (
 )
 from ledgerfold.session import scratch_folder
 from ledgerfold.sources.landing import read_lines, stream_lines
-from ledgerfold.sources.snapshot import ExportedSource, land_snapshot
+from ledgerfold.sources.snapshot import ExportedSource, land_tables
 from ledgerfold.streaming import writers
 from ledgerfold.streaming.flows import Runner
 
@@ -65,7 +66,7 @@ def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
         first_run: dict[str, int] = {}
         for run_no in replay:
             run = BankingRun(spark, settings)
-            run.ingest(feed).wait()
+            run.flows[feed].ingest().wait()
             table = run.tables.raw(feed)
             added = [column for column in table.schema if column.name not in feed.raw_schema.names]
             first_run = {records.json_name(column): run_no for column in added} | first_run
@@ -102,17 +103,14 @@ def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("feed", {feed.name: arrivals.file_lineage(extract.raw(feed)) for feed in FEEDS})
 
 
-def ingest_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_source_snapshot(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Write the source tables as JSON insert records, one folder per feed, and return them as read back."""
     source = ExportedSource(Extract(spark, data_dir).path("source_{table}"))
-    landing = scratch_folder(spark, "landing")
-
-    def seed(feed: Feed) -> DataFrame:
-        inserts = land_snapshot(source.read(spark, feed.name), f"{landing}/{feed.name}", SNAPSHOT_TIME)
-        return inserts.selectExpr(f"{feed.key} AS record_id", "*")
-
+    landings = {feed.name: scratch_folder(spark, feed.name) for feed in feeds}
+    landed = land_tables(spark, source, landings, SNAPSHOT_TIME)
+    inserts = {feed.name: landed[feed.name].selectExpr(f"{feed.key} AS record_id", "*") for feed in feeds}
     envelope = schemas.joined(schemas.OPERATION, schemas.CHANGE_TIMES).names
-    return per_feed(spark, seed).selectExpr(f"* EXCEPT ({', '.join(envelope)})", *envelope)
+    return labelled("feed", inserts).selectExpr(f"* EXCEPT ({', '.join(envelope)})", *envelope)
 
 
 def rescued_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,13 @@ from ledgerfold.streaming.flows import Runner
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     landed = Extract(spark, data_dir).replay_files(feed).release()
     run = BankingRun(spark, scratch_settings(spark, sources={feed.name: landed.folder}))
-    run.ingest(feed).wait()
+    run.flows[feed].ingest().wait()
     return run.tables.raw(feed).read().selectExpr(*feed.raw_schema.names)
 
 
 def _clean(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     run = BankingRun(spark, scratch_settings(spark))
-    run.clean(feed, Extract(spark, data_dir).raw_stream(feed)).wait()
+    run.flows[feed].clean(Extract(spark, data_dir).raw_stream(feed)).wait()
     return run.tables.cleaned(feed).read()
 
 
@@ -93,9 +93,11 @@ def account_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inserted transactions into the ledger, with calendar columns."""
-    run = BankingRun(spark, scratch_settings(spark))
-    run.apply(TRANSACTIONS, Extract(spark, data_dir).raw_stream(TRANSACTIONS)).wait()
-    return run.tables.silver(TRANSACTIONS).read()
+    settings = scratch_settings(spark)
+    ledger = Warehouse(spark, settings).silver(TRANSACTIONS)
+    cleaned = TRANSACTIONS.cleaned(Extract(spark, data_dir).raw_stream(TRANSACTIONS))
+    Runner(settings.checkpoints).append(silver.ledger(cleaned, RUN_CLOCK), ledger).wait()
+    return ledger.read()
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def banking_cdc_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark))
     replays, streams = zip(*side_by_side(spark, lambda feed: extract.replay_loads(feed, [JUNE]), FEEDS))
     for _ in zip(*replays):
-        run.apply_all(dict(zip(FEEDS, streams)))
+        run.apply_streams(dict(zip(FEEDS, streams)))
     shown = {CUSTOMERS: ["email", "valid_to"], ACCOUNTS: ["balance AS money"], TRANSACTIONS: ["amount AS money"]}
     tables = {feed: run.tables.silver(feed) for feed in FEEDS}
     return labelled(

@@ -11,7 +11,8 @@ from ledgerfold.operators.cdc import IS_DELETE
 from ledgerfold.operators.combine import stack
 from ledgerfold.session import literal_rows
 from ledgerfold.sources.folders import Folder
-from ledgerfold.sources.tables import BATCH, AppendTable, KeyedTable, SnapshotTable
+from ledgerfold.sources.keyed import KeyedTable
+from ledgerfold.sources.tables import BATCH, AppendTable, SnapshotTable
 
 _GENERATION = "generation"
 

@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether this folder exists."""
+        return self.holds("")
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._hadoop_path(self / name))

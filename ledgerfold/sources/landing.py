@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         return _named_lines(spark.read.options(**_LINES).format("text").load(folder))
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """Like `read_lines`, but each file comes once, when it has landed. Options go to Spark's file source."""
     return _named_lines(spark.readStream.options(**_LINES, **ANY_FILE_AGE, **options).format("text").load(folder))
 

@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.session import side_by_side
 from ledgerfold.sources.folders import Folder
 
 # Microseconds in UTC; Spark's default JSON format stops at milliseconds.
@@ -63,6 +64,17 @@ def as_inserts(records: DataFrame, taken_at: datetime) -> DataFrame:
     return records.withColumns({"op_type": F.lit("I"), "op_ts": F.lit(taken_at), "source_ts": F.lit(taken_at)})
 
 
+def land_tables(
+    spark: SparkSession, source: Source, landings: Mapping[str, str], taken_at: datetime
+) -> dict[str, DataFrame]:
+    """Land each named table of the source in the folder given for it, side by side. See `land_snapshot`."""
+
+    def land(table: str) -> DataFrame:
+        return land_snapshot(source.read(spark, table), landings[table], taken_at)
+
+    return dict(zip(landings, side_by_side(spark, land, landings)))
+
+
 def land_snapshot(records: DataFrame, landing: str, taken_at: datetime) -> DataFrame:
     """Write a source table into its feed's landing folder as JSON inserts, and return them as read back.
 

@@ -13,28 +13,26 @@ checkpoints do.
 import json
 import re
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators import layout
-from ledgerfold.operators.cdc import IS_DELETE, without_deletes
-from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.operators.quality import RuleCount
 from ledgerfold.session import literal_rows
 from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.landing import ANY_FILE_AGE
 
+# Table properties: "false" protects a table against resets, and "true" shuffles each write into fewer files.
 RESET_ALLOWED = "reset.allowed"
+OPTIMIZE_WRITES = "optimize.writes"
+
 BATCH = "_batch"
 
-# A batch with up to this share of a keyed table's rows is merged without rewriting the table.
-_SMALL_BATCH_SHARE = 0.1
-_LAYERS_FILE = "_layers.json"
 _QUALITY_SCHEMA = (
     "batch string, attempt bigint, rule_name string, rule_action string, checked_rows bigint, failed_rows bigint"
 )
@@ -48,14 +46,14 @@ class MissingTable(LookupError):
     """A table was used before anything had defined its columns."""
 
 
-def _plain(label: str) -> str:
+def safe_label(label: str) -> str:
     """A batch label, checked to be safe as part of a folder name."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", label):
         raise ValueError(f"A label takes letters and digits, and after the first also _ . and -, unlike {label!r}")
     return label
 
 
-class Table:
+class Table(ABC):
     """What all tables share: a stored definition, a log of rule counts, and resets."""
 
     def __init__(
@@ -89,9 +87,9 @@ class Table:
         """Whether nothing has been written since the table was created or reset."""
         return not self._writes()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
-        raise NotImplementedError
 
     def labels(self) -> list[str]:
         """The labels of the batches that this table would skip if they were written again."""
@@ -126,7 +124,7 @@ class Table:
         """Log the rule counts of a batch, whether or not the batch is then accepted."""
         attempt = time.time_ns()
         lines = "".join(json.dumps({"batch": label, "attempt": attempt, **count._asdict()}) + "\n" for count in counts)
-        self.root.write_text(f"quality-{self.generation}/{_plain(label)}-{attempt}.json", lines)
+        self.root.write_text(f"quality-{self.generation}/{safe_label(label)}-{attempt}.json", lines)
 
     def quality_log(self) -> DataFrame:
         """The logged counts per `batch` and rule. Of a retried batch only the last attempt counts."""
@@ -174,7 +172,7 @@ class Table:
             rows = layout.separate_by_value(rows, self.partition_by, file_per)
         elif rows_per_file:
             rows = layout.spread_for_files(rows, self.partition_by, rows_per_file)
-        elif self.partition_by:
+        elif self.partition_by or self.properties.get(OPTIMIZE_WRITES) == "true":
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
         writer.parquet(path, partitionBy=self.partition_by or None)
@@ -223,7 +221,7 @@ class AppendTable(Table):
         reader = self.spark.read.schema(self.folder_schema()).option("basePath", self.location)
         return self._in_declared_order(reader.parquet(self.root / folder))
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self, **options: str | int) -> DataFrame:
         """Follow the table: every appended row comes once. Options go to Spark's file source."""
         self.require_columns()
         self.root.make(self._rows)
@@ -237,7 +235,7 @@ class AppendTable(Table):
         return StructType([*in_files, StructField(BATCH, StringType()), *in_paths])
 
     def _batch(self, label: str) -> str:
-        return f"{self._rows}/{BATCH}={_plain(label)}"
+        return f"{self._rows}/{BATCH}={safe_label(label)}"
 
 
 class SnapshotTable(Table):
@@ -285,136 +283,3 @@ class SnapshotTable(Table):
 
     def superseded(self) -> list[str]:
         return super().superseded() + [self._folder(name) for name in self._writes()[:-1]]
-
-
-class Layers(NamedTuple):
-    """Where the rows of a keyed table lie after a merge, and what it has cost to keep them that way."""
-
-    base: str
-    base_rows: int
-    base_columns: list[str]
-    patch: str | None = None
-    rows_patched: int = 0
-
-
-class KeyedTable(Table):
-    """A table that batches are merged into by key. Keys are never null.
-
-    Rewriting a large table would dwarf the work of a small batch. The rows therefore lie in a base
-    and in a patch that overrides it for the keys changed since. A small batch rewrites only the patch.
-    The base is rewritten for a large batch, for a new column, and once the patches have cost as much
-    as rewriting it would.
-
-    Rows flagged `is_delete` are stored, so that deletes stay in force against late changes, and
-    hidden from readers.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **description):
-        super().__init__(spark, path, **description)
-        self.keys = list(keys)
-
-    def labels(self) -> list[str]:
-        return [name.partition("-")[2] for name in self._writes()]
-
-    def holds(self, label: str) -> bool:
-        """Whether the batch of this label has been merged."""
-        return label in self.labels()
-
-    def merge(self, batch: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold a batch into the table, unless its label is merged already.
-
-        `fold` gets the batch together with all stored rows of its keys, and perhaps of others. It must
-        treat each key on its own and leave it at least one row, if only one flagged `is_delete`. The
-        batch is read more than once, so pass a scan rather than the result of costly joins.
-        """
-        if self.holds(label):
-            return
-        layers = self._layers(self._writes())
-        if layers is None:
-            self._store(fold(batch), label)
-        elif self._needs_new_base(layers, batch) or batch.count() > _SMALL_BATCH_SHARE * layers.base_rows:
-            self._store(fold(stack([self._resolved(layers), batch])), label)
-        else:
-            self._store(fold(stack([self._resolved(layers, keys_of=batch), batch])), label, patching=layers)
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Put each of these rows, one per key, in the place of the stored row with its key."""
-        if self.holds(label):
-            return
-
-        def laid_over(stored: DataFrame) -> DataFrame:
-            both = stack([stored.withColumn("_age", F.lit(1)), rows.withColumn("_age", F.lit(0))])
-            rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-            return both.withColumn("_rank", rank).where("_rank = 1").drop("_age", "_rank")
-
-        layers = self._layers(self._writes())
-        if layers is None:
-            self._store(rows, label)
-        elif self._needs_new_base(layers, rows):
-            self._store(laid_over(self._resolved(layers)), label)
-        else:
-            self._store(laid_over(self._scan(layers.patch)) if layers.patch else rows, label, patching=layers)
-
-    def read(self) -> DataFrame:
-        return self._visible(self._resolved(self._layers(self._writes())))
-
-    def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """What readers saw just before and just after a merge, for at least the keys that it changed."""
-        merges = self._writes()[: self.labels().index(label) + 1]
-        old, new = self._layers(merges[:-1]), self._layers(merges)
-        after = self._scan(merges[-1])
-        before = self._resolved(old, keys_of=after if new.patch else None)
-        return self._visible(before), self._visible(after)
-
-    def folders(self) -> list[str]:
-        """The folders of the base and, if there is one, the patch. A table without a merge has neither."""
-        return self._folders(self._writes())
-
-    def superseded(self) -> list[str]:
-        merges = self._writes()
-        # The last merge may be replayed after a stop, and then needs the state before it.
-        needed = {*self._folders(merges), *self._folders(merges[:-1])}
-        return super().superseded() + [folder for folder in map(self._folder, merges) if folder not in needed]
-
-    def _needs_new_base(self, layers: Layers, batch: DataFrame) -> bool:
-        return layers.rows_patched >= layers.base_rows or not set(batch.columns) <= set(layers.base_columns)
-
-    def _store(self, rows: DataFrame, label: str, patching: Layers | None = None) -> None:
-        """Write rows as the new base, or as the new patch over the base of `patching`."""
-        name, seen = f"{self._next_number()}-{_plain(label)}", Observation()
-        with self.root.staged(f"{self._rows}/{name}") as draft:
-            self._write(rows.observe(seen, F.count("*").alias("rows")), draft)
-            written = seen.get["rows"]
-            layers = Layers(name, written, rows.columns)
-            if patching:
-                layers = patching._replace(patch=name, rows_patched=patching.rows_patched + written)
-            Folder(self.spark, draft).write_text(_LAYERS_FILE, json.dumps(layers._asdict()))
-            self.declare(rows.schema)
-
-    def _layers(self, merges: Sequence[str]) -> Layers | None:
-        """The layers after the last of these merges."""
-        if not merges:
-            return None
-        return Layers(**json.loads(self.root.read_text(f"{self._rows}/{merges[-1]}/{_LAYERS_FILE}")))
-
-    def _folders(self, merges: Sequence[str]) -> list[str]:
-        layers = self._layers(merges)
-        return [self._folder(name) for name in (layers.base, layers.patch) if name] if layers else []
-
-    def _resolved(self, layers: Layers | None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The patch with the base rows that it does not override, or only those with a key in `keys_of`."""
-        if layers is None:
-            return self._empty()
-        base = self._scan(layers.base)
-        if keys_of is not None:
-            base = lookup(base, keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
-        if layers.patch is None:
-            return base
-        patch = self._scan(layers.patch)
-        return patch.unionByName(lookup(base, patch.select(*self.keys).distinct(), self.keys, "left_anti"))
-
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(name))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return without_deletes(rows) if IS_DELETE in self.schema.names else rows

@@ -87,11 +87,7 @@ class Runner:
     ) -> Flow:
         """Start or resume the flow `name`, which calls `write(batch, label)` to fill the target."""
         progress = Folder(target.spark, f"{self.checkpoints}/{target.name}-{target.generation}-{name}")
-        if not progress.names("offsets") and any(label.rpartition("-")[0] == name for label in target.labels()):
-            raise RuntimeError(
-                f"{target.name} holds batches of the flow {name}, but its progress is missing from "
-                f"{progress.path}. New batches would be taken for repeats; restore it or reset the table."
-            )
+        _require_in_step(progress, target, name)
         failures: list[Exception] = []
 
         def write_batch(batch: DataFrame, number: int) -> None:
@@ -107,3 +103,17 @@ class Runner:
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
         with tuned(stream.sparkSession):
             return Flow(writer.start(checkpointLocation=progress.path), failures)
+
+
+def _require_in_step(progress: Folder, target: Table, flow: str) -> None:
+    """Refuse to go on if either a flow's progress or its table has been lost without the other."""
+    if not progress.names("offsets") and any(label.rpartition("-")[0] == flow for label in target.labels()):
+        raise RuntimeError(
+            f"{target.name} holds batches of the flow {flow}, but its progress is missing from {progress.path}. "
+            "New batches would be taken for repeats; restore it or reset the table."
+        )
+    if target.is_new and any(name.isdigit() for name in progress.names("commits")):
+        raise RuntimeError(
+            f"{progress.path} records finished batches, but the rows are missing from {target.name}. "
+            "They would not be written again; restore them or reset the table."
+        )

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.operators import cdc, quality, records
-from ledgerfold.operators.combine import join_null_safe
+from ledgerfold.operators.combine import stack
 from ledgerfold.operators.quality import Rule, RuleCount
-from ledgerfold.sources.tables import AppendTable, KeyedTable, Table
+from ledgerfold.sources.keyed import KeyedTable
+from ledgerfold.sources.tables import AppendTable, Table
+
+# This many 64-bit hashes take less than 100 MB as a lookup table.
+_MAX_BROADCAST_HASHES = 1_000_000
 
 
 def _settle(table: Table, label: str, counts: Sequence[RuleCount]) -> None:
@@ -34,23 +38,34 @@ def append_unseen(table: AppendTable, rows: DataFrame, label: str) -> None:
     """Append the distinct rows that the table does not hold yet.
 
     The table itself is the memory, so a replay is recognized however late it comes and no state
-    store has to hold every row. Only the partitions that the batch falls into are searched.
+    store has to hold every row.
     """
-    fresh = rows.distinct()
-    if not table.is_new and not table.holds(label):
-        fresh = join_null_safe(fresh, partitions_of(table, rows), rows.columns, "left_anti")
+    if table.holds(label):
+        return
+    if table.is_new:
+        fresh = rows.distinct()
+    else:
+        earlier = rows_near(table, rows, rows.columns).withColumn("_seen", F.lit(True))
+        sightings = stack([rows, earlier]).groupBy(*rows.columns).agg(F.count("_seen").alias("_seen"))
+        fresh = sightings.where("_seen = 0").drop("_seen")
     table.append(fresh, label)
 
 
-def partitions_of(table: AppendTable, rows: DataFrame) -> DataFrame:
-    """The stored rows in those partition folders of the table that the given rows fall into."""
+def rows_near(table: AppendTable, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of the table that includes every row with the same partition columns and `keys` as a probe row.
+
+    Only the probe's partition folders are read. If the probe counts few enough rows, hashes of its keys
+    are broadcast to thin those folders out as well, so that a small batch never shuffles the history.
+    """
     stored = table.read()
-    if table.partition_by:
-        folders = rows.select(*table.partition_by).distinct().collect()
-        for name in table.partition_by:
-            values = {folder[name] for folder in folders}
-            stored = stored.where(F.col(name).isin(list(values - {None})) | (F.isnull(name) & F.lit(None in values)))
-    return stored
+    folders = probe.groupBy(*table.partition_by).agg(F.count("*").alias("_rows")).collect()
+    for name in table.partition_by:
+        values = {folder[name] for folder in folders}
+        stored = stored.where(F.col(name).isin(list(values - {None})) | (F.isnull(name) & F.lit(None in values)))
+    if sum(folder["_rows"] for folder in folders) > _MAX_BROADCAST_HASHES:
+        return stored
+    hashes = F.broadcast(probe.select(F.xxhash64(*keys).alias("_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def record_schema(table: AppendTable) -> StructType:

@@ -8,9 +8,11 @@ from threading import Event
 
 import pytest
 
+from ledgerfold.banking.feeds import CUSTOMERS
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.banking.warehouse import DERIVED, Warehouse
 from ledgerfold.operators.quality import RuleViolation
+from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable
 from ledgerfold.streaming.recovery import PlannedStop
 from tests.banking.changes import account, customer, transaction
 from tests.support import bag, land
@@ -47,6 +49,7 @@ def test_each_update_takes_only_new_files_and_restates_the_reports(spark, settin
     assert bag(spark.table(f"{settings.namespace}.account_bronze_raw").select("branch")) == bag(
         zip(["north", None, None, None])
     )
+    assert bag(run.tables.books().customer_behavior()) == bag(run.tables["customer_behavior_gold"].read())
 
 
 def test_a_run_without_any_file_publishes_empty_tables(spark, settings):
@@ -105,6 +108,33 @@ def test_a_full_refresh_applies_changed_settings_to_the_whole_history(spark, set
     assert run.tables["transaction_silver"].read().count() == 2
 
 
+def test_a_protected_ledger_is_not_doubled_by_a_full_refresh(spark, settings, first_files):
+    BankingRun(spark, settings).update()
+    ledger = AppendTable(spark, f"{settings.storage}/transaction_silver", properties={RESET_ALLOWED: "false"})
+    ledger.declare(ledger.schema)
+
+    reset = BankingRun(spark, settings).full_refresh()
+
+    assert set(DERIVED) - set(reset) == {"active_customers", "transaction_silver", "transaction_bronze_clean"}
+    assert behavior(spark, settings) == FIRST_REPORT
+
+
+@pytest.mark.parametrize(
+    ("choices", "batches", "files"),
+    [({"max_bytes_per_batch": 1}, 3, 3), ({"optimize_writes": True}, 1, 1)],
+    ids=["limited batches", "optimized writes"],
+)
+def test_settings_decide_how_a_backlog_is_split(spark, settings, tmp_path, choices, batches, files):
+    for key in range(3):
+        land(tmp_path / "customers", f"{key}.json", customer(key))
+    run = BankingRun(spark, replace(settings, **choices))
+
+    run.flows[CUSTOMERS].ingest().wait()
+
+    raw = run.tables.raw(CUSTOMERS)
+    assert (raw.read().count(), len(raw.labels()), len(raw.read().inputFiles())) == (3, batches, files)
+
+
 def test_serving_picks_up_new_files_until_it_is_asked_to_stop(spark, settings, tmp_path, first_files):
     def await_total(total):
         deadline = time.monotonic() + 120

@@ -127,6 +127,8 @@ def test_one_deviating_value_changes_the_inferred_type(spark):
         '{"whole":1,"mixed":1,"huge":1,"quoted":1,"flag":true,"object":{},"list":[],"unset":null,"clash":[]}',
         '{"whole":-2,"mixed":1.0,"huge":9223372036854775808,"quoted":"1","flag":null,"clash":{}}',
         '{"whole":"cut off',
+        '{"whole":"followed"} by more',
+        '[{"whole":"in a list"}]',
     ]
 
     assert bag(records.infer_types(lines_of(spark, texts))) == bag(

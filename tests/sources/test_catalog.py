@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerfold.sources.catalog import Namespace
-from ledgerfold.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from ledgerfold.sources.keyed import KeyedTable
+from ledgerfold.sources.tables import AppendTable, SnapshotTable
 from tests.support import bag, dicts, frame
 
 

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.operators import layout
 from ledgerfold.operators.quality import RuleCount
-from ledgerfold.sources.tables import (
-    RESET_ALLOWED,
-    AppendTable,
-    KeyedTable,
-    MissingTable,
-    ProtectedTable,
-    SnapshotTable,
-)
+from ledgerfold.sources.keyed import KeyedTable
+from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable, MissingTable, ProtectedTable, SnapshotTable
 from tests.support import bag, frame
 
 

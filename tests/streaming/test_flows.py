@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from ledgerfold.operators import cdc
 from ledgerfold.operators.quality import Action, Rule, RuleViolation
+from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.landing import stream_lines
-from ledgerfold.sources.tables import AppendTable, KeyedTable
+from ledgerfold.sources.tables import AppendTable
 from ledgerfold.streaming import writers
 from ledgerfold.streaming.flows import Runner
 from ledgerfold.streaming.recovery import PlannedStop, stop_after_write
@@ -52,12 +53,14 @@ def test_a_file_that_looks_years_old_is_still_loaded(table, tmp_path):
     assert bag(table.read()) == bag(zip("ab"))
 
 
-def test_a_flow_that_has_lost_its_progress_refuses_to_start(table, tmp_path):
+def test_a_flow_that_has_lost_its_progress_or_its_rows_refuses_to_start(spark, table, tmp_path):
     land(tmp_path / "in", "1.json", "a")
     run_lines(table, tmp_path)
 
     with pytest.raises(RuntimeError, match="progress is missing"):
         run_lines(table, tmp_path, progress="elsewhere")
+    with pytest.raises(RuntimeError, match="rows are missing"):
+        run_lines(AppendTable(spark, str(tmp_path / "elsewhere" / "target")), tmp_path)
 
 
 def test_a_batch_that_breaks_a_fail_rule_is_logged_and_not_appended(spark, table):
@@ -92,7 +95,9 @@ def test_a_new_field_becomes_a_column_unless_the_schema_is_frozen(spark, tmp_pat
     assert bag(table.read().drop("_file_name")) == bag(expected)
 
 
-def test_rows_seen_in_any_earlier_batch_are_not_appended_again(spark, tmp_path):
+@pytest.mark.parametrize("most_hashes", [0, 100], ids=["large batches", "small batches"])
+def test_rows_seen_in_any_earlier_batch_are_not_appended_again(spark, tmp_path, monkeypatch, most_hashes):
+    monkeypatch.setattr(writers, "_MAX_BROADCAST_HASHES", most_hashes)
     table = AppendTable(spark, str(tmp_path / "unique"), partition_by=["month"])
     batches = [[(1, 1), (1, 1), (None, 1), (2, None)], [(3, 2)], [(1, 1), (None, 1), (2, None), (1, 2), (None, None)]]
 

@@ -53,7 +53,17 @@ def test_commands_on_an_unbuilt_warehouse_say_so(ledgerfold, command):
     assert status == 1 and "hasnotbeenwrittenyet" in printed
 
 
-@pytest.mark.parametrize("content", ["{", "[]", '{"storage": "a"}', '{"storage": "a", "checkpoints": "b", "typo": 1}'])
+@pytest.mark.parametrize(
+    "content",
+    [
+        "{",
+        "[]",
+        '{"storage": "a"}',
+        '{"storage": "a", "checkpoints": "b", "typo": 1}',
+        '{"storage": "a", "checkpoints": "b", "sources": {"typo": "c"}}',
+        '{"storage": "a", "checkpoints": "b", "max_bytes_per_batch": "5g"}',
+    ],
+)
 def test_unusable_settings_are_a_usage_error(tmp_path, capsys, content):
     (tmp_path / "settings.json").write_text(content)
 
