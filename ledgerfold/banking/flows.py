@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerfold.banking import schemas, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from ledgerfold.banking.warehouse import StoredTable, Warehouse
+from ledgerfold.folders import Folder
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc, quality
 from ledgerfold.operators.quality import Rule
-from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.landing import stream_lines
 from ledgerfold.streaming import writers
 from ledgerfold.streaming.flows import AfterWrite, Flow, Runner

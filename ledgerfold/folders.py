@@ -11,7 +11,10 @@ _DRAFTS = "_drafts"
 
 
 class Folder:
-    """A folder reached through Hadoop's file system API. Names may be relative paths."""
+    """A folder reached through Hadoop's file system API. Names may be relative paths.
+
+    The only entries that it ever removes are those whose random names it has made up itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -72,18 +75,27 @@ class Folder:
                 stream.close()
 
     @contextmanager
-    def staged(self, name: str) -> Iterator[str]:
-        """Lend a new private path to write to, and rename it to `name` if the block succeeds.
-
-        If the block fails, what it wrote is removed and nothing else is touched.
-        """
-        draft = f"{_DRAFTS}/{uuid.uuid4().hex}"
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Lend the name of a new private entry, and remove what lies there when the block ends."""
+        name = f"{prefix}{uuid.uuid4().hex}"
         try:
+            yield name
+        finally:
+            self._files.delete(self._hadoop_path(self / name), True)
+
+    def until_exit(self, prefix: str) -> str:
+        """Create and name a new private subfolder that is removed when the application ends."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self.make(name)
+        self._files.deleteOnExit(self._hadoop_path(self / name))
+        return name
+
+    @contextmanager
+    def staged(self, name: str) -> Iterator[str]:
+        """Lend a new private path to write to, which becomes `name` if the block succeeds and is removed if not."""
+        with self.temporary(f"{_DRAFTS}/") as draft:
             yield self / draft
             self.rename(draft, name)
-        except Exception:
-            self._files.delete(self._hadoop_path(self / draft), True)
-            raise
 
     def drafts(self) -> list[str]:
         """The paths that `staged` has lent out: writes in progress, and those of runs that were killed."""

@@ -53,15 +53,16 @@ def file_statistics(scan: DataFrame, folders: Sequence[str], summed: Sequence[st
 
 
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two DataFrames hold the same rows equally often, by count and sum of 64-bit row hashes.
+    """Whether two DataFrames hold the same rows equally often, by count and sums of row hashes.
 
-    Unlike a set difference this is one scan of each side, with no shuffle of rows.
+    Unlike a set difference this is one scan of each side, with no shuffle of rows. The hashes are
+    summed in three pieces of 21 bits, which cannot overflow below four trillion rows.
     """
-    sides = [
-        side.selectExpr(f"{sign} AS rows", f"{sign} * cast({_row_hash(one)} AS decimal(20, 0)) AS hashes")
-        for sign, side in ((1, one), (-1, other))
-    ]
-    return not any(stack(sides).agg(F.sum("rows"), F.sum("hashes")).first())
+    signed = stack(
+        side.selectExpr(f"{sign} AS sign", f"{_row_hash(one)} AS hash") for sign, side in ((1, one), (-1, other))
+    )
+    pieces = (f"sum(sign * ((hash >> {shift}) & {2**21 - 1}))" for shift in (0, 21, 42))
+    return not any(signed.selectExpr("sum(sign)", *pieces).first())
 
 
 def _row_hash(rows: DataFrame) -> str:

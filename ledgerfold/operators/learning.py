@@ -14,10 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators.combine import stack
 from ledgerfold.session import literal_rows, materialize
-from ledgerfold.sources.folders import Folder
 
 _MODEL_FILE = "model.json"
 

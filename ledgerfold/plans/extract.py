@@ -1,7 +1,8 @@
 """The extract that the ready-made jobs read, the dates that they use, and where they keep their tables."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,8 +14,9 @@ from ledgerfold.banking.feeds import FEEDS, Feed
 from ledgerfold.banking.settings import Settings
 from ledgerfold.functions import utc
 from ledgerfold.operators.combine import labelled
-from ledgerfold.session import scratch_folder, side_by_side
-from ledgerfold.sources.landing import Replay, stream_parquet
+from ledgerfold.session import scratch_folder, side_by_side, temporary_folder
+from ledgerfold.sources.landing import stream_parquet
+from ledgerfold.sources.replay import Replay
 from ledgerfold.sources.tables import AppendTable, SnapshotTable
 
 RUN_CLOCK = utc.instant("2024-06-30T18:00:00")
@@ -66,20 +68,30 @@ class Extract:
         """The datasets derived from the raw histories."""
         return Books(self.raw, RUN_CLOCK, key_only_deletes)
 
-    def replay_files(self, feed: Feed, cutoffs: Sequence[datetime] = ()) -> Replay:
-        """A feed's JSON files, ready to land again in waves."""
-        return Replay(self.spark, scratch_folder(self.spark, feed.name), cutoffs).hold_files(self.archive(feed))
+    @contextmanager
+    def replay_files(self, feeds: Sequence[Feed], cutoffs: Sequence[datetime] = ()) -> Iterator[Replay]:
+        """The feeds' JSON files, ready to land again in waves. They are removed when the block ends."""
+        with temporary_folder(self.spark, "replay") as folder:
+            replay = Replay(self.spark, folder, cutoffs)
+            side_by_side(self.spark, lambda feed: replay.hold_files(feed.name, self.archive(feed)), feeds)
+            yield replay
 
+    @contextmanager
     def replay_loads(
-        self, feed: Feed, cutoffs: Sequence[datetime], unread: Sequence[str] = ()
-    ) -> tuple[Replay, DataFrame]:
-        """A feed's raw history in waves by load time, and the stream that sees each wave once it is released.
+        self, feeds: Sequence[Feed], cutoffs: Sequence[datetime], unread: Sequence[str] = ()
+    ) -> Iterator[tuple[Replay, dict[Feed, DataFrame]]]:
+        """The feeds' raw histories in waves by load time, and for each a stream that sees the waves as they land.
 
-        Columns that the job leaves `unread` are not copied, and are null in the stream.
+        Columns that the job leaves `unread` are not copied, and are null in the streams.
         """
-        replay = Replay(self.spark, scratch_folder(self.spark, feed.name), cutoffs)
-        replay.hold_rows(self.raw(feed).drop(*unread), "_load_timestamp")
-        return replay, stream_parquet(self.spark, replay.folder, feed.raw_schema)
+        with temporary_folder(self.spark, "replay") as folder:
+            replay = Replay(self.spark, folder, cutoffs)
+
+            def hold(feed: Feed) -> DataFrame:
+                replay.hold_rows(feed.name, self.raw(feed).drop(*unread), "_load_timestamp")
+                return stream_parquet(self.spark, replay.folders[feed.name], feed.raw_schema)
+
+            yield replay, dict(zip(feeds, side_by_side(self.spark, hold, feeds)))
 
 
 def per_feed(spark: SparkSession, job: Callable[[Feed], DataFrame]) -> DataFrame:

@@ -35,13 +35,13 @@ def ingest_json_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing lands before the second run, which therefore loads nothing.
     """
-    replay = Extract(spark, data_dir).replay_files(TRANSACTIONS, [MARCH, MARCH])
     table, runner = scratch_log(spark, "transaction_bronze_raw"), Runner(scratch_folder(spark, "progress"))
     table.declare(TRANSACTIONS.raw_schema.add("_run_no", "integer"))
-    for run_no in replay:
-        stamps = {"_load_timestamp": F.lit(RUN_CLOCK), "_run_no": F.lit(run_no)}
-        load = partial(writers.append_json, table, stamps=stamps)
-        runner.start(stream_lines(spark, replay.folder), table, load).wait()
+    with Extract(spark, data_dir).replay_files([TRANSACTIONS], [MARCH, MARCH]) as replay:
+        for run_no in replay:
+            stamps = {"_load_timestamp": F.lit(RUN_CLOCK), "_run_no": F.lit(run_no)}
+            load = partial(writers.append_json, table, stamps=stamps)
+            runner.start(stream_lines(spark, replay.folders[TRANSACTIONS.name]), table, load).wait()
     return (
         table.read()
         .groupBy(F.expr("_file_name AS file_name"), F.expr("_run_no AS run_no"))
@@ -51,8 +51,10 @@ def ingest_json_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the customer feed's fields and types from its files, and start a raw table with that schema."""
-    landed = Extract(spark, data_dir).replay_files(CUSTOMERS).release()
-    field_types = scratch_table(spark, "field_types").replace(records.infer_types(read_lines(spark, landed.folder)))
+    with Extract(spark, data_dir).replay_files([CUSTOMERS]) as replay:
+        replay.release()
+        lines = read_lines(spark, replay.folders[CUSTOMERS.name])
+        field_types = scratch_table(spark, "field_types").replace(records.infer_types(lines))
     scratch_log(spark, "customer_bronze_raw").declare(records.widened(StructType(), field_types))
     return field_types
 
@@ -61,15 +63,15 @@ def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each feed in two runs, and list the columns that its raw table gained and how full they are."""
 
     def evolve(feed: Feed) -> DataFrame:
-        replay = Extract(spark, data_dir).replay_files(feed, [APRIL])
-        settings = scratch_settings(spark, sources={feed.name: replay.folder})
         first_run: dict[str, int] = {}
-        for run_no in replay:
-            run = BankingRun(spark, settings)
-            run.flows[feed].ingest().wait()
-            table = run.tables.raw(feed)
-            added = [column for column in table.schema if column.name not in feed.raw_schema.names]
-            first_run = {records.json_name(column): run_no for column in added} | first_run
+        with Extract(spark, data_dir).replay_files([feed], [APRIL]) as replay:
+            settings = scratch_settings(spark, sources=replay.folders)
+            for run_no in replay:
+                run = BankingRun(spark, settings)
+                run.flows[feed].ingest().wait()
+                table = run.tables.raw(feed)
+                added = [column for column in table.schema if column.name not in feed.raw_schema.names]
+                first_run = {records.json_name(column): run_no for column in added} | first_run
         runs = F.create_map(*(F.lit(part) for entry in first_run.items() for part in entry)).cast("map<string,int>")
         return records.field_fill(table.read(), added).select(
             "column_name", runs[F.col("column_name")].alias("added_in_run"), "filled_rows", "empty_rows"

@@ -14,9 +14,10 @@ from ledgerfold.streaming.flows import Runner
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    landed = Extract(spark, data_dir).replay_files(feed).release()
-    run = BankingRun(spark, scratch_settings(spark, sources={feed.name: landed.folder}))
-    run.flows[feed].ingest().wait()
+    with Extract(spark, data_dir).replay_files([feed]) as replay:
+        replay.release()
+        run = BankingRun(spark, scratch_settings(spark, sources=replay.folders))
+        run.flows[feed].ingest().wait()
     return run.tables.raw(feed).read().selectExpr(*feed.raw_schema.names)
 
 

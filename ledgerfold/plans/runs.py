@@ -1,37 +1,24 @@
 """The whole job, run in the ways a team runs it: from scratch, on a schedule, after a stop, and always on."""
 
-from collections.abc import Sequence
 from contextlib import suppress
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS
 from ledgerfold.banking.run import BankingRun
-from ledgerfold.banking.settings import Settings
-from ledgerfold.banking.warehouse import DERIVED
+from ledgerfold.banking.warehouse import DERIVED, Warehouse
 from ledgerfold.operators.combine import labelled
 from ledgerfold.plans.extract import APRIL, JUNE, Extract, scratch_settings
-from ledgerfold.session import side_by_side
-from ledgerfold.sources.landing import Replay
 from ledgerfold.streaming.recovery import PlannedStop, stop_after_write
 
 
-def _land_first_wave(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = ()
-) -> tuple[Settings, list[Replay]]:
-    """Land the three feeds' files up to the first cutoff, and give settings that read from there."""
-    extract = Extract(spark, data_dir)
-    replays = side_by_side(spark, lambda feed: extract.replay_files(feed, cutoffs).release(), FEEDS)
-    return scratch_settings(spark, sources={feed.name: replay.folder for feed, replay in zip(FEEDS, replays)}), replays
-
-
 def banking_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the JSON change files through all thirteen tables, and return the stored behaviour report."""
-    settings, _ = _land_first_wave(spark, data_dir)
-    run = BankingRun(spark, settings)
-    run.update()
+    with Extract(spark, data_dir).replay_files(FEEDS) as replay:
+        replay.release()
+        run = BankingRun(spark, scratch_settings(spark, sources=replay.folders))
+        run.update()
     return run.tables["customer_behavior_gold"].read()
 
 
@@ -40,31 +27,36 @@ def banking_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It equals that of one run over everything: late changes take their place and restate past days.
     """
-    settings, replays = _land_first_wave(spark, data_dir, [JUNE])
-    BankingRun(spark, settings).update()
-    for replay in replays:
-        replay.release()
-    run = BankingRun(spark, settings)
-    run.update()
-    return run.tables["daily_transaction_summary_gold"].read()
+    with Extract(spark, data_dir).replay_files(FEEDS, [JUNE]) as replay:
+        settings = scratch_settings(spark, sources=replay.folders)
+        for _ in replay:
+            BankingRun(spark, settings).update()
+    return Warehouse(spark, settings)["daily_transaction_summary_gold"].read()
 
 
 def banking_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a run between writing the ledger and recording that, restart it, and return every table's totals."""
-    settings, _ = _land_first_wave(spark, data_dir)
-    with suppress(PlannedStop):
-        BankingRun(spark, settings, after_write=stop_after_write("transaction_silver")).update()
-    run = BankingRun(spark, settings)
-    run.update()
-    return run.tables.control_totals()
+    """Stop a run between writing the ledger and recording that, restart it, and return every table's totals.
+
+    The totals are those of a run that was never stopped, which is what a recovery drill has to show.
+    """
+    with Extract(spark, data_dir).replay_files(FEEDS) as replay:
+        replay.release()
+        settings = scratch_settings(spark, sources=replay.folders)
+        with suppress(PlannedStop):
+            BankingRun(spark, settings, after_write=stop_after_write("transaction_silver")).update()
+        BankingRun(spark, settings).update()
+    return Warehouse(spark, settings).control_totals()
 
 
 def banking_cdc_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route the three change streams to their silver tables in two runs, and list the rows of all three."""
-    extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark))
-    replays, streams = zip(*side_by_side(spark, lambda feed: extract.replay_loads(feed, [JUNE]), FEEDS))
-    for _ in zip(*replays):
-        run.apply_streams(dict(zip(FEEDS, streams)))
+    """Route the three change streams to their silver tables in two runs, and list the rows of all three.
+
+    A batch that breaks a fail rule raises `RuleViolation`, and none of it reaches the customer history.
+    """
+    run = BankingRun(spark, scratch_settings(spark))
+    with Extract(spark, data_dir).replay_loads(FEEDS, [JUNE]) as (replay, streams):
+        for _ in replay:
+            run.apply_streams(streams)
     shown = {CUSTOMERS: ["email", "valid_to"], ACCOUNTS: ["balance AS money"], TRANSACTIONS: ["amount AS money"]}
     tables = {feed: run.tables.silver(feed) for feed in FEEDS}
     return labelled(
@@ -78,13 +70,13 @@ def banking_cdc_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_feed_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the transaction flows running while June's files land, and return the ledger that they fill."""
-    replay = Extract(spark, data_dir).replay_files(TRANSACTIONS, [JUNE]).release()
-    settings = scratch_settings(spark, sources={TRANSACTIONS.name: replay.folder}, interval="100 milliseconds")
-    run = BankingRun(spark, settings)
-    with run.always_on([TRANSACTIONS]) as flows:
-        flows.catch_up()
+    with Extract(spark, data_dir).replay_files([TRANSACTIONS], [JUNE]) as replay:
         replay.release()
-        flows.catch_up()
+        run = BankingRun(spark, scratch_settings(spark, sources=replay.folders, interval="100 milliseconds"))
+        with run.always_on([TRANSACTIONS]) as flows:
+            flows.catch_up()
+            replay.release()
+            flows.catch_up()
     return run.tables.silver(TRANSACTIONS).read().drop("_rescued_data", "cdc_timestamp")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from ledgerfold.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -76,9 +78,20 @@ def tuned(spark: SparkSession) -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach and that outlives any of them."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """Name a new folder that every executor can reach and that outlives the application."""
+    return _scratch_space(spark) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `scratch_folder`, but the folder is removed when the block ends."""
+    space = _scratch_space(spark)
+    with space.temporary(f"{purpose}-") as name:
+        yield space / name
+
+
+def _scratch_space(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{_shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -96,10 +109,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared scratch space and return a scan of them.
 
     This cuts the lineage in a way that survives the loss of executors, and gives later joins a
-    measured size to choose their strategy by.
+    measured size to choose their strategy by. The files are removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    space = _scratch_space(rows.sparkSession)
+    folder = space / space.until_exit(f"{purpose}-")
+    rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier, string
 from ledgerfold.operators.cdc import IS_DELETE
 from ledgerfold.operators.combine import stack
 from ledgerfold.session import literal_rows
-from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.tables import BATCH, AppendTable, SnapshotTable
 

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Folder
 from ledgerfold.operators.cdc import IS_DELETE, without_deletes
 from ledgerfold.operators.combine import lookup, stack
-from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.tables import Table, safe_label
 
 # A batch with up to this share of the table's rows is merged without rewriting the table.

@@ -1,16 +1,10 @@
-"""Read the folders that change files land in, and deliver archived changes to such a folder again."""
-
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+"""Read the folders that change files land in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.records import LINE
-from ledgerfold.session import side_by_side, tuned
-from ledgerfold.sources.folders import Folder
+from ledgerfold.session import tuned
 
 FILE_NAME = "_file_name"
 
@@ -51,60 +45,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     # A file stream takes a plain path for a folder, but lets a pattern match a single file too.
     pattern = f"{parent or '.'}/{{{name}}}"
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **ANY_FILE_AGE).parquet(pattern)
-
-
-class Replay:
-    """Archived changes that land in a folder again, in waves split at the given cutoff times.
-
-    This restores a landing folder from its archive, and lets a job be rehearsed against history as
-    it arrived. Iterating releases one wave per step and yields its number, from 1.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, cutoffs: Sequence[datetime] = ()):
-        self._root = Folder(spark, path)
-        self._root.make("landed")
-        self._cutoffs = sorted(cutoffs)
-        self._released = 0
-        self.folder = self._root / "landed"
-
-    def hold_files(self, archive: DataFrame) -> "Replay":
-        """Prepare text files from rows of `file_name`, `line_no`, `arrived_at` and `body`.
-
-        A file arrives whole, with its earliest line. Large files are written in parts, in parallel.
-        """
-        if self._cutoffs:
-            arrivals = archive.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-            archive = lookup(archive.drop("arrived_at"), arrivals, "file_name")
-        folders = ["_wave", FILE_NAME]
-        wave = sum(((F.col("arrived_at") >= F.lit(cutoff)).cast("int") for cutoff in self._cutoffs), F.lit(0))
-        lines = archive.select(wave.alias("_wave"), F.col("file_name").alias(FILE_NAME), "line_no", "body")
-        in_order = lines.hint("rebalance", *folders).sortWithinPartitions(*folders, "line_no").drop("line_no")
-        in_order.write.partitionBy(*folders).text(self._root / "held")
-        return self
-
-    def hold_rows(self, rows: DataFrame, arrival: str) -> "Replay":
-        """Prepare Parquet files from rows that arrived at the times in the column `arrival`, which is never null."""
-        arrived = F.col(arrival)
-
-        def hold(wave: int) -> None:
-            due = rows
-            if wave > 0:
-                due = due.where(arrived >= F.lit(self._cutoffs[wave - 1]))
-            if wave < len(self._cutoffs):
-                due = due.where(arrived < F.lit(self._cutoffs[wave]))
-            due.write.parquet(self._root / f"held/_wave={wave}")
-
-        side_by_side(rows.sparkSession, hold, range(len(self._cutoffs) + 1))
-        return self
-
-    def release(self) -> "Replay":
-        """Let the next wave land, all at once."""
-        held = f"held/_wave={self._released}"
-        if self._root.holds(held):
-            self._root.rename(held, f"landed/wave-{self._released}")
-        self._released += 1
-        return self
-
-    def __iter__(self) -> Iterator[int]:
-        while self._released <= len(self._cutoffs):
-            yield self.release()._released

@@ -8,8 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.folders import Folder
 from ledgerfold.session import side_by_side
-from ledgerfold.sources.folders import Folder
 
 # Microseconds in UTC; Spark's default JSON format stops at milliseconds.
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "lineSep": "\n"}

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfold.folders import Folder
 from ledgerfold.session import tuned
-from ledgerfold.sources.folders import Folder
 from ledgerfold.sources.tables import AppendTable, Table
 
 BatchWriter = Callable[[DataFrame, str], object]

@@ -7,7 +7,8 @@ from unittest.mock import MagicMock
 
 from ledgerfold.functions.utc import instant
 from ledgerfold.operators import records
-from ledgerfold.sources.landing import Replay, read_lines
+from ledgerfold.sources.landing import read_lines
+from ledgerfold.sources.replay import Replay
 from ledgerfold.sources.snapshot import JdbcSource, as_inserts, land_snapshot
 from tests.support import bag, frame, land
 
@@ -27,9 +28,10 @@ def test_lines_are_named_after_their_file_wherever_it_lies(spark, tmp_path):
 def test_an_archived_file_lands_whole_in_the_wave_of_its_earliest_line(spark, tmp_path):
     january, cutoff = instant("2024-01-01"), instant("2024-02-01")
     lines = [("early/1=%.json", 1, cutoff, "a"), ("early/1=%.json", 2, january, "b"), ("_late", 1, cutoff, "c")]
-    replay = Replay(spark, str(tmp_path), [cutoff]).hold_files(frame(spark, lines, ARCHIVE))
+    replay = Replay(spark, str(tmp_path), [cutoff])
+    replay.hold_files("feed", frame(spark, lines, ARCHIVE))
 
-    landed = {wave: bag(read_lines(spark, replay.folder)) for wave in replay}
+    landed = {wave: bag(read_lines(spark, replay.folders["feed"])) for wave in replay}
 
     early = [("a", "early/1=%.json"), ("b", "early/1=%.json")]
     assert landed == {1: bag(early), 2: bag([*early, ("c", "_late")])}

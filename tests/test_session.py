@@ -4,7 +4,8 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from ledgerfold.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, side_by_side, tuned
+from ledgerfold.folders import Folder
+from ledgerfold.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, side_by_side, temporary_folder, tuned
 from tests.support import session_settings
 
 
@@ -15,6 +16,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else_with_it(spark):
+    neighbour = materialize(spark.range(5), "example")
+
+    with pytest.raises(ZeroDivisionError), temporary_folder(spark, "example") as folder:
+        neighbour.write.parquet(folder)
+        raise ZeroDivisionError
+
+    assert not Folder(spark, folder).exists()
+    assert neighbour.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_folder_of_one_machine(master):
     spark = MagicMock()
