@@ -1,9 +1,11 @@
 """The flows that take one feed from its landing folder through the bronze tables to its silver table."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, VariantType
 
 from ledgerfold.banking import schemas, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
@@ -14,7 +16,7 @@ from ledgerfold.operators import cdc, quality
 from ledgerfold.operators.quality import Rule
 from ledgerfold.sources.landing import stream_lines
 from ledgerfold.streaming import writers
-from ledgerfold.streaming.flows import AfterWrite, Flow, Runner
+from ledgerfold.streaming.flows import AfterWrite, BatchWriter, Flow, Runner, with_all_columns
 
 # Customers keep every version, and accounts only their current state. Transactions are appended, not merged.
 _MERGES = {CUSTOMERS: writers.merge_history, ACCOUNTS: writers.merge_current}
@@ -49,20 +51,28 @@ class FeedFlows:
         return self._runner.start(stream_lines(table.spark, landing, **self._batch_limit), table, write)
 
     def raw_stream(self) -> DataFrame:
-        """Follow the declared columns of the raw history."""
-        return self._tables.raw(self.feed).stream(**self._batch_limit).selectExpr(*self.feed.raw_schema.names)
+        """Follow the raw history's declared columns, and with `carry_new_fields` also those it has gained."""
+        table, declared = self._tables.raw(self.feed), self.feed.raw_schema.names
+        gained = [column for column in table.schema if column.name not in declared]
+        carried = map(_comparable, gained) if self._settings.carry_new_fields else ()
+        return table.stream(**self._batch_limit).select(*declared, *carried)
 
     def clean(self, raw: DataFrame | None = None) -> Flow:
         """Start the flow into the cleaned table, from the raw history or from another raw stream."""
-        table, rules = self._tables.cleaned(self.feed), self._enforced(self._cleaning_rules)
-        changes = self.feed.normalized(self.raw_stream() if raw is None else raw)
+        table = self._tables.cleaned(self.feed)
+        write = partial(writers.append_checked, table, rules=self._enforced(self._cleaning_rules))
+        if raw is None:
+            write = self._following(self._tables.raw(self.feed), write)
+            raw = self.raw_stream()
+        changes = self.feed.normalized(raw)
         table.declare(changes.schema)
-        return self._runner.start(changes, table, lambda rows, label: writers.append_checked(table, rows, label, rules))
+        return self._runner.start(changes, table, write)
 
     def apply(self) -> Flow:
         """Start the flow from the cleaned table into the silver table."""
-        cleaned = self._tables.cleaned(self.feed).stream(**self._batch_limit)
-        return self._runner.start(cleaned, self._silver_table(), self._write_silver)
+        cleaned = self._tables.cleaned(self.feed)
+        write = self._following(cleaned, self._write_silver)
+        return self._runner.start(cleaned.stream(**self._batch_limit), self._silver_table(), write)
 
     def apply_directly(self, raw: DataFrame) -> Flow:
         """Start a flow that cleans a raw stream on its way into the silver table, without storing it in between."""
@@ -92,5 +102,14 @@ class FeedFlows:
         else:
             _MERGES[feed](table, silver.stamped(cdc.as_changes(passing, feed.spec), clock), label, feed.spec)
 
+    def _following(self, source: StoredTable, write: BatchWriter) -> BatchWriter:
+        return with_all_columns(source, write) if self._settings.carry_new_fields else write
+
     def _enforced(self, rules: list[Rule]) -> list[Rule]:
         return rules if self._settings.stop_on_failure else quality.lenient(rules)
+
+
+def _comparable(column: StructField) -> Column:
+    """A column in a form that can break ties between changes: a variant becomes JSON text."""
+    value = F.to_json(column.name) if isinstance(column.dataType, VariantType) else F.col(column.name)
+    return value.alias(column.name)

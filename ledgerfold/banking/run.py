@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import datetime
 from threading import Event
 
@@ -16,7 +16,7 @@ from ledgerfold.banking.warehouse import Warehouse
 from ledgerfold.functions import utc
 from ledgerfold.session import side_by_side
 from ledgerfold.sources.snapshot import Source, land_tables
-from ledgerfold.streaming.flows import AfterWrite, FlowChain
+from ledgerfold.streaming.flows import AfterWrite, FlowChain, SourceWidened
 
 INSPECTED_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "op_type", "op_ts", "_file_name")
 
@@ -87,17 +87,11 @@ class BankingRun:
         """Run always-on until `stop` is set or a flow fails.
 
         The reports are refreshed after each pause of `report_seconds`, if silver or the date has moved on.
+        Flows are restarted when they have new fields to carry.
         """
-        reported, due = None, time.monotonic() + report_seconds
-        with self.always_on() as flows:
-            while not stop.wait(_HEALTH_CHECK_SECONDS):
-                flows.check()
-                if time.monotonic() < due:
-                    continue
-                inputs = utc.today(self.settings.now()), [self.tables.silver(feed).labels() for feed in FEEDS]
-                if inputs != reported:
-                    self.refresh_reports()
-                reported, due = inputs, time.monotonic() + report_seconds
+        while not stop.is_set():
+            with suppress(SourceWidened), self.always_on() as flows:
+                self._report_until_stopped(flows, stop, report_seconds)
 
     def refresh_reports(self) -> None:
         """Replace the active customers and the gold tables, and publish everything in the catalog.
@@ -138,6 +132,17 @@ class BankingRun:
         side_by_side(self.spark, advance, self.flows.values())
         self.refresh_reports()
 
+    def _report_until_stopped(self, flows: FlowChain, stop: Event, pause: float) -> None:
+        reported, due = None, time.monotonic() + pause
+        while not stop.wait(_HEALTH_CHECK_SECONDS):
+            flows.check()
+            if time.monotonic() < due:
+                continue
+            inputs = utc.today(self.settings.now()), [self.tables.silver(feed).labels() for feed in FEEDS]
+            if inputs != reported:
+                self.refresh_reports()
+            reported, due = inputs, time.monotonic() + pause
+
     def _require_triggered_mode(self) -> None:
         if self.settings.interval:
             raise ValueError("With the interval setting flows never end; use serve() or always_on()")

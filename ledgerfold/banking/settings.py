@@ -23,6 +23,7 @@ class Settings:
         three flows, so it reaches silver within about three intervals.
     max_bytes_per_batch: splits a large backlog into batches of about this many bytes that each keep their progress.
     optimize_writes: spend a shuffle on each write to get fewer, larger files. The ledger always does.
+    carry_new_fields: pass the columns that a raw table gains on to the cleaned and silver tables.
     key_only_deletes: exempt deletes from the drop rules, for a source whose deletes carry only the key.
     stop_on_failure: whether a broken fail rule stops the run. If not, it is only counted.
     """
@@ -35,6 +36,7 @@ class Settings:
     interval: str | None = None
     max_bytes_per_batch: int | None = None
     optimize_writes: bool = False
+    carry_new_fields: bool = False
     key_only_deletes: bool = False
     stop_on_failure: bool = True
 

@@ -116,10 +116,9 @@ class Namespace:
                 stored = base
             case _:
                 stored = f"(SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema.toDDL()}>>)))"
-        query = f"SELECT * FROM {stored}"
-        if IS_DELETE in table.schema.names:
-            query = f"SELECT * EXCEPT ({IS_DELETE}) FROM {stored} WHERE NOT {IS_DELETE}"
+        visible = ", ".join(identifier(name) for name in table.schema.names if name != IS_DELETE)
+        is_live = f"NOT {IS_DELETE}" if IS_DELETE in table.schema.names else "true"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(table.name)} COMMENT {string(table.comment)} "
-            f"TBLPROPERTIES ({properties}) AS {query}"
+            f"TBLPROPERTIES ({properties}) AS SELECT {visible} FROM {stored} WHERE {is_live}"
         )

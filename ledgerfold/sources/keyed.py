@@ -64,9 +64,9 @@ class KeyedTable(Table):
         if layers is None:
             self._store(fold(batch), label)
         elif self._needs_new_base(layers, batch) or batch.count() > _SMALL_BATCH_SHARE * layers.base_rows:
-            self._store(fold(stack([self._resolved(layers), batch])), label)
+            self._store(fold(stack([batch, self._resolved(layers)])), label)
         else:
-            self._store(fold(stack([self._resolved(layers, keys_of=batch), batch])), label, patching=layers)
+            self._store(fold(stack([batch, self._resolved(layers, keys_of=batch)])), label, patching=layers)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Put each of these rows, one per key, in the place of the stored row with its key."""

@@ -19,6 +19,22 @@ BatchWriter = Callable[[DataFrame, str], object]
 AfterWrite = Callable[[Table, int], None]
 
 
+class SourceWidened(Exception):
+    """A flow's source has gained columns that its running query cannot see. Starting it again takes them in."""
+
+
+def with_all_columns(source: Table, write: BatchWriter) -> BatchWriter:
+    """A writer that raises `SourceWidened` rather than write a batch without the source's latest columns."""
+    columns_at_start = source.schema.names
+
+    def write_if_complete(batch: DataFrame, label: str) -> None:
+        if source.schema.names != columns_at_start:
+            raise SourceWidened(source.name)
+        write(batch, label)
+
+    return write_if_complete
+
+
 class Flow:
     """A started flow. A failure in its batch writer is raised as itself, not wrapped by Spark."""
 

@@ -52,6 +52,17 @@ def test_each_update_takes_only_new_files_and_restates_the_reports(spark, settin
     assert bag(run.tables.books().customer_behavior()) == bag(run.tables["customer_behavior_gold"].read())
 
 
+def test_new_fields_reach_the_history_if_they_are_carried(spark, settings, tmp_path, first_files):
+    settings = replace(settings, carry_new_fields=True)
+    BankingRun(spark, settings).update()
+
+    land(tmp_path / "customers", "2.json", *(customer(1, "U", "2024-02-01", points=n, tags=["a"]) for n in (9, 3)))
+    BankingRun(spark, settings).update()
+
+    history = spark.table(f"{settings.namespace}.customer_silver").where("customer_id = 1")
+    assert bag(history.select("is_active", "points", "tags")) == bag([(False, None, None), (True, 9, '["a"]')])
+
+
 def test_a_run_without_any_file_publishes_empty_tables(spark, settings):
     run = BankingRun(spark, settings)
     run.update()
@@ -135,7 +146,7 @@ def test_settings_decide_how_a_backlog_is_split(spark, settings, tmp_path, choic
     assert (raw.read().count(), len(raw.labels()), len(raw.read().inputFiles())) == (3, batches, files)
 
 
-def test_serving_picks_up_new_files_until_it_is_asked_to_stop(spark, settings, tmp_path, first_files):
+def test_serving_picks_up_new_files_and_fields_until_it_is_asked_to_stop(spark, settings, tmp_path, first_files):
     def await_total(total):
         deadline = time.monotonic() + 120
         while time.monotonic() < deadline and not serving.done():
@@ -145,14 +156,15 @@ def test_serving_picks_up_new_files_until_it_is_asked_to_stop(spark, settings, t
             time.sleep(0.5)
         pytest.fail(f"The daily summary never reached {total}")
 
-    stop = Event()
+    run, stop = BankingRun(spark, replace(settings, interval="200 milliseconds", carry_new_fields=True)), Event()
     with ThreadPoolExecutor() as pool:
-        serving = pool.submit(BankingRun(spark, replace(settings, interval="200 milliseconds")).serve, stop, 0.5)
+        serving = pool.submit(run.serve, stop, 0.5)
         try:
             await_total(15)
-            land(tmp_path / "transactions", "2.json", transaction(3, 10, "100"))
+            land(tmp_path / "transactions", "2.json", transaction(3, 10, "100", channel="web"))
             await_total(115)
         finally:
             stop.set()
             serving.result()
     assert not spark.streams.active
+    assert bag(run.tables["transaction_silver"].read().select("channel")) == bag(zip([None, None, "web"]))
