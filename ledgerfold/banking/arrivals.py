@@ -27,17 +27,19 @@ def file_lineage(raw: DataFrame, late_after: timedelta = timedelta(hours=48)) ->
     )
 
 
-def silences(heard: DataFrame, longer_than: timedelta) -> DataFrame:
-    """The spells in which a `feed` has no `op_ts` of any change or heartbeat, as when its reader was down.
+def silences(raw: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The spells in which a `feed` recorded neither a change nor a heartbeat, as when its reader was down.
 
-    No such spell fits into a period of that length, so only each period's first and last instant
-    matter. The window below therefore grows with the calendar and not with the feed.
+    A row counts at its `op_ts`, or at its `source_ts` if it has only that, as heartbeats do. No spell
+    fits into a period of the given length, so only each period's first and last instant matter. The
+    window below therefore grows with the calendar and not with the feed.
     """
     micros = longer_than // _MICROSECOND
     periods = (
-        heard.where("op_ts IS NOT NULL")
-        .groupBy("feed", F.expr(f"unix_micros(op_ts) - pmod(unix_micros(op_ts), {micros})"))
-        .agg(F.min("op_ts").alias("silent_to"), F.max("op_ts").alias("last_heard"))
+        raw.selectExpr("feed", "coalesce(op_ts, source_ts) AS heard_at")
+        .where("heard_at IS NOT NULL")
+        .groupBy("feed", F.expr(f"unix_micros(heard_at) - pmod(unix_micros(heard_at), {micros})"))
+        .agg(F.min("heard_at").alias("silent_to"), F.max("heard_at").alias("last_heard"))
     )
     length = "unix_micros(silent_to) - unix_micros(silent_from)"
     in_order = Window.partitionBy("feed").orderBy("silent_to")

@@ -29,13 +29,14 @@ def active_customer_estimates(sketches: DataFrame) -> DataFrame:
         .rollup("month", "day")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(customers)) AS customers_estimate"),
+            F.expr("hll_union_agg(customers) AS customers"),
         )
         .selectExpr(
             "CASE WHEN day IS NOT NULL THEN 'DAY' WHEN month IS NOT NULL THEN 'MONTH' ELSE 'ALL' END AS grain",
             "coalesce(day, month) AS period_start",
             "row_count",
-            "customers_estimate",
+            # United with itself a sketch forgets the order of its input, which would otherwise sway the estimate.
+            "hll_sketch_estimate(hll_union(customers, customers)) AS customers_estimate",
         )
     )
 

@@ -96,7 +96,7 @@ def average_monthly_balances(changes: DataFrame, since: datetime, until: datetim
             F.expr("sum(micros) div 1000000 AS open_seconds"),
             F.expr("min(balance) AS lowest_balance"),
             F.expr("max(balance) AS highest_balance"),
-            # Whole cents, rounded down. Decimal division would round twice at this precision.
+            # Integer division keeps the mean exact: whole cents, rounded down.
             F.expr("cast(sum(balance * micros) div (sum(micros) * 0.01) * 0.01 AS decimal(15, 2)) AS average_balance"),
         )
     )

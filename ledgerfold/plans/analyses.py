@@ -9,89 +9,137 @@ from ledgerfold.session import scratch_folder
 
 
 def tier_frequency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the customer base by balance tier and activity class."""
+    """Size the customer base by balance tier and activity class.
+
+    One row per pair with its shares of customers and balances, which shows where the money sits idle.
+    """
     return reports.tier_frequency_matrix(Extract(spark, data_dir).books().customer_behavior())
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers and their balances moved between tiers since the start of the quarter."""
+    """Count how customers and their balances moved between tiers since the start of the quarter.
+
+    One row per pair of tiers. NONE stands for customers who have joined or left.
+    """
     books = Extract(spark, data_dir).books()
     return reports.tier_migration(books.before("op_ts", APRIL).customer_summary(), books.customer_summary())
 
 
 def transaction_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction totals and distinct customers by year, month, account type and transaction type."""
+    """Transaction totals and distinct customers by year, month, account type and transaction type.
+
+    It has subtotals at every depth, because distinct customers cannot be added up from the finer rows.
+    """
     return reports.transaction_rollup(Extract(spark, data_dir).books().analytics())
 
 
 def account_running_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement lines: every account's transactions with the running net flow of money."""
+    """Statement lines: every account's transactions with the running net flow of money.
+
+    Deposits flow in, and withdrawals and transfers out. Lines of the same instant show the same total.
+    """
     return reports.statement_lines(Extract(spark, data_dir).books().ledger)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that are still marked active but have had no transaction for 90 days."""
+    """Find the accounts that are still marked active but have had no transaction for 90 days.
+
+    They are the candidates for a reminder or a change of status.
+    """
     books = Extract(spark, data_dir).books()
     accounts = books.accounts("customer_id", "account_type", "balance", "status", "opened_date")
     return reports.dormant_accounts(accounts, books.ledger, TODAY)
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten merchants with the highest spending in each month."""
+    """Rank the ten merchants with the highest spending in each month.
+
+    Spending is the sum of withdrawals that name the merchant, in whatever letter case.
+    """
     return reports.top_merchants(Extract(spark, data_dir).books().ledger)
 
 
 def outflow_after_contact_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag possible account takeovers: large outflows soon after a customer's email or phone changed."""
+    """Flag possible account takeovers: large outflows soon after a customer's email or phone changed.
+
+    One row per change after which at least 500 left the customer's accounts within 72 hours.
+    """
     books = Extract(spark, data_dir).books()
     return risk.outflows_after_contact_change(books.customer_changes, books.analytics())
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer records that are linked by an email or phone they have ever shared."""
+    """Group the customer records that are linked by an email or phone they have ever shared.
+
+    One row per customer. A cluster is a lead on duplicate records, a household or a fraud ring.
+    """
     return risk.identity_clusters(Extract(spark, data_dir).books().customer_changes)
 
 
 def frozen_account_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow transfers outward from the frozen accounts, to find the accounts connected to them and how closely."""
+    """Follow transfers outward from the frozen accounts, to find the accounts connected to them and how closely.
+
+    One row per account reached, with its nearest frozen origin. It tells investigators where to look next.
+    """
     books = Extract(spark, data_dir).books()
     return risk.trace_from_frozen(books.accounts("account_number", "status"), books.ledger)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one customer sketch per day, and estimate daily, monthly and overall distinct customers from them."""
+    """Store one customer sketch per day, and estimate daily, monthly and overall distinct customers from them.
+
+    Sketches can be combined, so a figure for any period needs no second pass over the ledger.
+    """
     sketches = estimates.daily_customer_sketches(Extract(spark, data_dir).books().analytics())
     return estimates.active_customer_estimates(scratch_table(spark, "daily_customer_sketches").replace(sketches))
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper percentiles of transaction amounts per month and type."""
+    """Estimate the median and the upper percentiles of transaction amounts per month and type.
+
+    They set thresholds for unusual amounts, and need no sort of the ledger.
+    """
     return estimates.amount_percentiles(Extract(spark, data_dir).books().ledger)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts and merchants that dominate the ledger, with estimated transaction counts."""
+    """Find the accounts and merchants that dominate the ledger, with estimated transaction counts.
+
+    These are the concentration risks of the business, and the hot keys of any job that groups by them.
+    """
     return estimates.dominant_parties(Extract(spark, data_dir).books().ledger)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five behavioural customer segments, as an alternative to the fixed tiers."""
+    """Learn five behavioural customer segments, as an alternative to the fixed tiers.
+
+    One row per customer with its features. The scaling and the centres are saved for scoring new customers.
+    """
     behavior = Extract(spark, data_dir).books().customer_behavior()
     return models.customer_segments(behavior, scratch_folder(spark, "segment-model"))
 
 
 def account_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the accounts active on the first of May for closing within 60 days, beside what happened."""
+    """Score the accounts active on the first of May for closing within 60 days, beside what happened.
+
+    High scores mark the customers worth trying to keep. The model is saved for later scoring.
+    """
     books = Extract(spark, data_dir).books()
     return models.closure_risk(books.account_changes, books.ledger, MAY, scratch_folder(spark, "closure-model"))
 
 
 def transaction_reversal_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the transactions inserted since the first of May for being reversed, beside what happened."""
+    """Score the transactions inserted since the first of May for being reversed, beside what happened.
+
+    High scores mark the payments worth a second look. The model is saved for later scoring.
+    """
     raw = Extract(spark, data_dir).raw(TRANSACTIONS)
     return models.reversal_risk(raw, MAY, scratch_folder(spark, "reversal-model"))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the first four weeks of June's daily transaction counts per type, beside what happened."""
+    """Forecast the first four weeks of June's daily transaction counts per type, beside what happened.
+
+    It serves capacity planning, and a day far below its forecast points to a feed that has stalled.
+    """
     return models.daily_volume_forecast(Extract(spark, data_dir).books().ledger, JUNE.date())

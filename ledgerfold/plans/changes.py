@@ -44,20 +44,29 @@ def _as_records(rows: dict[Feed, DataFrame], *columns: str) -> DataFrame:
 
 
 def cdc_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current state (type 1) of a feed that is not from banking: each user's latest event."""
+    """Store the current state (type 1) of a feed that is not from banking: each user's latest event.
+
+    A `ChangeSpec` with the key, sequence and delete condition is all that the operator needs to know of a feed.
+    """
     table = scratch_table(spark, "user_state")
     return table.replace(cdc.current_state(_event_changes(spark, data_dir, table), _EVENTS))
 
 
 def cdc_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the version history (type 2) of a feed that is not from banking: each user's events."""
+    """Store the version history (type 2) of a feed that is not from banking: each user's events.
+
+    Each event is valid until the user's next one. The active versions equal the result of `cdc_scd1`.
+    """
     table = scratch_table(spark, "user_history")
     versions = cdc.history(_event_changes(spark, data_dir, table), _EVENTS)
     return table.replace(versions.selectExpr("user_id", *cdc.VALIDITY, "event_id", "event_type", "value"))
 
 
 def cdc_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge June's loads into the stored account table, and list the rows inserted, updated and deleted."""
+    """Merge June's loads into the stored account table, and list the rows inserted, updated and deleted.
+
+    A late, older change neither overwrites a newer row nor revives a deleted account, and so is not listed.
+    """
     raw, run = Extract(spark, data_dir).raw(ACCOUNTS), BankingRun(spark, scratch_settings(spark))
     is_new = F.col("_load_timestamp") >= F.lit(JUNE)
     run.flows[ACCOUNTS].apply_once(raw.where(~is_new), "earlier")
@@ -66,7 +75,10 @@ def cdc_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_bootstrap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the customer history from the source snapshot, and continue it with the changes from that instant on."""
+    """Start the customer history from the source snapshot, and continue it with the changes from that instant on.
+
+    This is how a history begins when the feed is younger than the database: without a gap or an overlap.
+    """
     extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark, stop_on_failure=False))
     run.flows[CUSTOMERS].apply_once(as_inserts(extract.snapshot(CUSTOMERS), SNAPSHOT_TIME), "snapshot")
     run.flows[CUSTOMERS].apply_once(extract.raw(CUSTOMERS).where(F.col("op_ts") >= F.lit(SNAPSHOT_TIME)), "feed")
@@ -74,7 +86,10 @@ def cdc_bootstrap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer and account changes that were loaded after a newer one, and how far behind they were."""
+    """List the customer and account changes that were loaded after a newer one, and how far behind they were.
+
+    Applied in the order of arrival, each of these would have overwritten newer data.
+    """
     extract = Extract(spark, data_dir)
     changes = {feed: feed.normalized(extract.raw(feed)) for feed in (CUSTOMERS, ACCOUNTS)}
     late = cdc.overtaken(_as_records(changes, "op_ts", "_load_timestamp AS loaded_at"), _RECORDS, "loaded_at")
@@ -86,35 +101,53 @@ def cdc_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every applied customer and account delete, whether it hit a live record, and when the key came back."""
+    """List every applied customer and account delete, whether it hit a live record, and when the key came back.
+
+    A delete leaves no row in the silver tables, so this is where an auditor sees it.
+    """
     books = Extract(spark, data_dir).books()
     changes = {CUSTOMERS: books.customer_changes, ACCOUNTS: books.account_changes}
     return cdc.applied_deletes(_as_records(changes, "op_ts", "source_ts", cdc.IS_DELETE), _RECORDS)
 
 
 def cdc_key_only_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer summary when deletes that carry only their key are honoured instead of dropped."""
+    """The customer summary when deletes that carry only their key are honoured instead of dropped.
+
+    Set beside `customer_summary_gold`, it shows who stays in the reports only because a delete was dropped.
+    """
     return Extract(spark, data_dir).books(key_only_deletes=True).customer_summary()
 
 
 def account_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history of accounts that opens a version only when owner, type or status changes."""
+    """A history of accounts that opens a version only when owner, type or status changes.
+
+    One row per spell, with its first and last balance. Balance updates would otherwise bury these few events.
+    """
     return history.account_status_periods(Extract(spark, data_dir).books().account_changes)
 
 
 def transaction_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each transaction's final status and amount, applying the updates and deletes that the ledger ignores."""
+    """Store each transaction's final status and amount, applying the updates and deletes that the ledger ignores.
+
+    One row per transaction that was not deleted. Use this where settlements and reversals matter.
+    """
     state = silver.final_transactions(Extract(spark, data_dir).raw(TRANSACTIONS))
     return scratch_table(spark, "transaction_state").replace(state)
 
 
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of which customer field changed when, from what to what."""
+    """An audit trail of which customer field changed when, from what to what.
+
+    The feed carries no before-images, so each version is compared with the one before it.
+    """
     return history.customer_field_changes(Extract(spark, data_dir).books().customer_changes)
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, instant: datetime = APRIL) -> DataFrame:
-    """The customer base as it stood at a past instant, with when each version was later replaced."""
+    """The customer base as it stood at a past instant, with when each version was later replaced.
+
+    It answers what was true at the time, so it includes earlier changes that were loaded only afterwards.
+    """
     shown = ["first_name", "last_name", "email", "phone", "address"]
     changes = cdc.narrowed(Extract(spark, data_dir).books().customer_changes, CUSTOMERS.spec, shown)
     versions = cdc.valid_at(cdc.history(changes, CUSTOMERS.spec), instant)
@@ -122,16 +155,25 @@ def customers_as_of(spark: SparkSession, data_dir: str, instant: datetime = APRI
 
 
 def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each transaction the account state and customer version that were valid when it took place."""
+    """Attach to each transaction the account state and customer version that were valid when it took place.
+
+    One row per ledger row. Unlike in `transaction_analytics`, later changes and deletes never alter it.
+    """
     books = Extract(spark, data_dir).books()
     return history.transactions_as_of(books.ledger, books.account_changes, books.customer_changes)
 
 
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every account's balance and status at each month end since the feeds began."""
+    """Rebuild every account's balance and status at each month end since the feeds began.
+
+    One row per live account and month, for period-end reporting. A quiet month carries the last state forward.
+    """
     return history.month_end_balances(Extract(spark, data_dir).books().account_changes, FEED_START.date(), TODAY)
 
 
 def average_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each account's balances by how long they stood, giving the monthly mean that interest is paid on."""
+    """Weigh each account's balances by how long they stood, giving the monthly mean that interest is paid on.
+
+    One row per account and month, with the lowest and highest balance too. The mean is rounded down to the cent.
+    """
     return history.average_monthly_balances(Extract(spark, data_dir).books().account_changes, FEED_START, RUN_CLOCK)

@@ -13,33 +13,47 @@ from ledgerfold.session import side_by_side
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw feeds for nulls, distinct values and untidy text."""
+    """Profile every column of the raw feeds for nulls, distinct values and untidy text.
+
+    One row per feed and column, with exact counts. It is the evidence on which to base a new quality rule.
+    """
     extract = Extract(spark, data_dir)
     return per_feed(spark, lambda feed: profile.column_profile(extract.raw(feed).selectExpr(*feed.change_schema.names)))
 
 
 def feed_silences(spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(hours=4)) -> DataFrame:
-    """List the spells in which a feed had neither a change nor a heartbeat, to find outages of its reader."""
+    """List the spells in which a feed had neither a change nor a heartbeat, to find outages of its reader.
+
+    One row per spell. A feed that is merely quiet sends heartbeats, which count although they carry no record.
+    """
     extract = Extract(spark, data_dir)
-    heard = labelled("feed", {feed.name: extract.raw(feed).select("op_ts") for feed in FEEDS})
-    return arrivals.silences(heard, longer_than)
+    return arrivals.silences(labelled("feed", {feed.name: extract.raw(feed) for feed in FEEDS}), longer_than)
 
 
 def feed_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the changes that only make sense if the source lost an earlier insert or delete of the record."""
+    """List the changes that only make sense if the source lost an earlier insert or delete of the record.
+
+    Unlike a reconciliation this needs no snapshot, so it can run after every load.
+    """
     extract = Extract(spark, data_dir)
     return per_feed(spark, lambda feed: arrivals.broken_life_cycles(feed, extract.raw(feed)))
 
 
 def quality_warn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the checked and violating rows of all twelve rules, without removing a row or stopping."""
+    """Store the checked and violating rows of all twelve rules, without removing a row or stopping.
+
+    This dry run shows what the drop and fail rules would do to the feeds.
+    """
     extract = Extract(spark, data_dir)
     counts = stack(screening.rule_counts(feed, extract.raw(feed), TODAY) for feed in FEEDS)
     return scratch_table(spark, "rule_counts").replace(counts)
 
 
 def quality_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each feed into a table of passed rows and a quarantine, and list what was set aside and why."""
+    """Split each feed into a table of passed rows and a quarantine, and list what was set aside and why.
+
+    The quarantine keeps each dropped change whole, so that it can be examined and, once corrected, replayed.
+    """
 
     def sift(feed: Feed) -> DataFrame:
         changes, rules = feed.normalized(Extract(spark, data_dir).raw(feed)), screening.business_rules(feed, TODAY)
@@ -53,7 +67,10 @@ def quality_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_fail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit each backfilled customer file whole or not at all, and report the verdict on every file."""
+    """Admit each backfilled customer file whole or not at all, and report the verdict on every file.
+
+    One bad delivery then holds up no other, and none is ever half loaded.
+    """
     backfill = Extract(spark, data_dir).table("customer_backfill", CUSTOMERS.raw_schema)
     target, log = scratch_log(spark, "admitted_customers"), scratch_log(spark, "delivery_verdicts")
     screening.admit_deliveries(backfill, TODAY, target, log, "backfill")
@@ -61,7 +78,10 @@ def quality_fail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three silver tables in their declared shapes, and report nulls in required columns."""
+    """Store the three silver tables in their declared shapes, and report nulls in required columns.
+
+    One row per table and column. It tells whether the tables keep the promises made to their consumers.
+    """
     books = Extract(spark, data_dir).books()
     contents = {
         "customer_silver": cdc.history(books.customer_changes, CUSTOMERS.spec),
@@ -78,30 +98,45 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ledger rows that the reports silently lose, with the broken link that explains each."""
+    """List the ledger rows that the reports silently lose, with the broken link that explains each.
+
+    Together with the rows of `transaction_analytics` they add up to the ledger.
+    """
     books = Extract(spark, data_dir).books()
     return audits.orphan_transactions(books.ledger, books.account_changes, books.customer_changes)
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the transactions inserted more than once, and the amount by which they inflate the ledger."""
+    """Find the transactions inserted more than once, and the amount by which they inflate the ledger.
+
+    One row per repeated id. The feed delivers at least once, and the ledger counts every copy.
+    """
     return audits.duplicate_transactions(Extract(spark, data_dir).books().ledger)
 
 
 def stale_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts whose published state is outdated because the balance rule dropped a newer change."""
+    """Find the accounts whose published state is outdated because the balance rule dropped a newer change.
+
+    One row per account, with the newest change that it missed. The reports still use these old balances.
+    """
     return audits.stale_accounts(Extract(spark, data_dir).raw(ACCOUNTS))
 
 
 def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts on which the source snapshot and the feed, up to the same instant, disagree."""
+    """List the accounts on which the source snapshot and the feed, up to the same instant, disagree.
+
+    A disagreement means that a change was lost, was dropped by a rule, or bypassed the change log.
+    """
     extract = Extract(spark, data_dir)
     accounts = extract.books().before("op_ts", SNAPSHOT_TIME).accounts(*schemas.ACCOUNT.names)
     return audits.reconcile_accounts(extract.snapshot(ACCOUNTS), accounts)
 
 
 def account_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the inserts, updates and deletes that would make the accounts agree with the source snapshot."""
+    """Store the inserts, updates and deletes that would make the accounts agree with the source snapshot.
+
+    One row per account that disagrees, in the shape of the feed, ready to be applied.
+    """
     extract = Extract(spark, data_dir)
     accounts = extract.books().before("op_ts", SNAPSHOT_TIME).accounts(*schemas.ACCOUNT.names)
     corrections = audits.account_corrections(extract.snapshot(ACCOUNTS), accounts, SNAPSHOT_TIME)
@@ -109,7 +144,10 @@ def account_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set daily control totals of the source snapshot against those of the ledger up to the same instant."""
+    """Set daily control totals of the source snapshot against those of the ledger up to the same instant.
+
+    One row per day, which is balanced if counts and amounts agree and neither side lacks a transaction.
+    """
     extract = Extract(spark, data_dir)
     ledger = extract.books().before("op_ts", SNAPSHOT_TIME).ledger
     return audits.reconcile_ledger(extract.snapshot(TRANSACTIONS), ledger)

@@ -50,7 +50,10 @@ def ingest_json_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the customer feed's fields and types from its files, and start a raw table with that schema."""
+    """Derive the customer feed's fields and types from its files, and start a raw table with that schema.
+
+    One row per field. This is how a feed without a declared schema is taken on; every line has a say.
+    """
     with Extract(spark, data_dir).replay_files([CUSTOMERS]) as replay:
         replay.release()
         lines = read_lines(spark, replay.folders[CUSTOMERS.name])
@@ -60,7 +63,10 @@ def ingest_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each feed in two runs, and list the columns that its raw table gained and how full they are."""
+    """Load each feed in two runs, and list the columns that its raw table gained and how full they are.
+
+    It shows what the source has added since the schema was declared. No older row is rewritten for a new column.
+    """
 
     def evolve(feed: Feed) -> DataFrame:
         first_run: dict[str, int] = {}
@@ -81,7 +87,10 @@ def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feeds under frozen schemas, and report per field what had to be rescued and why."""
+    """Load the feeds under frozen schemas, and report per field what had to be rescued and why.
+
+    The counts and the first arrival tell which faults to take up with the source, and since when they occur.
+    """
 
     def rescue(feed: Feed) -> DataFrame:
         lines = Extract(spark, data_dir).archive(feed).withColumnRenamed("body", records.LINE)
@@ -100,13 +109,19 @@ def ingest_rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each loaded file: what it brought, which period it covers and how much of it came late."""
+    """Audit each loaded file: what it brought, which period it covers and how much of it came late.
+
+    One row per feed and file, so that a suspicious figure can be traced to a delivery. Late means over 48 hours.
+    """
     extract = Extract(spark, data_dir)
     return labelled("feed", {feed.name: arrivals.file_lineage(extract.raw(feed)) for feed in FEEDS})
 
 
 def ingest_source_snapshot(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Write the source tables as JSON insert records, one folder per feed, and return them as read back."""
+    """Write the source tables as JSON insert records, one folder per feed, and return them as read back.
+
+    A change log holds only what happened since it was switched on; the snapshot supplies everything before.
+    """
     source = ExportedSource(Extract(spark, data_dir).path("source_{table}"))
     landings = {feed.name: scratch_folder(spark, feed.name) for feed in feeds}
     landed = land_tables(spark, source, landings, SNAPSHOT_TIME)
@@ -116,7 +131,10 @@ def ingest_source_snapshot(spark: SparkSession, data_dir: str, feeds: Sequence[F
 
 
 def rescued_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover amounts, dates and the channel from rescued transaction data, into a table ready for replay."""
+    """Recover amounts, dates and the channel from rescued transaction data, into a table ready for replay.
+
+    One row per change with a recovered value. The raw history stays as it is.
+    """
     repaired = screening.repaired_transactions(Extract(spark, data_dir).raw(TRANSACTIONS))
     return (
         scratch_table(spark, "repaired_transactions")

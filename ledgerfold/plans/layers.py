@@ -39,22 +39,34 @@ def _with_details(name: str, summary: DataFrame, details: DataFrame) -> DataFram
 
 
 def customer_bronze_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the customer JSON files into a raw history, with file lineage and rescued data."""
+    """Ingest the customer JSON files into a raw history, with file lineage and rescued data.
+
+    One row per non-blank line. Nothing is lost, so every later table can be rebuilt from this one.
+    """
     return _ingest(spark, data_dir, CUSTOMERS)
 
 
 def account_bronze_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the account JSON files into a raw history, with exact money, file lineage and rescued data."""
+    """Ingest the account JSON files into a raw history, with exact money, file lineage and rescued data.
+
+    One row per non-blank line. A balance that does not fit to the cent is rescued rather than rounded.
+    """
     return _ingest(spark, data_dir, ACCOUNTS)
 
 
 def transaction_bronze_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the transaction JSON files into a raw history, with exact money, file lineage and rescued data."""
+    """Ingest the transaction JSON files into a raw history, with exact money, file lineage and rescued data.
+
+    One row per non-blank line, repeats included. A bad line is rescued and never stops the load.
+    """
     return _ingest(spark, data_dir, TRANSACTIONS)
 
 
 def customer_bronze_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that the streaming view for inspecting raw customer changes shows: unfiltered and uncleaned."""
+    """Everything that the streaming view for inspecting raw customer changes shows: unfiltered and uncleaned.
+
+    The view stores nothing. A stream has no rows to return, so this job records what passes through it.
+    """
     settings, shown = scratch_settings(spark), scratch_log(spark, "inspected")
     view = BankingRun(spark, settings).inspection_view(Extract(spark, data_dir).raw_stream(CUSTOMERS))
     Runner(settings.checkpoints).append(view, shown).wait()
@@ -62,22 +74,34 @@ def customer_bronze_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_bronze_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalize the customer stream, drop changes without an email, and fail on a change without a time."""
+    """Normalize the customer stream, drop changes without an email, and fail on a change without a time.
+
+    One row per remaining change. A change without a time cannot be ordered, so its whole batch is refused.
+    """
     return _clean(spark, data_dir, CUSTOMERS)
 
 
 def account_bronze_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalize the account stream, count missing ids, and drop changes with a null or negative balance."""
+    """Normalize the account stream, count missing ids, and drop changes with a null or negative balance.
+
+    One row per remaining change. Types and statuses come out in upper case, so that reports can group by them.
+    """
     return _clean(spark, data_dir, ACCOUNTS)
 
 
 def transaction_bronze_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalize the transaction stream, count missing ids and unknown types, and drop changes without an amount."""
+    """Normalize the transaction stream, count missing ids and unknown types, and drop changes without an amount.
+
+    One row per remaining insert or update. Negative amounts stay, since refunds are real money too.
+    """
     return _clean(spark, data_dir, TRANSACTIONS)
 
 
 def customer_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customers' version history in one go. A customer under age stops the job."""
+    """Build the customers' version history in one go. A customer under age stops the job.
+
+    One row per version with the period in which it was valid, so that any past state can be looked up.
+    """
     table, spec = scratch_table(spark, "customer_silver"), CUSTOMERS.spec
     cleaned = CUSTOMERS.cleaned(Extract(spark, data_dir).raw(CUSTOMERS))
     passing = writers.checked(table, cleaned, "rebuild", silver.rules(CUSTOMERS, TODAY))
@@ -85,7 +109,10 @@ def customer_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current state of every account in one go."""
+    """Build the current state of every account in one go.
+
+    One row per account whose last valid change is not a delete. All balances in the reports come from here.
+    """
     table, spec = scratch_table(spark, "account_silver"), ACCOUNTS.spec
     cleaned = ACCOUNTS.cleaned(Extract(spark, data_dir).raw(ACCOUNTS))
     passing = writers.checked(table, cleaned, "rebuild", silver.rules(ACCOUNTS, TODAY))
@@ -93,7 +120,10 @@ def account_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the inserted transactions into the ledger, with calendar columns."""
+    """Stream the inserted transactions into the ledger, with calendar columns.
+
+    The ledger is append-only and lies in monthly folders, so that a query for one period reads only that.
+    """
     settings = scratch_settings(spark)
     ledger = Warehouse(spark, settings).silver(TRANSACTIONS)
     cleaned = TRANSACTIONS.cleaned(Extract(spark, data_dir).raw_stream(TRANSACTIONS))
@@ -102,39 +132,60 @@ def transaction_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the live version of every customer who is not deleted, in a table protected against resets."""
+    """Store the live version of every customer who is not deleted, in a table protected against resets.
+
+    This is the customer list behind the reports, which is why a full refresh must never empty it.
+    """
     return _refresh("active_customers", Extract(spark, data_dir).books().customers(*silver.ACTIVE_CUSTOMER_COLUMNS))
 
 
 def transaction_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each ledger row with its current account and active owner as the view `transaction_analytics`."""
+    """Offer each ledger row with its current account and active owner as the view `transaction_analytics`.
+
+    The transaction reports are defined on it. A row without such an account or owner is left out.
+    """
     Extract(spark, data_dir).books().analytics().createOrReplaceTempView("transaction_analytics")
     return spark.table("transaction_analytics")
 
 
 def customer_summary_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each active customer's open accounts, total balance and tier."""
+    """Store each active customer's open accounts, total balance and tier.
+
+    A customer without an open account stays, with no balance and the tier STANDARD.
+    """
     return _refresh("customer_summary_gold", Extract(spark, data_dir).books().customer_summary())
 
 
 def daily_transaction_summary_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily transaction counts and amounts by account type and transaction type."""
+    """Store daily transaction counts and amounts by account type and transaction type.
+
+    A transaction counts on the UTC day on which it took effect, however late it arrived.
+    """
     return _refresh("daily_transaction_summary_gold", Extract(spark, data_dir).books().daily_summary())
 
 
 def customer_behavior_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each active customer's balances, lifetime transaction statistics and activity class."""
+    """Store each active customer's balances, lifetime transaction statistics and activity class.
+
+    This report draws on all three feeds, and shows who is valuable and who is active.
+    """
     return _refresh("customer_behavior_gold", Extract(spark, data_dir).books().customer_behavior())
 
 
 def update_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the active customers' detail rows to a stored customer summary, adding the columns it lacks."""
+    """Append the active customers' detail rows to a stored customer summary, adding the columns it lacks.
+
+    Summary and detail then lie in one table, two rows per customer. A retried append adds nothing.
+    """
     books = Extract(spark, data_dir).books()
     return _with_details("customer_summary", books.customer_summary(), books.customers(*silver.ACTIVE_CUSTOMER_COLUMNS))
 
 
 def update_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append day-level transaction details to a stored daily summary, adding the columns it lacks."""
+    """Append day-level transaction details to a stored daily summary, adding the columns it lacks.
+
+    Each total then lies in one table with the rows behind it. A retried append adds nothing.
+    """
     books = Extract(spark, data_dir).books()
     details = books.analytics().withColumn("transaction_date", utc.day("transaction_date"))
     return _with_details("daily_summary", books.daily_summary(), details)

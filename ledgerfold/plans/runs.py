@@ -69,7 +69,10 @@ def banking_cdc_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_feed_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the transaction flows running while June's files land, and return the ledger that they fill."""
+    """Keep the transaction flows running while June's files land, and return the ledger that they fill.
+
+    This is always-on mode: the raw, cleaned and ledger tables pick up new rows without a restart.
+    """
     with Extract(spark, data_dir).replay_files([TRANSACTIONS], [JUNE]) as replay:
         replay.release()
         run = BankingRun(spark, scratch_settings(spark, sources=replay.folders, interval="100 milliseconds"))
@@ -81,7 +84,10 @@ def transaction_feed_continuous(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the derived tables from the loads up to March, rebuild them from all loads, and compare their sizes."""
+    """Build the derived tables from the loads up to March, rebuild them from all loads, and compare their sizes.
+
+    One row per table. A refresh is how a changed rule reaches old rows; `active_customers` is never emptied for it.
+    """
     extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark, stop_on_failure=False))
     is_early = F.col("_load_timestamp") < F.lit(APRIL)
     run.load_history({feed: extract.raw(feed).where(is_early) for feed in FEEDS}, "early")
@@ -96,7 +102,10 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all thirteen tables in one namespace, and list them as the catalog then describes them."""
+    """Publish all thirteen tables in one namespace, and list them as the catalog then describes them.
+
+    Analysts find the tables by these names, and judge them by their comment and quality tier.
+    """
     extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark, stop_on_failure=False))
     run.load_history({feed: extract.raw(feed) for feed in FEEDS}, "extract")
     run.derive()

@@ -1,7 +1,7 @@
 SELECT feed,
-       lag(op_ts) OVER (PARTITION BY feed ORDER BY op_ts) AS silent_from,
-       op_ts AS silent_to,
+       lag(heard_at) OVER (PARTITION BY feed ORDER BY heard_at) AS silent_from,
+       heard_at AS silent_to,
        (epoch_us(silent_to) - epoch_us(silent_from)) // 1000000 AS silent_seconds
-FROM {{all_changes}}
-WHERE op_ts IS NOT NULL
+FROM (SELECT feed, coalesce(op_ts, source_ts) AS heard_at FROM {{all_changes}})
+WHERE heard_at IS NOT NULL
 QUALIFY silent_to > silent_from + INTERVAL 4 HOUR

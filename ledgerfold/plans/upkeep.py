@@ -27,7 +27,10 @@ from ledgerfold.streaming.flows import Runner
 
 
 def sink_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed one ledger from a one-off load of old transactions and from the live stream, running each twice."""
+    """Feed one ledger from a one-off load of old transactions and from the live stream, running each twice.
+
+    Each flow keeps its own progress, so a retry adds nothing and leaves the other's rows alone.
+    """
     extract, table = Extract(spark, data_dir), scratch_log(spark, "ledger")
     runner = Runner(scratch_folder(spark, "progress"))
     old = extract.snapshot(TRANSACTIONS).where(F.col("transaction_date") < F.lit(FEED_START))
@@ -45,7 +48,10 @@ def sink_append_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the daily report with June's loads, and list the earlier days whose figures that restates."""
+    """Refresh the daily report with June's loads, and list the earlier days whose figures that restates.
+
+    Late transactions, deletes and account changes alter days already reported, and their readers need to know.
+    """
     books = Extract(spark, data_dir).books()
     table = Warehouse(spark, scratch_settings(spark))["daily_transaction_summary_gold"]
     old_report = table.replace(books.before("_load_timestamp", JUNE).daily_summary())
@@ -53,7 +59,10 @@ def daily_summary_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sized_files(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000) -> DataFrame:
-    """Write the ledger in monthly folders of well-sized files, and measure the files of each folder."""
+    """Write the ledger in monthly folders of well-sized files, and measure the files of each folder.
+
+    Tiny files slow every later scan and huge ones limit its parallelism, however the input happened to be split.
+    """
     ledger = silver.ledger(TRANSACTIONS.cleaned(Extract(spark, data_dir).raw(TRANSACTIONS)), RUN_CLOCK)
     table = scratch_table(spark, "monthly_ledger", partition_by=["year", "month"])
     stored = table.replace(ledger, rows_per_file=rows_per_file)
@@ -63,7 +72,10 @@ def write_sized_files(spark: SparkSession, data_dir: str, rows_per_file: int = 1
 
 
 def compact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Store the raw transactions as they were loaded, one file per delivery, and compact each month's folder."""
+    """Store the raw transactions as they were loaded, one file per delivery, and compact each month's folder.
+
+    The table switches to the few new files only after they are shown to hold the same rows.
+    """
     raw = Extract(spark, data_dir).raw(TRANSACTIONS).withColumn("load_month", utc.month("_load_timestamp"))
     table = scratch_table(spark, "transaction_loads", partition_by=["load_month"])
     loaded = table.replace(raw, file_per="_file_name")
@@ -75,13 +87,19 @@ def compact_table(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000
 
 
 def change_log_retention(spark: SparkSession, data_dir: str, horizon: datetime = MAY) -> DataFrame:
-    """Store the shortest account change log that still gives the same state from the horizon on."""
+    """Store the shortest account change log that still gives the same state from the horizon on.
+
+    Of the older changes only each account's last one stays, even a delete, so that no late change revives it.
+    """
     changes = Extract(spark, data_dir).books().account_changes.drop("_rescued_data")
     return scratch_table(spark, "retained_account_log").replace(cdc.retained(changes, ACCOUNTS.spec, horizon))
 
 
 def customer_erasure(spark: SparkSession, data_dir: str, grace: timedelta = timedelta(days=30)) -> DataFrame:
-    """Store the raw customer history without the personal data of those deleted longer ago than the grace period."""
+    """Store the raw customer history without the personal data of those deleted longer ago than the grace period.
+
+    One row per raw change. An erased one keeps only its key, operation, times and lineage.
+    """
     raw = Extract(spark, data_dir).raw(CUSTOMERS)
     former = privacy.former_customers(raw, deleted_before=RUN_CLOCK - grace)
     return scratch_table(spark, "erased_customer_history").replace(privacy.erased(raw, former))

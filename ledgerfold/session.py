@@ -10,9 +10,9 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from ledgerfold.folders import Folder
 
@@ -105,6 +105,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries of timestamps. They rarely repeat, and trying is slow."""
+    instants = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in instants})
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared scratch space and return a scan of them.
 
@@ -113,7 +119,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     space = _scratch_space(rows.sparkSession)
     folder = space / space.until_exit(f"{purpose}-")
-    rows.write.mode("append").parquet(folder)
+    parquet_writer(rows).mode("append").save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
 from ledgerfold.operators.combine import lookup
-from ledgerfold.session import side_by_side
+from ledgerfold.session import parquet_writer, side_by_side
 from ledgerfold.sources.landing import FILE_NAME
 
 
@@ -49,7 +49,7 @@ class Replay:
                 due = due.where(F.col(arrival) >= F.lit(self._cutoffs[wave - 1]))
             if wave < len(self._cutoffs):
                 due = due.where(F.col(arrival) < F.lit(self._cutoffs[wave]))
-            due.write.parquet(self._root / f"{feed}/held/_wave={wave}")
+            parquet_writer(due).save(self._root / f"{feed}/held/_wave={wave}")
 
         side_by_side(rows.sparkSession, hold, range(len(self._cutoffs) + 1))
         self._open_landing(feed)

@@ -24,7 +24,7 @@ from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators import layout
 from ledgerfold.operators.quality import RuleCount
-from ledgerfold.session import literal_rows
+from ledgerfold.session import literal_rows, parquet_writer
 from ledgerfold.sources.landing import ANY_FILE_AGE
 
 # Table properties: "false" protects a table against resets, and "true" shuffles each write into fewer files.
@@ -174,8 +174,8 @@ class Table(ABC):
             rows = layout.spread_for_files(rows, self.partition_by, rows_per_file)
         elif self.partition_by or self.properties.get(OPTIMIZE_WRITES) == "true":
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-        writer.parquet(path, partitionBy=self.partition_by or None)
+        limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        parquet_writer(rows).save(path, partitionBy=self.partition_by or None, **limit)
 
     def _in_declared_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(identifier, self.schema.names))

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ledgerfold.banking.estimates import active_customer_estimates, daily_customer_sketches
+from ledgerfold.operators.sketches import heavy_hitters
 from ledgerfold.plans import analyses
-from tests.support import dicts, stated
+from tests.support import bag, dicts, stated
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -34,6 +36,17 @@ def test_distinct_customers_are_within_five_percent(spark, extract):
         assert row["customers_estimate"] == pytest.approx(len(set(exact)), rel=0.05)
 
 
+def test_neither_repeats_nor_order_change_an_estimate(spark):
+    rows = spark.range(40_000).selectExpr("id AS customer_id", "timestamp_seconds(id % 9 * 864000) AS transaction_date")
+    arrangements = [rows.coalesce(1), rows.union(rows).repartition(1).sortWithinPartitions(-rows.customer_id), rows]
+
+    first, *others = (
+        bag(active_customer_estimates(daily_customer_sketches(arranged)).drop("row_count")) for arranged in arrangements
+    )
+
+    assert others == [first, first]
+
+
 def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, extract):
     amounts = defaultdict(list)
     for row in stated(extract, "ledger").select(["transaction_date", "transaction_type", "amount"]).to_pylist():
@@ -67,3 +80,12 @@ def test_every_heavy_hitter_is_found_and_no_light_one(spark, extract):
         for row in rows:
             assert row["kind_rows"] == total
             assert counts[row["item"]] >= 0.001 * total >= abs(row["count_estimate"] - counts[row["item"]])
+
+
+def test_heavy_hitters_stand_out_among_far_more_items_than_a_sketch_tracks(spark):
+    item = "CASE WHEN id % 500 = 0 THEN -1 WHEN id % 1001 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    rows = spark.range(500_000).selectExpr("'all' AS kind", f"{item} AS item")
+
+    found = {row["item"]: row["count_estimate"] for row in dicts(heavy_hitters(rows, "item", ["kind"], share=0.002))}
+
+    assert found == pytest.approx({-1: 1000, -3: rows.where("item = -3").count()}, abs=250)
