@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc
-from ledgerfold.session import materialize
+from ledgerfold.scratch import materialize
 
 AUDITED_FIELDS = ("first_name", "last_name", "email", "phone", "address", "date_of_birth")
 

@@ -10,9 +10,9 @@ from ledgerfold.banking import gold, silver
 from ledgerfold.banking.feeds import ACCOUNTS, KNOWN_TRANSACTION_TYPES, TRANSACTIONS
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc
-from ledgerfold.operators.combine import lookup, stack
+from ledgerfold.operators.combine import literal_rows, lookup, stack
 from ledgerfold.operators.learning import Scorecard, Segmentation
-from ledgerfold.session import literal_rows, materialize
+from ledgerfold.scratch import materialize
 from ledgerfold.sources.tables import SnapshotTable
 
 # Each segment feature is the logarithm of 1 plus the size of a figure in the behaviour report.

@@ -8,7 +8,7 @@ from ledgerfold.functions import text
 from ledgerfold.operators import cdc, graph
 from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.operators.timeline import Running, Timeline, along_timelines
-from ledgerfold.session import materialize
+from ledgerfold.scratch import materialize
 
 _TRANSFER_PREFIX = "Transfer to "
 _SHORTEST_PHONE = 7

@@ -127,7 +127,7 @@ class Warehouse:
         return [folder for name in DATASETS for folder in self[name].superseded()]
 
     def _namespace(self) -> Namespace:
-        return Namespace(self.spark, self.settings.namespace, self.settings.storage)
+        return Namespace(self.spark, self.settings.namespace, f"{self.settings.storage}/namespace")
 
     def _open(self, name: str) -> StoredTable:
         dataset = DATASETS[name]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.combine import lookup
-from ledgerfold.session import materialize
+from ledgerfold.scratch import materialize
 
 # How many passes of a search are read separately before they are merged into one table.
 _PASSES_PER_MERGE = 8

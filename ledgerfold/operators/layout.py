@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators.combine import join_null_safe, stack
-from ledgerfold.session import materialize
+from ledgerfold.scratch import materialize
 
 
 def spread_for_files(rows: DataFrame, folders: Sequence[str], rows_per_file: int) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier
-from ledgerfold.operators.combine import stack
-from ledgerfold.session import literal_rows, materialize
+from ledgerfold.operators.combine import literal_rows, stack
+from ledgerfold.scratch import materialize
 
 _MODEL_FILE = "model.json"
 

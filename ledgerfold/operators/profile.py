@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ledgerfold.functions.sql import identifier, string
-from ledgerfold.operators.combine import stack
-from ledgerfold.session import literal_rows
+from ledgerfold.operators.combine import literal_rows, stack
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators.combine import stack
-from ledgerfold.session import cached
+from ledgerfold.scratch import cached
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerfold.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000

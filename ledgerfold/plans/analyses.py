@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.banking import estimates, models, reports, risk
 from ledgerfold.banking.feeds import TRANSACTIONS
 from ledgerfold.plans.extract import APRIL, JUNE, MAY, TODAY, Extract, scratch_table
-from ledgerfold.session import scratch_folder
+from ledgerfold.scratch import scratch_folder
 
 
 def tier_frequency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from ledgerfold.banking.feeds import FEEDS, Feed
 from ledgerfold.banking.settings import Settings
 from ledgerfold.functions import utc
 from ledgerfold.operators.combine import labelled
-from ledgerfold.session import scratch_folder, side_by_side, temporary_folder
+from ledgerfold.scratch import scratch_folder, temporary_folder
+from ledgerfold.session import side_by_side
 from ledgerfold.sources.landing import stream_parquet
 from ledgerfold.sources.replay import Replay
 from ledgerfold.sources.tables import AppendTable, SnapshotTable

@@ -23,7 +23,7 @@ from ledgerfold.plans.extract import (
     scratch_settings,
     scratch_table,
 )
-from ledgerfold.session import scratch_folder
+from ledgerfold.scratch import scratch_folder
 from ledgerfold.sources.landing import read_lines, stream_lines
 from ledgerfold.sources.snapshot import ExportedSource, land_tables
 from ledgerfold.streaming import writers

@@ -21,7 +21,7 @@ from ledgerfold.plans.extract import (
     scratch_settings,
     scratch_table,
 )
-from ledgerfold.session import scratch_folder
+from ledgerfold.scratch import scratch_folder
 from ledgerfold.sources.snapshot import as_inserts
 from ledgerfold.streaming.flows import Runner
 

@@ -1,42 +1,22 @@
-"""The Spark session, its shared scratch space, and running independent jobs side by side."""
+"""The Spark session, its tuning, and running independent jobs side by side."""
 
-import json
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, TimestampType
-
-from ledgerfold.folders import Folder
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Settings that make the jobs faster and change no result.
-_TUNING = {
-    # Unlike the legacy INT96 encoding, this one carries the statistics that let scans skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # With a class loader of its own, every streaming query would compile all generated code again.
-    "spark.sql.artifact.isolation.enabled": "false",
-}
-
-_SESSION_DEFAULTS = {
-    **_TUNING,
+# Settings that can only be chosen before a session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # One run generates several hundred classes, and always-on mode needs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Join the ledger by hash table instead of sorting it, where the other side's partitions prove small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,96 +27,47 @@ _tuning_lock = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, or join the running one as it is.
-
-    The jobs give the same rows in any other session.
-    """
-    builder = SparkSession.builder.config(map=dict(settings or {}))
-    if SparkSession.getActiveSession() is None:
-        builder = builder.appName("ledgerfold").config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The running session, or else a new and tuned one. The jobs give the same rows in any session."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("ledgerfold").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _tune(spark)
+    return spark
 
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply the tuning that a session has no choice of its own about, until the block ends.
+    """Tune somebody else's session until the block ends.
 
-    A streaming query that starts in the block keeps it, because it runs in a copy of the session.
+    A streaming query that starts in the block keeps the tuning, because it runs in a copy of the session.
     """
-    # By default Spark lists many files with one task each, and starting a task takes longer than the listing.
-    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
-    tuning = {**_TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
     with _tuning_lock:
-        open_choices = [name for name in tuning if spark.conf.get(name, None) is None]
-        for name in open_choices:
-            spark.conf.set(name, tuning[name])
+        applied = _tune(spark)
         try:
             yield
         finally:
-            for name in open_choices:
+            for name in applied:
                 spark.conf.unset(name)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach and that outlives the application."""
-    return _scratch_space(spark) / f"{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Like `scratch_folder`, but the folder is removed when the block ends."""
-    space = _scratch_space(spark)
-    with space.temporary(f"{purpose}-") as name:
-        yield space / name
-
-
-def _scratch_space(spark: SparkSession) -> Folder:
-    return Folder(spark, f"{_shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}")
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
-    return context.getCheckpointDir()
-
-
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that builds no dictionaries of timestamps. They rarely repeat, and trying is slow."""
-    instants = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]
-    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in instants})
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared scratch space and return a scan of them.
-
-    This cuts the lineage in a way that survives the loss of executors, and gives later joins a
-    measured size to choose their strategy by. The files are removed when the application ends.
-    """
-    space = _scratch_space(rows.sparkSession)
-    folder = space / space.until_exit(f"{purpose}-")
-    parquet_writer(rows).mode("append").save(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors until the block ends. They keep their lineage, so lost ones are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """Turn a few rows of metadata into a DataFrame without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+def _tune(spark: SparkSession) -> list[str]:
+    """Apply and name the settings for speed that nobody has chosen yet. None of them changes a result."""
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    tuning = {
+        # Unlike the legacy INT96 encoding, this one carries the statistics that let scans skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # With a class loader of its own, every streaming query would compile all generated code again.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # By default Spark lists many files with one task each, and starting a task takes longer than the listing.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        # Join the ledger by hash table instead of sorting it, where the other side's partitions prove small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    }
+    unchosen = [name for name in tuning if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, tuning[name])
+    return unchosen
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

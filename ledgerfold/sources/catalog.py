@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier, string
 from ledgerfold.operators.cdc import IS_DELETE
-from ledgerfold.operators.combine import stack
-from ledgerfold.session import literal_rows
+from ledgerfold.operators.combine import literal_rows, stack
 from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.tables import BATCH, AppendTable, SnapshotTable
 
-_GENERATION = "generation"
+# The property that marks an entry as ours, and tells which table and generation it was made for.
+_ORIGIN = "published.from"
 
 
 def _assignments(properties: Mapping[str, str]) -> str:
@@ -22,7 +22,10 @@ def _assignments(properties: Mapping[str, str]) -> str:
 
 
 class Namespace:
-    """A database in the catalog. Its entries only point at table folders and never own the files."""
+    """A database in the catalog. Its entries only point at table folders and never own the files.
+
+    Dropping a database removes its `location`, so that must not be a folder that holds tables.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
@@ -40,12 +43,16 @@ class Namespace:
     def publish(self, table: AppendTable | SnapshotTable | KeyedTable) -> None:
         """Point the table's name at its current content, with its comment and properties."""
         table.require_columns()
-        generation = self._published_generation(table.name)
-        properties = _assignments({**table.properties, _GENERATION: str(table.generation)})
+        origin, earlier_origin = f"{table.root.path}#{table.generation}", self._origin(table.name)
+        properties = _assignments({**table.properties, _ORIGIN: origin})
         if isinstance(table, KeyedTable):
             self._publish_layers(table, properties)
-        else:
-            self._publish_folder(table, properties, generation)
+            return
+        # An entry cannot be altered into other types, and its partitions would go on pointing at the old folder.
+        alterable = origin == earlier_origin and not (table.partition_by and isinstance(table, SnapshotTable))
+        if earlier_origin and not alterable:
+            self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
+        self._publish_folder(table, properties, exists=alterable)
 
     def inventory(self) -> DataFrame:
         """Each published `dataset` with its `table_comment`, `properties` and the `row_count` read by name."""
@@ -62,28 +69,22 @@ class Namespace:
         counts = stack([described.selectExpr("dataset", "0 AS found"), *rows]).groupBy("dataset")
         return described.join(counts.agg(F.sum("found").alias("row_count")), "dataset")
 
-    def _published_generation(self, table_name: str) -> int | None:
-        """The generation that a name points at, or None if it is free. Somebody else's entry is refused."""
+    def _origin(self, table_name: str) -> str | None:
+        """What a name was published from, or None if it is free. Somebody else's entry is refused."""
         if not self.spark.catalog.tableExists(self.qualified(table_name)):
             return None
-        generation = self.properties(table_name).get(_GENERATION)
-        if generation is None:
+        origin = self.properties(table_name).get(_ORIGIN)
+        if origin is None:
             raise ValueError(f"{self.qualified(table_name)} exists and was not published by this library")
-        return int(generation)
+        return origin
 
-    def _publish_folder(self, table: AppendTable | SnapshotTable, properties: str, generation: int | None) -> None:
+    def _publish_folder(self, table: AppendTable | SnapshotTable, properties: str, exists: bool) -> None:
         """Register a table's folder, or bring its entry up to date."""
         name, sql = self.qualified(table.name), self.spark.sql
         schema, partitions = table.schema, table.partition_by
         if partitions and isinstance(table, AppendTable):
             schema, partitions = table.folder_schema(), [BATCH, *partitions]
 
-        exists = generation is not None
-        # Registered partitions would go on pointing into the folder that has been superseded.
-        if exists and (generation != table.generation or (partitions and isinstance(table, SnapshotTable))):
-            sql(f"DROP TABLE {name}")
-            exists = False
-
         if exists:
             registered = self.spark.table(name).columns
             added = StructType([column for column in schema if column.name not in registered])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
 from ledgerfold.operators.combine import lookup
-from ledgerfold.session import parquet_writer, side_by_side
+from ledgerfold.scratch import parquet_writer
+from ledgerfold.session import side_by_side
 from ledgerfold.sources.landing import FILE_NAME
 
 

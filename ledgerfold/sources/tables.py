@@ -23,8 +23,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators import layout
+from ledgerfold.operators.combine import literal_rows
 from ledgerfold.operators.quality import RuleCount
-from ledgerfold.session import literal_rows, parquet_writer
+from ledgerfold.scratch import parquet_writer
 from ledgerfold.sources.landing import ANY_FILE_AGE
 
 # Table properties: "false" protects a table against resets, and "true" shuffles each write into fewer files.

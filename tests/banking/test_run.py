@@ -63,11 +63,13 @@ def test_new_fields_reach_the_history_if_they_are_carried(spark, settings, tmp_p
     assert bag(history.select("is_active", "points", "tags")) == bag([(False, None, None), (True, 9, '["a"]')])
 
 
-def test_a_run_without_any_file_publishes_empty_tables(spark, settings):
+def test_a_run_without_any_file_publishes_empty_tables_that_outlive_their_namespace(spark, settings):
     run = BankingRun(spark, settings)
     run.update()
 
     assert bag(run.tables.inventory().select("row_count")) == bag([(0,)] * 13)
+    spark.sql(f"DROP NAMESPACE {settings.namespace} CASCADE")
+    assert Warehouse(spark, settings).control_totals().count() == 13
 
 
 def test_a_stop_after_every_single_write_loses_and_doubles_nothing(spark, settings, first_files):

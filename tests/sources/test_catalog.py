@@ -13,7 +13,7 @@ from tests.support import bag, dicts, frame
 
 @pytest.fixture
 def namespace(spark, tmp_path) -> Namespace:
-    return Namespace(spark, f"spark_catalog.test_{uuid.uuid4().hex}", str(tmp_path))
+    return Namespace(spark, f"spark_catalog.test_{uuid.uuid4().hex}", str(tmp_path / "namespace"))
 
 
 def published(namespace, table):
@@ -41,6 +41,14 @@ def test_a_name_follows_writes_new_columns_and_resets(spark, tmp_path, namespace
     assert published(namespace, table) == bag([(1, 1)])
 
 
+def test_a_name_can_be_moved_to_a_table_in_another_folder(spark, tmp_path, namespace):
+    for key, folder in enumerate(["old", "new"]):
+        table = AppendTable(spark, str(tmp_path / folder / "entries"), partition_by=["part"])
+        table.append(frame(spark, [(key, 1)], "id int, part int"), "only")
+
+        assert published(namespace, table) == bag([(key, 1)])
+
+
 def test_a_keyed_table_is_published_with_its_patch_and_without_its_deletes(spark, tmp_path, namespace):
     table = KeyedTable(spark, str(tmp_path / "state"), ["id"])
     schema = "id int, value string, is_delete boolean"

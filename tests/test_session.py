@@ -5,7 +5,8 @@ from unittest.mock import MagicMock
 import pytest
 
 from ledgerfold.folders import Folder
-from ledgerfold.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, side_by_side, temporary_folder, tuned
+from ledgerfold.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, temporary_folder
+from ledgerfold.session import side_by_side, tuned
 from tests.support import session_settings
 
 
