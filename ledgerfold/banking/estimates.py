@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions import utc
-from ledgerfold.operators.sketches import heavy_hitters
+from ledgerfold.operators.sketches import heavy_hitters, quantiles
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A percentile's rank is off by at most 1 / 5000 of the rows.
-_PERCENTILE_ACCURACY = 5000
+_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def daily_customer_sketches(analytics: DataFrame) -> DataFrame:
@@ -43,14 +42,14 @@ def active_customer_estimates(sketches: DataFrame) -> DataFrame:
 
 def amount_percentiles(ledger: DataFrame) -> DataFrame:
     """The median and the 90th and 99th percentile of amounts per month and type. Each is a real amount."""
-    estimates = f"percentile_approx(bigint(amount * 100), array(0.5, 0.9, 0.99), {_PERCENTILE_ACCURACY})"
-    groups = ledger.groupBy(utc.month("transaction_date").alias("month_start"), "transaction_type").agg(
-        F.count("*").alias("row_count"), F.expr(estimates).alias("cents")
-    )
+    groups = ["month_start", "transaction_type"]
+    cents = F.expr("bigint(amount * 100)")
+    amounts = ledger.withColumns({"month_start": utc.month("transaction_date"), "cents": cents})
     percentiles = (
-        f"cast(cents[{place}] * 0.01 AS decimal(15, 2)) AS {name}" for place, name in enumerate(["p50", "p90", "p99"])
+        f"cast(quantiles[{place}] * 0.01 AS decimal(15, 2)) AS {name}" for place, name in enumerate(_PERCENTILES)
     )
-    return groups.selectExpr("* EXCEPT (cents)", *percentiles)
+    estimates = quantiles(amounts, "cents", groups, list(_PERCENTILES.values()))
+    return estimates.selectExpr(*groups, "group_rows AS row_count", *percentiles)
 
 
 def dominant_parties(ledger: DataFrame, share: float = 0.002) -> DataFrame:

@@ -80,7 +80,7 @@ def repaired_transactions(raw: DataFrame) -> DataFrame:
     already has is never overwritten. The rows keep all their columns, so they can be replayed.
     """
     amount, moment, channel = (
-        f"if(schema_of_variant(_rescued:{name}) = 'STRING', _rescued:{name}::string, NULL)"
+        f"if(schema_of_variant(_rescued['{name}']) = 'STRING', string(_rescued['{name}']), NULL)"
         for name in ("amount", "transaction_date", "channel")
     )
     day_first = r"r'\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z'"
@@ -88,7 +88,7 @@ def repaired_transactions(raw: DataFrame) -> DataFrame:
     iso_moment = f"regexp_replace(regexp_extract({moment}, {day_first}, 0), {day_first}, '$3-$2-$1 $4')"
     recovered = (
         raw.where("_rescued_data IS NOT NULL")
-        .withColumn("_rescued", json_lines.typed_value("_rescued_data"))
+        .withColumn("_rescued", json_lines.variant_fields("_rescued_data"))
         # Spark pushes no filter through a generator, so the JSON is not parsed again for the filter below.
         .selectExpr("*", f"stack(1, {plain_amount}, {iso_moment}, {channel}) AS (_amount, _moment, channel)")
         .selectExpr(

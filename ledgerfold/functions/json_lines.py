@@ -5,8 +5,6 @@ passes fractions through a double, which loses digits, and it ignores whatever f
 value of a line.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,14 +37,16 @@ def _next_fraction() -> str:
     return rf"\G((?:{name}(?:{other_value})?+)++)({_NUMBER})"
 
 
-def _followed_by_mark(line: Column | str) -> Column:
-    """The line as the first of two array elements, so that anything after its first value is an error."""
-    return F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":0}}]'))
+def _one_object(text: Column | str, value_type: str) -> Column:
+    """Parse the text as the first of two array elements, so that anything after the object is an error."""
+    followed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    parsed = F.from_json(followed, f"array<map<string,{value_type}>>", _STRICT)
 
+    def first_if_marked(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[_END_MARK].isNotNull(), _last_wins(pair[0]))
 
-def _using(value: Column, result: Callable[[Column], Column]) -> Column:
-    """`result(value)`, with the value computed once however often it is mentioned."""
-    return F.transform(F.array(value), result)[0]
+    # As the argument of a lambda the text is parsed once, however often the result is mentioned.
+    return F.transform(F.array(parsed), first_if_marked)[0]
 
 
 def _last_wins(fields: Column) -> Column:
@@ -65,19 +65,12 @@ def object_fields(line: Column | str) -> Column:
 
     Numbers keep their digits as written, strings are unescaped, and nested values are JSON text.
     """
-    quoted = F.regexp_replace(line, _next_fraction(), '$1"$2"')
-    parsed = F.from_json(_followed_by_mark(quoted), "array<map<string,string>>", _STRICT)
-    return _using(parsed, lambda pair: F.when(F.get(pair, 1)[_END_MARK].isNotNull(), _last_wins(pair[0])))
-
+    return _one_object(F.regexp_replace(line, _next_fraction(), '$1"$2"'), "string")
 
-def typed_value(line: Column | str) -> Column:
-    """The line as a variant, which tells "7" from 7. Null unless it is one JSON value that repeats no name."""
-
-    def first_if_marked(pair: Column) -> Column:
-        is_marked = F.variant_get(pair, f"$[1].{_END_MARK}", "variant").isNotNull()
-        return F.when(is_marked, F.variant_get(pair, "$[0]", "variant"))
 
-    return _using(F.try_parse_json(_followed_by_mark(line)), first_if_marked)
+def variant_fields(line: Column | str) -> Column:
+    """Like `object_fields`, but with the values as variants, which tell "7" from 7."""
+    return _one_object(line, "variant")
 
 
 def kind_of(variant: str) -> str:

@@ -9,8 +9,8 @@ def identifier(name: str) -> str:
 
 
 def string(text: str) -> str:
-    """Quote text as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text as a string literal, in which Spark substitutes no `${variable}`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def total(terms: Sequence[str]) -> str:

@@ -104,19 +104,16 @@ def infer_types(lines: DataFrame, known: Sequence[T.StructField] = ()) -> DataFr
     """Give each top-level `field_name` its `inferred_type` and `value_count`, judging by every line.
 
     Integers widen to double. Any other mix of kinds, and a field that is only ever null, is a string.
-    The fields of `known` columns are left out, and a line that has no others is merely skimmed. An
-    object that repeats a name is ambiguous, and has no say.
+    The fields of `known` columns are left out, and a line that has no others is merely skimmed.
     """
-    is_new = "true"
+    is_new = "field_name IS NOT NULL"
     if known:
-        is_new = f"key NOT IN ({', '.join(string(json_name(column)) for column in known)})"
-        lines = lines.where(f"exists(json_object_keys({LINE}), key -> {is_new})")
-    members = lines.sparkSession.tvf.variant_explode(F.col("record").outer())
+        is_new = f"field_name NOT IN ({', '.join(string(json_name(column)) for column in known)})"
+        lines = lines.where(f"exists(json_object_keys({LINE}), field_name -> {is_new})")
     kinds = (
-        lines.select(json_lines.typed_value(LINE).alias("record"))
-        .lateralJoin(members)
-        .where(f"key IS NOT NULL AND {is_new}")
-        .selectExpr("key AS field_name", f"{json_lines.kind_of('value')} AS kind")
+        lines.select(F.explode_outer(json_lines.variant_fields(LINE)).alias("field_name", "value"))
+        .where(is_new)
+        .selectExpr("field_name", f"{json_lines.kind_of('value')} AS kind")
     )
     holds = {kind: f"kind = '{kind}'" for kind in _COLUMN_TYPES} | {"double": "kind IN ('bigint', 'double')"}
     narrowest = " ".join(f"WHEN every({condition}) THEN '{kind}'" for kind, condition in holds.items())

@@ -1,14 +1,29 @@
-"""Find the items that dominate a large input from summaries of bounded size."""
+"""Heavy hitters and quantiles of a large input, from summaries of bounded size."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.sql import identifier
+
 # Summaries are merged in this many lanes first, so that no task merges one for every input partition.
 _MERGE_LANES = 256
 
+# A quantile sketch of this size takes about 100 KB, and misses a rank by under 0.07% in 99 cases out of 100.
+_QUANTILE_SKETCH_SIZE = 4096
+
+
+def _summarized(rows: DataFrame, by: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Each group's `_sketch` and exact `group_rows`. `build` aggregates rows, and `merge` the column `_sketch`."""
+    lanes = (
+        rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)))
+        .groupBy(*by, "_lane")
+        .agg(build.alias("_sketch"), F.count("*").alias("group_rows"))
+    )
+    return lanes.groupBy(*by).agg(merge.alias("_sketch"), F.sum("group_rows").alias("group_rows"))
+
 
 def heavy_hitters(rows: DataFrame, item: str, by: Sequence[str], share: float) -> DataFrame:
     """Per group, the non-null items that hold at least `share` of its rows.
@@ -20,14 +35,26 @@ def heavy_hitters(rows: DataFrame, item: str, by: Sequence[str], share: float) -
     # A sketch that tracks m items is off by less than 3.5 / m of the rows.
     tracked = math.ceil(3.5 / (share / 4))
     most_hitters = math.ceil(2 / share)
-    lanes = (
-        rows.where(F.isnotnull(item))
-        .select(*by, F.col(item).alias("_item"), F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)).alias("_lane"))
-        .groupBy(*by, "_lane")
-        .agg(F.expr(f"approx_top_k_accumulate(_item, {tracked}) AS _sketch"), F.count("*").alias("group_rows"))
-    )
-    groups = lanes.groupBy(*by).agg(
-        F.expr(f"approx_top_k_combine(_sketch, {tracked}) AS _sketch"), F.sum("group_rows").alias("group_rows")
+    groups = _summarized(
+        rows.where(F.isnotnull(item)).select(*by, item),
+        by,
+        build=F.expr(f"approx_top_k_accumulate({identifier(item)}, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(_sketch, {tracked})"),
     )
     estimates = F.expr(f"inline(approx_top_k_estimate(_sketch, {most_hitters}))").alias(item, "count_estimate")
     return groups.select(*by, estimates, "group_rows").where(f"count_estimate >= {0.75 * share} * group_rows")
+
+
+def quantiles(rows: DataFrame, value: str, by: Sequence[str], ranks: Sequence[float]) -> DataFrame:
+    """Per group, the array of `quantiles` of an integer column at ranks from 0 to 1, and the exact `group_rows`.
+
+    Each is a value that occurs in the group. Nulls are left out.
+    """
+    groups = _summarized(
+        rows.where(F.isnotnull(value)).select(*by, value),
+        by,
+        build=F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_SIZE),
+    )
+    estimates = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(list(ranks)))
+    return groups.select(*by, estimates.alias("quantiles"), "group_rows")

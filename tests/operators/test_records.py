@@ -126,6 +126,7 @@ def test_one_deviating_value_changes_the_inferred_type(spark):
     texts = [
         '{"whole":1,"mixed":1,"huge":1,"quoted":1,"flag":true,"object":{},"list":[],"unset":null,"clash":[]}',
         '{"whole":-2,"mixed":1.0,"huge":9223372036854775808,"quoted":"1","flag":null,"clash":{}}',
+        '{"twice":"first","twice":2}',
         '{"whole":"cut off',
         '{"whole":"followed"} by more',
         '[{"whole":"in a list"}]',
@@ -142,6 +143,7 @@ def test_one_deviating_value_changes_the_inferred_type(spark):
             ("list", "array", 1),
             ("unset", "string", 0),
             ("clash", "string", 2),
+            ("twice", "bigint", 1),
         ]
     )
 
@@ -158,6 +160,14 @@ def test_new_fields_become_columns_under_usable_names(spark):
     ]
 
 
+def test_a_field_name_is_never_taken_for_a_variable(spark):
+    lines = lines_of(spark, ['{"${env:HOME}":1}'])
+
+    schema = records.widened(StructType(), records.infer_types(lines))
+
+    assert bag(records.parse(lines, schema).drop("_place")) == bag([(1, None)])
+
+
 def test_fields_beyond_the_column_limit_are_rescued(spark):
     lines = lines_of(spark, ['{"rare":1,"usual":2}', '{"usual":3}'])
 
