@@ -4,7 +4,7 @@ Scoring therefore stays in generated code, and works in any batch or streaming q
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -22,6 +22,11 @@ from ledgerfold.scratch import materialize
 _MODEL_FILE = "model.json"
 
 
+def as_features(definitions: Mapping[str, str]) -> list[Column]:
+    """Feature columns from their names and SQL expressions. A condition gives 1 or 0."""
+    return [F.expr(f"double({value})").alias(name) for name, value in definitions.items()]
+
+
 @dataclass(frozen=True)
 class _StoredModel:
     features: list[str]

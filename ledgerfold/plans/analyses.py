@@ -1,11 +1,13 @@
 """Reports, estimates, investigations and models on top of the books."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerfold.banking import estimates, models, reports, risk
+from ledgerfold.banking import estimates, reports, risk
 from ledgerfold.banking.feeds import TRANSACTIONS
+from ledgerfold.banking.models import closure, forecast, reversal, segments
 from ledgerfold.plans.extract import APRIL, JUNE, MAY, TODAY, Extract, scratch_table
-from ledgerfold.scratch import scratch_folder
+from ledgerfold.scratch import materialize, scratch_folder
 
 
 def tier_frequency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per customer with its features. The scaling and the centres are saved for scoring new customers.
     """
     behavior = Extract(spark, data_dir).books().customer_behavior()
-    return models.customer_segments(behavior, scratch_folder(spark, "segment-model"))
+    customers, model = materialize(segments.features(behavior), "features"), scratch_folder(spark, "segment-model")
+    segments.train(customers, model)
+    return segments.score(customers, model)
 
 
 def account_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +128,9 @@ def account_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     High scores mark the customers worth trying to keep. The model is saved for later scoring.
     """
-    books = Extract(spark, data_dir).books()
-    return models.closure_risk(books.account_changes, books.ledger, MAY, scratch_folder(spark, "closure-model"))
+    books, model = Extract(spark, data_dir).books(), scratch_folder(spark, "closure-model")
+    closure.train(books, MAY, model)
+    return closure.score(books, MAY, model)
 
 
 def transaction_reversal_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +138,10 @@ def transaction_reversal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     High scores mark the payments worth a second look. The model is saved for later scoring.
     """
-    raw = Extract(spark, data_dir).raw(TRANSACTIONS)
-    return models.reversal_risk(raw, MAY, scratch_folder(spark, "reversal-model"))
+    raw, model = Extract(spark, data_dir).raw(TRANSACTIONS), scratch_folder(spark, "reversal-model")
+    transactions = materialize(reversal.outcomes(raw), "outcomes")
+    reversal.train(transactions, MAY, model)
+    return reversal.score(transactions.where(F.col("op_ts") >= F.lit(MAY)), model)
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +149,4 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It serves capacity planning, and a day far below its forecast points to a feed that has stalled.
     """
-    return models.daily_volume_forecast(Extract(spark, data_dir).books().ledger, JUNE.date())
+    return forecast.daily_volumes(Extract(spark, data_dir).books().ledger, JUNE.date())
