@@ -10,6 +10,7 @@ from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc, quality
 from ledgerfold.operators.combine import differences, lookup, stack
+from ledgerfold.scratch import materialize
 
 
 def orphan_transactions(ledger: DataFrame, account_changes: DataFrame, customer_changes: DataFrame) -> DataFrame:
@@ -44,11 +45,12 @@ def duplicate_transactions(ledger: DataFrame) -> DataFrame:
     """The transactions inserted more than once, and by how much the extra copies inflate the ledger.
 
     A plain count finds the few repeated ids first, so the costly distinct counts see only their rows.
+    Once those ids are stored Spark knows their size, and can often pick the rows without a shuffle.
     """
     repeated = ledger.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
     original = "min(struct(_load_timestamp, amount))"
     return (
-        lookup(ledger, repeated, "transaction_id", "left_semi")
+        lookup(ledger, materialize(repeated, "repeated-ids"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
             F.expr("count(*) AS copies"),

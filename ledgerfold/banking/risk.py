@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.banking.feeds import CUSTOMERS
-from ledgerfold.functions import text
 from ledgerfold.operators import cdc, graph
 from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.operators.timeline import Running, Timeline, along_timelines
@@ -65,8 +64,8 @@ def identity_clusters(customer_changes: DataFrame) -> DataFrame:
     """
     contact_changes = cdc.narrowed(customer_changes, CUSTOMERS.spec, ["email", "phone"])
     versions = cdc.without_deletes(cdc.kept_changes(contact_changes, CUSTOMERS.spec))
-    phone = text.digits("phone")
-    # An email holds an @, so it never equals a phone number.
+    # A cleaned phone holds only digits and spaces. An email holds an @, so it never equals a phone.
+    phone = F.replace("phone", F.lit(" "))
     values = F.array_compact(F.array("email", F.when(F.length(phone) >= _SHORTEST_PHONE, phone)))
     contacts = materialize(versions.select("customer_id", F.explode(values).alias("contact")).distinct(), "contacts")
     shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("target"), F.count("*").alias("users"))
@@ -89,22 +88,15 @@ def trace_from_frozen(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Transfers name an account number, and every account with that number is reached at the same
     moment. The search therefore runs on numbers, and a shared number never multiplies the edges.
+    Only a frozen account is a node by itself, since it says nothing about others with its number.
     """
-    accounts = materialize(
-        accounts.selectExpr("account_id", "account_number", "status <=> 'FROZEN' AS frozen"), "accounts"
-    )
+    node = "if(frozen, concat('id ', account_id), concat('number ', account_number)) AS node"
+    accounts = materialize(accounts.selectExpr("account_id", "status <=> 'FROZEN' AS frozen", node), "accounts")
     transfers = ledger.where(
         f"transaction_type = 'TRANSFER' AND amount > 0 AND startswith(description, '{_TRANSFER_PREFIX}')"
-    ).selectExpr("account_id", f"substr(description, {len(_TRANSFER_PREFIX) + 1}) AS target")
-    payments = lookup(transfers, accounts, "account_id")
+    ).selectExpr("account_id", f"concat('number ', substr(description, {len(_TRANSFER_PREFIX) + 1})) AS target")
     reached = graph.shortest_paths(
-        edges=payments.selectExpr("account_number AS source", "target"),
-        starts=payments.where("frozen").selectExpr("target AS node", "account_id AS origin"),
-    )
-    return (
-        lookup(accounts, reached.withColumnRenamed("node", "account_number"), "account_number", "left")
-        .where("frozen OR hops IS NOT NULL")
-        .selectExpr(
-            "account_id", "if(frozen, 0, hops + 1) AS hops", "if(frozen, account_id, origin) AS origin_account_id"
-        )
+        edges=lookup(transfers, accounts, "account_id").selectExpr("node AS source", "target"),
+        starts=accounts.where("frozen").selectExpr("node", "account_id AS origin"),
     )
+    return lookup(accounts, reached, "node").selectExpr("account_id", "hops", "origin AS origin_account_id")

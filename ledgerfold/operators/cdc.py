@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.sql import identifier
-from ledgerfold.operators.combine import differences, stack
+from ledgerfold.operators.combine import differences, greatest_per, stack
 from ledgerfold.operators.quality import Action, Rule
 from ledgerfold.operators.timeline import Running, Timeline, along_timelines
 
@@ -67,16 +67,8 @@ def _precedence(changes: DataFrame, spec: ChangeSpec) -> list[str]:
 
 
 def last_changes(changes: DataFrame, spec: ChangeSpec, per: Sequence[str] = ()) -> DataFrame:
-    """The winning change of each key, or of each key and value of `per`. Deletes are included.
-
-    This is an aggregate, so a hot key shrinks to one row per input partition before the shuffle.
-    """
-    groups = [*spec.keys, *per]
-    ranked = ", ".join(identifier(name) for name in _precedence(changes, spec) if name not in groups)
-    winners = changes.groupBy(*groups).agg(F.expr(f"max(struct({ranked})) AS _winner"))
-    return winners.selectExpr(
-        *(identifier(name) if name in groups else f"_winner.{identifier(name)}" for name in changes.columns)
-    )
+    """The winning change of each key, or of each key and value of `per`. Deletes are included."""
+    return greatest_per(changes, [*spec.keys, *per], _precedence(changes, spec))
 
 
 def kept_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -99,7 +91,7 @@ def intervals(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
 
     def close_versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
         following = f"next_{spec.sequence}"
-        linked = timeline.neighbours(kept_changes(rows, spec), following=[spec.sequence])
+        linked = timeline.succession(rows, ranking=_precedence(rows, spec))
         validity = (F.col(spec.sequence), F.col(following), F.isnull(following))
         return linked.withColumns(dict(zip(VALIDITY, validity))).drop(following)
 

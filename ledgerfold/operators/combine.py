@@ -28,6 +28,18 @@ def labelled(column: str, parts: dict[str, DataFrame]) -> DataFrame:
     return stack(part.select(F.lit(label).alias(column), "*") for label, part in parts.items())
 
 
+def greatest_per(rows: DataFrame, groups: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    """The greatest row of each group. `ranking` names all other columns, the most significant first.
+
+    This is an aggregate, so a hot group shrinks to one row per input partition before the shuffle.
+    """
+    ranked = ", ".join(identifier(name) for name in ranking if name not in groups)
+    winners = rows.groupBy(*groups).agg(F.expr(f"max(struct({ranked})) AS _winner"))
+    return winners.selectExpr(
+        *(identifier(name) if name in groups else f"_winner.{identifier(name)}" for name in rows.columns)
+    )
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many facts to at most one dimension row per key, where one key may hold most of the facts.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerfold.functions.sql import identifier
-from ledgerfold.operators.combine import stack
+from ledgerfold.operators.combine import greatest_per, stack
 from ledgerfold.scratch import cached
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerfold.hotKeyRows"
@@ -94,6 +94,16 @@ class Timeline:
             | {f"next_{name}": F.lead(name).over(window) for name in following}
         )
 
+    def succession(self, rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
+        """The greatest row of each key and instant, with `next_<order>`.
+
+        `ranking` starts with the order and names all columns but the keys. Sorted by it, the greatest
+        row of an instant is the one that a later instant follows, so one window does both jobs.
+        """
+        following = f"next_{self.order}"
+        linked = rows.withColumn(following, F.lead(self.order).over(Window.partitionBy(*self.keys).orderBy(*ranking)))
+        return linked.where(~F.col(following).eqNullSafe(F.col(self.order)))
+
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add one column per running aggregate. Any number of rows may share an instant."""
         return (
@@ -127,6 +137,9 @@ class SlicedTimeline(Timeline):
         mended = in_slice.withColumns({name: value.otherwise(F.col(name)) for name, value in across.items()})
         return mended.drop(_SLICE, f"previous_{_SLICE}", f"next_{_SLICE}")
 
+    def succession(self, rows: DataFrame, ranking: Sequence[str]) -> DataFrame:
+        return self.neighbours(greatest_per(rows, [*self.keys, self.order], ranking), following=[self.order])
+
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         sliced, types = self._sliced(rows), super().running(rows, **totals).schema
         dealt = sliced.withColumns(
