@@ -61,6 +61,8 @@ def _tune(spark: SparkSession) -> list[str]:
         "spark.sql.artifact.isolation.enabled": "false",
         # By default Spark lists many files with one task each, and starting a task takes longer than the listing.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        # Parsing a change file costs far more than opening it, so tasks are balanced mainly by bytes.
+        "spark.sql.files.openCostInBytes": "1m",
         # Join the ledger by hash table instead of sorting it, where the other side's partitions prove small.
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     }
