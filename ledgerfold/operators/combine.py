@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     would share that shuffle and so pin the hot key to one task. Joining on an expression that
     merely equals the key keeps the shuffles apart. Broadcasting is left to Spark's size check.
     """
-    twins = _twins([key] if isinstance(key, str) else key)
+    twins = _twins([key] if isinstance(key, str) else key, facts)
     condition = " AND ".join(
         f"least({identifier(name)}, {identifier(name)}) = least({twin}, {twin})" for name, twin in twins.items()
     )
@@ -57,14 +58,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     return facts.join(dimension.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def _twins(keys: Sequence[str]) -> dict[str, str]:
-    """Temporary names for the keys of a join's right side."""
-    return {key: f"_right_{place}" for place, key in enumerate(keys)}
+def _twins(keys: Sequence[str], left: DataFrame) -> dict[str, str]:
+    """Temporary names for the keys of a join's right side, which its left side does not use."""
+    taken = {name.lower() for name in left.columns}
+    return dict(zip(keys, (name for place in count() if (name := f"_right_{place}") not in taken)))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null matching null. Each key column appears once."""
-    twins = _twins(keys)
+    twins = _twins(keys, left)
     condition = " AND ".join(f"{identifier(key)} <=> {twin}" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)
     if how == "full":
