@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.banking import schemas, silver
-from ledgerfold.banking.feeds import CUSTOMERS, Feed, birth_date_rules
+from ledgerfold.banking.feeds import CUSTOMERS, TRANSACTIONS, Feed, birth_date_rules
 from ledgerfold.functions import json_lines
 from ledgerfold.operators import quality
 from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.quality import Action, Rule
+from ledgerfold.operators.records import RESCUED
 from ledgerfold.sources.tables import AppendTable
 
 # The column that each drop rule tests.
@@ -21,10 +22,12 @@ _TESTED_COLUMNS = {
     "valid_amount": "amount",
 }
 
+_REPAIRABLE = ("amount", "balance", "transaction_date", "date_of_birth", "opened_date")
 
-def business_rules(feed: Feed, today: date) -> list[Rule]:
+
+def business_rules(feed: Feed, today: date, key_only_deletes: bool = False) -> list[Rule]:
     """A feed's bronze and silver rules as one list over its normalized changes, each seeing its usual rows."""
-    staged = quality.in_sequence(feed.rules, silver.rules(feed, today))
+    staged = quality.in_sequence(feed.cleaning_rules(key_only_deletes), silver.rules(feed, today))
     return [rule for rule in staged if rule.name != feed.spec.placement_rule.name]
 
 
@@ -73,37 +76,46 @@ def delivery_report(verdicts: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def _rescued(name: str) -> Column:
+    return F.when(F.isnotnull(RESCUED), json_lines.string_fields(RESCUED)[name])
+
+
+def _day_first(text: str, time_of_day: str = "") -> str:
+    pattern = rf"r'\A(\d\d)/(\d\d)/(\d{{4}})({time_of_day})\z'"
+    return f"regexp_replace(regexp_extract({text}, {pattern}, 0), {pattern}, '$3-$2-$1$4')"
+
+
+def repaired(feed: Feed, changes: DataFrame) -> DataFrame:
+    """The changes with null amounts, balances and dates filled in from their rescued text, where that can be read.
+
+    Money may carry $ signs and commas, and dates may be written day first. No value is ever overwritten.
+    """
+    readings = {
+        schemas.MONEY: r"regexp_extract(translate(_text, '$,', ''), r'\A-?[\d.]+\z', 0)",
+        schemas.DATE: _day_first("_text"),
+        schemas.TIME: _day_first("_text", r" \d\d:\d\d:\d\d"),
+    }
+    for column in (column for column in feed.record if column.name in _REPAIRABLE):
+        value = F.expr(json_lines.fitted(readings[column.dataType], column.dataType))
+        # Spark pushes no filter through a generator, so later filters do not parse the JSON again.
+        text = F.explode(F.array(F.when(F.isnull(column.name), _rescued(column.name))))
+        changes = changes.withColumn("_text", text).withColumn(column.name, F.coalesce(column.name, value))
+    return changes.drop("_text")
+
+
 def repaired_transactions(raw: DataFrame) -> DataFrame:
     """The transaction changes whose rescued data gives back an amount, a date or the `channel` field.
 
-    Amounts may carry $ signs and commas, and dates may be written day first. A value that the row
-    already has is never overwritten. The rows keep all their columns, so they can be replayed.
+    The rows keep all their columns, so they can be replayed.
     """
-    amount, moment, channel = (
-        f"if(schema_of_variant(_rescued['{name}']) = 'STRING', string(_rescued['{name}']), NULL)"
-        for name in ("amount", "transaction_date", "channel")
+    flags = {"amount_repaired": "amount", "date_repaired": "transaction_date"}
+    lacking = (
+        raw.where(F.isnotnull(RESCUED))
+        .withColumn("channel", F.explode(F.array(_rescued("channel"))))
+        .withColumns({flag: F.isnull(name) for flag, name in flags.items()})
     )
-    day_first = r"r'\A(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d:\d\d)\z'"
-    plain_amount = rf"regexp_extract(translate({amount}, '$,', ''), r'\A-?[\d.]+\z', 0)"
-    iso_moment = f"regexp_replace(regexp_extract({moment}, {day_first}, 0), {day_first}, '$3-$2-$1 $4')"
-    recovered = (
-        raw.where("_rescued_data IS NOT NULL")
-        .withColumn("_rescued", json_lines.variant_fields("_rescued_data"))
-        # Spark pushes no filter through a generator, so the JSON is not parsed again for the filter below.
-        .selectExpr("*", f"stack(1, {plain_amount}, {iso_moment}, {channel}) AS (_amount, _moment, channel)")
-        .selectExpr(
-            *raw.columns,
-            f"if(amount IS NULL, {json_lines.fitted('_amount', schemas.MONEY)}, NULL) AS _amount",
-            f"if(transaction_date IS NULL, {json_lines.fitted('_moment', schemas.TIME)}, NULL) AS _moment",
-            "channel",
-        )
-        .where("_amount IS NOT NULL OR _moment IS NOT NULL OR channel IS NOT NULL")
+    return (
+        repaired(TRANSACTIONS, lacking)
+        .withColumns({flag: F.col(flag) & F.isnotnull(name) for flag, name in flags.items()})
+        .where("amount_repaired OR date_repaired OR channel IS NOT NULL")
     )
-    return recovered.withColumns(
-        {
-            "amount": F.coalesce("amount", "_amount"),
-            "transaction_date": F.coalesce("transaction_date", "_moment"),
-            "amount_repaired": F.isnotnull("_amount"),
-            "date_repaired": F.isnotnull("_moment"),
-        }
-    ).drop("_amount", "_moment")

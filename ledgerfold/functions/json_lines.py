@@ -1,9 +1,6 @@
-"""Strict reading of JSON lines: the text of each top-level value, its kind, and whether it fits a type.
+"""Strict reading of JSON lines: whether a line is one object, what its values are, and whether they fit a type."""
 
-Spark does the parsing. Two of its habits are unsafe for a money feed and are headed off here: it
-passes fractions through a double, which loses digits, and it ignores whatever follows the first
-value of a line.
-"""
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,74 +8,83 @@ from pyspark.sql import types as T
 
 from ledgerfold.functions.sql import string
 
-# The token shapes of JSON.
-_STRING = r'(?>"[^"\\]*(?:\\.[^"\\]*+)*+")'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_WHOLE_NUMBER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
+# Options for Spark's JSON parser: nothing but JSON, and none of its default limits on size and depth.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)
+)
+
+# Options for writing JSON that keep the microseconds of timestamps.
+EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # The text that each column type accepts.
 _INTEGER = r"[+-]?\d+"
+_NUMBER = _INTEGER + r"(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _LOCAL_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-_MAX_NESTING = 32
-_END_MARK = "end_of_line_5f1c9e"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+def is_one_object(line: Column | str) -> Column:
+    """Whether a line is exactly one JSON object.
 
-def _next_fraction() -> str:
-    """A pattern for the next top-level number that is not a plain integer (group 2), and the text before it."""
-    nested = "(?!)"
-    for _ in range(_MAX_NESTING):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    name = rf"(?:^\s*+\{{|\s*+,)\s*+{_STRING}\s*+:\s*+"
-    other_value = f"{_STRING}|{_WHOLE_NUMBER}|null|true|false|{nested}"
-    return rf"\G((?:{name}(?:{other_value})?+)++)({_NUMBER})"
+    Spark ignores whatever follows the first value of a line. So the line is parsed as the first of two array
+    elements, and the second must arrive intact. Its content is drawn anew each time, so no line can supply it.
+    """
+    mark = uuid.uuid4().hex
+    followed = F.concat(F.lit("["), line, F.lit(f',{{"mark":"{mark}"}}]'))
+    pair = F.from_json(followed, "array<struct<mark: string>>", STRICT)
+    # As the argument of a lambda the text is parsed once, however often the result is mentioned.
+    return F.exists(F.array(pair), lambda both: F.get(both, 0).isNotNull() & F.get(both, 1).mark.eqNullSafe(mark))
 
 
-def _one_object(text: Column | str, value_type: str) -> Column:
-    """Parse the text as the first of two array elements, so that anything after the object is an error."""
-    followed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
-    parsed = F.from_json(followed, f"array<map<string,{value_type}>>", _STRICT)
+def last_wins(fields: Column) -> Column:
+    """Keep only the last value of a name that a parsed object repeats."""
+    names = F.map_keys(fields)
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(repeats, _without_repeats(names, F.map_values(fields))).otherwise(fields)
 
-    def first_if_marked(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)[_END_MARK].isNotNull(), _last_wins(pair[0]))
 
-    # As the argument of a lambda the text is parsed once, however often the result is mentioned.
-    return F.transform(F.array(parsed), first_if_marked)[0]
+def _without_repeats(names: Column, values: Column) -> Column:
+    def last_entries(entries: Column) -> Column:
+        count, backwards = F.size(entries), F.reverse(entries["name"])
+        return F.filter(entries, lambda entry, place: count - F.array_position(backwards, entry["name"]) == place)
 
+    zipped = F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
+    return F.map_from_entries(F.transform(F.array(zipped), last_entries)[0])
 
-def _last_wins(fields: Column) -> Column:
-    """Keep only the last value of a name that an object repeats."""
-    names = F.map_keys(fields)
-    last_entries = F.filter(
-        F.map_entries(fields),
-        lambda entry, place: F.size(names) - F.array_position(F.reverse(names), entry["key"]) == place,
-    )
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(repeats, F.map_from_entries(last_entries)).otherwise(fields)
+
+def with_strings_marked(line: Column | str) -> Column:
+    """The line with a space after every quote. Its structure is the same, and its strings start with a space."""
+    return F.replace(line, F.lit('"'), F.lit('" '))
 
 
-def object_fields(line: Column | str) -> Column:
-    """Map each top-level name to its value's text. Null unless the line is exactly one JSON object.
+def kinds(fields: Column, marked_fields: Column) -> Column:
+    """Map each name to string, boolean, bigint, double, struct or array, or to null for a JSON null.
 
-    Numbers keep their digits as written, strings are unescaped, and nested values are JSON text.
+    The arguments are a line and that line `with_strings_marked`, both parsed into a map of strings.
     """
-    return _one_object(F.regexp_replace(line, _next_fraction(), '$1"$2"'), "string")
+
+    def kind(text: Column) -> Column:
+        return (
+            F.when(text.startswith(" "), "string")
+            .when(text.startswith("{"), "struct")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.rlike(r"^-?\d+$") & text.try_cast("bigint").isNotNull(), "bigint")
+            .when(text.isNotNull(), "double")
+        )
+
+    return _without_repeats(F.map_keys(fields), F.transform(F.map_values(marked_fields), kind))
 
 
-def variant_fields(line: Column | str) -> Column:
-    """Like `object_fields`, but with the values as variants, which tell "7" from 7."""
-    return _one_object(line, "variant")
+def string_fields(line: Column | str) -> Column:
+    """Map the top-level names whose values are strings to those. Null unless the line is one object."""
+    parsed = (F.from_json(text, "map<string,string>", STRICT) for text in (line, with_strings_marked(line)))
 
+    def strings(both: Column) -> Column:
+        return F.map_filter(last_wins(both[0]), lambda name, _: kinds(both[0], both[1])[name] == "string")
 
-def kind_of(variant: str) -> str:
-    """SQL that names the kind of the SQL expression `variant`. A JSON null has no kind."""
-    return f"""CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
-                   WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'bigint'
-                   WHEN 'DECIMAL' THEN 'double' WHEN 'DOUBLE' THEN 'double'
-                   WHEN 'OBJECT' THEN 'struct' WHEN 'ARRAY' THEN 'array' END"""
+    return F.when(is_one_object(line), F.transform(F.array(F.array(*parsed)), strings)[0])
 
 
 def fitted(text: str, data_type: T.DataType) -> str:
@@ -113,5 +119,5 @@ def fitted(text: str, data_type: T.DataType) -> str:
                 f"WHEN {matches(_LOCAL_TIME + _ZONE)} THEN {text} END AS timestamp)"
             )
         case T.VariantType():
-            return f"if(left({text}, 1) IN ('{{', '['), try_parse_json({text}), NULL)"
+            return f"try_parse_json({text})"
     raise TypeError(f"JSON values cannot be read into a column of type {data_type.simpleString()}")

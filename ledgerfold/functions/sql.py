@@ -1,6 +1,4 @@
-"""Helpers for names, values and sums that go into SQL text."""
-
-from collections.abc import Sequence
+"""Helpers for names and values that go into SQL text."""
 
 
 def identifier(name: str) -> str:
@@ -11,9 +9,3 @@ def identifier(name: str) -> str:
 def string(text: str) -> str:
     """Quote text as a string literal, in which Spark substitutes no `${variable}`."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-
-def total(terms: Sequence[str]) -> str:
-    """Add up SQL terms in pairs. A plain chain of hundreds would nest too deeply for Spark's analyzer."""
-    middle = len(terms) // 2
-    return f"({total(terms[:middle])} + {total(terms[middle:])})" if middle else terms[0]

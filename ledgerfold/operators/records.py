@@ -1,22 +1,28 @@
 """Turn JSON lines into typed records without losing anything, and learn columns from the lines."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerfold.functions import json_lines
-from ledgerfold.functions.sql import identifier, string, total
+from ledgerfold.functions.sql import identifier, string
+from ledgerfold.scratch import folder_until_exit
 
 LINE = "_line"
 RESCUED = "_rescued_data"
 
-MAX_COLUMNS = 1000
-
 _FIELDS = "_fields"
-_SOURCE_NAME = "json_name"
+_TEXTS = "map<string,string>"
+
+# Column metadata: the JSON name if it is not the column's, and the bracket that opens a nested column's values.
+_SOURCE_NAME, _OPENS_WITH = "json_name", "json_opens_with"
+_BRACKETS = {"struct": "{", "array": "["}
+
+# Separates staged lines. JSON allows this control character neither in strings nor between values.
+_STAGED = {"lineSep": "\x1e"}
 
 # The column type for each inferred type, narrowest first. Nested values keep drifting, so they become variants.
 _COLUMN_TYPES = {
@@ -34,27 +40,109 @@ def json_name(column: T.StructField) -> str:
     return column.metadata.get(_SOURCE_NAME, column.name)
 
 
-def parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """One typed record per non-blank `_line`: the schema's columns, `_rescued_data`, and the line's other columns.
+class StagedLines:
+    """The non-blank `_line`s of a DataFrame, prepared so that each value can be read exactly as it was written.
+
+    `from_json` passes fractions through a double and respells nested values. Only Spark's file reader keeps
+    their text, and that cannot tell whether anything follows a line's first value. So the lines are judged
+    first, and reach that reader through files in the new `folder`, each in an envelope with its other columns.
+    By default that is a scratch folder which lasts as long as the application.
 
-    A value that does not fit its column, or has none, is kept by name in `_rescued_data`. A line
-    that is not one JSON object gives null columns and is itself the rescued data. No line can make
-    this fail.
+    Fields that have no `known` column can be inferred afterwards.
     """
-    texts = ", ".join(f"{_FIELDS}[{string(json_name(column))}] AS {identifier(column.name)}" for column in schema)
-    typed = [f"{json_lines.fitted(_text(column), column.dataType)} AS {identifier(column.name)}" for column in schema]
-    carried = [identifier(name) for name in lines.columns if name != LINE]
-    return (
-        lines.where(F.col(LINE).rlike(r"\S"))
-        .withColumn(_FIELDS, json_lines.object_fields(LINE))
-        .selectExpr("*", f"struct({texts}) AS _texts")
-        .selectExpr("*", *typed)
-        .selectExpr(*map(identifier, schema.names), f"{_left_over(schema)} AS {RESCUED}", *carried)
-    )
+
+    def __init__(self, lines: DataFrame, known: Sequence[T.StructField] = (), folder: str | None = None):
+        folder = folder or folder_until_exit(lines.sparkSession, "lines")
+        self._known = F.expr(f"array({', '.join(string(json_name(column)) for column in known)})").cast("array<string>")
+        self._columns = lines.schema.toNullable()
+
+        all_known = F.array_size(F.array_except(F.json_object_keys(LINE), self._known)).eqNullSafe(0)
+        seen = Observation()
+        judged = (
+            lines.where(F.col(LINE).rlike(r"\S"))
+            .withColumn("_object", F.when(json_lines.is_one_object(LINE), F.make_valid_utf8(LINE)))
+            .withColumn("_marked", F.when(~all_known, json_lines.with_strings_marked("_object")))
+            .withColumn(LINE, F.when(F.isnull("_object"), F.col(LINE)))
+            .observe(seen, F.count("_marked").alias("with_new_fields"))
+            .withColumn("_rest", F.to_json(F.struct(*map(identifier, lines.columns)), json_lines.EXACT))
+        )
+        envelopes = judged.selectExpr(
+            r"""'{"rest":' || _rest || nvl(',\t"marked":' || _marked, '')"""
+            r""" || nvl(',\t"fields":' || _object, '') || '}'"""
+        )
+        envelopes.write.options(compression="snappy", **_STAGED).mode("append").text(folder)
+        self._has_new_fields = seen.get["with_new_fields"] > 0
+
+        shape = f"rest struct<{self._columns.toDDL()}>, fields {_TEXTS}, marked {_TEXTS}, refused string"
+        reader = lines.sparkSession.read.options(**json_lines.STRICT, **_STAGED, columnNameOfCorruptRecord="refused")
+        self._envelopes = reader.schema(shape).json(folder)
+
+    def field_types(self) -> DataFrame:
+        """Give each new top-level `field_name` its `inferred_type` and `value_count`, judging by every line.
+
+        Integers widen to double. Any other mix of kinds, and a field that is only ever null, is a string.
+        """
+        kinds = (
+            self._envelopes.where("marked IS NOT NULL")
+            .select(F.explode_outer(json_lines.kinds(F.col("fields"), F.col("marked"))).alias("field_name", "kind"))
+            .where(~F.array_contains(self._known, F.col("field_name")))
+        )
+        holds = {kind: f"kind = '{kind}'" for kind in _COLUMN_TYPES} | {"double": "kind IN ('bigint', 'double')"}
+        narrowest = " ".join(f"WHEN every({condition}) THEN '{kind}'" for kind, condition in holds.items())
+        return kinds.groupBy("field_name").agg(
+            F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"), F.expr("count(kind) AS value_count")
+        )
+
+    def new_fields(self, typed: bool = True) -> dict[str, str]:
+        """The inferred type of each new field. Unless `typed`, all of them are strings."""
+        found = self.field_types().select("field_name", "inferred_type").collect() if self._has_new_fields else []
+        return {name: inferred_type if typed else "string" for name, inferred_type in found}
+
+    def records(self, schema: T.StructType) -> DataFrame:
+        """One typed record per line: the schema's columns, `_rescued_data`, and the line's other columns.
+
+        A value that does not fit its column, or has none, is kept by name in `_rescued_data`. A line
+        that is not one JSON object gives null columns and is itself the rescued data. No line can make
+        this fail.
+        """
+        texts = [f"{_FIELDS}[{string(json_name(column))}] AS {identifier(column.name)}" for column in schema]
+        typed = [f"{json_lines.fitted(_text(c), c.dataType)} AS {identifier(c.name)}" for c in schema]
+        carried = [f"_rest.{identifier(name)}" for name in self._columns.names if name != LINE]
+        return (
+            self._opened()
+            .selectExpr("*", *texts)
+            .selectExpr("_rest", _FIELDS, *typed)
+            .selectExpr(*map(identifier, schema.names), f"{_left_over(schema)} AS {RESCUED}", *carried)
+        )
+
+    def _opened(self) -> DataFrame:
+        """Each line's `_fields` and `_rest`. The file reader refuses a few names that `from_json` takes.
+
+        The line with such a name is cut out of its envelope again, to be rescued whole.
+        """
+        rest = F.from_json(F.regexp_extract("refused", r'^\{"rest":([^\t]*),\t', 1), self._columns)
+        line = F.regexp_extract("refused", r'(?s)\t"fields":(.*)\}', 1)
+        accepted = F.isnull("refused")
+        return self._envelopes.select(
+            F.when(accepted, F.col("rest")).otherwise(rest.withField(LINE, line)).alias("_rest"),
+            F.when(accepted, json_lines.last_wins(F.col("fields"))).alias(_FIELDS),
+        )
+
+
+def parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The `StagedLines.records` of these lines under a fixed schema."""
+    return StagedLines(lines, schema).records(schema)
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """The `StagedLines.field_types` of all fields of these lines."""
+    return StagedLines(lines).field_types()
 
 
 def _text(column: T.StructField) -> str:
-    return f"_texts.{identifier(column.name)}"
+    text = identifier(column.name)
+    bracket = column.metadata.get(_OPENS_WITH)
+    return f"if(startswith({text}, '{bracket}'), {text}, NULL)" if bracket else text
 
 
 def _left_over(schema: T.StructType) -> str:
@@ -63,18 +151,19 @@ def _left_over(schema: T.StructType) -> str:
     Most lines hold nothing more. Counting the values tells so at a fraction of the cost of going
     through them by name.
     """
-    stored = total(["0", *(f"int({identifier(name)} IS NOT NULL)" for name in schema.names)])
-    cases = "".join(f"WHEN {string(json_name(column))} THEN {identifier(column.name)} IS NULL " for column in schema)
-    is_unused = f"CASE _name {cases} ELSE true END" if cases else "true"
+    is_null = "".join(f"{identifier(name)} IS NULL, " for name in schema.names)
+    stored = f"size(array_remove(array({is_null}true), true))"
+    filled = "".join(f"if({identifier(c.name)} IS NULL, NULL, {string(json_name(c))}), " for c in schema)
+    is_unused = f"array_contains(array({filled}string(NULL)), _name) IS NOT TRUE"
     unused = f"map_filter({_FIELDS}, (_name, _text) -> _text IS NOT NULL AND {is_unused})"
-    return f"""CASE WHEN {_FIELDS} IS NULL THEN {LINE}
+    return f"""CASE WHEN {_FIELDS} IS NULL THEN _rest.{LINE}
                     WHEN size(array_compact(map_values({_FIELDS}))) > {stored} THEN to_json({unused}) END"""
 
 
 def rescue_reasons(records: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per rescued value, with its `field_name` and a `reason`: MALFORMED, UNFIT or UNDECLARED."""
     rescued = records.where(F.isnotnull(RESCUED)).select(
-        "*", F.explode_outer(F.map_keys(json_lines.object_fields(RESCUED))).alias("field_name")
+        "*", F.explode_outer(F.map_keys(json_lines.string_fields(RESCUED))).alias("field_name")
     )
     name = F.col("field_name")
     reason = (
@@ -94,54 +183,29 @@ def field_fill(records: DataFrame, columns: Sequence[T.StructField]) -> DataFram
         counts.append(f"struct({name}, {filled}, count(*) - {filled})")
     shape = "array<struct<column_name: string, filled_rows: bigint, empty_rows: bigint>>"
     return (
-        records.withColumn(_FIELDS, json_lines.object_fields(RESCUED))
+        records.withColumn(_FIELDS, json_lines.string_fields(RESCUED))
         .selectExpr(f"cast(array({', '.join(counts)}) AS {shape}) AS counts")
         .selectExpr("inline(counts)")
     )
 
 
-def infer_types(lines: DataFrame, known: Sequence[T.StructField] = ()) -> DataFrame:
-    """Give each top-level `field_name` its `inferred_type` and `value_count`, judging by every line.
-
-    Integers widen to double. Any other mix of kinds, and a field that is only ever null, is a string.
-    The fields of `known` columns are left out, and a line that has no others is merely skimmed.
-    """
-    is_new = "field_name IS NOT NULL"
-    if known:
-        is_new = f"field_name NOT IN ({', '.join(string(json_name(column)) for column in known)})"
-        lines = lines.where(f"exists(json_object_keys({LINE}), field_name -> {is_new})")
-    kinds = (
-        lines.select(F.explode_outer(json_lines.variant_fields(LINE)).alias("field_name", "value"))
-        .where(is_new)
-        .selectExpr("field_name", f"{json_lines.kind_of('value')} AS kind")
-    )
-    holds = {kind: f"kind = '{kind}'" for kind in _COLUMN_TYPES} | {"double": "kind IN ('bigint', 'double')"}
-    narrowest = " ".join(f"WHEN every({condition}) THEN '{kind}'" for kind, condition in holds.items())
-    return kinds.groupBy("field_name").agg(
-        F.expr(f"CASE {narrowest} ELSE 'string' END AS inferred_type"), F.expr("count(kind) AS value_count")
-    )
-
-
-def widened(schema: T.StructType, field_types: DataFrame, max_columns: int = MAX_COLUMNS) -> T.StructType:
-    """Add a column for each field that `infer_types` found beyond the schema. Existing columns never change.
-
-    A source that uses data as field names must not grow a table without end, so at `max_columns`
-    the best-filled fields win. The values of the others still reach `_rescued_data`.
-    """
-    new_fields = field_types.orderBy(F.desc("value_count"), "field_name").limit(max(max_columns - len(schema), 0))
-    columns = list(schema)
-    for field_name, inferred_type, _ in sorted(new_fields.collect()):
-        name = _free_name(field_name, (column.name for column in columns))
+def widened(schema: T.StructType, field_types: Mapping[str, str], reserved: Iterable[str] = ()) -> T.StructType:
+    """Add a column for each of these new fields, under a name that is not `reserved`. Others never change."""
+    columns, used = list(schema), {name.casefold() for name in (*schema.names, *reserved)}
+    for field_name, inferred_type in sorted(field_types.items()):
+        name = _free_name(field_name, used)
+        used.add(name.casefold())
         metadata = {} if name == field_name else {_SOURCE_NAME: field_name}
+        if inferred_type in _BRACKETS:
+            metadata[_OPENS_WITH] = _BRACKETS[inferred_type]
         columns.append(T.StructField(name, _COLUMN_TYPES[inferred_type], metadata=metadata))
     return T.StructType(columns)
 
 
-def _free_name(field_name: str, taken: Iterable[str]) -> str:
+def _free_name(field_name: str, used: set[str]) -> str:
     """A plain column name that is unique even ignoring case. A leading underscore is kept for lineage."""
     plain = re.sub(r"\W", "_", field_name)
     stem = plain if plain[:1].isalpha() else f"field_{plain}"
-    used = {name.casefold() for name in taken}
     name, copy = stem, 1
     while name.casefold() in used:
         copy += 1

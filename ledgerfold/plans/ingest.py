@@ -58,7 +58,8 @@ def ingest_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.release()
         lines = read_lines(spark, replay.folders[CUSTOMERS.name])
         field_types = scratch_table(spark, "field_types").replace(records.infer_types(lines))
-    scratch_log(spark, "customer_bronze_raw").declare(records.widened(StructType(), field_types))
+    inferred = dict(field_types.select("field_name", "inferred_type").collect())
+    scratch_log(spark, "customer_bronze_raw").declare(records.widened(StructType(), inferred))
     return field_types
 
 

@@ -26,6 +26,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield space / name
 
 
+def folder_until_exit(spark: SparkSession, purpose: str) -> str:
+    """Like `scratch_folder`, but the folder is made at once and removed when the application ends."""
+    space = _scratch_space(spark)
+    return space / space.until_exit(f"{purpose}-")
+
+
 def _scratch_space(spark: SparkSession) -> Folder:
     return Folder(spark, f"{_shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}")
 
@@ -54,8 +60,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives later joins a
     measured size to choose their strategy by. The files are removed when the application ends.
     """
-    space = _scratch_space(rows.sparkSession)
-    folder = space / space.until_exit(f"{purpose}-")
+    return _stored(rows, folder_until_exit(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files are removed when the block ends."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     parquet_writer(rows).mode("append").save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

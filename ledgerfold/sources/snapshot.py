@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
+from ledgerfold.functions import json_lines
 from ledgerfold.session import side_by_side
 
-# Microseconds in UTC; Spark's default JSON format stops at milliseconds.
-_JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "lineSep": "\n"}
+_JSON_FORMAT = json_lines.EXACT | {"lineSep": "\n"}
 
 
 class Source(Protocol):

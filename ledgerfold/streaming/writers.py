@@ -1,6 +1,7 @@
 """Batch writers for flows and one-off loads. Writing the same label again changes nothing."""
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from ledgerfold.operators import cdc, quality, records
 from ledgerfold.operators.combine import stack
 from ledgerfold.operators.quality import Rule, RuleCount
+from ledgerfold.scratch import temporary_folder
 from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.tables import AppendTable, Table
 
@@ -78,20 +80,23 @@ def append_json(
     lines: DataFrame,
     label: str,
     stamps: Mapping[str, Column],
-    max_columns: int = records.MAX_COLUMNS,
+    new_fields: Literal["typed", "strings", "rescued"] = "typed",
+    reserved: Sequence[str] = (),
 ) -> None:
-    """Append JSON lines under the table's remembered schema, which first gains a column for each new field.
+    """Append JSON lines under the table's remembered schema, with `stamps` as lineage columns.
 
-    `stamps` are added as lineage columns. A `max_columns` of 0 freezes the schema, so that new fields
-    are rescued instead.
+    That schema first gains a column for each new field, of the inferred type or of strings, and named unlike
+    the `reserved` ones. If `new_fields` are rescued instead, the schema is frozen.
     """
     if table.holds(label):
         return
     schema = record_schema(table)
-    if len(schema) < max_columns:
-        schema = records.widened(schema, records.infer_types(lines, known=schema), max_columns)
-        table.declare(schema)
-    table.append(records.parse(lines, schema).withColumns(dict(stamps)), label)
+    with temporary_folder(table.spark, "lines") as folder:
+        staged = records.StagedLines(lines, schema, folder)
+        if new_fields != "rescued":
+            schema = records.widened(schema, staged.new_fields(typed=new_fields == "typed"), reserved)
+            table.declare(schema)
+        table.append(staged.records(schema).withColumns(dict(stamps)), label)
 
 
 def merge_current(table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec) -> None:

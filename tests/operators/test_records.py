@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerfold.functions import json_lines
 from ledgerfold.operators import records
 from tests.support import bag, dicts, frame
 
@@ -106,11 +105,61 @@ def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
             return None
         return {name: value for name, value in fields.items() if isinstance(value, str)}
 
-    found = dicts(lines_of(spark, texts).select("_line", json_lines.object_fields("_line").alias("fields")))
-    for row in found:
-        expected = scalars(row["_line"]) if row["_line"].lstrip().startswith("{") else None
-        assert (row["fields"] is None) == (expected is None), row["_line"]
-        assert expected is None or expected.items() <= dict(row["fields"]).items(), row["_line"]
+    texts = [text for text in texts if text.strip()]
+    for text, row in zip(texts, parsed(spark, StructType(), texts), strict=True):
+        expected = scalars(text) if text.lstrip().startswith("{") else None
+        if expected is None:
+            assert row["_rescued_data"] == text
+        else:
+            assert expected.items() <= json.loads(row["_rescued_data"]).items(), text
+
+
+@pytest.mark.parametrize("depth", [1, 100, 5000])
+def test_amounts_are_judged_alike_after_any_depth_of_nesting(spark, depth):
+    nested = "[" * depth + "1.50" + "]" * depth
+    texts = [f'{{"deep":{nested},"amount":{amount}}}' for amount in ("12345678.90", "1.500", "1e2")]
+
+    rows = parsed(spark, "deep string, amount decimal(15,2)", texts)
+
+    assert [tuple(row.values()) for row in rows] == [
+        (nested, Decimal("12345678.90"), None),
+        (nested, None, '{"amount":"1.500"}'),
+        (nested, None, '{"amount":"1e2"}'),
+    ]
+    assert records.StagedLines(lines_of(spark, texts)).new_fields() == {"deep": "array", "amount": "double"}
+
+
+def test_a_string_column_takes_a_nested_value_letter_for_letter(spark):
+    nested = '{"a": 1.50,\n "b":12345678901234567.89, "a":["é\\u00e9", -0, 1E+400]}'
+
+    assert parsed(spark, "text string", [f'{{"é":null, "text": {nested} }}']) == [{"text": nested, "_rescued_data": None}]
+
+
+def test_no_second_object_on_a_line_can_pass_for_its_end(spark):
+    texts = ['{"a":3},{"mark":"x"}', '{"a":3},{"mark":"x"}]', '{"a":3} {"a":4}', '{"a":3}}', '{"a":3},"rest":{}']
+
+    assert parsed(spark, "a int", texts) == [{"a": None, "_rescued_data": line} for line in texts]
+    assert records.infer_types(lines_of(spark, texts)).count() == 0
+
+
+def test_a_line_with_a_name_too_long_for_the_reader_is_rescued_whole(spark):
+    line = json.dumps({"é" * 40_000: 1, "a": 2}, ensure_ascii=False)
+
+    assert parsed(spark, "a int", ['{"a":1}', line])[1] == {"a": None, "_rescued_data": line}
+
+
+def test_a_line_with_a_repeated_nested_name_counts_for_inference(spark):
+    lines = lines_of(spark, ['{"p":{"k":1,"k":2},"newf":1,"say \\"a\\" ":"[1]"}'])
+
+    assert records.StagedLines(lines).new_fields() == {"p": "struct", "newf": "bigint", 'say "a" ': "string"}
+
+
+def test_an_array_does_not_fit_a_column_of_objects(spark):
+    schema = records.widened(StructType(), {"p": "struct"})
+
+    rows = records.parse(lines_of(spark, ['{"p":{"k":1}}', '{"p":[1]}']), schema)
+
+    assert bag(rows.select(F.to_json("p"), "_rescued_data")) == bag([('{"k":1}', None), (None, '{"p":"[1]"}')])
 
 
 def test_rescue_reasons_tell_malformed_unfit_and_undeclared_apart(spark):
@@ -152,7 +201,7 @@ def test_new_fields_become_columns_under_usable_names(spark):
     known = StructType.fromDDL("status string")
     lines = lines_of(spark, ['{"status":"a","Status":"b","a.b":true,"_line":1,"it\'s":{"k":[1.5]}}', '{"status":1}'])
 
-    schema = records.widened(known, records.infer_types(lines, known))
+    schema = records.widened(known, records.StagedLines(lines, known).new_fields())
     first = records.parse(lines, schema).where("_place = 0").withColumn("it_s", F.to_json("it_s")).drop("_place")
 
     assert dicts(first) == [
@@ -163,14 +212,15 @@ def test_new_fields_become_columns_under_usable_names(spark):
 def test_a_field_name_is_never_taken_for_a_variable(spark):
     lines = lines_of(spark, ['{"${env:HOME}":1}'])
 
-    schema = records.widened(StructType(), records.infer_types(lines))
+    schema = records.widened(StructType(), records.StagedLines(lines).new_fields())
 
     assert bag(records.parse(lines, schema).drop("_place")) == bag([(1, None)])
 
 
-def test_fields_beyond_the_column_limit_are_rescued(spark):
-    lines = lines_of(spark, ['{"rare":1,"usual":2}', '{"usual":3}'])
+def test_any_number_of_new_fields_become_columns(spark):
+    values = {f"f{number:04}": number for number in range(1100)}
+    texts = [json.dumps(values)]
 
-    schema = records.widened(StructType(), records.infer_types(lines), max_columns=1)
+    schema = records.widened(StructType(), records.StagedLines(lines_of(spark, texts)).new_fields())
 
-    assert bag(records.parse(lines, schema).drop("_place")) == bag([(2, '{"rare":"1"}'), (3, None)])
+    assert parsed(spark, schema, texts) == [values | {"_rescued_data": None}]

@@ -77,19 +77,19 @@ def test_a_batch_that_breaks_a_fail_rule_is_logged_and_not_appended(spark, table
 
 
 @pytest.mark.parametrize(
-    ("max_columns", "expected"),
+    ("new_fields", "expected"),
     [
-        (9, [(1, None, None), (2, None, 5), (3, '{"points":"many"}', None)]),
-        (0, [(1, None), (2, '{"points":"5"}'), (3, '{"points":"many"}')]),
+        ("typed", [(1, None, None), (2, None, 5), (3, '{"points":"many"}', None)]),
+        ("strings", [(1, None, None), (2, None, "5"), (3, None, "many")]),
+        ("rescued", [(1, None), (2, '{"points":"5"}'), (3, '{"points":"many"}')]),
     ],
-    ids=["evolving", "frozen"],
 )
-def test_a_new_field_becomes_a_column_unless_the_schema_is_frozen(spark, tmp_path, max_columns, expected):
+def test_a_new_field_becomes_a_column_unless_the_schema_is_frozen(spark, tmp_path, new_fields, expected):
     for number, line in enumerate([{"id": 1}, {"id": 2, "points": 5}, {"id": 3, "points": "many"}]):
         land(tmp_path / "in", f"{number}.json", line)
         table = AppendTable(spark, str(tmp_path / "raw"))
         table.declare(StructType.fromDDL("id bigint"))
-        write = partial(writers.append_json, table, stamps={}, max_columns=max_columns)
+        write = partial(writers.append_json, table, stamps={}, new_fields=new_fields)
         Runner(str(tmp_path / "progress")).start(stream_lines(spark, str(tmp_path / "in")), table, write).wait()
 
     assert bag(table.read().drop("_file_name")) == bag(expected)
