@@ -108,7 +108,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, `predicted` by the default threshold and `rejected` by that of its language."""
-    screened = toxicity.screen(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir), columns=())
+    screened = toxicity.screen(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return screened.select("doc_id", held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
 

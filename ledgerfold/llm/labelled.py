@@ -1,27 +1,29 @@
 """Preparing 0/1 labels for the classifiers: one per document, in two folds, and in samples of bounded size."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One labelled document in this many is kept out of the fit, to calibrate on.
 _CALIBRATION_EVERY = 5
 
 
-def split_labels(docs: DataFrame, labels: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The `doc_id` and `label` of labelled documents, as a fold to fit on and a fold to calibrate on.
+def known_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """The `doc_id` and `label` of each labelled document.
 
     Labels that are null, are not 0 or 1, or belong to no document are ignored. If a document has both, 1 counts.
     """
-    known = (
+    return (
         labels.select("doc_id", F.col(column).cast("int").alias("label"))
         .where("label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    calibrates = F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("fold")), F.lit(_CALIBRATION_EVERY)) == 0
-    return known.where(~calibrates), known.where(calibrates)
+
+
+def in_calibration_fold() -> Column:
+    """True for the documents on which a model that has not seen them is calibrated."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit("fold")), F.lit(_CALIBRATION_EVERY)) == 0
 
 
 def at_most(labelled: DataFrame, rows: int) -> DataFrame:

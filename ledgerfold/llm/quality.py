@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import bytes_and_offsets
 from ledgerfold.llm.batches import annotate, each_row, whole_text
-from ledgerfold.llm.labelled import at_most, sigmoid, split_labels
+from ledgerfold.llm.labelled import at_most, in_calibration_fold, known_labels, sigmoid
 from ledgerfold.llm.quality_views import (
     CONTENT_WIDTH,
     FEATURE_TYPE,
@@ -74,13 +74,12 @@ def features_of(docs: DataFrame, fields: Sequence[str] = METADATA_FIELDS) -> Dat
 
 def co_train(features: DataFrame, labels: DataFrame, plan: CoTraining = CoTraining()) -> QualityModel:
     """Learn from the `quality` column of `labels` and from all other documents. `features` is read several times."""
-    fitting, calibrating = split_labels(features, labels, "quality")
+    known = materialize(known_labels(features, labels, "quality"), "quality-labels")
+    fitting, calibrating = known.where(~in_calibration_fold()), known.where(in_calibration_fold())
     examples = dict.fromkeys(_WIDTHS, _examples(features, at_most(fitting, plan.sample_rows)))
     n_labelled, n_good = len(examples["content"]), int(_labels(examples["content"]).sum())
-    labelled_ids = fitting.union(calibrating).select("doc_id")
-    taken = materialize(labelled_ids, "quality-labelled")
 
-    model = _fit_views(examples)
+    model, taken = _fit_views(examples), known.select("doc_id")
     for _ in range(plan.rounds if 0 < n_good < n_labelled else 0):
         opinions = lookup(score(features, model), taken, "doc_id", "left_anti").where("doc_id IS NOT NULL").distinct()
         picks = _confident(materialize(opinions, "quality-opinions"), n_good / n_labelled, plan)

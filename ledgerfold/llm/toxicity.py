@@ -4,13 +4,11 @@ The network is fitted on a bounded sample of the labelled documents and broadcas
 text and shuffles nothing. Thresholds come from all calibration documents, counted into a histogram per language.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import annotate, each_row, unused_name, whole_text
-from ledgerfold.llm.labelled import at_most, split_labels
+from ledgerfold.llm.labelled import at_most, in_calibration_fold, known_labels
 from ledgerfold.llm.text_cnn import TextCnn
 from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.scratch import materialize
@@ -32,10 +30,10 @@ def train(
 ) -> TextCnn:
     """Fit the network to the `toxic` column of `labels`, on whole texts within both bounds for each class.
 
-    A fifth of the labelled documents is left for `language_thresholds`. Equal texts with equal labels count once.
+    Equal texts with equal labels count once.
     """
-    fitting, _ = split_labels(docs, labels, "toxic")
-    chosen = stack(at_most(fitting.where(F.col("label") == label), rows_per_class) for label in (0, 1))
+    known = known_labels(docs, labels, "toxic")
+    chosen = stack(at_most(known.where(F.col("label") == label), rows_per_class) for label in (0, 1))
     in_turn = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
     sample = (
         docs.select("doc_id", whole_text().alias("text"))
@@ -58,17 +56,14 @@ def score(docs: DataFrame, network: TextCnn) -> DataFrame:
     return annotate(docs, "score double", probability, whole_text())
 
 
-def language_thresholds(scored: DataFrame, labels: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS) -> DataFrame:
-    """For each `lang`, the `threshold` in hundredths with the best F1 on the documents that `train` left out.
+def language_thresholds(scored: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS) -> DataFrame:
+    """For each `lang`, the `threshold` in hundredths with the best F1 on all these rows of `score` and `label`.
 
     Of equally good thresholds, the one nearest to the default wins. A language with fewer than `min_rows`
     documents of either class gets none.
     """
-    _, calibrating = split_labels(scored, labels, "toxic")
-    histogram = (
-        lookup(scored.select("doc_id", "lang", "score"), calibrating, "doc_id")
-        .groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin"))
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
+    histogram = scored.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin")).agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("total")
     )
     outcomes = (
         histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
@@ -83,20 +78,25 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, min_rows: int = MI
     return outcomes.where(F.col("evidence") >= min_rows).groupBy("lang").agg(best)
 
 
-def screen(docs: DataFrame, labels: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Train, score and calibrate: add `score`, the `threshold` of the row's `lang`, and `rejected` from there up.
+def screen(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Train, calibrate and score: add `score`, the `threshold` of the row's `lang`, and `rejected` from there up.
+
+    Thresholds are chosen on a fifth of the labelled documents, with a network that has not seen them. The network
+    that scores the corpus then learns from all labels, which matters where a language has few.
 
-    The scored rows are stored once. `columns` names the only ones to keep besides `doc_id` and `lang`; by default
-    all pass through, unless a result has their name. A null language is a language of its own, and one with too
-    few labels has the default threshold. Null texts count as empty, and long ones are read whole. Null labels are
-    ignored, and without any toxic label nothing is rejected. Every row, repeated or not, gives one row.
+    A null language is a language of its own, and one with too few labels has the default threshold. Null texts
+    count as empty, and long ones are read whole. Null labels are ignored, and without any toxic label nothing is
+    rejected. Every row, repeated or not, gives one row, with its other columns unless a result has their name.
     """
-    scored = score(docs, train(docs, labels)).drop("threshold", "rejected")
-    scored = materialize(scored if columns is None else scored.select("doc_id", "lang", *columns, "score"), "toxicity")
-    language = unused_name(scored, "language")
-    thresholds = language_thresholds(scored, labels).select(F.struct("lang").alias(language), "threshold")
+    unseen = docs.where(in_calibration_fold()).select("doc_id", "lang", "text")
+    unseen = lookup(unseen, materialize(known_labels(unseen, labels, "toxic"), "toxicity-labels"), "doc_id")
+    rehearsal = score(unseen, train(docs, labels.where(~in_calibration_fold())))
+    language = unused_name(docs, "language")
+    thresholds = language_thresholds(rehearsal).select(F.struct("lang").alias(language), "threshold")
+
+    scored = score(docs, train(docs, labels)).drop("threshold").withColumn(language, F.struct("lang"))
     return (
-        lookup(scored.withColumn(language, F.struct("lang")), materialize(thresholds, "thresholds"), language, "left")
+        lookup(scored, materialize(thresholds, "toxicity-thresholds"), language, "left")
         .drop(language)
         .withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
         .withColumn("rejected", F.col("score") >= F.col("threshold"))
