@@ -42,7 +42,7 @@ def annotate(rows: DataFrame, schema: str, compute: Callable[..., Sequence], *in
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch):
                 columns = zip(compute(*part.flatten()), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -58,7 +58,8 @@ def each_row(function: Callable[..., tuple]) -> Callable[..., Sequence]:
     return lambda *arrays: list(zip(*map(function, *(array.to_pylist() for array in arrays))))
 
 
-def _slices(batch: pa.StructArray) -> Iterator[pa.StructArray]:
+def slices(batch: pa.StructArray) -> Iterator[pa.StructArray]:
+    """Consecutive parts of a batch, each with a bounded number of bytes in its first field."""
     sizes = pc.binary_length(batch.field(0)).to_numpy()
     slice_of_row = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist()

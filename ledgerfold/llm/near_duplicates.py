@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import annotate, each_row, whole_text
 from ledgerfold.llm.minhash import Similarity
+from ledgerfold.llm.private_shingles import unable_to_link
 from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.graph import connected_components
 from ledgerfold.scratch import materialize
@@ -141,10 +142,10 @@ def _remaining_links(grouped: DataFrame, texts: DataFrame, similarity: Similarit
 
     # From two blocks on, the meetings of a cell grow faster than the cell, so it is thinned first.
     crowded = F.col("minor_blocks") > 1
-    if not cells.where(crowded).isEmpty():
-        crowd = texts.join(cells.where(crowded).select("doc_id", "group").distinct(), "doc_id")
-        thinned = lookup(cells.where(crowded), _able_to_link(crowd, similarity), "doc_id", "left_semi")
-        remaining = cells.where(~crowded).unionByName(thinned)
+    crowd = cells.where(crowded).groupBy("doc_id", "group").agg(F.max("weight").alias("weight"))
+    if crowd_weight := crowd.agg(F.sum("weight")).first()[0]:
+        hopeless = unable_to_link(texts.join(crowd, "doc_id"), similarity, crowd_weight * _DOCUMENT_BYTES)
+        remaining = cells.where(~crowded).unionByName(lookup(cells.where(crowded), hopeless, "doc_id", "left_anti"))
         cells = _sized(remaining.select("cell", "doc_id", "weight", "group"), block_documents)
 
     meetings = (
@@ -175,20 +176,6 @@ def _sized(cells: DataFrame, block_documents: int) -> DataFrame:
     return materialize(lookup(cells, sizes.where("minor_blocks > 0"), "cell"), "minhash-unsettled")
 
 
-def _able_to_link(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that have enough of their shingles in any other group at all to be linked with one.
-
-    This exact bound clears, in linear time, the buckets of pages that share a template but not their content.
-    """
-    sets = annotate(
-        crowd, "shingles array<long>", each_row(lambda text: (similarity.shingles(text).view(np.int64),)), F.col("text")
-    )
-    shingles = sets.selectExpr("doc_id", "group", "size(shingles) AS size", "explode(shingles) AS shingle")
-    spread = shingles.groupBy("shingle").agg(F.expr("min(group) < max(group) AS spread")).where("spread")
-    counts = lookup(shingles, spread, "shingle", "left_semi").groupBy("doc_id", "size").count()
-    return counts.where(f"100 * count >= {similarity.min_percent} * size").select("doc_id")
-
-
 def _links_in_blocks(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts of each `cell` and `block`, and link every `group` to the smallest that it reaches there."""
 
