@@ -190,4 +190,6 @@ def _links_in_blocks(blocks: DataFrame, similarity: Similarity) -> DataFrame:
         moved = sources != smallest[first]
         return pa.table({"source": sources[moved], "target": smallest[first][moved]})
 
-    return blocks.groupBy("cell", "block").applyInArrow(connect, "source long, target long")
+    # A full block weighs as much as a hundred usual ones. Ranges give tasks equal rows, where hashes would not.
+    evenly = blocks.repartitionByRange("cell", "block").groupBy("cell", "block")
+    return materialize(evenly.applyInArrow(connect, "source long, target long"), "minhash-links")
