@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.combine import lookup
-from ledgerfold.scratch import materialize
+from ledgerfold.scratch import folder_until_exit, materialize
+from ledgerfold.sources.buckets import Buckets
 
 # How many passes of a search are read separately before they are merged into one table.
 _PASSES_PER_MERGE = 8
 
+_EDGES_PER_LANE = 200_000
+
 
 def _store_pass(rows: DataFrame, unfinished: str) -> tuple[DataFrame, bool]:
     """Materialize a pass, and learn from the same job whether any row meets the SQL condition."""
@@ -65,23 +68,82 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 6) -> DataFrame:
     """Search breadth first along the directed edges (`source`, `target`) from `starts` (`node`, `origin`).
 
     Gives each reachable `node` its fewest `hops`, 0 for a start, and the smallest `origin` among the
-    starts that are this near.
+    starts that are this near. There is no limit to the hops.
+
+    The edges are bucketed by their source, so a hop moves only the nodes that were just reached. They
+    are written again, without those that cannot matter any more, each time that half of them are spent.
     """
-    links = materialize(edges.selectExpr("source AS node", "target").dropna().distinct(), "graph-links")
-    reached: list[DataFrame] = []
-    candidates, hops = starts, 0
+    links = _Links(edges.select("source", "target").dropna().distinct())
+    first = starts.groupBy("node").agg(F.lit(0).alias("hops"), F.min("origin").alias("origin"))
+    latest, depth = materialize(links.with_fan_out(first), "graph-pass"), 0
+    reached = [latest]
     while True:
-        nearest = candidates.groupBy("node").agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-        if reached:
-            nearest = nearest.join(reduce(DataFrame.union, reached), "node", "left_anti")
-        frontier, growing = _store_pass(nearest, "true")
-        reached.append(frontier)
-        if not growing:
-            return reduce(DataFrame.union, reached)
+        found = latest.where(f"hops = {depth}")
+        for hop in range(depth, depth + hops_per_pass):
+            found = links.one_hop_further(found, hop)
+        # A way through a node of an earlier pass is never the shortest to a new node, so those can go last.
+        found = found.join(reduce(DataFrame.union, reached).select("node"), "node", "left_anti")
+        depth, seen = depth + hops_per_pass, Observation()
+        frontier, spent = F.count_if(F.col("hops") == depth), F.coalesce(F.sum("fan_out"), F.lit(0))
+        latest = materialize(found.observe(seen, frontier.alias("frontier"), spent.alias("spent")), "graph-pass")
+        reached.append(latest)
+        if not seen.get["frontier"]:
+            return reduce(DataFrame.union, reached).drop("fan_out")
         if len(reached) > _PASSES_PER_MERGE:
             reached = [materialize(reduce(DataFrame.union, reached), "graph-reached")]
-        candidates, hops = lookup(links, frontier, "node").selectExpr("target AS node", "origin"), hops + 1
+        links = links.spending(seen.get["spent"], reduce(DataFrame.union, reached))
+
+
+def _lanes() -> str:
+    return f"coalesce(ceil(fan_out / {_EDGES_PER_LANE}), 0)"
+
+
+class _Links:
+    """Stored edges. Those of a hub are dealt over several lanes, so that no bucket is hot."""
+
+    def __init__(self, edges: DataFrame):
+        edges = materialize(edges, "graph-edges")
+        self._fan_outs = materialize(edges.groupBy("source").count().toDF("node", "fan_out"), "graph-fan-outs")
+        self._count, self._spent = edges.count(), 0
+        self._buckets = Buckets.sized(["node", "lane"], self._count)
+
+        laned = lookup(edges.toDF("node", "target"), self._fan_outs, "node").selectExpr(
+            "node", f"pmod(xxhash64(target), {_lanes()}) AS lane", "target"
+        )
+        laned = lookup(laned, self._fan_outs.toDF("target", "target_fan_out"), "target", "left")
+        folder = folder_until_exit(edges.sparkSession, "graph-links")
+        self._buckets.write(laned, folder)
+        self._scan = self._buckets.read(edges.sparkSession, folder, laned.schema)
+
+    def with_fan_out(self, nodes: DataFrame) -> DataFrame:
+        return nodes.join(self._fan_outs, "node", "left")
+
+    def one_hop_further(self, found: DataFrame, hop: int) -> DataFrame:
+        """Add the targets of the nodes at this hop. `found` is mentioned once, so that chained plans stay linear."""
+        # Lane -1 has no edges. It carries every node that was found so far through the join.
+        lanes = f"explode(sequence(-1L, if(hops = {hop}, {_lanes()}, 0) - 1)) AS lane"
+        joined = self._buckets.join(self._scan, found.selectExpr("*", lanes), "right")
+        return (
+            joined.where("lane < 0 OR target IS NOT NULL")
+            .selectExpr(
+                "if(lane < 0, node, target) AS node",
+                "if(lane < 0, hops, hops + 1) AS hops",
+                "origin",
+                "if(lane < 0, fan_out, target_fan_out) AS fan_out",
+            )
+            .groupBy("node")
+            .agg(F.expr("min(struct(hops, origin, fan_out)) AS nearest"))
+            .select("node", "nearest.*")
+        )
+
+    def spending(self, edges: int, reached: DataFrame) -> "_Links":
+        """Count so many more edges as followed, and shed those into reached nodes once they are the greater half."""
+        self._spent += edges
+        if 2 * self._spent < max(self._count, _EDGES_PER_LANE):
+            return self
+        targets = reached.selectExpr("node AS target")
+        return _Links(lookup(self._scan.selectExpr("node AS source", "target"), targets, "target", "left_anti"))

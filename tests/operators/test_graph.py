@@ -1,9 +1,10 @@
 """Graph searches against plain Python."""
 
 import random
+import re
 
 from ledgerfold.operators import graph
-from tests.support import bag, frame
+from tests.support import bag, executed_plans, frame, session_settings
 
 EDGES = "source bigint, target bigint"
 
@@ -38,6 +39,32 @@ def test_shortest_paths_follow_direction_and_prefer_the_smallest_origin(spark):
     assert bag(paths) == bag([*near, *((node, node - 8, 200) for node in range(10, 21))])
 
 
+def test_a_chain_of_500_hops_is_followed_to_its_end(spark):
+    edges = spark.range(500).selectExpr("id AS source", "id + 1 AS target")
+
+    paths = graph.shortest_paths(edges, frame(spark, [(0, 0)], "node bigint, origin bigint"))
+
+    assert bag(paths) == bag((node, node, 0) for node in range(501))
+
+
+def test_hubs_are_split_and_spent_edges_shed_but_no_hop_shuffles_the_edges(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_EDGES_PER_LANE", 10)
+    choose = random.Random(1)
+    edges = [(choose.randrange(400), choose.randrange(400)) for _ in range(600)] + [(0, end) for end in range(1, 60)]
+    expected, frontier = {}, {0}
+    for hops in range(400):
+        expected |= dict.fromkeys(frontier, hops)
+        frontier = {target for source, target in edges if source in frontier} - set(expected)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        paths = graph.shortest_paths(frame(spark, edges, EDGES), frame(spark, [(0, 7)], "node long, origin long"), 3)
+
+    assert bag(paths) == bag((node, hops, 7) for node, hops in expected.items())
+    hops = [before.rpartition("Join")[2] for plan in plans for before in plan.split("Bucketed: true")[:-1]]
+    assert len(hops) >= max(expected.values()) and not any("Exchange" in step for step in hops)
+    assert len({folder for plan in plans for folder in re.findall(r"graph-links-\w+", plan)}) > 1
+
+
 def test_empty_graphs_give_no_rows(spark):
     edges = frame(spark, [], EDGES)
 

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -98,3 +99,20 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query, and give the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def executed_plans(spark):
+    """Lend a list that, when the block ends, holds the final physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return (listed.apply(place) for place in reversed(range(listed.size())))
+
+    last_before = next((execution.executionId() for execution in executions()), -1)
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "999"}):
+        yield plans
+    for execution in takewhile(lambda execution: execution.executionId() > last_before, executions()):
+        plans.insert(0, execution.physicalPlanDescription().partition("== Initial Plan ==")[0])
