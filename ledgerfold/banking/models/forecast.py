@@ -8,43 +8,49 @@ from pyspark.sql import functions as F
 from ledgerfold.banking.feeds import KNOWN_TRANSACTION_TYPES
 from ledgerfold.functions import utc
 from ledgerfold.operators.combine import literal_rows, stack
+from ledgerfold.scratch import materialize
 
 
-def daily_volumes(ledger: DataFrame, start: date, days: int = 28, history_weeks: int = 16) -> DataFrame:
+def daily_volumes(ledger: DataFrame, start: date, days: int = 28, half_life_days: float = 28) -> DataFrame:
     """Forecast daily transaction counts per type from `start` on, beside the actual counts.
 
-    The model is a straight trend times a factor for each weekday, fitted to the weeks before
-    `start`. It works on daily counts, so each window below holds one row per calendar day.
+    The model is a straight trend times a factor for each weekday. It is fitted to every day from a type's first
+    row up to `start`, with weights that halve every `half_life_days` into the past. It works on daily counts,
+    so each window below holds one row per calendar day.
     """
-    first, last = -7 * history_weeks, days - 1
-    counts = (
+    counts = materialize(
         ledger.select("transaction_type", F.datediff(utc.day("transaction_date"), F.lit(start)).alias("step"))
-        .where(f"transaction_type IN {KNOWN_TRANSACTION_TYPES} AND step BETWEEN {first} AND {last}")
-        .withColumn("rows", F.lit(1))
+        .where(f"transaction_type IN {KNOWN_TRANSACTION_TYPES} AND step < {days}")
+        .groupBy("transaction_type", "step")
+        .agg(F.count("*").alias("rows")),
+        "daily-counts",
     )
-    calendar = literal_rows(ledger.sparkSession, zip(KNOWN_TRANSACTION_TYPES), "transaction_type string").selectExpr(
-        "*", f"explode(sequence({first}, {last})) AS step", "0 AS rows"
+    types = literal_rows(ledger.sparkSession, zip(KNOWN_TRANSACTION_TYPES), "transaction_type string")
+    calendar = (
+        stack([types, counts])
+        .groupBy("transaction_type")
+        .agg(F.expr("least(min(step), 0) AS first_step"))
+        .selectExpr("transaction_type", f"explode(sequence(first_step, {days - 1})) AS step", "0 AS rows")
     )
     daily = stack([counts, calendar]).groupBy("transaction_type", "step").agg(F.sum("rows").alias("actual_count"))
 
-    of_type = "OVER (PARTITION BY transaction_type)"
-    of_weekday = "OVER (PARTITION BY transaction_type, pmod(step, 7))"
-    began = f"min(if(actual_count > 0, step, NULL)) {of_type}"
+    def mean(value: str, *within: str) -> str:
+        window = f"OVER (PARTITION BY {', '.join(['transaction_type', *within])})"
+        return f"try_divide(sum(weight * {value}) {window}, sum(nvl2({value}, weight, NULL)) {window})"
+
+    past_days = "count(level) OVER (PARTITION BY transaction_type)"
+    trend = f"try_divide({mean('(level - mean_level) * offset')}, {mean('nvl2(level, offset * offset, NULL)')})"
     fitted = (
-        daily.selectExpr("*", f"if(step < 0 AND step >= {began}, actual_count, NULL) AS seen")
-        .selectExpr("*", f"coalesce(try_divide(avg(seen) {of_weekday}, avg(seen) {of_type}), 1) AS weekday_factor")
+        daily.selectExpr("*", "if(step < 0, actual_count, NULL) AS seen", f"pow(2, step / {half_life_days}) AS weight")
+        .selectExpr("*", f"coalesce(try_divide({mean('seen', 'pmod(step, 7)')}, {mean('seen')}), 1) AS weekday_factor")
         .selectExpr("*", "try_divide(seen, weekday_factor) AS level")
-        .selectExpr(
-            "*",
-            f"avg(level) {of_type} AS mean_level",
-            f"regr_avgx(level, step) {of_type} AS mean_step",
-            # A history shorter than the forecast says too little about the trend.
-            f"if(count(level) {of_type} >= {days}, regr_slope(level, step) {of_type}, 0) AS slope",
-        )
+        .selectExpr("*", f"{mean('level')} AS mean_level", f"step - {mean('nvl2(level, step, NULL)')} AS offset")
+        # A history shorter than the forecast says too little about the trend.
+        .selectExpr("*", f"coalesce(if({past_days} >= {days}, {trend}, NULL), 0) AS slope")
     )
     return fitted.where("step >= 0").selectExpr(
         "transaction_type",
         f"date_add(DATE '{start}', step) AS forecast_day",
         "actual_count",
-        "greatest(0D, (mean_level + slope * (step - mean_step)) * weekday_factor) AS forecast_count",
+        "greatest(0D, (mean_level + slope * offset) * weekday_factor) AS forecast_count",
     )

@@ -12,7 +12,6 @@ from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.operators.learning import Scorecard, as_features
 from ledgerfold.sources.tables import SnapshotTable
 
-# A transaction is learned from only once it has had this long to be reversed.
 SETTLING_TIME = timedelta(days=14)
 
 # The two continuous features are coarsened, so that any number of examples falls into few distinct cells.
@@ -59,10 +58,13 @@ def outcomes(raw: DataFrame) -> DataFrame:
     )
 
 
-def train(transactions: DataFrame, cutoff: datetime, folder: str) -> None:
-    """Learn from what was known of these `outcomes` at the cutoff. Saves the scorecard and the merchants' records."""
+def train(transactions: DataFrame, cutoff: datetime, folder: str, settling_time: timedelta = SETTLING_TIME) -> None:
+    """Learn from what was known of these `outcomes` at the cutoff. Saves the scorecard and the merchants' records.
+
+    A transaction is learned from only once it has had `settling_time` to be reversed.
+    """
     spark = transactions.sparkSession
-    past = transactions.where(F.col("op_ts") < F.lit(cutoff - SETTLING_TIME)).withColumn(
+    past = transactions.where(F.col("op_ts") < F.lit(cutoff - settling_time)).withColumn(
         "reversed", (F.col("reversed_at") < F.lit(cutoff)).eqNullSafe(True)
     )
     merchants = SnapshotTable(spark, f"{folder}/merchants").replace(
