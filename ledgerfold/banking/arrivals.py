@@ -1,12 +1,15 @@
 """Checks on how the feeds arrive: what each file brought, and the traces that lost changes leave."""
 
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.banking.feeds import Feed
-from ledgerfold.operators.timeline import Timeline, along_timelines
+from ledgerfold.operators.combine import labelled, literal_rows, stack
+from ledgerfold.operators.timeline import Running, Timeline, along_timelines
+from ledgerfold.scratch import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -27,51 +30,76 @@ def file_lineage(raw: DataFrame, late_after: timedelta = timedelta(hours=48)) ->
     )
 
 
-def silences(raw: DataFrame, longer_than: timedelta) -> DataFrame:
+def silences(feeds: Mapping[str, DataFrame], longer_than: timedelta, clock: datetime) -> DataFrame:
     """The spells in which a `feed` recorded neither a change nor a heartbeat, as when its reader was down.
 
-    A row counts at its `op_ts`, or at its `source_ts` if it has only that, as heartbeats do. No spell
-    fits into a period of the given length, so only each period's first and last instant matter. The
-    window below therefore grows with the calendar and not with the feed.
+    A spell that is still `ongoing` ends at the clock, and one of a feed that was never heard has no start.
+    A row counts at its `op_ts`, or at its `source_ts` if it has only that, as heartbeats do. Rows dated
+    after the clock prove nothing. No spell fits into a period of the given length, so only each period's
+    first and last instant matter. The window below therefore grows with the calendar and not with the feed.
     """
-    micros = longer_than // _MICROSECOND
+    micros, now = longer_than // _MICROSECOND, F.lit(clock)
+    heard = labelled("feed", {name: raw.selectExpr("nvl(op_ts, source_ts) AS heard_at") for name, raw in feeds.items()})
     periods = (
-        raw.selectExpr("feed", "coalesce(op_ts, source_ts) AS heard_at")
-        .where("heard_at IS NOT NULL")
-        .groupBy("feed", F.expr(f"unix_micros(heard_at) - pmod(unix_micros(heard_at), {micros})"))
+        heard.where(F.col("heard_at") <= now)
+        .groupBy("feed", F.expr(f"unix_micros(heard_at) - pmod(unix_micros(heard_at), {micros}) AS period"))
         .agg(F.min("heard_at").alias("silent_to"), F.max("heard_at").alias("last_heard"))
     )
+    present = literal_rows(heard.sparkSession, zip(feeds), "feed string").withColumn("silent_to", now)
     length = "unix_micros(silent_to) - unix_micros(silent_from)"
-    in_order = Window.partitionBy("feed").orderBy("silent_to")
+    in_order = Window.partitionBy("feed").orderBy("silent_to", "ongoing")
     return (
-        periods.withColumn("silent_from", F.lag("last_heard").over(in_order))
-        .where(f"{length} > {micros}")
-        .selectExpr("feed", "silent_from", "silent_to", f"({length}) div 1000000 AS silent_seconds")
+        stack([periods, present])
+        .withColumn("ongoing", F.isnull("last_heard"))
+        .withColumn("silent_from", F.lag("last_heard").over(in_order))
+        .where(f"coalesce({length} > {micros}, ongoing)")
+        .selectExpr("feed", "silent_from", "silent_to", f"({length}) div 1000000 AS silent_seconds", "ongoing")
     )
 
 
 def broken_life_cycles(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The changes that do not fit their record's life so far, which shows that an earlier one was lost.
+    """The changes that do not fit their record's life so far, which shows that an earlier one is missing.
 
-    An update or delete of a record that is not live points to a LOST_INSERT, and an insert of a live
-    one to a LOST_DELETE. The changes of one instant count as one step, taken in the order that makes
-    sense. No quality rule applies, so these are faults of the source and not of the cleaning.
+    An insert of a live record points to a LOST_DELETE, and an update or delete of one that is not live to a
+    LOST_INSERT. If the feed has a change that would fill the gap, but with a misspelt operation or without an
+    `op_ts`, the finding is UNUSABLE_DELETE or UNUSABLE_INSERT instead. No quality rule applies, so these are
+    faults of the source and not of the cleaning.
+
+    Changes are ordered by `op_ts` and then `source_ts`. Those that this cannot order are one step, taken in the
+    order that makes sense. A step that both inserts and deletes can leave the record either way, so neither it
+    nor the next step is held against the source.
     """
-    changes = raw.where(f"op_type IN ('I', 'U', 'D') AND {feed.spec.placement_rule.condition}")
+    key, usable = feed.key, "(op_type IN ('I', 'U', 'D') AND op_ts IS NOT NULL)"
+    keyed = raw.where(F.isnotnull(key)).select(key, "op_ts", "source_ts", "op_type")
 
     def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        steps = rows.groupBy(feed.key, "op_ts").agg(
-            F.expr("any(op_type = 'I') AS inserts"), F.expr("every(op_type != 'D') AS stays_live")
+        one_second = Window.partitionBy(key, "op_ts")
+        steps = (
+            rows.distinct()
+            .withColumn("source_ts", F.when(F.every(F.isnotnull("source_ts")).over(one_second), F.col("source_ts")))
+            .groupBy(key, "op_ts", "source_ts")
+            .agg(F.expr("any(op_type = 'I') AS inserts"), F.expr("any(op_type = 'D') AS deletes"))
+            .withColumn("after", F.expr("struct(op_ts, source_ts, if(inserts AND deletes, NULL, !deletes) AS live)"))
         )
+        earlier = timeline.running(steps, earlier=Running("max", "after", strict=True))
+        before = F.coalesce(F.lag("after").over(one_second.orderBy("source_ts")), "earlier")
         return (
-            timeline.neighbours(steps, previous=["op_ts", "stays_live"])
-            .where("inserts = (previous_stays_live IS TRUE)")
-            .selectExpr(
-                f"{feed.key} AS record_id",
-                "op_ts",
-                "previous_op_ts",
-                "if(inserts, 'LOST_DELETE', 'LOST_INSERT') AS finding",
-            )
+            earlier.withColumn("before", before)
+            .where("NOT (inserts AND deletes) AND inserts = if(before IS NULL, false, before.live)")
+            .selectExpr(key, "op_ts", "before.op_ts AS previous_op_ts", "if(inserts, 'D', 'I') AS missing")
+        )
+
+    def explain(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        seen = timeline.running(rows, last=Running("max", "unusable_at"), untimed=Running("max", "is_untimed"))
+        fills_gap = "untimed OR last >= coalesce(previous_op_ts, last)"
+        finding = f"concat(if({fills_gap}, 'UNUSABLE_', 'LOST_'), if(missing = 'I', 'INSERT', 'DELETE'))"
+        return seen.where("is_untimed IS NULL").selectExpr(
+            f"{key} AS record_id", "op_ts", "previous_op_ts", f"{finding} AS finding"
         )
 
-    return along_timelines(changes.select(feed.key, "op_ts", "op_type"), [feed.key], "op_ts", judge)
+    gaps = along_timelines(keyed.where(usable), [key], "op_ts", judge)
+    unusable = keyed.where(f"{usable} IS NOT TRUE").selectExpr(
+        key, "op_ts", "upper(trim(op_type)) AS missing", "op_ts AS unusable_at", "op_ts IS NULL AS is_untimed"
+    )
+    evidence = materialize(stack([gaps, unusable.where("missing IN ('I', 'D')")]), "life-cycle-gaps")
+    return along_timelines(evidence, [key, "missing"], "op_ts", explain)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.banking import schemas, silver
+from ledgerfold.banking import schemas
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS
 from ledgerfold.functions import utc
 from ledgerfold.operators import cdc, quality
@@ -63,12 +63,10 @@ def duplicate_transactions(ledger: DataFrame) -> DataFrame:
     )
 
 
-def stale_accounts(raw: DataFrame) -> DataFrame:
+def stale_accounts(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """The current accounts that are out of date because the balance rule dropped a newer change."""
     spec = ACCOUNTS.spec
-    published = silver.current(ACCOUNTS, silver.account_changes(raw), ["balance", "op_ts"]).selectExpr(
-        "account_id", "balance AS published_balance", "op_ts AS published_op_ts"
-    )
+    published = accounts.selectExpr("account_id", "balance AS published_balance", "op_ts AS published_op_ts")
     dropped = cdc.as_changes(quality.quarantined(ACCOUNTS.normalized(raw), ACCOUNTS.rules), spec)
     missed = (
         lookup(dropped, published, "account_id")
@@ -111,13 +109,15 @@ def reconcile_accounts(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def account_corrections(snapshot: DataFrame, accounts: DataFrame, taken_at: datetime) -> DataFrame:
-    """The changes, dated at the snapshot, that bring the state built from the feed into line with the source.
+    """The changes, dated at the snapshot, that would make the state built from the feed equal the source.
 
-    They have the shape of the account feed, so they can be applied like any others. That repairs lost
-    changes without loading the whole snapshot again. The drop rules still apply to them.
+    `blocked_by` names the drop rule that would refuse a change, as it does an overdraft. Such an account can only
+    be mended at the source. Without that column the others have the shape of the account feed, and applying them
+    repairs lost changes without loading the whole snapshot again.
     """
     corrections = cdc.changes_between(accounts, ACCOUNTS.tidy(snapshot), [ACCOUNTS.key])
-    return corrections.withColumns({name: F.lit(taken_at) for name in schemas.CHANGE_TIMES.names})
+    dated = corrections.withColumns({name: F.lit(taken_at) for name in schemas.CHANGE_TIMES.names})
+    return dated.withColumn("blocked_by", quality.dropped_by(ACCOUNTS.rules))
 
 
 def reconcile_ledger(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -28,9 +28,19 @@ def former_customers(raw: DataFrame, deleted_before: datetime) -> DataFrame:
 def erased(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """The raw history with these customers' changes emptied and marked `_erased`.
 
-    Every row stays, with its key, operation, times and lineage, so that loads can still be audited.
+    A change without a key counts as theirs if one of their changes has the same email and the same birth date,
+    or has that email where the keyless one has no birth date. Every row stays, with its key, operation, times
+    and lineage, so that loads can still be audited.
     """
-    marked = lookup(raw, customers.selectExpr(CUSTOMERS.key, "true AS _erased"), CUSTOMERS.key, "left")
+    key, traits = CUSTOMERS.key, ["_email", "_born"]
+    described = raw.withColumns(
+        {"_email": F.lower(F.trim("email")), "_born": F.coalesce(F.col("date_of_birth").cast("string"), F.lit(""))}
+    )
+    keyed = lookup(described.where(F.isnotnull(key)), customers.selectExpr(key, "true AS _erased"), key, "left")
+    identities = keyed.where("_erased AND contains(_email, '@')").selectExpr(
+        "_email", "explode(array(_born, '')) AS _born", "_erased"
+    )
+    keyless = lookup(described.where(F.isnull(key)), identities.distinct(), traits, "left")
     spared = F.isnull("_erased")
     emptied = {name: F.when(spared, F.col(name)) for name in raw.columns if name not in _IMPERSONAL}
-    return marked.withColumns(emptied | {"_erased": ~spared})
+    return keyed.unionByName(keyless).drop(*traits).withColumns(emptied | {"_erased": ~spared})

@@ -24,10 +24,10 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silences(spark: SparkSession, data_dir: str, longer_than: timedelta = timedelta(hours=4)) -> DataFrame:
     """List the spells in which a feed had neither a change nor a heartbeat, to find outages of its reader.
 
-    One row per spell. A feed that is merely quiet sends heartbeats, which count although they carry no record.
+    One row per spell, also for one that still lasts. A feed that is merely quiet sends heartbeats, which count.
     """
     extract = Extract(spark, data_dir)
-    return arrivals.silences(labelled("feed", {feed.name: extract.raw(feed) for feed in FEEDS}), longer_than)
+    return arrivals.silences({feed.name: extract.raw(feed) for feed in FEEDS}, longer_than, RUN_CLOCK)
 
 
 def feed_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,8 @@ def stale_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per account, with the newest change that it missed. The reports still use these old balances.
     """
-    return audits.stale_accounts(Extract(spark, data_dir).raw(ACCOUNTS))
+    books = Extract(spark, data_dir).books()
+    return audits.stale_accounts(books.raw(ACCOUNTS), books.accounts("balance", "op_ts"))
 
 
 def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def reconcile_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_snapshot_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the inserts, updates and deletes that would make the accounts agree with the source snapshot.
 
-    One row per account that disagrees, in the shape of the feed, ready to be applied.
+    One row per account that disagrees, in the shape of the feed. It can be applied unless a rule has it `blocked_by`.
     """
     extract = Extract(spark, data_dir)
     accounts = extract.books().before("op_ts", SNAPSHOT_TIME).accounts(*schemas.ACCOUNT.names)

@@ -10,7 +10,8 @@ WITH account_cdc AS (
         upper(trim(status, ' ')) AS status)
     FROM source_accounts
 )
-SELECT *, TIMESTAMP '2024-02-01' AS op_ts, TIMESTAMP '2024-02-01' AS source_ts
+SELECT *, TIMESTAMP '2024-02-01' AS op_ts, TIMESTAMP '2024-02-01' AS source_ts,
+       if(balance >= 0, NULL, 'valid_balance') AS blocked_by
 FROM (
     SELECT *, if(account_id IN (SELECT account_id FROM built), 'U', 'I') AS op_type FROM (FROM source EXCEPT FROM built)
     UNION ALL

@@ -3,22 +3,56 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerfold.banking import arrivals, audits, schemas, screening
 from ledgerfold.banking.feeds import ACCOUNTS, TRANSACTIONS
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.functions.utc import instant
-from ledgerfold.operators.combine import labelled
+from ledgerfold.plans import checks
+from ledgerfold.plans.extract import SNAPSHOT_TIME, Extract
 from tests.banking.changes import account, books, customer, transaction
 from tests.support import bag, frame
 
 
-def test_a_heartbeat_ends_a_silence(spark):
-    changes = [account(1, 1, at=f"2024-01-01T{time}") for time in ("00:30", "01:30", "05:00")]
+def test_a_heartbeat_ends_a_silence_and_a_dead_feed_is_silent_up_to_the_clock(spark):
+    changes = [account(1, 1, at=f"2024-01-01T{time}") for time in ("00:30", "01:30", "05:00", "23:00")]
     heartbeat = {"op_type": "H", "source_ts": instant("2024-01-01T04:15")}
-    raw = labelled("feed", {"accounts": frame(spark, [*changes, heartbeat, {}], ACCOUNTS.raw_schema)})
+    rows = {"alive": [*changes, heartbeat, {}], "dead": [changes[0], changes[-1]], "empty": []}
+    feeds = {name: frame(spark, held, ACCOUNTS.raw_schema) for name, held in rows.items()}
+
+    assert bag(arrivals.silences(feeds, timedelta(hours=1), instant("2024-01-01T06:00"))) == bag(
+        [
+            ("alive", datetime(2024, 1, 1, 1, 30), datetime(2024, 1, 1, 4, 15), 9900, False),
+            ("dead", datetime(2024, 1, 1, 0, 30), datetime(2024, 1, 1, 6), 19800, True),
+            ("empty", None, datetime(2024, 1, 1, 6), None, True),
+        ]
+    )
+
+
+def test_changes_of_one_second_are_ordered_by_the_finer_time(spark, either_timeline):
+    def life(key, delete_at, insert_at):
+        fine = {"D": delete_at, "I": insert_at}
+        times = {op: time and instant(f"2024-01-02T00:00:00.{time}") for op, time in fine.items()}
+        tied = [account(key, 1, op=op, at="2024-01-02", source_ts=time) for op, time in times.items()]
+        return [account(key, 1), *tied, account(key, 1, op="U", at="2024-01-03")]
+
+    changes = [*life(1, "100", "200"), *life(2, "200", "100"), *life(3, "100", None), *life(4, "100", "100")]
+
+    found = arrivals.broken_life_cycles(ACCOUNTS, frame(spark, changes, ACCOUNTS.raw_schema))
+
+    assert bag(found.select("record_id", "finding")) == bag([(2, "LOST_DELETE"), (2, "LOST_INSERT")])
 
-    assert bag(arrivals.silences(raw, timedelta(hours=1))) == bag(
-        [("accounts", datetime(2024, 1, 1, 1, 30), datetime(2024, 1, 1, 4, 15), 9900)]
+
+def test_an_insert_that_came_misspelt_or_untimed_is_unusable_and_not_lost(spark, either_timeline):
+    changes = [account(key, 1, op="U", at="2024-01-02") for key in (1, 2, 3)]
+    changes += [account(1, 1, op="i"), account(2, 1, op_ts=None), account(3, 1, op="i", at="2024-01-03")]
+    changes += [account(4, 1, op=op, at=f"2024-01-0{day}") for day, op in enumerate("IdII", 1)]
+
+    found = arrivals.broken_life_cycles(ACCOUNTS, frame(spark, changes, ACCOUNTS.raw_schema))
+
+    assert bag(found.select("record_id", "finding")) == bag(
+        [(1, "UNUSABLE_INSERT"), (2, "UNUSABLE_INSERT"), (3, "LOST_INSERT"), (4, "UNUSABLE_DELETE"), (4, "LOST_DELETE")]
     )
 
 
@@ -39,12 +73,25 @@ def test_applying_the_corrections_makes_the_accounts_agree_with_the_snapshot(spa
     snapshot = frame(spark, [account(1, 1, status=" active"), account(2, 9, "5"), account(4, 1)], schemas.ACCOUNT)
 
     corrections = audits.account_corrections(snapshot, table.read(), instant("2024-02-01"))
-    flows.apply_once(corrections, "corrections")
+    flows.apply_once(corrections.drop("blocked_by"), "corrections")
 
     assert bag(corrections.select("account_id", "op_type")) == bag([(2, "U"), (3, "D"), (4, "I")])
     assert audits.reconcile_accounts(snapshot, table.read()).count() == 0
 
 
+def test_exactly_the_blocked_accounts_still_disagree_after_the_other_corrections(spark, settings, data_root):
+    extract, run = Extract(spark, str(data_root / "sf0.1")), BankingRun(spark, settings)
+    run.flows[ACCOUNTS].apply_once(extract.raw(ACCOUNTS).where(F.col("op_ts") < F.lit(SNAPSHOT_TIME)), "feed")
+    corrections = checks.account_snapshot_corrections(spark, extract.folder)
+
+    run.flows[ACCOUNTS].apply_once(corrections.where("blocked_by IS NULL").drop("blocked_by"), "corrections")
+
+    blocked = corrections.where("blocked_by = 'valid_balance' AND (balance >= 0) IS NOT TRUE")
+    left = audits.reconcile_accounts(extract.snapshot(ACCOUNTS), run.tables.silver(ACCOUNTS).read())
+    assert bag(left.select("account_id")) == bag(blocked.select("account_id"))
+    assert 0 < blocked.count() < corrections.count()
+
+
 def test_each_orphan_gets_the_first_broken_link_as_its_reason(spark):
     customers = [customer(1), customer(2), customer(2, "D", "2024-02-01"), customer(3, "D")]
     accounts = [account(1, 1), account(2, 2), account(3, 3), account(4, None), account(5, 1, op="D")]

@@ -125,3 +125,20 @@ def test_erasure_empties_every_personal_column_of_those_who_stayed_away(spark):
     assert bag(erased.where("_erased").select("customer_id", "op_type", "email", "last_name", "middle_name")) == bag(
         (1, op, None, None, None) for op in "ID"
     )
+
+
+def test_erasure_finds_the_keyless_changes_of_an_erased_customer(spark):
+    keyless = [
+        customer(None, email=" C1@bank.example", last_name="same"),
+        customer(None, email="c1@bank.example", date_of_birth=None, last_name="undated"),
+        customer(None, email="c1@bank.example", date_of_birth=date(2001, 1, 1), last_name="child"),
+        customer(None, email="c2@bank.example", last_name="twin"),
+    ]
+    partner = customer(2, email="c1@bank.example", last_name="partner")
+    raw = frame(spark, [customer(1), customer(1, "D", "2024-02-01"), partner, *keyless], CUSTOMERS.raw_schema)
+
+    erased = privacy.erased(raw, privacy.former_customers(raw, deleted_before=instant("2024-03-01")))
+
+    assert bag(erased.select("last_name", "_erased")) == bag(
+        [*[(None, True)] * 4, ("child", False), ("twin", False), ("partner", False)]
+    )
