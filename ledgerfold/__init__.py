@@ -1,3 +1,3 @@
 """Change-data-capture jobs for Apache Spark, and a retail bank's warehouse built from them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

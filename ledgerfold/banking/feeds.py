@@ -24,7 +24,11 @@ _NOT_A_DELETE = "op_type != 'D'"
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """One entity's change feed. `name` is its source table and landing folder."""
+    """One entity's change feed. `name` is its source table and landing folder.
+
+    The fields that the source adds later become strings, unless the feed `infers_types`.
+    The `raw_only` columns do not pass on to the cleaned table.
+    """
 
     name: str
     entity: str
@@ -32,6 +36,8 @@ class Feed:
     operations: tuple[str, ...]
     tidy: Callable[[DataFrame], DataFrame]
     rules: Sequence[Rule]
+    infers_types: bool = False
+    raw_only: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -48,6 +54,11 @@ class Feed:
         """The declared columns of the raw history."""
         return schemas.joined(self.change_schema, schemas.RESCUE, schemas.LINEAGE).toNullable()
 
+    @property
+    def cleaned_schema(self) -> StructType:
+        """The declared columns of the cleaned table."""
+        return StructType([column for column in self.raw_schema if column.name not in self.raw_only])
+
     @property
     def spec(self) -> ChangeSpec:
         """How the changes are ordered and applied."""
@@ -72,7 +83,7 @@ class Feed:
 
     def normalized(self, raw: DataFrame) -> DataFrame:
         """The raw changes with a known operation, with tidy text. These are the rows that the rules see."""
-        return self.tidy(raw.where(f"op_type IN {self.operations}"))
+        return self.tidy(raw.where(f"op_type IN {self.operations}").drop(*self.raw_only))
 
     def cleaned(self, raw: DataFrame, key_only_deletes: bool = False) -> DataFrame:
         """The normalized changes that pass the drop rules. Nothing is counted and nothing fails."""
@@ -95,7 +106,7 @@ def _tidy(changes: DataFrame, *, trimmed: Sequence[str], codes: Sequence[str] =
 
 def _tidy_customers(changes: DataFrame) -> DataFrame:
     contact = {"email": F.lower(F.trim("email")), "phone": text.digits("phone", filler=" ")}
-    return _tidy(changes.drop("_rescued_data"), trimmed=["first_name", "last_name"], **contact)
+    return _tidy(changes, trimmed=["first_name", "last_name"], **contact)
 
 
 def _tidy_accounts(changes: DataFrame) -> DataFrame:
@@ -117,6 +128,8 @@ CUSTOMERS = Feed(
         Rule("valid_email", "contains(email, '@')", Action.DROP),
         Rule("valid_timestamp", "op_ts IS NOT NULL", Action.FAIL),
     ),
+    infers_types=True,
+    raw_only=("_rescued_data",),
 )
 ACCOUNTS = Feed(
     name="accounts",

@@ -1,22 +1,23 @@
 """The flows that take one feed from its landing folder through the bronze tables to its silver table."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, VariantType
+from pyspark.sql.types import VariantType
 
 from ledgerfold.banking import schemas, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from ledgerfold.banking.warehouse import StoredTable, Warehouse
 from ledgerfold.folders import Folder
 from ledgerfold.functions import utc
-from ledgerfold.operators import cdc, quality
+from ledgerfold.functions.sql import identifier
+from ledgerfold.operators import cdc, quality, records
+from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.quality import Rule
-from ledgerfold.sources.landing import stream_lines
+from ledgerfold.sources.landing import FILE_NAME, stream_lines
 from ledgerfold.streaming import writers
-from ledgerfold.streaming.flows import AfterWrite, BatchWriter, Flow, Runner, with_all_columns
+from ledgerfold.streaming.flows import AfterWrite, Flow, Runner
 
 # Customers keep every version, and accounts only their current state. Transactions are appended, not merged.
 _MERGES = {CUSTOMERS: writers.merge_history, ACCOUNTS: writers.merge_current}
@@ -29,8 +30,8 @@ class FeedFlows:
         self.feed = feed
         self._tables = tables
         self._settings = settings = tables.settings
-        self._runner = Runner(settings.checkpoints, settings.interval, after_write)
-        self._batch_limit = {"maxBytesPerTrigger": settings.max_bytes_per_batch} if settings.max_bytes_per_batch else {}
+        # Ingest cuts a backlog into batches of the configured size, and the later flows keep to those.
+        self.runner = Runner(settings.checkpoints, settings.interval, after_write, bool(settings.max_bytes_per_batch))
         self._cleaning_rules = feed.cleaning_rules(settings.key_only_deletes)
 
     @property
@@ -44,39 +45,41 @@ class FeedFlows:
         if not landing or not Folder(table.spark, landing).exists():
             raise FileNotFoundError(f"The sources setting names no existing folder for {self.feed.name}: {landing}")
         table.declare(self.feed.raw_schema)
+        new_fields = "typed" if self.feed.infers_types else "strings"
+        reserved = [*schemas.STORED_SILVER[f"{self.feed.entity}_silver"].names, "rule_name"]
 
         def write(lines: DataFrame, label: str) -> None:
-            writers.append_json(table, lines, label, {"_load_timestamp": F.lit(self._settings.now())})
+            stamps = {"_load_timestamp": F.lit(self._settings.now())}
+            writers.append_json(table, lines, label, stamps, new_fields, reserved)
 
-        return self._runner.start(stream_lines(table.spark, landing, **self._batch_limit), table, write)
-
-    def raw_stream(self) -> DataFrame:
-        """Follow the raw history's declared columns, and with `carry_new_fields` also those it has gained."""
-        table, declared = self._tables.raw(self.feed), self.feed.raw_schema.names
-        gained = [column for column in table.schema if column.name not in declared]
-        carried = map(_comparable, gained) if self._settings.carry_new_fields else ()
-        return table.stream(**self._batch_limit).select(*declared, *carried)
+        most_bytes = self._settings.max_bytes_per_batch
+        limit = {"maxBytesPerTrigger": most_bytes} if most_bytes else {}
+        return self.runner.start(stream_lines(table.spark, landing, **limit), table, write)
 
     def clean(self, raw: DataFrame | None = None) -> Flow:
         """Start the flow into the cleaned table, from the raw history or from another raw stream."""
-        table = self._tables.cleaned(self.feed)
-        write = partial(writers.append_checked, table, rules=self._enforced(self._cleaning_rules))
-        if raw is None:
-            write = self._following(self._tables.raw(self.feed), write)
-            raw = self.raw_stream()
-        changes = self.feed.normalized(raw)
-        table.declare(changes.schema)
-        return self._runner.start(changes, table, write)
+        table, history = self._tables.cleaned(self.feed), self._tables.raw(self.feed)
+        table.declare(self.feed.cleaned_schema)
+
+        def write(batch: DataFrame, label: str) -> None:
+            changes = self.feed.normalized(self._accepted(self.carried(batch)))
+            writers.append_checked(table, changes, label, self._enforced(self._cleaning_rules))
+
+        return self.runner.follow(history, table, write) if raw is None else self.runner.start(raw, table, write)
 
     def apply(self) -> Flow:
         """Start the flow from the cleaned table into the silver table."""
-        cleaned = self._tables.cleaned(self.feed)
-        write = self._following(cleaned, self._write_silver)
-        return self._runner.start(cleaned.stream(**self._batch_limit), self._silver_table(), write)
+        return self.runner.follow(self._tables.cleaned(self.feed), self.silver_table(), self._write_silver)
+
+    def apply_released(self) -> None:
+        """Apply the changes that were released from quarantine and are not in the silver table yet."""
+        released = self._tables[f"{self.feed.entity}_released"]
+        for label in released.labels():
+            self._write_silver(released.read(label).drop(schemas.ENTRY), label)
 
     def apply_directly(self, raw: DataFrame) -> Flow:
         """Start a flow that cleans a raw stream on its way into the silver table, without storing it in between."""
-        return self._runner.start(raw, self._silver_table(), self.apply_once, name="direct")
+        return self.runner.start(raw, self.silver_table(), self.apply_once, name="direct")
 
     def apply_once(self, raw: DataFrame, label: str) -> None:
         """Clean a fixed set of changes, such as a snapshot or a backfill, and apply it once per label.
@@ -85,31 +88,42 @@ class FeedFlows:
         """
         self._write_silver(self.feed.normalized(raw), label, outstanding=self._cleaning_rules)
 
-    def _silver_table(self) -> StoredTable:
+    def carried(self, raw: DataFrame) -> DataFrame:
+        """The declared columns of raw changes, and with `carry_new_fields` also those that the feed has gained.
+
+        These break the last ties between changes: by name, and nested ones, as JSON text, after all others.
+        """
+        declared = self.feed.raw_schema.names
+        gained = [column for column in raw.schema if column.name not in declared and self._settings.carry_new_fields]
+        ranked = sorted((isinstance(c.dataType, VariantType), records.json_name(c), identifier(c.name)) for c in gained)
+        values = (f"to_json({name}) AS {name}" if is_nested else name for is_nested, _, name in ranked)
+        return raw.selectExpr(*declared, *values)
+
+    def silver_table(self) -> StoredTable:
+        """The feed's silver table, with at least its declared columns."""
         table = self._tables.silver(self.feed)
         table.declare(schemas.STORED_SILVER[table.name])
         return table
 
     def _write_silver(self, changes: DataFrame, label: str, outstanding: Sequence[Rule] = ()) -> None:
         """Check normalized changes against the outstanding rules and those of silver, and apply what passes."""
-        feed, table, clock = self.feed, self._silver_table(), self._settings.now()
+        feed, table, clock = self.feed, self.silver_table(), self._settings.now()
         if table.holds(label):
             return
         rules = self._enforced(quality.in_sequence(outstanding, silver.rules(feed, utc.today(clock))))
-        passing = writers.checked(table, changes, label, rules) if rules else changes
+        changes = self._accepted(changes)
+        passing, count = writers.checked(table, changes, label, rules) if rules else (changes, None)
         if feed is TRANSACTIONS:
             table.append(silver.ledger(passing, clock), label)
         else:
-            _MERGES[feed](table, silver.stamped(cdc.as_changes(passing, feed.spec), clock), label, feed.spec)
+            _MERGES[feed](table, silver.stamped(cdc.as_changes(passing, feed.spec), clock), label, feed.spec, count)
 
-    def _following(self, source: StoredTable, write: BatchWriter) -> BatchWriter:
-        return with_all_columns(source, write) if self._settings.carry_new_fields else write
+    def _accepted(self, changes: DataFrame) -> DataFrame:
+        """The changes without those of the customer files that a recovery has set aside."""
+        if self.feed is not CUSTOMERS or FILE_NAME not in changes.columns:
+            return changes
+        refused = self._tables["refused_customer_files"]
+        return changes if refused.is_new else lookup(changes, refused.read().select(FILE_NAME), FILE_NAME, "left_anti")
 
     def _enforced(self, rules: list[Rule]) -> list[Rule]:
         return rules if self._settings.stop_on_failure else quality.lenient(rules)
-
-
-def _comparable(column: StructField) -> Column:
-    """A column in a form that can break ties between changes: a variant becomes JSON text."""
-    value = F.to_json(column.name) if isinstance(column.dataType, VariantType) else F.col(column.name)
-    return value.alias(column.name)

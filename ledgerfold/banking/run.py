@@ -2,21 +2,25 @@
 
 import time
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerfold.banking import gold, silver
+from ledgerfold.banking import gold, screening, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from ledgerfold.banking.flows import FeedFlows
 from ledgerfold.banking.settings import Settings
 from ledgerfold.banking.warehouse import Warehouse
 from ledgerfold.functions import utc
+from ledgerfold.operators.combine import lookup
 from ledgerfold.session import side_by_side
+from ledgerfold.sources.landing import FILE_NAME
 from ledgerfold.sources.snapshot import Source, land_tables
-from ledgerfold.streaming.flows import AfterWrite, FlowChain, SourceWidened
+from ledgerfold.sources.tables import Table
+from ledgerfold.streaming.flows import AfterWrite, FlowChain
 
 INSPECTED_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "op_type", "op_ts", "_file_name")
 
@@ -33,7 +37,8 @@ class BankingRun:
         self.spark = spark
         self.settings = settings
         self.tables = Warehouse(spark, settings)
-        self.flows = {feed: FeedFlows(feed, self.tables, after_write) for feed in FEEDS}
+        self.flows = {feed: FeedFlows(feed, self.tables, self._written) for feed in FEEDS}
+        self._after_write = after_write
 
     def update(self) -> None:
         """Take the files that have arrived through every table, then stop.
@@ -47,6 +52,23 @@ class BankingRun:
         """Bring every derived table up to date with the raw history, without looking for new files."""
         self._catch_up(ingest=False)
 
+    def recover(self) -> DataFrame:
+        """Set aside every customer file that breaks a fail rule, whole, and finish the update that it stopped.
+
+        The files' rows stay in the raw history, and later runs pass them by. Gives all files set aside so far.
+        """
+        self._require_triggered_mode()
+        self.flows[CUSTOMERS].ingest().wait()
+        log, clock = self.tables["refused_customer_files"], self.settings.now()
+        raw = self.tables.raw(CUSTOMERS).read()
+        broken = screening.files_breaking_fail_rules(CUSTOMERS, raw, utc.today(clock), self.settings.key_only_deletes)
+        if not log.is_new:
+            broken = lookup(broken, log.read().select(FILE_NAME), FILE_NAME, "left_anti")
+        log.append(broken.withColumn("refused_at", F.lit(clock)), f"recovery-{len(log.labels())}")
+        self.tables.publish([log.name])
+        self.update()
+        return log.read()
+
     def full_refresh(self) -> list[str]:
         """Rebuild the derived tables from the raw history, and name those that were reset.
 
@@ -72,12 +94,13 @@ class BankingRun:
 
     @contextmanager
     def always_on(self, feeds: Iterable[Feed] = FEEDS) -> Iterator[FlowChain]:
-        """Keep the feeds' flows running until the block ends."""
+        """Keep the feeds' flows running until the block ends. Each batch shows under its table's name at once."""
         if not self.settings.interval:
             raise ValueError("Always-on mode needs the interval setting")
         with ExitStack() as running:
             flows = []
             for feed in feeds:
+                self.tables.publish([self.flows[feed].silver_table().name])
                 for start in self.flows[feed].steps:
                     flows.append(start())
                     running.callback(flows[-1].stop)
@@ -87,11 +110,9 @@ class BankingRun:
         """Run always-on until `stop` is set or a flow fails.
 
         The reports are refreshed after each pause of `report_seconds`, if silver or the date has moved on.
-        Flows are restarted when they have new fields to carry.
         """
-        while not stop.is_set():
-            with suppress(SourceWidened), self.always_on() as flows:
-                self._report_until_stopped(flows, stop, report_seconds)
+        with self.always_on() as flows:
+            self._report_until_stopped(flows, stop, report_seconds)
 
     def refresh_reports(self) -> None:
         """Replace the active customers and the gold tables, and publish everything in the catalog.
@@ -100,7 +121,7 @@ class BankingRun:
         """
         tables, clock = self.tables, self.settings.now()
         customers = tables["active_customers"].replace(silver.active_customers(tables.silver(CUSTOMERS).read()))
-        accounts, ledger = tables.silver(ACCOUNTS).read(), tables.silver(TRANSACTIONS).read()
+        accounts, ledger = tables.declared_silver(ACCOUNTS), tables.declared_silver(TRANSACTIONS)
         analytics = silver.transaction_analytics(ledger, accounts, customers)
         analytics.createOrReplaceTempView("transaction_analytics")
 
@@ -116,7 +137,7 @@ class BankingRun:
 
     def inspection_view(self, raw: DataFrame | None = None) -> DataFrame:
         """Offer the raw customer stream, narrowed for inspection, as the view `customer_bronze_validate`."""
-        changes = self.flows[CUSTOMERS].raw_stream() if raw is None else raw
+        changes = self.tables.raw(CUSTOMERS).stream() if raw is None else raw
         changes.selectExpr(*INSPECTED_COLUMNS).createOrReplaceTempView("customer_bronze_validate")
         return self.spark.table("customer_bronze_validate")
 
@@ -128,10 +149,17 @@ class BankingRun:
                 flows.ingest().wait()
             flows.clean().wait()
             flows.apply().wait()
+            flows.apply_released()
 
         side_by_side(self.spark, advance, self.flows.values())
         self.refresh_reports()
 
+    def _written(self, table: Table, number: int) -> None:
+        if self.settings.interval:
+            self.tables.publish([table.name])
+        if self._after_write:
+            self._after_write(table, number)
+
     def _report_until_stopped(self, flows: FlowChain, stop: Event, pause: float) -> None:
         reported, due = None, time.monotonic() + pause
         while not stop.wait(_HEALTH_CHECK_SECONDS):

@@ -64,6 +64,9 @@ CHANGE_TIMES = _columns(op_ts=TIME, source_ts=TIME)
 RESCUE = _columns(_rescued_data=TEXT)
 LINEAGE = _columns(_file_name=TEXT, _load_timestamp=TIME)
 
+# The column that tells the rows of a quarantine apart, even if they are repeats.
+ENTRY = "_entry"
+
 # What silver adds.
 _VALIDITY = _columns(valid_from=TIME, valid_to=TIME)
 _ACTIVE = _columns(is_active=BooleanType())

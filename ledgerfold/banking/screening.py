@@ -52,6 +52,12 @@ def offending_values(feed: Feed, quarantine: DataFrame) -> DataFrame:
     )
 
 
+def files_breaking_fail_rules(feed: Feed, raw: DataFrame, today: date, key_only_deletes: bool = False) -> DataFrame:
+    """Each `_file_name` that would stop a run by itself, with its `broken_rules`."""
+    verdicts = quality.verdicts(feed.normalized(raw), business_rules(feed, today, key_only_deletes), by="_file_name")
+    return verdicts.where("NOT accepted").select("_file_name", "broken_rules")
+
+
 def admit_deliveries(raw: DataFrame, today: date, target: AppendTable, log: AppendTable, label: str) -> None:
     """Append the customer files that break no fail rule, each whole, and log the verdict on every file."""
     drops_first = sorted([*CUSTOMERS.rules, *birth_date_rules(today)], key=lambda rule: rule.action is Action.FAIL)

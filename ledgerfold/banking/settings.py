@@ -22,7 +22,8 @@ class Settings:
     interval: how often flows look for new rows in always-on mode, such as "30 seconds". A file passes
         three flows, so it reaches silver within about three intervals.
     max_bytes_per_batch: splits a large backlog into batches of about this many bytes that each keep their progress.
-    optimize_writes: spend a shuffle on each write to get fewer, larger files. The ledger always does.
+    optimize_writes: spend a shuffle on each write to get fewer, larger files. The three silver tables always do.
+    rows_per_file: the most rows that compaction puts into one file.
     carry_new_fields: pass the columns that a raw table gains on to the cleaned and silver tables.
     key_only_deletes: exempt deletes from the drop rules, for a source whose deletes carry only the key.
     stop_on_failure: whether a broken fail rule stops the run. If not, it is only counted.
@@ -36,7 +37,8 @@ class Settings:
     interval: str | None = None
     max_bytes_per_batch: int | None = None
     optimize_writes: bool = False
-    carry_new_fields: bool = False
+    rows_per_file: int = 1_000_000
+    carry_new_fields: bool = True
     key_only_deletes: bool = False
     stop_on_failure: bool = True
 
@@ -46,6 +48,8 @@ class Settings:
         limit = self.max_bytes_per_batch
         if limit is not None and not (isinstance(limit, int) and limit > 0):
             raise ValueError("max_bytes_per_batch must be a positive whole number")
+        if not (isinstance(self.rows_per_file, int) and self.rows_per_file > 0):
+            raise ValueError("rows_per_file must be a positive whole number")
         if unknown := sorted(set(self.sources) - {feed.name for feed in FEEDS}):
             raise ValueError(f"sources names unknown feeds: {', '.join(unknown)}")
 

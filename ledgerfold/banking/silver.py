@@ -9,10 +9,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType, VariantType
 
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed, birth_date_rules
 from ledgerfold.functions import utc
-from ledgerfold.operators import cdc, quality
+from ledgerfold.functions.sql import identifier, string
+from ledgerfold.operators import cdc, quality, records
 from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.quality import Rule
 
@@ -77,6 +79,18 @@ def final_transactions(raw: DataFrame) -> DataFrame:
     return cdc.current_state(cdc.as_changes(usable, TRANSACTIONS.spec), TRANSACTIONS.spec)
 
 
+def added_values(feed: Feed, rows: DataFrame, raw_schema: StructType) -> DataFrame:
+    """One row per silver row and field that the source added: `text_value`, or `json_value` if it is not plain."""
+    cells = []
+    for column in (column for column in raw_schema if column.name not in feed.raw_schema.names):
+        text, is_json = f"string({identifier(column.name)})", isinstance(column.dataType, DoubleType | VariantType)
+        cells.append(f"array({string(records.json_name(column))}, {f'NULL, {text}' if is_json else f'{text}, NULL'})")
+    listed = f"explode(CAST(array({', '.join(cells)}) AS array<array<string>>)) AS cell"
+    return rows.selectExpr(f"{feed.key} AS record_id", "op_ts", listed).selectExpr(
+        "record_id", "op_ts", "cell[0] AS column_name", "cell[1] AS text_value", "cell[2] AS json_value"
+    )
+
+
 def transaction_analytics(entries: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each ledger row with its current account and that account's active owner; the others vanish.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerfold.banking.books import Books
 from ledgerfold.banking.feeds import FEEDS, Feed
 from ledgerfold.banking.settings import Settings
-from ledgerfold.operators.combine import labelled
+from ledgerfold.operators.combine import labelled, literal_rows
 from ledgerfold.session import side_by_side
 from ledgerfold.sources.catalog import Namespace
 from ledgerfold.sources.keyed import KeyedTable
@@ -26,6 +26,7 @@ class Dataset(NamedTuple):
     key: str | None = None
     partition_by: tuple[str, ...] = ()
     protected: bool = False
+    versioned: bool = False
 
 
 # Every table comes after the tables it is derived from.
@@ -36,7 +37,7 @@ DATASETS = {
     "customer_bronze_clean": Dataset(AppendTable, "bronze_clean", "Normalized customer changes that have an email"),
     "account_bronze_clean": Dataset(AppendTable, "bronze_clean", "Normalized account changes with a valid balance"),
     "transaction_bronze_clean": Dataset(AppendTable, "bronze_clean", "Normalized transaction changes with an amount"),
-    "customer_silver": Dataset(KeyedTable, "silver", "Every version of every customer", key="customer_id"),
+    "customer_silver": Dataset(KeyedTable, "silver", "Every version of every customer", "customer_id", versioned=True),
     "account_silver": Dataset(KeyedTable, "silver", "The current state of every account", key="account_id"),
     "transaction_silver": Dataset(AppendTable, "silver", "The insert-only ledger", partition_by=("year", "month")),
     "active_customers": Dataset(SnapshotTable, "silver", "The live version of every customer", protected=True),
@@ -45,6 +46,20 @@ DATASETS = {
     "customer_behavior_gold": Dataset(SnapshotTable, "gold", "Balances, activity and activity class per customer"),
 }
 DERIVED = [name for name, dataset in DATASETS.items() if dataset.quality != "bronze"]
+APPENDED = [name for name, dataset in DATASETS.items() if dataset.kind is AppendTable]
+
+# Tables that only exist once a recovery, a replay or the day-end job has needed them.
+SIDE_DATASETS = {
+    "refused_customer_files": Dataset(AppendTable, "bronze", "Customer files set aside, with the rules they break"),
+    **{f"{feed.entity}_quarantine": Dataset(AppendTable, "bronze", "Changes that a rule dropped") for feed in FEEDS},
+    **{f"{feed.entity}_released": Dataset(AppendTable, "bronze_clean", "Dropped changes let in") for feed in FEEDS},
+    "update_customer_summary": Dataset(AppendTable, "gold", "The customer summary with each customer's details"),
+    "update_transaction_summary": Dataset(AppendTable, "gold", "The daily summary with the transactions behind it"),
+    "orphan_transactions": Dataset(SnapshotTable, "audit", "Ledger rows that the reports lose, and why"),
+    "duplicate_transactions": Dataset(SnapshotTable, "audit", "Transactions that were inserted more than once"),
+    "stale_accounts": Dataset(SnapshotTable, "audit", "Accounts with a newer change that the balance rule dropped"),
+    "dormant_accounts": Dataset(SnapshotTable, "audit", "Active accounts without a transaction for 90 days"),
+}
 
 # A table's control total sums the first of these columns that it has.
 _MONEY_COLUMNS = ("balance", "amount", "total_amount", "total_transaction_amount", "total_balance")
@@ -57,6 +72,7 @@ class Warehouse:
         self.spark = spark
         self.settings = settings
         self._opened: dict[str, StoredTable] = {}
+        self._catalog: Namespace | None = None
 
     def __getitem__(self, name: str) -> StoredTable:
         return self._opened.get(name) or self._opened.setdefault(name, self._open(name))
@@ -73,6 +89,10 @@ class Warehouse:
         """The table that a feed's changes are applied to."""
         return self[f"{feed.entity}_silver"]
 
+    def declared_silver(self, feed: Feed) -> DataFrame:
+        """A silver table's records without the fields that the source has added, whose names could clash in joins."""
+        return self.silver(feed).read().selectExpr(*feed.record.names, "op_ts")
+
     def reset_derived(self) -> list[str]:
         """Empty the derived tables that allow it, and name them.
 
@@ -95,9 +115,27 @@ class Warehouse:
 
         return Books(declared_columns, self.settings.now(), self.settings.key_only_deletes)
 
-    def publish(self) -> None:
-        """Register every table in the configured namespace, creating that if it is missing."""
-        side_by_side(self.spark, self._namespace().publish, [self[name] for name in DATASETS])
+    def publish(self, names: Iterable[str] = DATASETS) -> None:
+        """Register tables in the configured namespace, creating that if it is missing."""
+        side_by_side(self.spark, self._namespace().publish, [self[name] for name in names])
+
+    def published(self, name: str) -> DataFrame:
+        """A table as any reader finds it under its name."""
+        return self.spark.table(self._namespace().qualified(name))
+
+    def compact(self) -> DataFrame:
+        """Compact the appended tables. Gives each `dataset`'s `files_before`, `files_after` and `compacted_rows`."""
+
+        def compact(name: str) -> tuple:
+            files_before = len(self[name].read().inputFiles())
+            self[name].compact(self.settings.rows_per_file)
+            after = self[name].read()
+            return name, files_before, len(after.inputFiles()), after.count()
+
+        figures = side_by_side(self.spark, compact, APPENDED)
+        self.publish(APPENDED)
+        shape = "dataset string, files_before bigint, files_after bigint, compacted_rows bigint"
+        return literal_rows(self.spark, figures, shape)
 
     def inventory(self) -> DataFrame:
         """What the catalog says about each published table, and how many rows its name gives."""
@@ -124,16 +162,20 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders that no table reads any more."""
-        return [folder for name in DATASETS for folder in self[name].superseded()]
+        return [folder for name in DATASETS | SIDE_DATASETS for folder in self[name].superseded()]
 
     def _namespace(self) -> Namespace:
-        return Namespace(self.spark, self.settings.namespace, f"{self.settings.storage}/namespace")
+        if self._catalog is None:
+            self._catalog = Namespace(self.spark, self.settings.namespace, f"{self.settings.storage}/namespace")
+        return self._catalog
 
     def _open(self, name: str) -> StoredTable:
-        dataset = DATASETS[name]
-        properties = {"quality": dataset.quality, OPTIMIZE_WRITES: str(self.settings.optimize_writes).lower()}
+        dataset = (DATASETS | SIDE_DATASETS)[name]
+        sized_writes = self.settings.optimize_writes or dataset.kind is KeyedTable
+        properties = {"quality": dataset.quality, OPTIMIZE_WRITES: str(sized_writes).lower()}
         if dataset.protected:
             properties[RESET_ALLOWED] = "false"
-        arrangement = {"keys": [dataset.key]} if dataset.key else {"partition_by": dataset.partition_by}
+        keyed = {"keys": [dataset.key], "unique": not dataset.versioned}
+        arrangement = keyed if dataset.key else {"partition_by": dataset.partition_by}
         path = f"{self.settings.storage}/{name}"
         return dataset.kind(self.spark, path, comment=dataset.comment, properties=properties, **arrangement)

@@ -11,6 +11,7 @@ from threading import Event
 
 from pyspark.sql import functions as F
 
+from ledgerfold.banking import day_end, quarantine
 from ledgerfold.banking.feeds import ACCOUNTS, FEEDS
 from ledgerfold.banking.monitors import MONITORS, EnrichedTransactions
 from ledgerfold.banking.run import BankingRun
@@ -47,6 +48,24 @@ def _full_refresh(arguments: argparse.Namespace) -> None:
     print("Reset and rebuilt:", ", ".join(sorted(_run(arguments).full_refresh())))
 
 
+def _recover(arguments: argparse.Namespace) -> None:
+    _run(arguments).recover().orderBy(F.desc("refused_at"), "_file_name").show(_LISTED_ROWS, truncate=False)
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    changed = quarantine.replay(_run(arguments), arguments.key_only_deletes or arguments.settings.key_only_deletes)
+    changed.groupBy("report", "change_kind").count().orderBy("report", "change_kind").show(truncate=False)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    _run(arguments).tables.compact().show(truncate=False)
+
+
+def _day_end(arguments: argparse.Namespace) -> None:
+    tables = _run(arguments).tables
+    tables.control_totals(day_end.close_day(tables)).drop("money_total").show(truncate=False)
+
+
 def _seed(arguments: argparse.Namespace) -> None:
     if arguments.export:
         source = ExportedSource(arguments.export)
@@ -61,7 +80,9 @@ def _monitor(arguments: argparse.Namespace) -> None:
     monitor = MONITORS[arguments.name](run.spark, run.settings)
     if isinstance(monitor, EnrichedTransactions):
         monitor.refresh_context(run.tables.silver(ACCOUNTS).read(), run.tables["customer_summary_gold"].read())
-    monitor.start(run.flows[monitor.feed].raw_stream()).wait()
+    monitor.follow(run.tables.raw(monitor.feed)).wait()
+    if arguments.compact:
+        monitor.compact()
     monitor.read().show()
 
 
@@ -119,6 +140,10 @@ def _parser() -> argparse.ArgumentParser:
     update = command("update", _update, "take the files that have arrived through every table, then stop")
     serve = command("serve", _serve, "keep the flows running and the reports fresh until interrupted")
     refresh = command("full-refresh", _full_refresh, "rebuild every derived table from the raw history")
+    recover = command("recover", _recover, "set aside the customer files that break a fail rule, and finish the update")
+    replay = command("replay", _replay, "repair dropped changes, and apply those that pass the rules now")
+    compact = command("compact", _compact, "rewrite the appended tables into few files")
+    close = command("day-end", _day_end, "run the append flows and the audits on the stored tables")
     seed = command("seed", _seed, "land a snapshot of the source database as inserts")
     monitor = command("monitor", _monitor, "bring a monitor's table up to date with the raw history")
     tables = command("tables", _tables, "publish the tables in the catalog and list them")
@@ -128,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "run a ready-made job on an extract")
 
     settings = _file_argument(Settings.from_file)
-    for on_warehouse in (update, serve, refresh, seed, monitor, tables, quality, superseded):
+    writing = (update, serve, refresh, recover, replay, compact, close, seed, monitor)
+    for on_warehouse in (*writing, tables, quality, superseded):
         on_warehouse.add_argument("--settings", required=True, type=settings, help="a JSON file of run settings")
 
     serve.add_argument("--report-seconds", type=float, default=900, help="pause between report refreshes")
@@ -140,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     properties = _file_argument(lambda path: json.loads(path.read_text(encoding="utf-8")))
     seed.add_argument("--jdbc-properties", type=properties, default={}, help="a JSON file of connection properties")
 
+    replay.add_argument("--key-only-deletes", action="store_true", help="also admit deletes that carry only a key")
+
     monitor.add_argument("name", choices=MONITORS)
+    monitor.add_argument("--compact", action="store_true", help="afterwards, compact the tables that it appends to")
 
     job.add_argument("name", choices=JOBS, metavar="name", help="one of those that `jobs` lists")
     job.add_argument("--data", required=True, help="the folder of the extract")

@@ -74,6 +74,11 @@ def survives(rules: Sequence[Rule]) -> str:
     return " AND ".join(conditions) or "true"
 
 
+def breaks_no_fail_rule(rules: Sequence[Rule]) -> str:
+    """SQL for the rows that would not stop an update."""
+    return " AND ".join(f"NOT {rule.violated}" for rule in _as_seen(rules) if rule.action is Action.FAIL) or "true"
+
+
 def in_sequence(first: Sequence[Rule], then: Sequence[Rule]) -> list[Rule]:
     """Two stages of rules as one list: the second stage sees only what the first lets through."""
     return [*first, *(rule.only_where(survives(first)) for rule in then)]

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.banking import audits, history, silver
+from ledgerfold.banking import audits, daily_loads, history, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.operators import cdc
@@ -23,7 +23,6 @@ from ledgerfold.plans.extract import (
     scratch_table,
 )
 from ledgerfold.sources.snapshot import as_inserts
-from ledgerfold.sources.tables import Table
 from ledgerfold.streaming import writers
 
 # A click stream read as a change feed: each event replaces its user's record, and an error deletes it.
@@ -34,9 +33,8 @@ _EVENTS = cdc.ChangeSpec(keys=["user_id"], sequence="ts", delete_when="event_typ
 _RECORDS = replace(CUSTOMERS.spec, keys=["feed", "record_id"])
 
 
-def _event_changes(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    events = Extract(spark, data_dir).table("events", _EVENT_SCHEMA)
-    return cdc.as_changes(writers.checked(table, events, "rebuild", [_EVENTS.placement_rule]), _EVENTS)
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Extract(spark, data_dir).table("events", _EVENT_SCHEMA)
 
 
 def _as_records(rows: dict[Feed, DataFrame], *columns: str) -> DataFrame:
@@ -48,8 +46,12 @@ def cdc_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A `ChangeSpec` with the key, sequence and delete condition is all that the operator needs to know of a feed.
     """
+
+    def fold(events: DataFrame) -> DataFrame:
+        return cdc.current_state(cdc.as_changes(events, _EVENTS), _EVENTS)
+
     table = scratch_table(spark, "user_state")
-    return table.replace(cdc.current_state(_event_changes(spark, data_dir, table), _EVENTS))
+    return writers.replace_checked(table, _events(spark, data_dir), [_EVENTS.placement_rule], fold)
 
 
 def cdc_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def cdc_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     Each event is valid until the user's next one. The active versions equal the result of `cdc_scd1`.
     """
     table = scratch_table(spark, "user_history")
-    versions = cdc.history(_event_changes(spark, data_dir, table), _EVENTS)
+    events, _ = writers.checked(table, _events(spark, data_dir), "rebuild", [_EVENTS.placement_rule])
+    versions = cdc.history(cdc.as_changes(events, _EVENTS), _EVENTS)
     return table.replace(versions.selectExpr("user_id", *cdc.VALIDITY, "event_id", "event_type", "value"))
 
 
@@ -74,6 +77,16 @@ def cdc_merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.merge_actions(*run.tables.silver(ACCOUNTS).before_and_after("june"))
 
 
+def cdc_many_small_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the account feed into its stored table one load day at a time, logging each merge's rows and duration.
+
+    The result equals `account_silver`. The log tells whether always-on mode is affordable for a table this size.
+    """
+    run = BankingRun(spark, scratch_settings(spark))
+    daily_loads.apply_day_by_day(run, ACCOUNTS, Extract(spark, data_dir).raw(ACCOUNTS))
+    return run.tables.silver(ACCOUNTS).read()
+
+
 def cdc_bootstrap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the customer history from the source snapshot, and continue it with the changes from that instant on.
 

@@ -24,7 +24,7 @@ RUN_CLOCK = utc.instant("2024-06-30T18:00:00")
 TODAY = utc.today(RUN_CLOCK)
 SNAPSHOT_TIME = utc.instant("2024-02-01")
 FEED_START = utc.instant("2023-12-01")
-MARCH, APRIL, MAY, JUNE = (utc.instant(f"2024-{month:02d}-01") for month in range(3, 7))
+FEBRUARY, MARCH, APRIL, MAY, JUNE = (utc.instant(f"2024-{month:02d}-01") for month in range(2, 7))
 
 _ARCHIVE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, body string"
 

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerfold.banking import silver
+from ledgerfold.banking import day_end, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.banking.warehouse import Warehouse
-from ledgerfold.functions import utc
 from ledgerfold.operators import cdc
 from ledgerfold.plans.extract import RUN_CLOCK, TODAY, Extract, scratch_log, scratch_settings, scratch_table
 from ledgerfold.streaming import writers
@@ -104,7 +103,7 @@ def customer_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table, spec = scratch_table(spark, "customer_silver"), CUSTOMERS.spec
     cleaned = CUSTOMERS.cleaned(Extract(spark, data_dir).raw(CUSTOMERS))
-    passing = writers.checked(table, cleaned, "rebuild", silver.rules(CUSTOMERS, TODAY))
+    passing, _ = writers.checked(table, cleaned, "rebuild", silver.rules(CUSTOMERS, TODAY))
     return table.replace(silver.stamped(cdc.history(cdc.as_changes(passing, spec), spec), RUN_CLOCK))
 
 
@@ -115,8 +114,11 @@ def account_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table, spec = scratch_table(spark, "account_silver"), ACCOUNTS.spec
     cleaned = ACCOUNTS.cleaned(Extract(spark, data_dir).raw(ACCOUNTS))
-    passing = writers.checked(table, cleaned, "rebuild", silver.rules(ACCOUNTS, TODAY))
-    return table.replace(silver.stamped(cdc.current_state(cdc.as_changes(passing, spec), spec), RUN_CLOCK))
+
+    def fold(passing: DataFrame) -> DataFrame:
+        return silver.stamped(cdc.current_state(cdc.as_changes(passing, spec), spec), RUN_CLOCK)
+
+    return writers.replace_checked(table, cleaned, silver.rules(ACCOUNTS, TODAY), fold)
 
 
 def transaction_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,5 +189,4 @@ def update_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each total then lies in one table with the rows behind it. A retried append adds nothing.
     """
     books = Extract(spark, data_dir).books()
-    details = books.analytics().withColumn("transaction_date", utc.day("transaction_date"))
-    return _with_details("daily_summary", books.daily_summary(), details)
+    return _with_details("daily_summary", books.daily_summary(), day_end.transaction_details(books.analytics()))

@@ -1,16 +1,24 @@
 """The whole job, run in the ways a team runs it: from scratch, on a schedule, after a stop, and always on."""
 
-from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.banking import day_end, quarantine, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS
 from ledgerfold.banking.run import BankingRun
-from ledgerfold.banking.warehouse import DERIVED, Warehouse
+from ledgerfold.banking.schemas import STORED_SILVER
+from ledgerfold.banking.warehouse import APPENDED, DERIVED, Warehouse
+from ledgerfold.functions import utc
 from ledgerfold.operators.combine import labelled
-from ledgerfold.plans.extract import APRIL, JUNE, Extract, scratch_settings
-from ledgerfold.streaming.recovery import PlannedStop, stop_after_write
+from ledgerfold.operators.quality import RuleViolation
+from ledgerfold.plans.extract import APRIL, FEBRUARY, JUNE, Extract, scratch_settings
+from ledgerfold.scratch import materialize
+from ledgerfold.sources.replay import land_rows
+from ledgerfold.streaming.recovery import stopping
+
+_MONTH_END_CLOCK = utc.instant("2024-07-31T06:00:00")
 
 
 def banking_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +50,111 @@ def banking_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with Extract(spark, data_dir).replay_files(FEEDS) as replay:
         replay.release()
         settings = scratch_settings(spark, sources=replay.folders)
-        with suppress(PlannedStop):
-            BankingRun(spark, settings, after_write=stop_after_write("transaction_silver")).update()
+        with stopping(Warehouse(spark, settings).silver(TRANSACTIONS)) as stop:
+            BankingRun(spark, settings, stop).update()
         BankingRun(spark, settings).update()
     return Warehouse(spark, settings).control_totals()
 
 
+def banking_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the backfilled customer files stop a run, set the bad ones aside, and return the final customer summary.
+
+    It equals that of a run which never saw those files, and needs no full refresh.
+    """
+    extract = Extract(spark, data_dir)
+    backfill = extract.table("customer_backfill", CUSTOMERS.raw_schema)
+    with extract.replay_files(FEEDS) as replay:
+        settings = scratch_settings(spark, sources=replay.folders)
+
+        def update_or_recover() -> None:
+            try:
+                BankingRun(spark, settings).update()
+            except RuleViolation:
+                BankingRun(spark, settings).recover()
+
+        replay.release()
+        update_or_recover()
+        land_rows(backfill, CUSTOMERS.change_schema.names, replay.folders[CUSTOMERS.name], "backfill")
+        update_or_recover()
+    return Warehouse(spark, settings)["customer_summary_gold"].read()
+
+
+def banking_run_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all flows running while June's files land, and join the silver tables as their names then show them.
+
+    The reports are refreshed only before June, yet readers of silver see every finished batch.
+    """
+    with Extract(spark, data_dir).replay_files(FEEDS, [JUNE]) as replay:
+        replay.release()
+        run = BankingRun(spark, scratch_settings(spark, sources=replay.folders, interval="100 milliseconds"))
+        with run.always_on() as flows:
+            flows.catch_up()
+            run.refresh_reports()
+            replay.release()
+            flows.catch_up()
+            history, accounts, ledger = (run.tables.published(f"{feed.entity}_silver") for feed in FEEDS)
+            entries, customers = ledger.select(*silver.ENTRY_COLUMNS), silver.active_customers(history)
+            return materialize(silver.transaction_analytics(entries, accounts, customers), "analytics")
+
+
+def banking_run_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run twice while the source adds fields, and list each silver row's value in every column that was added.
+
+    New fields reach silver by themselves, and rows that were stored before read them as null.
+    """
+    with Extract(spark, data_dir).replay_files(FEEDS, [APRIL]) as replay:
+        settings = scratch_settings(spark, sources=replay.folders)
+        for _ in replay:
+            BankingRun(spark, settings).update()
+    tables = Warehouse(spark, settings)
+    values = {
+        tables.silver(feed).name: silver.added_values(feed, tables.silver(feed).read(), tables.raw(feed).schema)
+        for feed in FEEDS
+    }
+    return labelled("dataset", values)
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the seven appended tables after three updates, update again, and return their files and totals.
+
+    The totals are those of one run over all files, because no flow takes a compacted row for a new one.
+    """
+    with Extract(spark, data_dir).replay_files(FEEDS, [FEBRUARY, APRIL, JUNE]) as replay:
+        settings = scratch_settings(spark, sources=replay.folders)
+        for wave in replay:
+            BankingRun(spark, settings).update()
+            if wave == 3:
+                compacted = Warehouse(spark, settings).compact()
+    return compacted.join(Warehouse(spark, settings).control_totals(APPENDED), "dataset")
+
+
+def warehouse_day_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse with its clock at the end of July, run the day-end job on it, and list all that it wrote.
+
+    One row per row of the two append flows and the four audits, with those of the listed columns that each has.
+    """
+    with Extract(spark, data_dir).replay_files(FEEDS) as replay:
+        replay.release()
+        settings = replace(scratch_settings(spark, sources=replay.folders), clock=_MONTH_END_CLOCK)
+        BankingRun(spark, settings).update()
+    tables = Warehouse(spark, settings)
+    return labelled("dataset", {name: tables[name].read() for name in day_end.close_day(tables)}).select(
+        *("dataset", "customer_id", "account_id", "transaction_id", "account_type", "transaction_type", "amount"),
+        *("total_amount", "total_balance", "excess_amount", "reason", "idle_days", "last_updated"),
+    )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair dropped changes, replay those that now pass into silver, and list the report rows that this changes.
+
+    Rescued amounts and dates are filled in, and deletes that carry only their key are let through.
+    """
+    extract, run = Extract(spark, data_dir), BankingRun(spark, scratch_settings(spark, stop_on_failure=False))
+    run.load_history({feed: extract.raw(feed) for feed in FEEDS}, "extract")
+    run.derive()
+    return quarantine.replay(run)
+
+
 def banking_cdc_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the three change streams to their silver tables in two runs, and list the rows of all three.
 
@@ -80,7 +187,8 @@ def transaction_feed_continuous(spark: SparkSession, data_dir: str) -> DataFrame
             flows.catch_up()
             replay.release()
             flows.catch_up()
-    return run.tables.silver(TRANSACTIONS).read().drop("_rescued_data", "cdc_timestamp")
+    ledger = run.tables.silver(TRANSACTIONS)
+    return ledger.read().selectExpr(*STORED_SILVER[ledger.name].names).drop("_rescued_data", "cdc_timestamp")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

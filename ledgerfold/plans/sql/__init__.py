@@ -1,13 +1,14 @@
 """What the jobs in `plans` return, stated a second time as plain DuckDB SQL for the tests to compare with.
 
 The statements aim to be obviously right rather than fast. `{{name}}` stands for another statement,
-from this folder or from `shared`.
+from this folder or from `shared`. A first line `-- clock: <time>` moves the run clock in all of them.
 """
 
 import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
+_RUN_CLOCK = "2024-06-30 18:00:00"
 
 
 def names() -> list[str]:
@@ -17,7 +18,10 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """One self-contained query over the tables of an extract."""
-    return f"{_expanded('tables_in_utc')}SELECT * FROM (\n{_expanded(name)})"
+    query = _expanded(name)
+    if clock := re.match(r"-- clock: ((\S+) \S+)", query):
+        query = query.replace(_RUN_CLOCK, clock[1]).replace(_RUN_CLOCK.split()[0], clock[2])
+    return f"{_expanded('tables_in_utc')}SELECT * FROM (\n{query})"
 
 
 def _expanded(name: str) -> str:

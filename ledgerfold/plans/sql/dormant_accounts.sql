@@ -4,5 +4,5 @@ FROM {{account_silver}}
 LEFT JOIN (SELECT account_id, max(transaction_date) AS last_transaction_date FROM {{ledger}} GROUP BY ALL)
     USING (account_id)
 WHERE status = 'ACTIVE'
-  AND (opened_date IS NULL OR opened_date < '2024-04-01')
-  AND (last_transaction_date IS NULL OR last_transaction_date < '2024-04-01')
+  AND (opened_date IS NULL OR opened_date < DATE '2024-06-30' - 90)
+  AND (last_transaction_date IS NULL OR last_transaction_date < DATE '2024-06-30' - 90)

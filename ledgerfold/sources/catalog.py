@@ -1,6 +1,10 @@
 """Publish tables in Spark's catalog, so that anyone can query them by name, and list what it holds."""
 
-from collections.abc import Mapping
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +15,45 @@ from ledgerfold.functions.sql import identifier, string
 from ledgerfold.operators.cdc import IS_DELETE
 from ledgerfold.operators.combine import literal_rows, stack
 from ledgerfold.sources.keyed import KeyedTable
-from ledgerfold.sources.tables import BATCH, AppendTable, SnapshotTable
+from ledgerfold.sources.tables import BATCH, AppendTable, SnapshotTable, Table
 
 # The property that marks an entry as ours, and tells which table and generation it was made for.
 _ORIGIN = "published.from"
 
+# The properties of a view that name the entry of its files, and repeat its comment.
+_FILES, _COMMENT = "published.files", "published.comment"
+
+# How Spark spells null in the name of a partition's folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _assignments(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{string(name)} = {string(value)}" for name, value in properties.items())
 
 
+def _listed(names: list[str]) -> str:
+    return ", ".join(map(identifier, names))
+
+
+def _description(table: Table) -> dict[str, str]:
+    return {**table.properties, _ORIGIN: f"{table.root.path}#{table.generation}"}
+
+
 class Namespace:
     """A database in the catalog. Its entries only point at table folders and never own the files.
 
+    Tables are published as views, which switch in one step and show the declared columns in their order and
+    nothing else. The entries of their files lie in a second database, whose name ends in `_files`.
+
     Dropping a database removes its `location`, so that must not be a folder that holds tables.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
-        self.name = ".".join(map(identifier, name.split(".")))
+        self.name, self._files = (".".join(map(identifier, full.split("."))) for full in (name, f"{name}_files"))
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION {string(location)}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._files} LOCATION {string(f'{location}_files')}")
+        self._turns: dict[str, Lock] = defaultdict(Lock)
 
     def qualified(self, table_name: str) -> str:
         """The name under which SQL finds a published table."""
@@ -43,16 +66,14 @@ class Namespace:
     def publish(self, table: AppendTable | SnapshotTable | KeyedTable) -> None:
         """Point the table's name at its current content, with its comment and properties."""
         table.require_columns()
-        origin, earlier_origin = f"{table.root.path}#{table.generation}", self._origin(table.name)
-        properties = _assignments({**table.properties, _ORIGIN: origin})
-        if isinstance(table, KeyedTable):
-            self._publish_layers(table, properties)
-            return
-        # An entry cannot be altered into other types, and its partitions would go on pointing at the old folder.
-        alterable = origin == earlier_origin and not (table.partition_by and isinstance(table, SnapshotTable))
-        if earlier_origin and not alterable:
-            self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
-        self._publish_folder(table, properties, exists=alterable)
+        with self._turns[table.name]:
+            earlier = self._earlier(table.name)
+            if isinstance(table, KeyedTable):
+                self._publish_layers(table, earlier)
+            elif isinstance(table, AppendTable):
+                self._publish_batches(table, earlier)
+            else:
+                self._publish_version(table, earlier)
 
     def inventory(self) -> DataFrame:
         """Each published `dataset` with its `table_comment`, `properties` and the `row_count` read by name."""
@@ -69,57 +90,84 @@ class Namespace:
         counts = stack([described.selectExpr("dataset", "0 AS found"), *rows]).groupBy("dataset")
         return described.join(counts.agg(F.sum("found").alias("row_count")), "dataset")
 
-    def _origin(self, table_name: str) -> str | None:
-        """What a name was published from, or None if it is free. Somebody else's entry is refused."""
+    def _earlier(self, table_name: str) -> dict[str, str]:
+        """The properties that a name was last published with, or none if it is free. Somebody else's is refused."""
         if not self.spark.catalog.tableExists(self.qualified(table_name)):
-            return None
-        origin = self.properties(table_name).get(_ORIGIN)
-        if origin is None:
+            return {}
+        properties = self.properties(table_name)
+        if _ORIGIN not in properties:
             raise ValueError(f"{self.qualified(table_name)} exists and was not published by this library")
-        return origin
-
-    def _publish_folder(self, table: AppendTable | SnapshotTable, properties: str, exists: bool) -> None:
-        """Register a table's folder, or bring its entry up to date."""
+        return properties
+
+    def _publish_version(self, table: SnapshotTable, earlier: Mapping[str, str]) -> None:
+        """Register the folder of a table's current version."""
+        layout = f"PARTITIONED BY ({_listed(table.partition_by)})" if table.partition_by else ""
+        files = self._files_entry(table, table.schema, layout, table.location)
+        if table.partition_by and not table.is_new:
+            self.spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
+        self._point_view(table, f"SELECT {_listed(table.schema.names)} FROM {files}", files, earlier)
+
+    def _publish_batches(self, table: AppendTable, earlier: Mapping[str, str]) -> None:
+        """Register the batches that are new as partitions. Folders that are known already are not listed again."""
+        columns, parts, folders = _listed(table.schema.names), table.parts(), [BATCH, *table.partition_by]
+        compactions = [part for part, labels in parts.items() if part not in labels]
+        layout = f"PARTITIONED BY ({_listed(folders)})"
+        files = self._files_entry(table, table.folder_schema(), layout, table.location, *compactions)
+        known = {row[0].partition("/")[0] for row in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}
+        location = Folder(self.spark, table.location)
+        for batch in sorted({f"{BATCH}={part}" for part in parts} - known):
+            if clauses := " ".join(_partitions(location, batch, len(table.partition_by))):
+                self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {clauses}")
+        self._point_view(table, f"SELECT {columns} FROM {files}", files, earlier)
+
+    def _publish_layers(self, table: KeyedTable, earlier: Mapping[str, str]) -> None:
+        """Register a view that lays the patch over the base and hides the deletes."""
+        base, *patches = table.folders() or [None]
+        visible = _listed([name for name in table.schema.names if name != IS_DELETE])
+        is_live = f"NOT {IS_DELETE}" if IS_DELETE in table.schema.names else "true"
+        if base is None:
+            nothing = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema.toDDL()}>>))"
+            self._point_view(table, f"SELECT {visible} FROM ({nothing})", "", earlier)
+            return
+        layout = buckets.clause if (buckets := table.buckets_of(base)) else ""
+        files = self._files_entry(table, table.schema, layout, base)
+        layers = [files]
+        if patches:
+            keys, patch = _listed(table.keys), f"parquet.{identifier(*patches)}"
+            overridden = patch if buckets else f"(SELECT DISTINCT {keys} FROM {patch})"
+            layers = [patch, f"{files} ANTI JOIN {overridden} USING ({keys})"]
+        query = " UNION ALL ".join(f"SELECT {visible} FROM {layer} WHERE {is_live}" for layer in layers)
+        self._point_view(table, query, files, earlier)
+
+    def _files_entry(self, table: Table, schema: StructType, layout: str, folder: str, *versions: str) -> str:
+        """Name the entry for a folder, creating it if need be. Other columns or `versions` get another entry."""
+        definition = f"({schema.toDDL()}) USING parquet {layout} LOCATION {string(folder)}"
+        digest = hashlib.sha256(repr((definition, versions)).encode()).hexdigest()[:16]
+        name = f"{self._files}.{identifier(f'{table.name}_{digest}')}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        return name
+
+    def _point_view(self, table: Table, query: str, files: str, earlier: Mapping[str, str]) -> None:
+        """Switch a view to a query in one step, and drop the entry of the files that it read before."""
         name, sql = self.qualified(table.name), self.spark.sql
-        schema, partitions = table.schema, table.partition_by
-        if partitions and isinstance(table, AppendTable):
-            schema, partitions = table.folder_schema(), [BATCH, *partitions]
-
-        if exists:
-            registered = self.spark.table(name).columns
-            added = StructType([column for column in schema if column.name not in registered])
-            if added:
-                sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-            sql(f"ALTER TABLE {name} SET LOCATION {string(table.location)}")
-            sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties}, 'comment' = {string(table.comment)})")
+        properties = _description(table) | {_FILES: files, _COMMENT: table.comment}
+        if earlier.get(_COMMENT) != table.comment:
+            described = f"COMMENT {string(table.comment)} TBLPROPERTIES ({_assignments(properties)})"
+            sql(f"CREATE OR REPLACE VIEW {name} {described} AS {query}")
         else:
-            arrangement = (
-                f"PARTITIONED BY ({', '.join(map(identifier, partitions))})"
-                if partitions
-                else "OPTIONS (recursiveFileLookup true)"
-            )
-            sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {arrangement} "
-                f"LOCATION {string(table.location)} COMMENT {string(table.comment)} TBLPROPERTIES ({properties})"
-            )
-        if partitions and Folder(self.spark, table.location).names():
-            sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-    def _publish_layers(self, table: KeyedTable, properties: str) -> None:
-        """Register a keyed table as a view, which lays the patch over the base and hides the deletes."""
-        match [f"parquet.{identifier(folder)}" for folder in table.folders()]:
-            case [base, patch]:
-                keys = ", ".join(map(identifier, table.keys))
-                columns = ", ".join(map(identifier, table.schema.names))
-                unchanged = f"{base} ANTI JOIN (SELECT DISTINCT {keys} FROM {patch}) USING ({keys})"
-                stored = f"(SELECT {columns} FROM {patch} UNION ALL SELECT {columns} FROM {unchanged})"
-            case [base]:
-                stored = base
-            case _:
-                stored = f"(SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema.toDDL()}>>)))"
-        visible = ", ".join(identifier(name) for name in table.schema.names if name != IS_DELETE)
-        is_live = f"NOT {IS_DELETE}" if IS_DELETE in table.schema.names else "true"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(table.name)} COMMENT {string(table.comment)} "
-            f"TBLPROPERTIES ({properties}) AS SELECT {visible} FROM {stored} WHERE {is_live}"
-        )
+            sql(f"ALTER VIEW {name} AS {query}")
+            if not properties.items() <= earlier.items():
+                sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({_assignments(properties)})")
+        if earlier.get(_FILES) not in (None, "", files):
+            sql(f"DROP TABLE IF EXISTS {earlier[_FILES]}")
+
+
+def _partitions(location: Folder, path: str, depth: int) -> Iterator[str]:
+    """The clauses that register the partition folders which lie so many levels below a path."""
+    if depth:
+        for name in (name for name in location.names(path) if "=" in name):
+            yield from _partitions(location, f"{path}/{name}", depth - 1)
+        return
+    values = (map(unquote, step.split("=")) for step in path.split("/"))
+    settings = (f"{identifier(name)} = {'NULL' if value == _NULL_FOLDER else string(value)}" for name, value in values)
+    yield f"PARTITION ({', '.join(settings)}) LOCATION {string(location / path)}"

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerfold.folders import Folder
 from ledgerfold.operators.cdc import IS_DELETE, without_deletes
 from ledgerfold.operators.combine import lookup, stack
+from ledgerfold.scratch import cached, materialized
+from ledgerfold.sources.buckets import Buckets
 from ledgerfold.sources.tables import Table, safe_label
 
 # A batch with up to this share of the table's rows is merged without rewriting the table.
@@ -26,6 +28,7 @@ class Layers(NamedTuple):
     base_columns: list[str]
     patch: str | None = None
     rows_patched: int = 0
+    base_buckets: int | None = None
 
 
 class KeyedTable(Table):
@@ -36,13 +39,16 @@ class KeyedTable(Table):
     The base is rewritten for a large batch, for a new column, and once the patches have cost as much
     as rewriting it would.
 
+    If keys are `unique`, the base is bucketed by them, so that neither a small merge nor a read shuffles it.
+    A history is not bucketed, because one key may hold most of its rows and a bucket cannot be split.
+
     Rows flagged `is_delete` are stored, so that deletes stay in force against late changes, and
     hidden from readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **description):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], unique: bool = True, **description):
         super().__init__(spark, path, **description)
-        self.keys = list(keys)
+        self.keys, self.unique = list(keys), unique
 
     def labels(self) -> list[str]:
         return [name.partition("-")[2] for name in self._writes()]
@@ -51,22 +57,29 @@ class KeyedTable(Table):
         """Whether the batch of this label has been merged."""
         return label in self.labels()
 
-    def merge(self, batch: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, batch: DataFrame, label: str, fold: Callable[[DataFrame], DataFrame], batch_rows: int | None = None
+    ) -> None:
         """Fold a batch into the table, unless its label is merged already.
 
         `fold` gets the batch together with all stored rows of its keys, and perhaps of others. It must
         treat each key on its own and leave it at least one row, if only one flagged `is_delete`. The
-        batch is read more than once, so pass a scan rather than the result of costly joins.
+        batch is read more than once, so pass a scan rather than the result of costly joins. An upper
+        bound in `batch_rows` saves counting it.
         """
         if self.holds(label):
             return
-        layers = self._layers(self._writes())
+        layers, batch_rows = self._layers(self._writes()), batch.count() if batch_rows is None else batch_rows
         if layers is None:
-            self._store(fold(batch), label)
-        elif self._needs_new_base(layers, batch) or batch.count() > _SMALL_BATCH_SHARE * layers.base_rows:
-            self._store(fold(stack([batch, self._resolved(layers)])), label)
+            self._store_base(fold(batch), label, batch_rows)
+        elif self._needs_new_base(layers, batch) or batch_rows > _SMALL_BATCH_SHARE * layers.base_rows:
+            self._store_base(fold(stack([batch, self._resolved(layers)])), label, batch_rows, layers)
+        elif self.unique:
+            self._store_patch(fold(stack([batch, self._resolved(layers, keys_of=batch)])), label, layers)
         else:
-            self._store(fold(stack([batch, self._resolved(layers, keys_of=batch)])), label, patching=layers)
+            # Folding a history reads its input several times, and the base should be searched only once.
+            with materialized(stack([batch, self._resolved(layers, keys_of=batch)]), "touched-rows") as touched:
+                self._store_patch(fold(touched), label, layers)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Put each of these rows, one per key, in the place of the stored row with its key."""
@@ -79,15 +92,18 @@ class KeyedTable(Table):
             return both.withColumn("_rank", rank).where("_rank = 1").drop("_age", "_rank")
 
         layers = self._layers(self._writes())
-        if layers is None:
-            self._store(rows, label)
-        elif self._needs_new_base(layers, rows):
-            self._store(laid_over(self._resolved(layers)), label)
+        if layers is None or self._needs_new_base(layers, rows):
+            with cached(rows):
+                self._store_base(laid_over(self._resolved(layers)) if layers else rows, label, rows.count(), layers)
         else:
-            self._store(laid_over(self._scan(layers.patch)) if layers.patch else rows, label, patching=layers)
+            self._store_patch(laid_over(self._scan(layers.patch)) if layers.patch else rows, label, layers)
 
     def read(self) -> DataFrame:
-        return self._visible(self._resolved(self._layers(self._writes())))
+        return self._visible(self.with_deletes())
+
+    def with_deletes(self) -> DataFrame:
+        """All stored rows, those flagged `is_delete` too."""
+        return self._resolved(self._layers(self._writes()))
 
     def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
         """What readers saw just before and just after a merge, for at least the keys that it changed."""
@@ -101,6 +117,11 @@ class KeyedTable(Table):
         """The folders of the base and, if there is one, the patch. A table without a merge has neither."""
         return self._folders(self._writes())
 
+    def buckets_of(self, base_folder: str) -> Buckets | None:
+        """How the base in this folder is bucketed, if it is."""
+        count = self._layers([base_folder.rpartition("/")[2]]).base_buckets
+        return Buckets(self.keys, count) if count else None
+
     def superseded(self) -> list[str]:
         merges = self._writes()
         # The last merge may be replayed after a stop, and then needs the state before it.
@@ -110,16 +131,25 @@ class KeyedTable(Table):
     def _needs_new_base(self, layers: Layers, batch: DataFrame) -> bool:
         return layers.rows_patched >= layers.base_rows or not set(batch.columns) <= set(layers.base_columns)
 
-    def _store(self, rows: DataFrame, label: str, patching: Layers | None = None) -> None:
-        """Write rows as the new base, or as the new patch over the base of `patching`."""
+    def _store_base(self, rows: DataFrame, label: str, new_rows: int, old: Layers | None = None) -> None:
+        most_rows = new_rows + (old.base_rows + old.rows_patched if old else 0)
+        buckets = Buckets.sized(self.keys, most_rows) if self.unique else None
+        count = buckets.count if buckets else None
+        self._store(rows, label, buckets, lambda name, written: Layers(name, written, rows.columns, base_buckets=count))
+
+    def _store_patch(self, rows: DataFrame, label: str, old: Layers) -> None:
+        spent = old.rows_patched
+        self._store(rows, label, None, lambda name, written: old._replace(patch=name, rows_patched=spent + written))
+
+    def _store(
+        self, rows: DataFrame, label: str, buckets: Buckets | None, layers: Callable[[str, int], Layers]
+    ) -> None:
+        """Write the next folder, with the `layers` that follow from its name and its number of rows."""
         name, seen = f"{self._next_number()}-{safe_label(label)}", Observation()
         with self.root.staged(f"{self._rows}/{name}") as draft:
-            self._write(rows.observe(seen, F.count("*").alias("rows")), draft)
-            written = seen.get["rows"]
-            layers = Layers(name, written, rows.columns)
-            if patching:
-                layers = patching._replace(patch=name, rows_patched=patching.rows_patched + written)
-            Folder(self.spark, draft).write_text(_LAYERS_FILE, json.dumps(layers._asdict()))
+            write = buckets.write if buckets else self._write
+            write(rows.observe(seen, F.count("*").alias("rows")), draft)
+            Folder(self.spark, draft).write_text(_LAYERS_FILE, json.dumps(layers(name, seen.get["rows"])._asdict()))
             self.declare(rows.schema)
 
     def _layers(self, merges: Sequence[str]) -> Layers | None:
@@ -136,12 +166,19 @@ class KeyedTable(Table):
         """The patch with the base rows that it does not override, or only those with a key in `keys_of`."""
         if layers is None:
             return self._empty()
-        base = self._scan(layers.base)
+        buckets = Buckets(self.keys, layers.base_buckets) if layers.base_buckets else None
+        if buckets and (layers.patch or keys_of is not None):
+            base = buckets.read(self.spark, self._folder(layers.base), self.schema)
+        else:
+            base = self._scan(layers.base)
         if keys_of is not None:
-            base = lookup(base, keys_of.select(*self.keys).distinct(), self.keys, "left_semi")
+            wanted = keys_of.select(*self.keys).distinct()
+            base = buckets.join(base, wanted, "left_semi") if buckets else lookup(base, wanted, self.keys, "left_semi")
         if layers.patch is None:
-            return base
+            return self._in_declared_order(base)
         patch = self._scan(layers.patch)
+        if buckets:
+            return patch.unionByName(base.join(patch, self.keys, "left_anti"))
         return patch.unionByName(lookup(base, patch.select(*self.keys).distinct(), self.keys, "left_anti"))
 
     def _scan(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
+from ledgerfold.functions import json_lines
 from ledgerfold.operators.combine import lookup
 from ledgerfold.scratch import parquet_writer
 from ledgerfold.session import side_by_side
@@ -71,3 +72,12 @@ class Replay:
     def _open_landing(self, feed: str) -> None:
         self._root.make(f"{feed}/landed")
         self.folders[feed] = self._root / f"{feed}/landed"
+
+
+def land_rows(rows: DataFrame, fields: Sequence[str], landing: str, delivery: str) -> None:
+    """Let typed rows land again as JSON, all at once. Each `_file_name` becomes the file `<delivery>-<name>`."""
+    lines = rows.select(
+        F.concat(F.lit(f"{delivery}-"), FILE_NAME).alias(FILE_NAME), F.to_json(F.struct(*fields), json_lines.EXACT)
+    )
+    with Folder(rows.sparkSession, landing).staged(delivery) as draft:
+        lines.hint("rebalance", FILE_NAME).write.partitionBy(FILE_NAME).text(draft)

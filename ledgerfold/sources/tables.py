@@ -7,23 +7,26 @@ checkpoints do.
 
     <table>/definition-000000.json         schema, comment and properties; the highest number counts
     <table>/generation-0/<one per write>   the rows; a reset starts the next generation
+    <table>/batches-0/<one per batch>      the labels of appended batches, for flows to follow
     <table>/quality-0/<one per batch>      rule counts of that generation, as JSON lines
 """
 
 import json
 import re
 import time
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerfold.folders import Folder
 from ledgerfold.functions.sql import identifier
 from ledgerfold.operators import layout
-from ledgerfold.operators.combine import literal_rows
+from ledgerfold.operators.combine import literal_rows, stack
 from ledgerfold.operators.quality import RuleCount
 from ledgerfold.scratch import parquet_writer
 from ledgerfold.sources.landing import ANY_FILE_AGE
@@ -34,6 +37,10 @@ OPTIMIZE_WRITES = "optimize.writes"
 
 BATCH = "_batch"
 
+# A compacted folder is named like a batch, but unlike any label. It names the folders that it replaces in a
+# file, and the batch that each row came with in a column.
+_COMPACTED, _REPLACES, _LABEL = "_compacted-", "_replaces", "_label"
+
 _QUALITY_SCHEMA = (
     "batch string, attempt bigint, rule_name string, rule_action string, checked_rows bigint, failed_rows bigint"
 )
@@ -118,7 +125,8 @@ class Table(ABC):
 
     def superseded(self) -> list[str]:
         """Folders that the table does not read, drafts of killed runs included. They can go while no job runs."""
-        earlier = {f"{kind}-{number}" for kind in ("generation", "quality") for number in range(self.generation)}
+        kinds = ("generation", "batches", "quality")
+        earlier = {f"{kind}-{number}" for kind in kinds for number in range(self.generation)}
         return [self.root / name for name in self.root.names() if name in earlier] + self.root.drafts()
 
     def record_quality(self, label: str, counts: Sequence[RuleCount]) -> None:
@@ -178,6 +186,10 @@ class Table(ABC):
         limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         parquet_writer(rows).save(path, partitionBy=self.partition_by or None, **limit)
 
+    def _require_same_rows(self, before: DataFrame, after: DataFrame) -> None:
+        if not layout.same_rows(before, after):
+            raise RuntimeError(f"Compacting {self.name} changed its rows; the old files stay in use")
+
     def _in_declared_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(identifier, self.schema.names))
 
@@ -187,7 +199,7 @@ class Table(ABC):
 
 
 class AppendTable(Table):
-    """A table that grows by labelled batches. Several flows can append to it, and streams can follow it."""
+    """A table that grows by labelled batches. Several flows can append to it, and others can follow it."""
 
     @property
     def location(self) -> str:
@@ -195,11 +207,11 @@ class AppendTable(Table):
         return self.root / self._rows
 
     def labels(self) -> list[str]:
-        return [name.removeprefix(f"{BATCH}=") for name in self._writes()]
+        return self.root.names(self._labels)
 
     def holds(self, label: str) -> bool:
         """Whether the batch of this label has been appended."""
-        return self.root.holds(self._batch(label))
+        return self.root.holds(f"{self._labels}/{safe_label(label)}")
 
     def append(self, rows: DataFrame, label: str, approve: Callable[[], None] | None = None) -> None:
         """Add a batch, unless one of this label is already there.
@@ -208,26 +220,91 @@ class AppendTable(Table):
         """
         if self.holds(label):
             return
-        with self.root.staged(self._batch(label)) as draft:
-            self._write(rows, draft)
-            if approve:
-                approve()
-            self.declare(rows.schema)
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        folder = self._rows if label is None else self._batch(label)
-        if not self.root.holds(folder):
-            return self._empty()
-        reader = self.spark.read.schema(self.folder_schema()).option("basePath", self.location)
-        return self._in_declared_order(reader.parquet(self.root / folder))
+        if not self.root.holds(self._part(label)):
+            with self.root.staged(self._part(label)) as draft:
+                self._write(rows, draft)
+                if approve:
+                    approve()
+                self.declare(rows.schema)
+        self._announce(label)
+
+    def append_each(self, rows: DataFrame, label: Column) -> None:
+        """Add one batch per value of `label`, in the order of the labels, with a single pass over the rows."""
+        self.declare(rows.schema)
+        with self.root.temporary("_split-") as split:
+            labelled = rows.withColumn(BATCH, label).hint("rebalance", BATCH, *self.partition_by)
+            parquet_writer(labelled).save(self.root / split, partitionBy=[BATCH, *self.partition_by])
+            for name in (name for name in self.root.names(split) if name.startswith(BATCH)):
+                if not self.holds(found := name.removeprefix(f"{BATCH}=")):
+                    if not self.root.holds(self._part(found)):
+                        self.root.rename(f"{split}/{name}", self._part(found))
+                    self._announce(found)
+
+    def read(self, *labels: str) -> DataFrame:
+        """All rows, or those of some batches, whether or not they have been compacted since."""
+        if not labels:
+            return self._in_declared_order(self._scan(self.parts()))
+        if len(labels) == 1 and self.root.holds(self._part(*labels)):
+            return self._in_declared_order(self._scan(labels))
+        parts, wanted = self.parts(), set(labels)
+        whole = self._scan(part for part, batches in parts.items() if batches <= wanted)
+        shares = {part: batches & wanted for part, batches in parts.items() if batches - wanted}
+        picked = [self._scan([part]).where(F.col(_LABEL).isin(*share)) for part, share in shares.items() if share]
+        return self._in_declared_order(stack([whole, *picked]))
+
+    def label_stream(self, one_at_a_time: bool = False) -> DataFrame:
+        """Follow the table by its batches: each `label` comes once, oldest first, whatever is compacted."""
+        self.require_columns()
+        self.root.make(self._labels)
+        options = ANY_FILE_AGE | ({"maxFilesPerTrigger": "1"} if one_at_a_time else {})
+        return self.spark.readStream.options(**options).text(self.root / self._labels).toDF("label")
 
-    def stream(self, **options: str | int) -> DataFrame:
-        """Follow the table: every appended row comes once. Options go to Spark's file source."""
+    def stream(self) -> DataFrame:
+        """Follow the rows under today's columns. This skips compacted batches whose folders have been removed."""
         self.require_columns()
         self.root.make(self._rows)
-        reader = self.spark.readStream.schema(self.folder_schema()).options(**ANY_FILE_AGE, **options)
-        return self._in_declared_order(reader.parquet(self.location))
+        rows = self.spark.readStream.schema(self.folder_schema()).options(**ANY_FILE_AGE).parquet(self.location)
+        return self._in_declared_order(rows.where(~F.col(BATCH).startswith(_COMPACTED)))
+
+    def compact(self, rows_per_file: int) -> None:
+        """Rewrite the batches as few files, and switch to those only if they hold the same rows.
+
+        An earlier compaction stays as it is if it filled its files at least half. Flows may go on appending.
+        """
+
+        def is_settled(part: str) -> bool:
+            scan = self._scan([part])
+            return 2 * scan.count() >= rows_per_file * len(scan.inputFiles())
+
+        parts = self.parts()
+        loose = [part for part in parts if not (part.startswith(_COMPACTED) and is_settled(part))]
+        if all(part.startswith(_COMPACTED) for part in loose):
+            return
+        before = self._scan(loose).withColumn(_LABEL, F.coalesce(_LABEL, BATCH)).drop(BATCH)
+        with self.root.staged(self._part(f"{_COMPACTED}{uuid.uuid4().hex}")) as draft:
+            self._write(before, draft, rows_per_file)
+            self._require_same_rows(before, self.spark.read.schema(before.schema).parquet(draft))
+            if not self.parts().keys() >= set(loose):
+                raise RuntimeError(f"Another job has compacted {self.name} meanwhile")
+            replaced = sorted(set(loose).union(*(parts[part] for part in loose)))
+            Folder(self.spark, draft).write_text(_REPLACES, "\n".join(replaced))
+
+    def parts(self) -> dict[str, set[str]]:
+        """The `_batch` values of the folders in use, each with the labels of the batches in it."""
+        names = [name.removeprefix(f"{BATCH}=") for name in self._writes()]
+        compacted = (name for name in names if name.startswith(_COMPACTED))
+        replaces = {name: self.root.read_text(f"{self._part(name)}/{_REPLACES}").split() for name in compacted}
+        replaced = set().union(*replaces.values())
+        return {
+            name: {label for label in replaces.get(name, [name]) if not label.startswith(_COMPACTED)}
+            for name in names
+            if name not in replaced
+        }
+
+    def superseded(self) -> list[str]:
+        present = self._writes()
+        in_use = {f"{BATCH}={part}" for part in self.parts()}
+        return super().superseded() + [self._folder(name) for name in present if name not in in_use]
 
     def folder_schema(self) -> StructType:
         """The columns as Spark finds them under `location`: those in the files, then those in the paths."""
@@ -235,8 +312,22 @@ class AppendTable(Table):
         in_paths = [self.schema[name] for name in self.partition_by]
         return StructType([*in_files, StructField(BATCH, StringType()), *in_paths])
 
-    def _batch(self, label: str) -> str:
-        return f"{self._rows}/{BATCH}={safe_label(label)}"
+    @property
+    def _labels(self) -> str:
+        return f"batches-{self.generation}"
+
+    def _announce(self, label: str) -> None:
+        self.root.write_text(f"{self._labels}/{label}", label)
+
+    def _part(self, name: str) -> str:
+        return f"{self._rows}/{BATCH}={name}"
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        self.require_columns()
+        schema = self.folder_schema().add(_LABEL, StringType())
+        if folders := [self.root / self._part(part) for part in parts]:
+            return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        return literal_rows(self.spark, [], schema).where("false")
 
 
 class SnapshotTable(Table):
@@ -247,6 +338,11 @@ class SnapshotTable(Table):
         """The folder of the current version."""
         return self.root / "/".join([self._rows, *self._writes()[-1:]])
 
+    @property
+    def version(self) -> str:
+        """A name for the current content, which changes with every refresh."""
+        return "-".join([str(self.generation), *self._writes()[-1:]])
+
     def replace(
         self,
         rows: DataFrame,
@@ -275,12 +371,7 @@ class SnapshotTable(Table):
     def compact(self, rows_per_file: int, source: DataFrame | None = None) -> DataFrame:
         """Rewrite this table, or another table's rows, as few files. Switch only if the rows are the same."""
         before = self.read() if source is None else source
-
-        def approve(after: DataFrame) -> None:
-            if not layout.same_rows(before, after):
-                raise RuntimeError(f"Compacting {self.name} changed its rows; the old files stay in use")
-
-        return self.replace(before, rows_per_file=rows_per_file, approve=approve)
+        return self.replace(before, rows_per_file=rows_per_file, approve=partial(self._require_same_rows, before))
 
     def superseded(self) -> list[str]:
         return super().superseded() + [self._folder(name) for name in self._writes()[:-1]]

@@ -19,22 +19,6 @@ BatchWriter = Callable[[DataFrame, str], object]
 AfterWrite = Callable[[Table, int], None]
 
 
-class SourceWidened(Exception):
-    """A flow's source has gained columns that its running query cannot see. Starting it again takes them in."""
-
-
-def with_all_columns(source: Table, write: BatchWriter) -> BatchWriter:
-    """A writer that raises `SourceWidened` rather than write a batch without the source's latest columns."""
-    columns_at_start = source.schema.names
-
-    def write_if_complete(batch: DataFrame, label: str) -> None:
-        if source.schema.names != columns_at_start:
-            raise SourceWidened(source.name)
-        write(batch, label)
-
-    return write_if_complete
-
-
 class Flow:
     """A started flow. A failure in its batch writer is raised as itself, not wrapped by Spark."""
 
@@ -87,20 +71,32 @@ class Runner:
 
     Without an `interval` a flow takes what has arrived and ends; with one it keeps looking for more.
     `after_write` is called with the table and batch number before Spark records the progress.
+    With `batch_by_batch`, a flow that follows a table takes its batches singly instead of all that wait.
     """
 
     checkpoints: str
     interval: str | None = None
     after_write: AfterWrite | None = None
+    batch_by_batch: bool = False
 
     def append(self, stream: DataFrame, target: AppendTable, name: str = "main") -> Flow:
         """Start or resume a flow that appends the stream's rows as they are."""
         target.declare(stream.schema)
         return self.start(stream, target, target.append, name=name)
 
-    def start(
-        self, stream: DataFrame, target: Table, write: BatchWriter, *, name: str = "main", mode: str = "append"
-    ) -> Flow:
+    def follow(self, source: AppendTable, target: Table, write: BatchWriter, name: str = "main") -> Flow:
+        """Start or resume a flow over the batches of a table.
+
+        Only their labels are streamed. So each batch is a plain scan with the columns that the source has by
+        then, and no compacted row is ever taken for a new one.
+        """
+
+        def write_rows(announced: DataFrame, label: str) -> None:
+            write(source.read(*(row.label for row in announced.collect())), label)
+
+        return self.start(source.label_stream(self.batch_by_batch), target, write_rows, name=name)
+
+    def start(self, stream: DataFrame, target: Table, write: BatchWriter, *, name: str = "main") -> Flow:
         """Start or resume the flow `name`, which calls `write(batch, label)` to fill the target."""
         progress = Folder(target.spark, f"{self.checkpoints}/{target.name}-{target.generation}-{name}")
         _require_in_step(progress, target, name)
@@ -116,7 +112,7 @@ class Runner:
                 raise
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
         with tuned(stream.sparkSession):
             return Flow(writer.start(checkpointLocation=progress.path), failures)
 

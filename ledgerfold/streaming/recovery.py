@@ -1,5 +1,8 @@
 """Recovery drills: stop a flow at the worst moment, to show that a restart loses and doubles nothing."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from ledgerfold.sources.tables import Table
 from ledgerfold.streaming.flows import AfterWrite
 
@@ -16,3 +19,15 @@ def stop_after_write(table_name: str) -> AfterWrite:
             raise PlannedStop(f"Stopped after writing batch {number} of {table_name}")
 
     return stop
+
+
+@contextmanager
+def stopping(table: Table) -> Iterator[AfterWrite]:
+    """Lend such a hook, and end the block at the stop. A batch that was written without one fails the drill."""
+    before = table.labels()
+    try:
+        yield stop_after_write(table.name)
+    except PlannedStop:
+        return
+    if table.labels() != before:
+        raise RuntimeError(f"The drill proves nothing: {table.name} was written, but its flow was not stopped")

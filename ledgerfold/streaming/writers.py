@@ -1,6 +1,6 @@
 """Batch writers for flows and one-off loads. Writing the same label again changes nothing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +12,7 @@ from ledgerfold.operators.combine import stack
 from ledgerfold.operators.quality import Rule, RuleCount
 from ledgerfold.scratch import temporary_folder
 from ledgerfold.sources.keyed import KeyedTable
-from ledgerfold.sources.tables import AppendTable, Table
+from ledgerfold.sources.tables import AppendTable, SnapshotTable, Table
 
 # This many 64-bit hashes take less than 100 MB as a lookup table.
 _MAX_BROADCAST_HASHES = 1_000_000
@@ -23,10 +23,26 @@ def _settle(table: Table, label: str, counts: Sequence[RuleCount]) -> None:
     quality.enforce(table.name, counts)
 
 
-def checked(table: Table, rows: DataFrame, label: str, rules: Sequence[Rule]) -> DataFrame:
-    """Log the rule counts of rows bound for a table, raise on a broken fail rule, and give the passing rows."""
-    _settle(table, label, quality.count_violations(rows, rules))
-    return quality.passing(rows, rules)
+def checked(table: Table, rows: DataFrame, label: str, rules: Sequence[Rule]) -> tuple[DataFrame, int]:
+    """Log the rule counts of rows bound for a table, raise on a broken fail rule, and give the passing rows.
+
+    Their number comes with them.
+    """
+    totals = rows.agg(quality.tally(rules), F.expr(f"count_if({quality.survives(rules)}) AS passing")).collect()[0]
+    _settle(table, label, quality.read_tally(totals))
+    return quality.passing(rows, rules), totals["passing"]
+
+
+def replace_checked(
+    table: SnapshotTable, rows: DataFrame, rules: Sequence[Rule], build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace a table by what `build` makes of the passing rows, counting the rules in the same pass.
+
+    `build` must run no job of its own. A broken fail rule replaces nothing.
+    """
+    seen = Observation()
+    content = build(quality.passing(rows.observe(seen, quality.tally(rules)), rules))
+    return table.replace(content, approve=lambda _: _settle(table, "rebuild", quality.read_tally(seen.get)))
 
 
 def append_checked(table: AppendTable, rows: DataFrame, label: str, rules: Sequence[Rule]) -> None:
@@ -99,15 +115,21 @@ def append_json(
         table.append(staged.records(schema).withColumns(dict(stamps)), label)
 
 
-def merge_current(table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec) -> None:
+def merge_current(
+    table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec, batch_rows: int | None = None
+) -> None:
     """Merge the rows of `cdc.as_changes` into a current-state table (type 1)."""
-    table.merge(changes, label, lambda rows: cdc.last_changes(rows, spec))
+    table.merge(changes, label, lambda rows: cdc.last_changes(rows, spec), batch_rows)
 
 
-def merge_history(table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec) -> None:
+def merge_history(
+    table: KeyedTable, changes: DataFrame, label: str, spec: cdc.ChangeSpec, batch_rows: int | None = None
+) -> None:
     """Merge the rows of `cdc.as_changes` into a version history (type 2).
 
     The stored versions and deletes are themselves the kept changes, so folding them again with the
     batch lets a late change split or shorten the version that it falls into.
     """
-    table.merge(changes, label, lambda rows: cdc.intervals(rows.drop(*cdc.VALIDITY), spec))
+    if table.unique:
+        raise ValueError(f"A history has several rows per key, so {table.name} must be opened with unique=False")
+    table.merge(changes, label, lambda rows: cdc.intervals(rows.drop(*cdc.VALIDITY), spec), batch_rows)

@@ -139,6 +139,9 @@ class _Inventor:
         for line_no in range(1, count + 1):
             place = self.random.randrange(len(_FILE_NAMES))
             fields = self.change(feed) | {"score": self.pick(1, 2.5, None), "Status": "twin", "unset": None}
+            if (fields.get("date_of_birth") or TODAY) > TODAY:
+                # The files are also run with a later clock, by which this customer would be a minor.
+                fields["date_of_birth"] = date(2024, 8, 1)
             if place > 2:
                 fields |= {"score": self.pick(3, "high"), "tags": [1, {"a": "b"}], "a.b": self.pick(True, False)}
             if self.random.random() < 0.1:

@@ -10,6 +10,7 @@ import pytest
 
 from ledgerfold.banking.feeds import CUSTOMERS
 from ledgerfold.banking.run import BankingRun
+from ledgerfold.banking.schemas import STORED_SILVER
 from ledgerfold.banking.warehouse import DERIVED, Warehouse
 from ledgerfold.operators.quality import RuleViolation
 from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable
@@ -52,15 +53,31 @@ def test_each_update_takes_only_new_files_and_restates_the_reports(spark, settin
     assert bag(run.tables.books().customer_behavior()) == bag(run.tables["customer_behavior_gold"].read())
 
 
-def test_new_fields_reach_the_history_if_they_are_carried(spark, settings, tmp_path, first_files):
-    settings = replace(settings, carry_new_fields=True)
+def test_new_fields_reach_the_history_and_break_its_last_ties(spark, settings, tmp_path, first_files):
     BankingRun(spark, settings).update()
 
-    land(tmp_path / "customers", "2.json", *(customer(1, "U", "2024-02-01", points=n, tags=["a"]) for n in (9, 3)))
+    tied = [customer(1, "U", "2024-02-01", points=n, aliases=[tag], is_active="no") for n, tag in ((10, "a"), (9, "b"))]
+    land(tmp_path / "customers", "2.json", *tied)
     BankingRun(spark, settings).update()
 
     history = spark.table(f"{settings.namespace}.customer_silver").where("customer_id = 1")
-    assert bag(history.select("is_active", "points", "tags")) == bag([(False, None, None), (True, 9, '["a"]')])
+    assert bag(history.select("is_active", "points", "aliases", "is_active_2")) == bag(
+        [(False, None, None, None), (True, 10, '["a"]', "no")]
+    )
+
+
+@pytest.mark.parametrize("carried", [True, False])
+def test_a_new_field_named_like_another_tables_column_leaves_the_reports_alone(spark, settings, tmp_path, carried):
+    land(tmp_path / "customers", "1.json", customer(1))
+    land(tmp_path / "accounts", "1.json", account(10, 1, amount=3))
+    land(tmp_path / "transactions", "1.json", transaction(1, 10, customer_id=9, year="leap"))
+    run = BankingRun(spark, replace(settings, carry_new_fields=carried))
+
+    run.update()
+
+    assert behavior(spark, settings) == bag([(1, "STANDARD", 10)])
+    added = ["customer_id", "year_2"] if carried else []
+    assert run.tables.published("transaction_silver").columns == [*STORED_SILVER["transaction_silver"].names, *added]
 
 
 def test_a_run_without_any_file_publishes_empty_tables_that_outlive_their_namespace(spark, settings):
@@ -94,7 +111,7 @@ def test_a_stop_after_every_single_write_loses_and_doubles_nothing(spark, settin
 @pytest.mark.parametrize(
     ("fault", "rule"), [({"op_ts": None}, "valid_timestamp"), ({"date_of_birth": date(2020, 1, 1)}, "adult_customers")]
 )
-def test_a_fail_rule_stops_the_run_before_any_report_changes(spark, settings, tmp_path, first_files, fault, rule):
+def test_a_fail_rule_stops_the_run_until_its_file_is_set_aside(spark, settings, tmp_path, first_files, fault, rule):
     BankingRun(spark, settings).update()
     land(tmp_path / "customers", "2.json", customer(3), customer(4, **fault))
     land(tmp_path / "transactions", "2.json", transaction(3, 10))
@@ -107,6 +124,15 @@ def test_a_fail_rule_stops_the_run_before_any_report_changes(spark, settings, tm
     assert behavior(spark, settings) == FIRST_REPORT
     assert tables["customer_silver"].read().count() == 2
 
+    land(tmp_path / "customers", "3.json", customer(5))
+    refused = BankingRun(spark, settings).recover()
+
+    recovered = bag([(1, "SILVER", 20), (2, "STANDARD", 5), (5, "STANDARD", None)])
+    assert bag(refused.select("_file_name", "broken_rules")) == bag([("2.json", [rule])])
+    assert behavior(spark, settings) == recovered and tables.raw(CUSTOMERS).read().count() == 5
+    BankingRun(spark, settings).full_refresh()
+    assert behavior(spark, settings) == recovered
+
 
 def test_a_full_refresh_applies_changed_settings_to_the_whole_history(spark, settings, tmp_path, first_files):
     land(tmp_path / "customers", "2.json", customer(2, "D", "2024-02-01", email=None))
@@ -158,7 +184,7 @@ def test_serving_picks_up_new_files_and_fields_until_it_is_asked_to_stop(spark,
             time.sleep(0.5)
         pytest.fail(f"The daily summary never reached {total}")
 
-    run, stop = BankingRun(spark, replace(settings, interval="200 milliseconds", carry_new_fields=True)), Event()
+    run, stop = BankingRun(spark, replace(settings, interval="200 milliseconds")), Event()
     with ThreadPoolExecutor() as pool:
         serving = pool.submit(run.serve, stop, 0.5)
         try:

@@ -132,7 +132,9 @@ def test_amounts_are_judged_alike_after_any_depth_of_nesting(spark, depth):
 def test_a_string_column_takes_a_nested_value_letter_for_letter(spark):
     nested = '{"a": 1.50,\n "b":12345678901234567.89, "a":["é\\u00e9", -0, 1E+400]}'
 
-    assert parsed(spark, "text string", [f'{{"é":null, "text": {nested} }}']) == [{"text": nested, "_rescued_data": None}]
+    rows = parsed(spark, "text string", [f'{{"é":null, "text": {nested} }}'])
+
+    assert rows == [{"text": nested, "_rescued_data": None}]
 
 
 def test_no_second_object_on_a_line_can_pass_for_its_end(spark):

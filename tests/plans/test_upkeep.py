@@ -35,3 +35,13 @@ def test_the_catalog_describes_all_thirteen_tables(spark, awkward_extract):
 
     assert bag(tables.drop_columns("table_comment")) == bag(stated(awkward_extract, "published_tables"))
     assert all(tables["table_comment"].to_pylist())
+
+
+def test_an_update_after_compacting_the_warehouse_neither_loses_nor_doubles_a_row(spark, extract):
+    tables = runs.warehouse_compaction(spark, extract).toArrow()
+
+    totals = bag(tables.select(["dataset", "row_count", "money_total"]))
+    assert len(totals) == 7 and totals <= bag(stated(extract, "banking_run_restart"))
+    for table in tables.to_pylist():
+        assert 0 < table["compacted_rows"] < table["row_count"] and table["files_after"] < table["files_before"]
+        assert table["files_after"] == 1 or table["dataset"] == "transaction_silver"

@@ -18,7 +18,9 @@ def namespace(spark, tmp_path) -> Namespace:
 
 def published(namespace, table):
     namespace.publish(table)
-    return bag(namespace.spark.table(namespace.qualified(table.name)).select(*table.read().columns))
+    by_name = namespace.spark.table(namespace.qualified(table.name))
+    assert by_name.columns == table.read().columns
+    return bag(by_name)
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]], ids=["plain", "partitioned"])
@@ -41,6 +43,20 @@ def test_a_name_follows_writes_new_columns_and_resets(spark, tmp_path, namespace
     assert published(namespace, table) == bag([(1, 1)])
 
 
+def test_a_name_switches_to_compacted_files_and_leaves_no_entry_behind(spark, tmp_path, namespace):
+    table = AppendTable(spark, str(tmp_path / "entries"), partition_by=["part"])
+    rows = [("a/b=%c", 1), (None, 2)]
+    for label in ("first", "second"):
+        table.append(frame(spark, rows, "part string, id int"), label)
+        namespace.publish(table)
+
+    table.compact(rows_per_file=10)
+
+    assert published(namespace, table) == bag(rows * 2)
+    assert spark.table(namespace.qualified("entries")).select(F.input_file_name()).distinct().count() == 2
+    assert len(spark.catalog.listTables(f"{namespace.name[:-1]}_files`")) == 1
+
+
 def test_a_name_can_be_moved_to_a_table_in_another_folder(spark, tmp_path, namespace):
     for key, folder in enumerate(["old", "new"]):
         table = AppendTable(spark, str(tmp_path / folder / "entries"), partition_by=["part"])

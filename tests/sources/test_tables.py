@@ -1,16 +1,20 @@
 """Stored tables: a write shows whole or not at all, and a repeated one changes nothing."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerfold.operators import layout
+from ledgerfold.operators import cdc, layout
 from ledgerfold.operators.quality import RuleCount
+from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
+from ledgerfold.sources import buckets
 from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable, MissingTable, ProtectedTable, SnapshotTable
-from tests.support import bag, frame
+from ledgerfold.streaming import writers
+from tests.support import bag, executed_plans, frame, session_settings
 
 
 @pytest.fixture
@@ -138,7 +142,7 @@ def test_a_reset_forgets_rows_labels_types_and_rule_counts(spark, path):
 
     assert bag(table.read()) == bag([("new",)])
     assert table.quality_log().count() == 0
-    assert [local(folder).name for folder in table.superseded()] == ["generation-0", "quality-0"]
+    assert [local(folder).name for folder in table.superseded()] == ["batches-0", "generation-0", "quality-0"]
 
 
 def test_a_retried_batch_counts_once_in_the_quality_log(spark, path):
@@ -188,3 +192,74 @@ def test_upserts_replace_whole_rows_by_key(spark, path):
         table.upsert(frame(spark, batch.items(), "id int, value string"), f"batch-{number}")
         expected |= batch
         assert bag(table.read()) == bag(expected.items())
+
+
+def test_a_batch_that_was_stored_but_not_announced_is_not_written_twice(spark, path):
+    table = AppendTable(spark, path)
+    table.append(spark.range(2), "batch")
+    Path(path, "batches-0", "batch").unlink()
+
+    table.append(spark.range(2), "batch")
+
+    assert (table.labels(), table.read().count()) == (["batch"], 2)
+
+
+def test_compacting_batches_keeps_every_row_and_leaves_full_files_alone(spark, path, monkeypatch):
+    table = AppendTable(spark, path)
+    table.append_each(spark.range(90).selectExpr("id % 45 AS id"), F.expr("string(id % 9)"))
+    rows = bag(table.read())
+
+    with monkeypatch.context() as faulty, pytest.raises(RuntimeError, match="changed its rows"):
+        faulty.setattr(layout, "spread_for_files", lambda rows, *_: rows.distinct())
+        table.compact(rows_per_file=100)
+    assert len(table.read().inputFiles()) == 9
+
+    table.compact(rows_per_file=100)
+    (full_file,) = table.read().inputFiles()
+    for label in ("later", "last"):
+        table.append(spark.range(1), label)
+        table.compact(rows_per_file=100)
+
+    assert len(table.read().inputFiles()) == 2 and full_file in table.read().inputFiles()
+    assert bag(table.read()) == rows + bag([(0,), (0,)])
+
+
+_SPEC = cdc.ChangeSpec(["id"], "seq")
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def above_scans(plan: str, of: str) -> list[str]:
+    """For each scan of a folder, the part of the plan between it and the join or aggregate that reads it."""
+    return [re.split("Join|Aggregate", plan[: scan.start()])[-1] for scan in re.finditer(f"FileScan.*{of}", plan)]
+
+
+def test_neither_a_small_merge_nor_a_read_shuffles_the_base_of_a_current_state(spark, path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 300)
+    table = KeyedTable(spark, path, ["id"])
+
+    def merge(ids, seq):
+        writers.merge_current(table, cdc.as_changes(ids.withColumn("seq", F.lit(seq)), _SPEC), f"seq-{seq}", _SPEC)
+
+    merge(spark.range(1000), 0)
+    with session_settings(spark, _NO_BROADCASTS), executed_plans(spark) as plans:
+        merge(spark.range(990, 1010), 1)
+        merge(spark.range(980, 995), 2)
+        latest = bag(table.read())
+
+    steps = [step for plan in plans for step in above_scans(plan, of="-seq-0")]
+    assert len(steps) == 3 and not any("Exchange" in step for step in steps)
+    assert len(list(local(table.folders()[0]).glob("*.parquet"))) == 4
+    assert latest == bag((key, 0 if key < 980 else 2 if key < 995 else 1) for key in range(1010))
+
+
+def test_a_small_merge_into_a_history_scans_the_base_once_and_slices_a_hot_key(spark, path):
+    table = KeyedTable(spark, path, ["id"], unique=False)
+    changes = cdc.as_changes(spark.range(1000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS seq"), _SPEC)
+    writers.merge_history(table, changes.where("seq != 600"), "load", _SPEC)
+
+    with session_settings(spark, _NO_BROADCASTS | {HOT_KEY_ROWS_SETTING: "50"}), executed_plans(spark) as plans:
+        writers.merge_history(table, changes.where("seq = 600"), "late", _SPEC)
+
+    assert sum(len(above_scans(plan, of="-load")) for plan in plans) == 1
+    assert "_slice" in plans[-1]
+    assert bag(table.read()) == bag(cdc.history(changes, _SPEC))

@@ -1,6 +1,7 @@
 """Flows and their batch writers under stops, replays and late rows."""
 
 import os
+import shutil
 import tempfile
 from functools import partial
 
@@ -16,7 +17,7 @@ from ledgerfold.sources.landing import stream_lines
 from ledgerfold.sources.tables import AppendTable
 from ledgerfold.streaming import writers
 from ledgerfold.streaming.flows import Runner
-from ledgerfold.streaming.recovery import PlannedStop, stop_after_write
+from ledgerfold.streaming.recovery import PlannedStop, stop_after_write, stopping
 from tests.support import bag, frame, land
 
 
@@ -42,6 +43,36 @@ def test_a_batch_that_was_written_but_not_recorded_is_not_doubled(table, tmp_pat
     assert table.labels() == ["main-0", "main-1"]
 
 
+def test_a_drill_fails_if_the_flow_was_not_stopped(table, tmp_path):
+    land(tmp_path / "in", "1.json", "a")
+    with stopping(table) as stop:
+        run_lines(table, tmp_path, after_write=stop)
+
+    land(tmp_path / "in", "2.json", "b")
+    with pytest.raises(RuntimeError, match="not stopped"), stopping(table):
+        run_lines(table, tmp_path)
+
+
+def test_current_lagging_and_new_followers_all_get_each_row_once_across_a_compaction(spark, table, tmp_path):
+    def follow(name):
+        target = AppendTable(spark, str(tmp_path / name))
+        Runner(str(tmp_path / "progress")).follow(table, target, target.append).wait()
+        return bag(target.read())
+
+    table.append(spark.range(0, 2), "a")
+    follow("lagging")
+    table.append(spark.range(2, 4), "b")
+    follow("current")
+    table.compact(rows_per_file=100)
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    table.append(spark.range(9), "a")
+    table.append(spark.range(4, 5).selectExpr("id", "'new' AS note"), "c")
+
+    expected = bag([(0, None), (1, None), (2, None), (3, None), (4, "new")])
+    assert bag(table.read()) == follow("current") == follow("lagging") == follow("new") == expected
+
+
 def test_a_file_that_looks_years_old_is_still_loaded(table, tmp_path):
     land(tmp_path / "in", "new.json", "a")
     run_lines(table, tmp_path)
@@ -115,7 +146,8 @@ _CHANGES = st.tuples(st.integers(0, 2), st.integers(0, 4), st.sampled_from([None
 @given(batches=st.lists(st.lists(_CHANGES, min_size=3, max_size=9), min_size=3, max_size=3))
 def test_any_split_into_batches_gives_the_result_of_one_fold(spark, tmp_path_factory, batches):
     folder = tempfile.mkdtemp(dir=tmp_path_factory.getbasetemp())
-    current, history = (KeyedTable(spark, f"{folder}/{name}", ["key"]) for name in ("current", "history"))
+    current = KeyedTable(spark, f"{folder}/current", ["key"])
+    history = KeyedTable(spark, f"{folder}/history", ["key"], unique=False)
     # With these bystanders a batch of up to six changes is merged as a patch, and a longer one is not.
     batches = [[(key, 2, "a") for key in range(1, 61)], *batches]
 

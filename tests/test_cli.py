@@ -37,6 +37,15 @@ def test_a_warehouse_is_seeded_updated_and_inspected(spark, ledgerfold, tmp_path
     assert "|SAVINGS|ACTIVE|1|Test|GOLD|" in ledgerfold("monitor", "enriched-transactions")[1]
     assert ledgerfold("superseded") == (0, "")
 
+    assert "|transaction_silver|1|1|1|" in ledgerfold("compact")[1]
+    assert len(ledgerfold("superseded")[1].splitlines()) == 7
+    assert "|7|10|DEPOSIT|10.00|" in ledgerfold("monitor", "unique-ledger", "--compact")[1]
+    assert "|update_transaction_summary|2|" in ledgerfold("day-end")[1]
+
+    land(tmp_path / "accounts", "2.json", account(10, None, None, "D", "2024-03-01"))
+    ledgerfold("update")
+    assert "|daily_transaction_summary_gold|REMOVED|1|" in ledgerfold("replay", "--key-only-deletes")[1]
+
 
 def test_a_broken_fail_rule_gives_status_1_and_its_name(ledgerfold, tmp_path):
     land(tmp_path / "customers", "1.json", customer(1, op_ts=None))
@@ -44,6 +53,8 @@ def test_a_broken_fail_rule_gives_status_1_and_its_name(ledgerfold, tmp_path):
     status, printed = ledgerfold("update")
 
     assert status == 1 and "valid_timestamp" in printed
+    assert "|1.json|[valid_timestamp]|" in ledgerfold("recover")[1]
+    assert ledgerfold("update") == (0, "")
 
 
 @pytest.mark.parametrize("command", [["tables"], ["full-refresh"], ["monitor", "daily-totals"]])
