@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import annotate, each_row, unused_name, whole_text
-from ledgerfold.llm.units import CUT_TEXT, LINE_END, units_of, without
+from ledgerfold.llm.units import CUT_TEXT, LINE_END, digest_of, units_of, without
 from ledgerfold.operators.combine import lookup
 from ledgerfold.scratch import materialize
 
@@ -42,7 +42,7 @@ def remove_boilerplate(
     lines = annotate(
         pages.select(key, "text"),
         "digests array<binary>",
-        each_row(lambda text: (sorted({line.digest for line in units_of(text, LINE_END)}),)),
+        each_row(lambda text: (sorted({digest_of(text[start:end]) for start, end in units_of(text, LINE_END)}),)),
         whole_text(),
     ).select(key, F.explode_outer("digests").alias("digest"))
     line_counts = lines.groupBy(key, "digest").agg(F.count("digest").alias("pages")).where(F.col("pages") >= min_pages)
@@ -57,7 +57,7 @@ def remove_boilerplate(
     def cut(text: str, digests: list[bytes] | None) -> tuple:
         unwanted = set(digests or ())
         lines = units_of(text, LINE_END) if unwanted else ()
-        return without(text, [(line.start, line.end) for line in lines if line.digest in unwanted])
+        return without(text, [(start, end) for start, end in lines if digest_of(text[start:end]) in unwanted])
 
     marked = lookup(pages, materialize(boilerplate, "boilerplate"), key, "left")
     return annotate(marked, CUT_TEXT, each_row(cut), whole_text(), F.col(common)).drop(key, common)

@@ -1,17 +1,19 @@
 """Removing repeated passages, by hashing the paragraphs, lines or sentences of the whole corpus.
 
 Only digests are grouped. The earliest occurrence is found by an aggregate, so a unit that a third of the corpus
-shares shrinks to one row per task before the shuffle, and the join back to its occurrences can be split.
+shares shrinks to one row per task before the shuffle. Each document is then told which of its units came first, so
+no digest is ever joined with its occurrences.
 """
 
 import re
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import annotate, each_row, unused_name, whole_text
-from ledgerfold.llm.units import CUT_TEXT, SENTENCE_END, units_of, without
+from ledgerfold.llm.units import CUT_TEXT, SENTENCE_END, digest_of, units_of, without
 from ledgerfold.operators.combine import lookup
 
 MIN_PASSAGE_WORDS = 25
@@ -35,42 +37,30 @@ def remove_repeated_passages(
     all get its result. A null text comes back empty, blank units are never repeats, long texts are read whole,
     and no rows give no rows. Other columns pass through, unless a result has their name.
     """
-    key, repeats = unused_name(docs, "document"), unused_name(docs, "repeats")
+    key, firsts = unused_name(docs, "document"), unused_name(docs, "firsts")
     order = [*(F.col(column) if isinstance(column, str) else column for column in rank), F.col("doc_id")]
     document = F.struct(*(part.alias(f"by_{place}") for place, part in enumerate([*order, F.xxhash64("text")])))
 
-    occurrences = annotate(
-        docs.select(document.alias(key), "text"),
-        "units array<struct<start: int, end: int, n_words: int, digest: binary>>",
-        each_row(lambda text: (list(units_of(text, unit_end)),)),
-        whole_text(),
-    ).select(key, F.inline_outer("units"))
-    place = F.struct(key, "start")
-    repeated = (
-        occurrences.groupBy("digest")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    later = (
-        lookup(occurrences, repeated, "digest")
-        .where(place != F.col("earliest"))
+    def digests(text: str) -> tuple:
+        return ([digest_of(text[start:end]) for start, end in units_of(text, unit_end)],)
+
+    earliest = (
+        annotate(docs.select(document.alias(key), "text"), "digests array<binary>", each_row(digests), whole_text())
+        .select(key, F.posexplode("digests").alias("number", "digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct(key, "number")).alias("earliest"))
+        .select("earliest.*")
         .groupBy(key)
-        .agg(F.flatten(F.sort_array(F.collect_set(F.array("start", "end", "n_words")))).alias(repeats))
+        .agg(F.collect_list("number").alias(firsts))
     )
 
-    def cut(text: str, numbers: list[int] | None) -> tuple:
-        return without(text, _long_passages(text, numbers or [], min_words))
-
-    marked = lookup(docs.withColumn(key, document), later, key, "left")
-    return annotate(marked, CUT_TEXT, each_row(cut), whole_text(), F.col(repeats)).drop(key, repeats)
-
+    def cut(text: str, first_units: list[int] | None) -> tuple:
+        originals, passages = set(first_units or ()), []
+        for is_original, run in groupby(enumerate(units_of(text, unit_end)), lambda unit: unit[0] in originals):
+            if not is_original:
+                spans = [span for _, span in run]
+                passages.append((spans[0][0], spans[-1][1]))
+        return without(text, [(start, end) for start, end in passages if len(text[start:end].split()) >= min_words])
 
-def _long_passages(text: str, numbers: list[int], min_words: int) -> list[tuple[int, int]]:
-    """Join ascending repeats that only white space separates. `numbers` has each one's start, end and words."""
-    passages: list[list[int]] = []
-    for start, end, n_words in zip(numbers[::3], numbers[1::3], numbers[2::3]):
-        if passages and not text[passages[-1][1] : start].strip():
-            passages[-1][1:] = end, passages[-1][2] + n_words
-        else:
-            passages.append([start, end, n_words])
-    return [(start, end) for start, end, n_words in passages if n_words >= min_words]
+    marked = lookup(docs.withColumn(key, document), earliest, key, "left")
+    return annotate(marked, CUT_TEXT, each_row(cut), whole_text(), F.col(firsts)).drop(key, firsts)

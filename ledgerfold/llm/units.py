@@ -1,8 +1,7 @@
 """Cutting texts into paragraphs, lines or sentences, and removing some of them again."""
 
 import re
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import xxhash
 
@@ -14,25 +13,21 @@ SENTENCE_END = re.compile(r"[\n.!?。！？](?:(?<=\n)|[ \t\r]*\n|[ \t]+|(?<=[
 CUT_TEXT = "text string, removed_spans array<struct<start: int, end: int>>"
 
 
-class Unit(NamedTuple):
-    """A part of a text with the mark that ends it. Offsets count code points, and `end` is exclusive."""
-
-    start: int
-    end: int
-    n_words: int
-    digest: bytes
-
-
-def units_of(text: str, unit_end: re.Pattern) -> Iterator[Unit]:
-    """The units that are not blank. Their 128-bit digests ignore case and the amount and kind of white space."""
+def units_of(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The start and exclusive end, in code points, of each unit that is not blank. Its closing mark belongs to it."""
     start = 0
     for end in [*(mark.end() for mark in unit_end.finditer(text)), len(text)]:
-        if words := text[start:end].lower().split():
-            yield Unit(start, end, len(words), xxhash.xxh3_128_digest(" ".join(words).encode()))
+        if text[start:end].strip():
+            yield start, end
         start = end
 
 
-def without(text: str, spans: Sequence[Sequence[int]]) -> tuple[str, list[tuple[int, int]]]:
+def digest_of(unit: str) -> bytes:
+    """A 128-bit hash that ignores case and the amount and kind of white space."""
+    return xxhash.xxh3_128_digest(" ".join(unit.lower().split()).encode())
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """The values of `CUT_TEXT`: what is left of a text without some ascending spans, and those spans."""
     bounds = [0, *(bound for span in spans for bound in span), len(text)]
-    return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), list(map(tuple, spans))
+    return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), spans

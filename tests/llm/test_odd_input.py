@@ -29,7 +29,7 @@ ROWS = [
 ]
 
 CLASHING = """
-    SCORE threshold rejected language site boilerplate document repeats units digest digests hit hit_digest bucket
+    SCORE threshold rejected language site boilerplate document firsts number digest digests hit hit_digest bucket
     content metadata keep_id group_size Kept n_tokens token_ids decoded start length shard ids n_words n_hit item_ids
     passages contaminated findings masked_text removed_spans label toxic quality cell group halves component_id count
     _right_0 _right_1 input_0 col odd.name

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerfold.llm import jobs
 from ledgerfold.llm.passages import remove_repeated_passages
 from ledgerfold.llm.units import LINE_END, PARAGRAPH_END, SENTENCE_END, units_of
-from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, sample_table
+from tests.llm.corpus import by_id, documents, prose, sample_table
 from tests.support import bag, frame
 
 
@@ -19,7 +19,7 @@ def texts_of(rows):
 def test_sentences_end_at_marks_and_line_breaks():
     text = "One. Two!\nv1.2 three\n\n  \n四。五"
 
-    found = [text[unit.start : unit.end] for unit in units_of(text, SENTENCE_END)]
+    found = [text[start:end] for start, end in units_of(text, SENTENCE_END)]
 
     assert found == ["One. ", "Two!\n", "v1.2 three\n", "四。", "五"]
 
@@ -67,9 +67,9 @@ def test_lines_agree_with_a_sequential_pass_when_one_of_them_is_hot(spark):
 
 
 def test_repeated_rows_are_one_document_and_a_null_id_comes_first(spark):
-    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [(1, "a\nb\n"), (1, "a\nb\n"), (None, "b\n"), (2, None)]]
+    rows = [(1, "a\nb\n"), (1, "a\nb\n"), (None, "b\n"), (2, None)]
 
-    found = remove_repeated_passages(frame(spark, rows, DOCUMENTS), LINE_END, min_words=1)
+    found = remove_repeated_passages(frame(spark, rows, "doc_id long, text string"), LINE_END, min_words=1)
 
     assert bag(found.select("doc_id", "text")) == bag([(1, "a\n"), (1, "a\n"), (None, "b\n"), (2, "")])
 
