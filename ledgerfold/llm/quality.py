@@ -81,9 +81,10 @@ def co_train(features: DataFrame, labels: DataFrame, plan: CoTraining = CoTraini
 
     model, taken = _fit_views(examples), known.select("doc_id")
     for _ in range(plan.rounds if 0 < n_good < n_labelled else 0):
-        opinions = lookup(score(features, model), taken, "doc_id", "left_anti").where("doc_id IS NOT NULL").distinct()
-        picks = _confident(materialize(opinions, "quality-opinions"), n_good / n_labelled, plan)
-        picks = materialize(picks, "quality-picks")
+        # Unless the scores are stored first, Spark joins before it scores, and shuffles the features.
+        opinions = materialize(score(features, model).where("doc_id IS NOT NULL"), "quality-opinions")
+        unlabelled = materialize(lookup(opinions, taken, "doc_id", "left_anti").distinct(), "quality-unlabelled")
+        picks = materialize(_confident(unlabelled, n_good / n_labelled, plan), "quality-picks")
         picked = _examples(features, picks)
         for view in examples:
             handed = picked.filter(pc.field("pupil") == view).drop_columns("pupil")
