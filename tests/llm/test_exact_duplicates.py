@@ -78,8 +78,10 @@ def test_different_texts_with_one_digest_are_told_apart(spark, monkeypatch):
     corpus = documents(spark, ["ab", "cd", "ab", "xyz"])
     index = DigestIndex.empty(spark).insert(corpus)
 
-    assert bag(mark_exact_duplicates(corpus, index).select("doc_id", "keep_id")) == bag([(0, 2), (1, 1), (2, 2), (3, 3)])
-    assert bag(unseen(documents(spark, ["cd", "ef", "long"]), corpus, index).select("text")) == bag([("ef",), ("long",)])
+    marked, new = mark_exact_duplicates(corpus, index), unseen(documents(spark, ["cd", "ef", "long"]), corpus, index)
+
+    assert bag(marked.select("doc_id", "keep_id")) == bag([(0, 2), (1, 1), (2, 2), (3, 3)])
+    assert bag(new.select("text")) == bag([("ef",), ("long",)])
 
 
 def test_the_job_agrees_with_plain_grouping_on_the_sample(spark, sample):
@@ -88,5 +90,5 @@ def test_the_job_agrees_with_plain_grouping_on_the_sample(spark, sample):
         groups[row["text"]].append(row["doc_id"])
 
     assert bag(jobs.exact_duplicates(spark, str(sample))) == bag(
-        [(doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text)) for text, ids in groups.items() for doc_id in ids]
+        (doc_id, max(ids), len(ids), doc_id == max(ids), sha256(text)) for text, ids in groups.items() for doc_id in ids
     )

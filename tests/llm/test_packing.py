@@ -89,7 +89,8 @@ def test_padding_must_fit_the_id_type(spark):
 
 
 def test_the_job_packs_the_whole_sample_tightly(spark, sample, library_encoding):
-    expected = {row["doc_id"]: library_encoding.encode_ordinary(row["text"]) for row in sample_table(sample, "documents")}
+    rows = sample_table(sample, "documents")
+    expected = {row["doc_id"]: library_encoding.encode_ordinary(row["text"]) for row in rows}
 
     sequences = dicts(jobs.packed_sequences(spark, str(sample)))
 

@@ -71,7 +71,7 @@ def test_overlapping_findings_are_masked_together(spark):
 
 
 def test_long_runs_take_linear_time(spark):
-    runs = ["a" * 400_000, "1" * 400_000, "1 " * 200_000, "+1" + "(" * 400_000, "0" * 400_000 + "9999.1.1.1", "A1" * 200_000]
+    runs = [unit * 400_000 for unit in ("a", "1", "1 ", "A1")] + ["+1" + "(" * 400_000, "0" * 400_000 + "9999.1.1.1"]
     started = time.monotonic()
 
     found = findings(spark, [f"{run} @ a@b.example" for run in runs])

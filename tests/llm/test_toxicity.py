@@ -48,7 +48,8 @@ def test_working_in_steps_changes_no_score(network, monkeypatch):
 
 def test_wide_filters_learn_what_only_word_order_tells():
     def example(seed):
-        return " ".join([*random.Random(seed).choices(COMMON[:5], k=3), "you blorp" if seed % 2 else "blorp you", "end"])
+        phrase = "you blorp" if seed % 2 else "blorp you"
+        return " ".join([*random.Random(seed).choices(COMMON[:5], k=3), phrase, "end"])
 
     ordered = TextCnn.fit([example(seed) for seed in range(300)], [seed % 2 for seed in range(300)], epochs=8)
 
