@@ -15,13 +15,15 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.batches import annotate, each_row, whole_text
+from ledgerfold.llm.batches import annotate, each_row, unused_name, whole_text
+from ledgerfold.operators.combine import lookup, stack
 from ledgerfold.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
 # An automaton has at most one state per pattern byte, and takes about 70 bytes per state in each Python worker.
+# So this many bytes, some 50,000 windows, suit small executors. Raise the bound as far as memory allows.
 MAX_PATTERN_BYTES = 4_000_000
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -31,6 +33,7 @@ _NORMALISE = bytes.maketrans(
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
 
 _PASSAGES = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+_FOUND = {"item_ids": "array<string>", "passages": _PASSAGES}
 
 
 def _words(text: str) -> list[bytes]:
@@ -63,10 +66,21 @@ def find_contamination(
 
     Windows beyond `max_pattern_bytes` go into further automata. Each costs one more pass, and changes no result.
     """
-    found = docs.withColumns({"item_ids": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)})
-    for number, automaton in enumerate(_automata(benchmark, fields, window_words, max_pattern_bytes)):
-        found = _scan(materialize(found, "contamination") if number else found, automaton)
-    return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {contaminated_percent} * n_words"))
+    key, none_yet = unused_name(docs, "text_digest"), {name: F.array().cast(kind) for name, kind in _FOUND.items()}
+    digest, hits = F.sha2(whole_text(), 256).alias(key), []
+    automata = _automata(benchmark, fields, window_words, max_pattern_bytes)
+    automaton = next(automata)
+    for following in automata:
+        found = _scan(docs.select("text").withColumns(none_yet), automaton).where("n_hit > 0")
+        hits.append(materialize(found.select(digest, *_FOUND).distinct(), "contamination"))
+        automaton = following
+
+    docs = docs.withColumns(none_yet)
+    if hits:
+        earlier = stack(hits).groupBy(key).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _FOUND))
+        docs = lookup(docs.drop(*_FOUND).select("*", digest), earlier, key, "left").drop(key)
+    contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {contaminated_percent} * n_words")
+    return _scan(docs, automaton).withColumn("contaminated", contaminated)
 
 
 def _automata(
@@ -96,9 +110,9 @@ def _scan(docs: DataFrame, automaton: ahocorasick.Automaton) -> DataFrame:
     automaton.make_automaton()
     shared = docs.sparkSession.sparkContext.broadcast(automaton) if len(automaton) else None
 
-    def scan(text: str, earlier_items: list[str], earlier_passages: list[dict]) -> tuple:
-        words, items = _words(text), set(earlier_items)
-        windows = [(passage["first_word"], passage["end_word"]) for passage in earlier_passages]
+    def scan(text: str, earlier_items: list[str] | None, earlier_passages: list[dict] | None) -> tuple:
+        words, items = _words(text), set(earlier_items or ())
+        windows = [(passage["first_word"], passage["end_word"]) for passage in earlier_passages or ()]
         if matches := shared and list(shared.value.iter(_spaced(words))):
             spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
             for last_space, (width, item_ids) in matches:
