@@ -13,7 +13,7 @@ in blocks of bounded size, where their full sets are compared and just enough li
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import annotate, each_row, whole_text
@@ -110,9 +110,14 @@ def _candidates(distinct_sets: DataFrame) -> DataFrame:
     return sharing.join(cells, "doc_id")
 
 
+def _load(block_documents: int) -> Column:
+    """The sum of weights. A huge text counts as half a block, since further blocks would only stay empty."""
+    return F.sum(F.least("weight", F.lit(max(1, block_documents // 2))))
+
+
 def _first_groups(texts: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """Each candidate's `weight`, the `group` it has joined in its cell, and that cell if it was `compared_whole`."""
-    cell_sizes = texts.groupBy("cell").agg(F.ceil(2 * F.sum("weight") / block_documents).alias("blocks"))
+    cell_sizes = texts.groupBy("cell").agg(F.ceil(2 * _load(block_documents) / block_documents).alias("blocks"))
     large_cells = materialize(cell_sizes.where("blocks > 2"), "minhash-cells")
     placed = lookup(texts, large_cells, "cell", "left")
     # In a large cell every document lies in two blocks, which ties the blocks together.
@@ -165,7 +170,7 @@ def _sized(cells: DataFrame, block_documents: int) -> DataFrame:
     """Add each cell's largest group, and the blocks that it and the others fill. Cells of one group are done."""
     sizes = (
         cells.groupBy("cell", "group")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(_load(block_documents).alias("weight"))
         .groupBy("cell")
         .agg(
             F.max(F.struct("weight", "group"))["group"].alias("major_group"),
