@@ -1,8 +1,12 @@
 """The stages take effect one after the other. The insult is made up for the test."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 
 import corpus_pipeline
+from ledgerfold import llm
 from tests.llm.corpus import BENCHMARK, LABELS, by_id, documents, prose, sha256
 from tests.support import frame
 
@@ -25,3 +29,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     for row in found.values():
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == library_encoding.encode_ordinary(row["text"])
         assert (row["n_chars"], row["decoded_sha256"]) == (len(row["text"]), sha256(row["text"]))
+
+
+def test_the_example_of_the_guide_gives_what_it_says(spark, library_encoding):
+    guide = Path(llm.__file__).with_name("README.md").read_text("utf-8")
+    names = {"spark": spark}
+
+    exec(re.search(r"```python\n(.*?)```", guide, re.DOTALL)[1], names)
+
+    (sequence,) = names["sequences"].collect()
+    ids = np.frombuffer(sequence.input_ids, "<u4")[: sequence.n_tokens]
+    assert (sequence.doc_ids, library_encoding.decode(ids.tolist())) == ([1, 3], "Write to <EMAIL>.Hello world")
