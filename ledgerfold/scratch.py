@@ -37,14 +37,15 @@ def _scratch_space(spark: SparkSession) -> Folder:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a session on a single machine may do without one."""
+    """The folder that the session names. On a single machine, a temporary one stands in until the session ends."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerfold-"))
+    local = Folder(spark, f"file://{tempfile.gettempdir()}")
+    context.setCheckpointDir(local / local.until_exit("ledgerfold-"))
     return context.getCheckpointDir()
 
 
