@@ -6,7 +6,9 @@ filter's largest responses in the whole text, and a logistic layer turns those i
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +53,22 @@ def table_rows(words: Sequence[str]) -> np.ndarray:
     return np.vstack([hashes >> (64 - TABLE_BITS), hashes & np.uint64((1 << TABLE_BITS) - 1)]).astype(np.int32)
 
 
+class _Examples(Sequence):
+    """The `table_rows` of training texts. Each distinct word's rows are kept once, to save nine tenths of memory."""
+
+    def __init__(self, texts: Iterable[str]):
+        numbers = defaultdict(count().__next__)
+        self._texts = [np.array([numbers[word] for word in words_of(text)], np.int32) for text in texts]
+        words = list(numbers)
+        self._rows = np.hstack([table_rows(words[start : start + _STEP]) for start in range(0, len(words) + 1, _STEP)])
+
+    def __len__(self) -> int:
+        return len(self._texts)
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        return self._rows.take(self._texts[number], axis=1)
+
+
 class TextCnn(NamedTuple):
     """The weights of the network. Their size is fixed: 32 MB, nearly all of it the table."""
 
@@ -61,12 +79,11 @@ class TextCnn(NamedTuple):
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], labels: Sequence[int], epochs: int = 4, rate: float = 0.03) -> "TextCnn":
+    def fit(cls, texts: Iterable[str], labels: Sequence[int], epochs: int = 4, rate: float = 0.03) -> "TextCnn":
         """Train by stochastic gradient descent on the logistic loss. Without examples, every text scores near 0."""
         chance = np.random.default_rng(0)
-        examples = [table_rows(words_of(text)) for text in texts]
-        table = np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32)
-        table[:, 0] = _trigger_strengths(examples, labels)
+        examples = _Examples(texts)
+        table = np.pad(_trigger_strengths(examples, labels)[:, None], [(0, 0), (0, DIMENSIONS - 1)])
         filters = chance.normal(0, 0.1, (len(_TAPS), _WIDEST, DIMENSIONS))
         filters[:, :, 0] += 1 / _TAPS.sum(axis=1)
         network = cls(
@@ -155,4 +172,4 @@ def _trigger_strengths(examples: Sequence[np.ndarray], labels: Sequence[int], ro
         for rows in positives:
             credit[rows] -= 1 / np.expm1(np.log1p(-strengths[rows]).sum())
         strengths *= credit / (texts_with_row + _IMAGINED_NEGATIVES)
-    return np.sqrt(strengths)
+    return np.sqrt(strengths).astype(np.float32)

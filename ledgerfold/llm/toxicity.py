@@ -46,7 +46,7 @@ def train(
         .toArrow()
         .sort_by([("label", "ascending"), ("rows", "ascending")])
     )
-    return TextCnn.fit(sample["text"].to_pylist(), sample["label"].to_pylist())
+    return TextCnn.fit((text.as_py() for text in sample["text"]), sample["label"].to_pylist())
 
 
 def score(docs: DataFrame, network: TextCnn) -> DataFrame:
