@@ -25,6 +25,9 @@ from ledgerfold.scratch import materialize
 
 BLOCK_DOCUMENTS = 256
 
+# This many ids take less than 100 MB as a lookup table.
+MAX_BROADCAST_IDS = 1_000_000
+
 # A document counts towards the size of a block once for each started stretch of this many bytes.
 _DOCUMENT_BYTES = 4096
 
@@ -52,7 +55,7 @@ def find_near_duplicates(
     copy_links = lookup(linkable, representatives, "set_digest").selectExpr("doc_id AS source", "target")
 
     candidates = materialize(_candidates(distinct_sets), "minhash-candidates")
-    texts = lookup(docs, candidates.select("doc_id", "cell"), "doc_id").distinct()
+    texts = _join_ids(docs, candidates.select("doc_id", "cell"), "inner").distinct()
     texts = materialize(texts.withColumn("weight", F.ceil(F.length("text") / _DOCUMENT_BYTES)), "minhash-texts")
     groups = _first_groups(texts, similarity, block_documents)
     links = _remaining_links(candidates.join(groups, "doc_id"), texts, similarity, block_documents)
@@ -68,7 +71,13 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns."""
     dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id").distinct()
-    return lookup(docs, materialize(dropped, "near-duplicates"), "doc_id", "left_anti")
+    return _join_ids(docs, materialize(dropped, "near-duplicates"), "left_anti")
+
+
+def _join_ids(docs: DataFrame, stored_ids: DataFrame, how: str) -> DataFrame:
+    """Join the corpus with some of its ids. If they are counted to be few enough, no text is shuffled."""
+    are_few = stored_ids.count() <= MAX_BROADCAST_IDS
+    return lookup(docs, F.broadcast(stored_ids) if are_few else stored_ids, "doc_id", how)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -88,7 +88,9 @@ def test_hot_buckets_cost_a_few_bounded_blocks_per_document(spark, monkeypatch):
     assert max(block_sizes) <= 3 * 32 and sum(block_sizes) <= 5 * len(texts)
 
 
-def test_rows_without_an_id_stay_and_repeated_rows_share_their_fate(spark):
+@pytest.mark.parametrize("most_ids", [0, 100], ids=["ids shuffled", "ids broadcast"])
+def test_rows_without_an_id_stay_and_repeated_rows_share_their_fate(spark, monkeypatch, most_ids):
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_IDS", most_ids)
     text = prose(60, 1)
     pairs = [(None, text), (3, text), (3, text), (4, f"{text} more"), (4, f"{text} more"), (5, None)]
 
