@@ -4,7 +4,7 @@ One classifier sees a document's content and another its page metadata. In each
 documents, and each hands the ones it is surest of to the other as examples. In the end both are calibrated on
 labelled documents that neither was fitted on, and a third model weighs their opinions.
 
-Texts are read once. Their features are stored, and only bounded samples of those reach the driver.
+Texts are read once. Their features are stored, and only bounded samples of those are collected.
 """
 
 from collections.abc import Sequence
