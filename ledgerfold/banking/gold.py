@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.functions import utc
-from ledgerfold.operators.combine import lookup
 
 # The least total balance of each tier.
 TIER_FLOORS = {"PREMIUM": 100_000, "GOLD": 50_000, "SILVER": 10_000}
@@ -89,7 +88,7 @@ def customer_behavior(summary: DataFrame, accounts: DataFrame, ledger: DataFrame
         F.expr("max(transaction_date) AS last_date"),
     )
     activity = (
-        lookup(per_account, accounts.select("account_id", "customer_id"), "account_id")
+        per_account.join(accounts.select("account_id", "customer_id"), "account_id")
         .groupBy("customer_id")
         .agg(
             F.expr("sum(transactions) AS total_transactions"),

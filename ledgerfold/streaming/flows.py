@@ -92,7 +92,8 @@ class Runner:
         """
 
         def write_rows(announced: DataFrame, label: str) -> None:
-            write(source.read(*(row.label for row in announced.collect())), label)
+            if batches := [row.label for row in announced.collect()]:
+                write(source.read(*batches), label)
 
         return self.start(source.label_stream(self.batch_by_batch), target, write_rows, name=name)
 
