@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ledgerfold.llm.arrays import scramble
+from ledgerfold.llm.arrays import offsets_of, scramble
 
 _BUCKET_SLOTS = 4
 _FINGERPRINT = np.dtype("<u2")
@@ -10,6 +10,24 @@ _EMPTY = 0
 _MAX_KICKS = 200
 
 
+def _locate(keys: np.ndarray, n_buckets: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint and the first bucket of each key."""
+    mixed = scramble(keys)
+    return np.maximum(mixed >> 48, _EMPTY + 1).astype(_FINGERPRINT), mixed.view(np.int64) & (n_buckets - 1)
+
+
+def _other(buckets: np.ndarray, prints: np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
+    """The second bucket of a fingerprint, given either of its two."""
+    return buckets ^ (scramble(prints).view(np.int64) & (n_buckets - 1))
+
+
+def _contained(keys: np.ndarray, slots: np.ndarray, first: int | np.ndarray, n_buckets: int | np.ndarray) -> np.ndarray:
+    """Look each key up in the filter that has so many buckets of `slots`, from the `first` on."""
+    prints, buckets = _locate(keys, n_buckets)
+    both = np.hstack([slots[first + buckets], slots[first + _other(buckets, prints, n_buckets)]])
+    return (both == prints[:, None]).any(axis=1)
+
+
 class CuckooFilter:
     """A set of 16-bit fingerprints. It misses no key that it holds, and claims about one in 8,000 of the others."""
 
@@ -34,13 +52,11 @@ class CuckooFilter:
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
         """For each key, whether it may have been inserted."""
-        prints, buckets = self._locate(keys)
-        both = np.hstack([self._slots[buckets], self._slots[self._other(buckets, prints)]])
-        return (both == prints[:, None]).any(axis=1)
+        return _contained(keys, self._slots, 0, len(self._slots))
 
     def insert(self, keys: np.ndarray) -> bool:
         """Add keys. False means overflow: the filter has lost fingerprints and must be built anew from all keys."""
-        prints, buckets = self._locate(keys)
+        prints, buckets = _locate(keys, len(self._slots))
         chance = np.random.default_rng(0)
         for kick in range(_MAX_KICKS):
             homeless = ~self._replace(buckets, np.zeros_like(prints), prints)
@@ -53,23 +69,15 @@ class CuckooFilter:
                 evicting = np.unique(buckets, return_index=True)[1]
                 victims = buckets[evicting], chance.integers(_BUCKET_SLOTS, size=len(evicting))
                 prints[evicting], self._slots[victims] = self._slots[victims], prints[evicting]
-            buckets = self._other(buckets, prints)
+            buckets = _other(buckets, prints, len(self._slots))
         return False
 
     def delete(self, keys: np.ndarray) -> None:
         """Remove keys. They must have been inserted, or another key with the same fingerprint could go."""
-        prints, buckets = self._locate(keys)
+        prints, buckets = _locate(keys, len(self._slots))
         elsewhere = ~self._replace(buckets, prints, np.zeros_like(prints))
         prints, buckets = prints[elsewhere], buckets[elsewhere]
-        self._replace(self._other(buckets, prints), prints, np.zeros_like(prints))
-
-    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = scramble(keys)
-        return np.maximum(mixed >> 48, _EMPTY + 1).astype(_FINGERPRINT), (mixed % len(self._slots)).astype(np.int64)
-
-    def _other(self, buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
-        """The second bucket of a fingerprint, given either of its two."""
-        return buckets ^ (scramble(prints) % len(self._slots)).astype(np.int64)
+        self._replace(_other(buckets, prints, len(self._slots)), prints, np.zeros_like(prints))
 
     def _replace(self, buckets: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
         """Let each entry change one slot of its bucket from `old` to `new`, and tell which of them found one."""
@@ -84,3 +92,10 @@ class CuckooFilter:
             done[served] = True
             waiting = np.delete(waiting, first_in_bucket)
         return done
+
+
+def contained_in_shards(keys: np.ndarray, shards: np.ndarray, filters: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Probe each key's own shard in one step. `filters` has all shards' filters, of `sizes` bytes, end to end."""
+    slots = np.frombuffer(filters, _FINGERPRINT).reshape(-1, _BUCKET_SLOTS)
+    n_buckets = sizes // slots[0].nbytes
+    return _contained(keys, slots, offsets_of(n_buckets)[shards], n_buckets[shards])

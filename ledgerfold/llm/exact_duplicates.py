@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import unused_name
-from ledgerfold.llm.cuckoo import CuckooFilter
+from ledgerfold.llm.cuckoo import CuckooFilter, contained_in_shards
 from ledgerfold.operators.combine import literal_rows, lookup
 from ledgerfold.scratch import materialize
 
@@ -81,16 +81,14 @@ class DigestIndex:
         """Add a column that is true for every text in the index, and false for nearly all others."""
         if (self.shards.agg(F.sum(F.length("slots"))).first()[0] or 0) > self.max_broadcast_bytes:
             return self._probe_at_shards(docs, column)
-        n_shards = self.n_shards
-        slots = docs.sparkSession.sparkContext.broadcast(dict(self.shards.select("shard", "slots").collect()))
+        stored, unused = dict(self.shards.select("shard", "slots").collect()), bytes(CuckooFilter())
+        filters = [stored.get(shard, unused) for shard in range(self.n_shards)]
+        shared = docs.sparkSession.sparkContext.broadcast((b"".join(filters), np.array([*map(len, filters)])))
 
         @F.arrow_udf("boolean")
         def contained(digests: pa.Array) -> pa.Array:
-            digests = digests.to_numpy()
-            shards, hits = digests % n_shards, np.zeros(len(digests), bool)
-            for shard in slots.value.keys() & set(shards.tolist()):
-                hits[shards == shard] = CuckooFilter(slots.value[shard]).contains(digests[shards == shard])
-            return pa.array(hits)
+            keys, (slots, sizes) = digests.to_numpy(), shared.value
+            return pa.array(contained_in_shards(keys, keys % len(sizes), slots, sizes))
 
         return docs.withColumn(column, contained(_digest()))
 
