@@ -16,6 +16,9 @@ from ledgerfold.functions.sql import identifier
 # Working arrays take many times the memory of the text they describe, so Spark's batches are sliced further.
 _SLICE_BYTES = 2 << 20
 
+# Spark's default of 64 MB is held several times over outside the heap, by every task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * _SLICE_BYTES
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as Python gets it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -36,7 +39,11 @@ def annotate(rows: DataFrame, schema: str, compute: Callable[..., Sequence], *in
     `compute` gets one Arrow array per input and returns one array or list per new column. The first
     input must be a string or binary that is never null; its size decides how rows are sliced. Only
     the inputs travel to Python, and nothing is shuffled.
+
+    A session that has not chosen a size for Arrow batches is given a small one, which changes no result.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
