@@ -90,11 +90,15 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_buckets(docs: DataFrame) -> DataFrame:
-    """One row per document and table. The `bucket` is a hash of two of its sorted half keys."""
+    """One row per document and table. The `bucket` is a hash of two of its sorted half keys.
+
+    Spark takes exploded rows to be as few as their documents. The hint keeps it from broadcasting them.
+    """
     return (
         docs.selectExpr("*", "posexplode(halves) AS (place, first_half)")
         .selectExpr("*", "explode(slice(halves, place + 2, size(halves))) AS second_half")
         .select(*docs.drop("halves").columns, F.xxhash64("first_half", "second_half").alias("bucket"))
+        .hint("merge")
     )
 
 
@@ -104,7 +108,7 @@ def _candidates(distinct_sets: DataFrame) -> DataFrame:
     A half key that nobody else has cannot be part of a shared table key. Most documents therefore cost one row
     per collection, and not one per table.
     """
-    halves = distinct_sets.select("doc_id", F.explode("halves").alias("half"))
+    halves = distinct_sets.select("doc_id", F.explode("halves").alias("half")).hint("merge")
     shared = halves.groupBy("half").count().where("count > 1")
     sharing = materialize(
         lookup(halves, shared, "half", "left_semi")
