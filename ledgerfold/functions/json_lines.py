@@ -82,7 +82,9 @@ def string_fields(line: Column | str) -> Column:
     parsed = (F.from_json(text, "map<string,string>", STRICT) for text in (line, with_strings_marked(line)))
 
     def strings(both: Column) -> Column:
-        return F.map_filter(last_wins(both[0]), lambda name, _: kinds(both[0], both[1])[name] == "string")
+        fields, their_kinds = last_wins(both[0]), kinds(both[0], both[1])
+        texts = F.map_zip_with(fields, their_kinds, lambda _, text, kind: F.when(kind == "string", text))
+        return F.map_filter(texts, lambda _, text: text.isNotNull())
 
     return F.when(is_one_object(line), F.transform(F.array(F.array(*parsed)), strings)[0])
 

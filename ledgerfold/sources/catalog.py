@@ -1,6 +1,7 @@
 """Publish tables in Spark's catalog, so that anyone can query them by name, and list what it holds."""
 
 import hashlib
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from threading import Lock
@@ -20,7 +21,7 @@ from ledgerfold.sources.tables import BATCH, AppendTable, SnapshotTable, Table
 # The property that marks an entry as ours, and tells which table and generation it was made for.
 _ORIGIN = "published.from"
 
-# The properties of a view that name the entry of its files, and repeat its comment.
+# The properties of a view that name the entries of its files, and repeat its comment.
 _FILES, _COMMENT = "published.files", "published.comment"
 
 # How Spark spells null in the name of a partition's folder.
@@ -105,7 +106,7 @@ class Namespace:
         files = self._files_entry(table, table.schema, layout, table.location)
         if table.partition_by and not table.is_new:
             self.spark.sql(f"ALTER TABLE {files} RECOVER PARTITIONS")
-        self._point_view(table, f"SELECT {_listed(table.schema.names)} FROM {files}", files, earlier)
+        self._point_view(table, f"SELECT {_listed(table.schema.names)} FROM {files}", [files], earlier)
 
     def _publish_batches(self, table: AppendTable, earlier: Mapping[str, str]) -> None:
         """Register the batches that are new as partitions. Folders that are known already are not listed again."""
@@ -118,24 +119,24 @@ class Namespace:
         for batch in sorted({f"{BATCH}={part}" for part in parts} - known):
             if clauses := " ".join(_partitions(location, batch, len(table.partition_by))):
                 self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {clauses}")
-        self._point_view(table, f"SELECT {columns} FROM {files}", files, earlier)
+        self._point_view(table, f"SELECT {columns} FROM {files}", [files], earlier)
 
     def _publish_layers(self, table: KeyedTable, earlier: Mapping[str, str]) -> None:
         """Register a view that lays the patch over the base and hides the deletes."""
-        base, *patches = table.folders() or [None]
-        visible = _listed([name for name in table.schema.names if name != IS_DELETE])
-        is_live = f"NOT {IS_DELETE}" if IS_DELETE in table.schema.names else "true"
-        if base is None:
-            nothing = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{table.schema.toDDL()}>>))"
-            self._point_view(table, f"SELECT {visible} FROM ({nothing})", "", earlier)
+        folders, schema = table.folders(), table.schema
+        visible = _listed([name for name in schema.names if name != IS_DELETE])
+        is_live = f"NOT {IS_DELETE}" if IS_DELETE in schema.names else "true"
+        if not folders:
+            nothing = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema.toDDL()}>>))"
+            self._point_view(table, f"SELECT {visible} FROM ({nothing})", [], earlier)
             return
-        layout = buckets.clause if (buckets := table.buckets_of(base)) else ""
-        files = self._files_entry(table, table.schema, layout, base)
-        layers = [files]
-        if patches:
-            keys, patch = _listed(table.keys), f"parquet.{identifier(*patches)}"
+        layout = buckets.clause if (buckets := table.buckets_of(folders[0])) else ""
+        base = self._files_entry(table, schema, layout, folders[0])
+        files = layers = [base]
+        if folders[1:]:
+            keys, patch = _listed(table.keys), self._files_entry(table, schema, "", folders[1])
             overridden = patch if buckets else f"(SELECT DISTINCT {keys} FROM {patch})"
-            layers = [patch, f"{files} ANTI JOIN {overridden} USING ({keys})"]
+            files, layers = [base, patch], [patch, f"{base} ANTI JOIN {overridden} USING ({keys})"]
         query = " UNION ALL ".join(f"SELECT {visible} FROM {layer} WHERE {is_live}" for layer in layers)
         self._point_view(table, query, files, earlier)
 
@@ -147,10 +148,10 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
         return name
 
-    def _point_view(self, table: Table, query: str, files: str, earlier: Mapping[str, str]) -> None:
-        """Switch a view to a query in one step, and drop the entry of the files that it read before."""
+    def _point_view(self, table: Table, query: str, files: list[str], earlier: Mapping[str, str]) -> None:
+        """Switch a view to a query in one step, and drop the entries of the files that it read before."""
         name, sql = self.qualified(table.name), self.spark.sql
-        properties = _description(table) | {_FILES: files, _COMMENT: table.comment}
+        properties = _description(table) | {_FILES: json.dumps(files), _COMMENT: table.comment}
         if earlier.get(_COMMENT) != table.comment:
             described = f"COMMENT {string(table.comment)} TBLPROPERTIES ({_assignments(properties)})"
             sql(f"CREATE OR REPLACE VIEW {name} {described} AS {query}")
@@ -158,8 +159,8 @@ class Namespace:
             sql(f"ALTER VIEW {name} AS {query}")
             if not properties.items() <= earlier.items():
                 sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({_assignments(properties)})")
-        if earlier.get(_FILES) not in (None, "", files):
-            sql(f"DROP TABLE IF EXISTS {earlier[_FILES]}")
+        for entry in set(json.loads(earlier.get(_FILES, "[]"))) - set(files):
+            sql(f"DROP TABLE IF EXISTS {entry}")
 
 
 def _partitions(location: Folder, path: str, depth: int) -> Iterator[str]:

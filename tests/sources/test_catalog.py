@@ -54,7 +54,7 @@ def test_a_name_switches_to_compacted_files_and_leaves_no_entry_behind(spark, tm
 
     assert published(namespace, table) == bag(rows * 2)
     assert spark.table(namespace.qualified("entries")).select(F.input_file_name()).distinct().count() == 2
-    assert len(spark.catalog.listTables(f"{namespace.name[:-1]}_files`")) == 1
+    assert sum(not entry.isTemporary for entry in spark.catalog.listTables(f"{namespace.name[:-1]}_files`")) == 1
 
 
 def test_a_name_can_be_moved_to_a_table_in_another_folder(spark, tmp_path, namespace):
