@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfold.banking.feeds import Feed
+from ledgerfold.banking.feeds import TRANSACTIONS, Feed
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.folders import Folder
 from ledgerfold.functions import utc
@@ -20,6 +20,8 @@ def apply_day_by_day(run: BankingRun, feed: Feed, raw: DataFrame) -> None:
 
     The earliest day comes first, and the table is current after each. A rerun takes only days that are new.
     """
+    if feed is TRANSACTIONS:
+        raise ValueError("The ledger is appended to, not merged, so the next update would add these rows again")
     history, flows, log = run.tables.raw(feed), run.flows[feed], _log_folder(run, feed)
     history.append_each(raw, utc.day("_load_timestamp").cast("string"))
 

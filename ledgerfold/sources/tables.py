@@ -280,7 +280,9 @@ class AppendTable(Table):
         loose = [part for part in parts if not (part.startswith(_COMPACTED) and is_settled(part))]
         if all(part.startswith(_COMPACTED) for part in loose):
             return
-        before = self._scan(loose).withColumn(_LABEL, F.coalesce(_LABEL, BATCH)).drop(BATCH)
+        # Opened after the listing, the table has every column that another writer gave these batches.
+        reopened = AppendTable(self.spark, self.root.path)
+        before = reopened._scan(loose).withColumn(_LABEL, F.coalesce(_LABEL, BATCH)).drop(BATCH)
         with self.root.staged(self._part(f"{_COMPACTED}{uuid.uuid4().hex}")) as draft:
             self._write(before, draft, rows_per_file)
             self._require_same_rows(before, self.spark.read.schema(before.schema).parquet(draft))

@@ -263,3 +263,13 @@ def test_a_small_merge_into_a_history_scans_the_base_once_and_slices_a_hot_key(s
     assert sum(len(above_scans(plan, of="-load")) for plan in plans) == 1
     assert "_slice" in plans[-1]
     assert bag(table.read()) == bag(cdc.history(changes, _SPEC))
+
+
+def test_compaction_keeps_a_column_that_another_writer_has_added_meanwhile(spark, path):
+    table = AppendTable(spark, path)
+    table.append(spark.range(1), "first")
+    AppendTable(spark, path).append(spark.range(1).selectExpr("id", "'new' AS note"), "second")
+
+    table.compact(rows_per_file=10)
+
+    assert bag(AppendTable(spark, path).read()) == bag([(0, None), (0, "new")])
