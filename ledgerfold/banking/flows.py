@@ -4,14 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructField, VariantType
 
 from ledgerfold.banking import schemas, silver
 from ledgerfold.banking.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from ledgerfold.banking.warehouse import StoredTable, Warehouse
 from ledgerfold.folders import Folder
 from ledgerfold.functions import utc
-from ledgerfold.functions.sql import identifier
 from ledgerfold.operators import cdc, quality, records
 from ledgerfold.operators.combine import lookup
 from ledgerfold.operators.quality import Rule
@@ -89,15 +88,11 @@ class FeedFlows:
         self._write_silver(self.feed.normalized(raw), label, outstanding=self._cleaning_rules)
 
     def carried(self, raw: DataFrame) -> DataFrame:
-        """The declared columns of raw changes, and with `carry_new_fields` also those that the feed has gained.
-
-        These break the last ties between changes: by name, and nested ones, as JSON text, after all others.
-        """
+        """The declared columns of raw changes, and with `carry_new_fields` the gained ones, nested as JSON text."""
         declared = self.feed.raw_schema.names
         gained = [column for column in raw.schema if column.name not in declared and self._settings.carry_new_fields]
-        ranked = sorted((isinstance(c.dataType, VariantType), records.json_name(c), identifier(c.name)) for c in gained)
-        values = (f"to_json({name}) AS {name}" if is_nested else name for is_nested, _, name in ranked)
-        return raw.selectExpr(*declared, *values)
+        values = (F.to_json(c.name).alias(c.name) if _is_nested(c) else c.name for c in gained)
+        return raw.select(*declared, *values)
 
     def silver_table(self) -> StoredTable:
         """The feed's silver table, with at least its declared columns."""
@@ -116,7 +111,15 @@ class FeedFlows:
         if feed is TRANSACTIONS:
             table.append(silver.ledger(passing, clock), label)
         else:
-            _MERGES[feed](table, silver.stamped(cdc.as_changes(passing, feed.spec), clock), label, feed.spec, count)
+            placed = cdc.as_changes(self._in_tie_order(passing), feed.spec)
+            _MERGES[feed](table, silver.stamped(placed, clock), label, feed.spec, count)
+
+    def _in_tie_order(self, changes: DataFrame) -> DataFrame:
+        """Gained columns break the last ties: by name, whenever they were added, and the nested ones last."""
+        gained = set(changes.columns) - set(self.feed.raw_schema.names)
+        columns = sorted(self._tables.raw(self.feed).schema, key=lambda c: (_is_nested(c), records.json_name(c)))
+        last = [column.name for column in columns if column.name in gained]
+        return changes.select(*changes.drop(*last).columns, *last) if last else changes
 
     def _accepted(self, changes: DataFrame) -> DataFrame:
         """The changes without those of the customer files that a recovery has set aside."""
@@ -127,3 +130,7 @@ class FeedFlows:
 
     def _enforced(self, rules: list[Rule]) -> list[Rule]:
         return rules if self._settings.stop_on_failure else quality.lenient(rules)
+
+
+def _is_nested(column: StructField) -> bool:
+    return isinstance(column.dataType, VariantType)

@@ -54,9 +54,11 @@ def test_each_update_takes_only_new_files_and_restates_the_reports(spark, settin
 
 
 def test_new_fields_reach_the_history_and_break_its_last_ties(spark, settings, tmp_path, first_files):
+    land(tmp_path / "customers", "0.json", customer(3, zone="x", aliases=[]))
     BankingRun(spark, settings).update()
 
-    tied = [customer(1, "U", "2024-02-01", points=n, aliases=[tag], is_active="no") for n, tag in ((10, "a"), (9, "b"))]
+    extras = [{"points": 10, "zone": "a", "aliases": ["a"]}, {"points": 9, "zone": "b", "aliases": ["b"]}]
+    tied = [customer(1, "U", "2024-02-01", is_active="no", **fields) for fields in extras]
     land(tmp_path / "customers", "2.json", *tied)
     BankingRun(spark, settings).update()
 
