@@ -4,19 +4,23 @@ Spark only knows of buckets through its catalog. So a folder gets an entry in th
 in which it is written or opened. Such an entry never owns the files.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerfold.functions.sql import identifier, string
 from ledgerfold.scratch import parquet_writer
 
 ROWS_PER_BUCKET = 2_000_000
 
+LANE = "_lane"
+
 # The greatest power of two within Spark's default limit. Beyond it, buckets grow instead.
 _MOST_BUCKETS = 65_536
 
@@ -32,34 +36,74 @@ def _passing_entry(spark: SparkSession) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Buckets:
-    """A number of buckets by the hash of some keys. One task reads a whole bucket, so no key may be hot."""
+    """A number of buckets by the hash of some keys.
+
+    One task reads a whole bucket. So the rows of the `hot` keys, given by their hashes, are dealt over `lanes`,
+    and the lane is bucketed by as well.
+    """
 
     keys: Sequence[str]
     count: int
+    hot: Sequence[int] = ()
+    lanes: int = 1
 
     @classmethod
     def sized(cls, keys: Sequence[str], most_rows: int) -> "Buckets":
         """Enough buckets, a power of two, for so many rows."""
         return cls(keys, min(1 << (most_rows // ROWS_PER_BUCKET).bit_length(), _MOST_BUCKETS))
 
+    def splitting_hot_keys(self, rows: DataFrame) -> "Buckets":
+        """This layout with lanes for every key that fills more than a bucket. There are fewer of those than buckets."""
+        if self.count == 1:
+            return self
+        sizes = rows.groupBy(F.expr(self._key_hash)).count().where(F.col("count") > ROWS_PER_BUCKET)
+        hot = dict(sizes.collect())
+        return replace(self, hot=sorted(hot), lanes=math.ceil(4 * max(hot.values(), default=1) / ROWS_PER_BUCKET))
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that are bucketed by."""
+        return [*self.keys, LANE] if self.hot else list(self.keys)
+
     @property
     def clause(self) -> str:
         """What `CREATE TABLE` needs to know of this layout."""
-        keys = ", ".join(map(identifier, self.keys))
-        return f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
+        columns = ", ".join(map(identifier, self.columns))
+        return f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {self.count} BUCKETS"
+
+    @property
+    def each_lane(self) -> list[str]:
+        """SQL for what a row must be given to meet all stored rows of its key: each lane that they may lie in."""
+        return [f"explode(sequence(0, {self._lanes_of_key} - 1)) AS {LANE}"] if self.hot else []
+
+    def stored_schema(self, schema: StructType) -> StructType:
+        """The columns of the files."""
+        return StructType([*schema, StructField(LANE, IntegerType())]) if self.hot else schema
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write one sorted file per bucket into a new folder."""
-        writer = parquet_writer(rows.repartition(self.count, *self.keys))
+        if self.hot:
+            rows = rows.selectExpr("*", f"pmod(hash(*), {self._lanes_of_key}) AS {LANE}")
+        writer = parquet_writer(rows.repartition(self.count, *self.columns))
         with _passing_entry(rows.sparkSession) as name:
-            writer.bucketBy(self.count, *self.keys).sortBy(*self.keys).saveAsTable(name, path=folder)
+            writer.bucketBy(self.count, *self.columns).sortBy(*self.columns).saveAsTable(name, path=folder)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        """A scan of such a folder that Spark knows to be partitioned by the keys."""
+        """A scan of such a folder that Spark knows to be partitioned by `columns`."""
+        columns = self.stored_schema(schema).toDDL()
         with _passing_entry(spark) as name:
-            spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {self.clause} LOCATION {string(folder)}")
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {self.clause} LOCATION {string(folder)}")
             return spark.table(name)
 
     def join(self, scan: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join so that only `other` moves. Spark would else shuffle the scan to match a side with more partitions."""
-        return scan.join(other.repartition(self.count, *self.keys), list(self.keys), how)
+        dealt = other.selectExpr("*", *self.each_lane).repartition(self.count, *self.columns)
+        return scan.join(dealt, self.columns, how)
+
+    @property
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(map(identifier, self.keys))})"
+
+    @property
+    def _lanes_of_key(self) -> str:
+        return f"if({self._key_hash} IN ({', '.join(map(str, self.hot))}), {self.lanes}, 1)"

@@ -130,13 +130,16 @@ class Namespace:
             nothing = f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema.toDDL()}>>))"
             self._point_view(table, f"SELECT {visible} FROM ({nothing})", [], earlier)
             return
-        layout = buckets.clause if (buckets := table.buckets_of(folders[0])) else ""
-        base = self._files_entry(table, schema, layout, folders[0])
+        buckets = table.buckets_of(folders[0])
+        base = self._files_entry(table, buckets.stored_schema(schema), buckets.clause, folders[0])
         files = layers = [base]
         if folders[1:]:
-            keys, patch = _listed(table.keys), self._files_entry(table, schema, "", folders[1])
-            overridden = patch if buckets else f"(SELECT DISTINCT {keys} FROM {patch})"
-            files, layers = [base, patch], [patch, f"{base} ANTI JOIN {overridden} USING ({keys})"]
+            patch, columns = self._files_entry(table, schema, "", folders[1]), _listed(buckets.columns)
+            overridden = (
+                f"SELECT /*+ REPARTITION({buckets.count}, {columns}) */ {', '.join(['*', *buckets.each_lane])} "
+                f"FROM (SELECT DISTINCT {_listed(table.keys)} FROM {patch})"
+            )
+            files, layers = [base, patch], [patch, f"{base} ANTI JOIN ({overridden}) USING ({columns})"]
         query = " UNION ALL ".join(f"SELECT {visible} FROM {layer} WHERE {is_live}" for layer in layers)
         self._point_view(table, query, files, earlier)
 

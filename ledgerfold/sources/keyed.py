@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.folders import Folder
 from ledgerfold.operators.cdc import IS_DELETE, without_deletes
-from ledgerfold.operators.combine import lookup, stack
+from ledgerfold.operators.combine import stack
 from ledgerfold.scratch import cached, materialized
-from ledgerfold.sources.buckets import Buckets
+from ledgerfold.sources.buckets import LANE, Buckets
 from ledgerfold.sources.tables import Table, safe_label
 
 # A batch with up to this share of the table's rows is merged without rewriting the table.
@@ -26,9 +27,9 @@ class Layers(NamedTuple):
     base: str
     base_rows: int
     base_columns: list[str]
+    buckets: Buckets
     patch: str | None = None
     rows_patched: int = 0
-    base_buckets: int | None = None
 
 
 class KeyedTable(Table):
@@ -39,8 +40,8 @@ class KeyedTable(Table):
     The base is rewritten for a large batch, for a new column, and once the patches have cost as much
     as rewriting it would.
 
-    If keys are `unique`, the base is bucketed by them, so that neither a small merge nor a read shuffles it.
-    A history is not bucketed, because one key may hold most of its rows and a bucket cannot be split.
+    The base is bucketed by the keys, so that neither a small merge nor a read shuffles it. Unless they are
+    `unique`, as they are not in a history, the rows of a hot key are dealt over many buckets.
 
     Rows flagged `is_delete` are stored, so that deletes stay in force against late changes, and
     hidden from readers.
@@ -70,10 +71,9 @@ class KeyedTable(Table):
         if self.holds(label):
             return
         layers, batch_rows = self._layers(self._writes()), batch.count() if batch_rows is None else batch_rows
-        if layers is None:
-            self._store_base(fold(batch), label, batch_rows)
-        elif self._needs_new_base(layers, batch) or batch_rows > _SMALL_BATCH_SHARE * layers.base_rows:
-            self._store_base(fold(stack([batch, self._resolved(layers)])), label, batch_rows, layers)
+        if layers is None or self._needs_new_base(layers, batch) or batch_rows > _SMALL_BATCH_SHARE * layers.base_rows:
+            rows, buckets = stack([batch, self._resolved(layers)]) if layers else batch, self._sized(layers, batch_rows)
+            self._store_base(fold(rows), label, buckets if self.unique else buckets.splitting_hot_keys(rows))
         elif self.unique:
             self._store_patch(fold(stack([batch, self._resolved(layers, keys_of=batch)])), label, layers)
         else:
@@ -94,7 +94,8 @@ class KeyedTable(Table):
         layers = self._layers(self._writes())
         if layers is None or self._needs_new_base(layers, rows):
             with cached(rows):
-                self._store_base(laid_over(self._resolved(layers)) if layers else rows, label, rows.count(), layers)
+                buckets = self._sized(layers, rows.count())
+                self._store_base(laid_over(self._resolved(layers)) if layers else rows, label, buckets)
         else:
             self._store_patch(laid_over(self._scan(layers.patch)) if layers.patch else rows, label, layers)
 
@@ -117,10 +118,9 @@ class KeyedTable(Table):
         """The folders of the base and, if there is one, the patch. A table without a merge has neither."""
         return self._folders(self._writes())
 
-    def buckets_of(self, base_folder: str) -> Buckets | None:
-        """How the base in this folder is bucketed, if it is."""
-        count = self._layers([base_folder.rpartition("/")[2]]).base_buckets
-        return Buckets(self.keys, count) if count else None
+    def buckets_of(self, base_folder: str) -> Buckets:
+        """How the base in this folder is bucketed."""
+        return self._layers([base_folder.rpartition("/")[2]]).buckets
 
     def superseded(self) -> list[str]:
         merges = self._writes()
@@ -131,32 +131,33 @@ class KeyedTable(Table):
     def _needs_new_base(self, layers: Layers, batch: DataFrame) -> bool:
         return layers.rows_patched >= layers.base_rows or not set(batch.columns) <= set(layers.base_columns)
 
-    def _store_base(self, rows: DataFrame, label: str, new_rows: int, old: Layers | None = None) -> None:
-        most_rows = new_rows + (old.base_rows + old.rows_patched if old else 0)
-        buckets = Buckets.sized(self.keys, most_rows) if self.unique else None
-        count = buckets.count if buckets else None
-        self._store(rows, label, buckets, lambda name, written: Layers(name, written, rows.columns, base_buckets=count))
+    def _sized(self, old: Layers | None, new_rows: int) -> Buckets:
+        return Buckets.sized(self.keys, new_rows + (old.base_rows + old.rows_patched if old else 0))
+
+    def _store_base(self, rows: DataFrame, label: str, buckets: Buckets) -> None:
+        self._store(rows, label, buckets.write, lambda name, count: Layers(name, count, rows.columns, buckets))
 
     def _store_patch(self, rows: DataFrame, label: str, old: Layers) -> None:
         spent = old.rows_patched
-        self._store(rows, label, None, lambda name, written: old._replace(patch=name, rows_patched=spent + written))
+        self._store(rows, label, self._write, lambda name, count: old._replace(patch=name, rows_patched=spent + count))
 
     def _store(
-        self, rows: DataFrame, label: str, buckets: Buckets | None, layers: Callable[[str, int], Layers]
+        self, rows: DataFrame, label: str, write: Callable[[DataFrame, str], None], after: Callable[[str, int], Layers]
     ) -> None:
-        """Write the next folder, with the `layers` that follow from its name and its number of rows."""
+        """Write the next folder. `after` gives the layers that follow from its name and its number of rows."""
         name, seen = f"{self._next_number()}-{safe_label(label)}", Observation()
         with self.root.staged(f"{self._rows}/{name}") as draft:
-            write = buckets.write if buckets else self._write
             write(rows.observe(seen, F.count("*").alias("rows")), draft)
-            Folder(self.spark, draft).write_text(_LAYERS_FILE, json.dumps(layers(name, seen.get["rows"])._asdict()))
+            layers = after(name, seen.get["rows"])
+            Folder(self.spark, draft).write_text(_LAYERS_FILE, json.dumps(layers._asdict(), default=asdict))
             self.declare(rows.schema)
 
     def _layers(self, merges: Sequence[str]) -> Layers | None:
         """The layers after the last of these merges."""
         if not merges:
             return None
-        return Layers(**json.loads(self.root.read_text(f"{self._rows}/{merges[-1]}/{_LAYERS_FILE}")))
+        stored = json.loads(self.root.read_text(f"{self._rows}/{merges[-1]}/{_LAYERS_FILE}"))
+        return Layers(**stored | {"buckets": Buckets(**stored["buckets"])})
 
     def _folders(self, merges: Sequence[str]) -> list[str]:
         layers = self._layers(merges)
@@ -166,20 +167,17 @@ class KeyedTable(Table):
         """The patch with the base rows that it does not override, or only those with a key in `keys_of`."""
         if layers is None:
             return self._empty()
-        buckets = Buckets(self.keys, layers.base_buckets) if layers.base_buckets else None
-        if buckets and (layers.patch or keys_of is not None):
-            base = buckets.read(self.spark, self._folder(layers.base), self.schema)
-        else:
-            base = self._scan(layers.base)
+        if layers.patch is None and keys_of is None:
+            return self._scan(layers.base)
+        base = layers.buckets.read(self.spark, self._folder(layers.base), self.schema)
         if keys_of is not None:
-            wanted = keys_of.select(*self.keys).distinct()
-            base = buckets.join(base, wanted, "left_semi") if buckets else lookup(base, wanted, self.keys, "left_semi")
+            base = layers.buckets.join(base, keys_of.select(*self.keys).distinct(), "left_semi")
         if layers.patch is None:
             return self._in_declared_order(base)
         patch = self._scan(layers.patch)
-        if buckets:
+        if self.unique:
             return patch.unionByName(base.join(patch, self.keys, "left_anti"))
-        return patch.unionByName(lookup(base, patch.select(*self.keys).distinct(), self.keys, "left_anti"))
+        return patch.unionByName(layers.buckets.join(base, patch.select(*self.keys).distinct(), "left_anti").drop(LANE))
 
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._folder(name))

@@ -11,6 +11,7 @@ from ledgerfold.operators import cdc, layout
 from ledgerfold.operators.quality import RuleCount
 from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
 from ledgerfold.sources import buckets
+from ledgerfold.sources.catalog import Namespace
 from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable, MissingTable, ProtectedTable, SnapshotTable
 from ledgerfold.streaming import writers
@@ -252,17 +253,25 @@ def test_neither_a_small_merge_nor_a_read_shuffles_the_base_of_a_current_state(s
     assert latest == bag((key, 0 if key < 980 else 2 if key < 995 else 1) for key in range(1010))
 
 
-def test_a_small_merge_into_a_history_scans_the_base_once_and_slices_a_hot_key(spark, path):
-    table = KeyedTable(spark, path, ["id"], unique=False)
+def test_a_history_splits_its_hot_key_and_is_scanned_once_and_not_shuffled_by_a_small_merge(spark, path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    table, namespace = KeyedTable(spark, path, ["id"], unique=False), Namespace(spark, "test_history", f"{path}-names")
     changes = cdc.as_changes(spark.range(1000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS seq"), _SPEC)
     writers.merge_history(table, changes.where("seq != 600"), "load", _SPEC)
-
-    with session_settings(spark, _NO_BROADCASTS | {HOT_KEY_ROWS_SETTING: "50"}), executed_plans(spark) as plans:
-        writers.merge_history(table, changes.where("seq = 600"), "late", _SPEC)
-
-    assert sum(len(above_scans(plan, of="-load")) for plan in plans) == 1
-    assert "_slice" in plans[-1]
-    assert bag(table.read()) == bag(cdc.history(changes, _SPEC))
+    assert layout.file_statistics(spark.read.parquet(*table.folders()), []).first().largest_file_rows < 200
+
+    with session_settings(spark, _NO_BROADCASTS | {HOT_KEY_ROWS_SETTING: "50"}):
+        with executed_plans(spark) as merging:
+            writers.merge_history(table, changes.where("seq IN (600, 601)"), "late", _SPEC)
+        namespace.publish(table)
+        with executed_plans(spark) as reading:
+            by_folder, by_name = bag(table.read()), bag(spark.table(namespace.qualified(table.name)))
+
+    for plans, scans in ((merging, 1), (reading, 2)):
+        steps = [step for plan in plans for step in above_scans(plan, of="-load")]
+        assert len(steps) == scans and not any("Exchange" in step for step in steps)
+    assert any("_slice" in plan for plan in merging)
+    assert by_folder == by_name == bag(cdc.history(changes, _SPEC))
 
 
 def test_compaction_keeps_a_column_that_another_writer_has_added_meanwhile(spark, path):
