@@ -1,14 +1,19 @@
 """Finding the passages of a corpus that repeat benchmark items, with an Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z are lowered, and words are the runs of digits, letters and
-non-ASCII characters. Every window of consecutive item words is a pattern of one automaton, which is broadcast
-and reads each document once. The corpus is not shuffled.
+non-ASCII characters. One automaton over the items is broadcast and reads each document once, so the corpus is
+not shuffled.
+
+With every window of 13 words as a pattern, the automaton would hold the benchmark 13 times over. Its patterns are
+anchors instead: five words out of every nine, which leaves a whole anchor in each window. Where it finds one, the
+windows around that place are looked up exactly.
 """
 
 import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 import ahocorasick
@@ -22,9 +27,13 @@ from ledgerfold.scratch import materialize
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# An automaton has at most one state per pattern byte, and takes about 70 bytes per state in each Python worker.
-# So this many bytes, some 50,000 windows, suit small executors. Raise the bound as far as memory allows.
-MAX_PATTERN_BYTES = 4_000_000
+# This much memory in each Python worker suits small executors. It holds some 500,000 windows.
+MAX_MEMORY_BYTES = 256 << 20
+
+# What a worker spends on one byte of a pattern, and on one window besides its text.
+_STATE_BYTES, _WINDOW_BYTES = 70, 200
+
+_ANCHOR_WORDS = 5
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMALISE = bytes.maketrans(
@@ -45,13 +54,53 @@ def _spaced(words: Sequence[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
+@dataclass
+class _Matcher:
+    """An automaton from anchors to their number of words, the items of each window, and the memory of both."""
+
+    window_words: int
+    automaton: ahocorasick.Automaton = field(default_factory=ahocorasick.Automaton)
+    items_of: dict[str, list[str | None]] = field(default_factory=dict)
+    memory: int = 0
+
+    def add(self, item_id: str | None, words: Sequence[bytes], first: int) -> None:
+        """Add the window that starts at an item's word `first`. An item shorter than a window is its own anchor."""
+        window = words[first : first + self.window_words]
+        width = len(window) if len(window) < self.window_words else min(_ANCHOR_WORDS, len(window))
+        start = -first % (len(window) - width + 1)
+        anchor, text = _spaced(window[start : start + width]), _spaced(window)
+        if self.automaton.add_word(anchor, width):
+            self.memory += _STATE_BYTES * len(anchor)
+        self.items_of.setdefault(text, []).append(item_id)
+        self.memory += _WINDOW_BYTES + len(text)
+
+    def finished(self) -> "_Matcher":
+        self.automaton.make_automaton()
+        return self
+
+    def find(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """The first word and the exclusive end of each occurrence of a window, and the ids of their items."""
+        text = _spaced(words)
+        anchors = list(self.automaton.iter(text)) if self.items_of else []
+        if not anchors:
+            return [], set()
+        spaces, around = list(accumulate((len(word) + 1 for word in words), initial=0)), set()
+        for last_space, width in anchors:
+            end = bisect_left(spaces, last_space)
+            firsts = range(max(end - self.window_words, 0), min(end - width, len(words) - self.window_words) + 1)
+            around.update([(end - width, end)], ((first, first + self.window_words) for first in firsts))
+        candidates = (((first, end), text[spaces[first] : spaces[end] + 1]) for first, end in around)
+        found = {place: window for place, window in candidates if window in self.items_of}
+        return list(found), set().union(*(self.items_of[window] for window in set(found.values()))) - {None}
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
     contaminated_percent: int = CONTAMINATED_PERCENT,
-    max_pattern_bytes: int = MAX_PATTERN_BYTES,
+    max_memory_bytes: int = MAX_MEMORY_BYTES,
 ) -> DataFrame:
     """Add to each document what it shares with the `fields` of a benchmark, such as its question and answer.
 
@@ -64,65 +113,51 @@ def find_contamination(
     an item with a null id causes hits but is not listed. An empty benchmark hits nothing. Every document row,
     repeated or not and of any length, gives one row, with its other columns unless a result has their name.
 
-    Windows beyond `max_pattern_bytes` go into further automata. Each costs one more pass, and changes no result.
+    Windows beyond `max_memory_bytes` go into further automata. Each costs one more pass, and changes no result.
     """
     key, none_yet = unused_name(docs, "text_digest"), {name: F.array().cast(kind) for name, kind in _FOUND.items()}
     digest, hits = F.sha2(whole_text(), 256).alias(key), []
-    automata = _automata(benchmark, fields, window_words, max_pattern_bytes)
-    automaton = next(automata)
-    for following in automata:
-        found = _scan(docs.select("text").withColumns(none_yet), automaton).where("n_hit > 0")
+    matchers = _matchers(benchmark, fields, window_words, max_memory_bytes)
+    matcher = next(matchers)
+    for following in matchers:
+        found = _scan(docs.select("text").withColumns(none_yet), matcher).where("n_hit > 0")
         hits.append(materialize(found.select(digest, *_FOUND).distinct(), "contamination"))
-        automaton = following
+        matcher = following
 
     docs = docs.withColumns(none_yet)
     if hits:
         earlier = stack(hits).groupBy(key).agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _FOUND))
         docs = lookup(docs.drop(*_FOUND).select("*", digest), earlier, key, "left").drop(key)
     contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {contaminated_percent} * n_words")
-    return _scan(docs, automaton).withColumn("contaminated", contaminated)
+    return _scan(docs, matcher).withColumn("contaminated", contaminated)
 
 
-def _automata(
-    benchmark: DataFrame, fields: Sequence[str], window_words: int, max_pattern_bytes: int
-) -> Iterator[ahocorasick.Automaton]:
-    """At least one automaton. The value of a pattern is its number of words and the ids of its items."""
+def _matchers(benchmark: DataFrame, fields: Sequence[str], window_words: int, max_bytes: int) -> Iterator[_Matcher]:
+    """All windows of a benchmark, in as few matchers as the bound allows, but at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(whole_text, fields))))
-    automaton, pattern_bytes = ahocorasick.Automaton(), 0
+    matcher = _Matcher(window_words)
     for item_id, text in items.toLocalIterator():
         words = _words(text)
-        width = min(window_words, len(words))
-        for first in range(len(words) - width + 1 if words else 0):
-            pattern = _spaced(words[first : first + width])
-            if pattern not in automaton:
-                if pattern_bytes and pattern_bytes + len(pattern) > max_pattern_bytes:
-                    yield automaton
-                    automaton, pattern_bytes = ahocorasick.Automaton(), 0
-                automaton.add_word(pattern, (width, set()))
-                pattern_bytes += len(pattern)
-            if item_id is not None:
-                automaton.get(pattern)[1].add(item_id)
-    yield automaton
-
-
-def _scan(docs: DataFrame, automaton: ahocorasick.Automaton) -> DataFrame:
-    """Add the matches of one automaton to the `item_ids` and `passages` found so far."""
-    automaton.make_automaton()
-    shared = docs.sparkSession.sparkContext.broadcast(automaton) if len(automaton) else None
+        for first in range(max(len(words) - window_words, 0) + 1 if words else 0):
+            if matcher.memory > max_bytes:
+                yield matcher.finished()
+                matcher = _Matcher(window_words)
+            matcher.add(item_id, words, first)
+    yield matcher.finished()
+
+
+def _scan(docs: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Add what one matcher finds to the `item_ids` and `passages` found so far."""
+    # A broadcast carries no class definitions, so only the fields travel with it.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(matcher))
 
     def scan(text: str, earlier_items: list[str] | None, earlier_passages: list[dict] | None) -> tuple:
-        words, items = _words(text), set(earlier_items or ())
-        windows = [(passage["first_word"], passage["end_word"]) for passage in earlier_passages or ()]
-        if matches := shared and list(shared.value.iter(_spaced(words))):
-            spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
-            for last_space, (width, item_ids) in matches:
-                end_word = bisect_left(spaces, last_space)
-                windows.append((end_word - width, end_word))
-                items |= item_ids
-        runs = _merged(windows)
+        words = _words(text)
+        windows, items = _Matcher(**shared.value).find(words)
+        runs = _merged(windows + [(passage["first_word"], passage["end_word"]) for passage in earlier_passages or ()])
         spans = [word.span() for word in _WORD.finditer(text)] if runs else []
         passages = [(first, end, spans[first][0], spans[end - 1][1]) for first, end in runs]
-        return len(words), sum(end - first for first, end in runs), sorted(items), passages
+        return len(words), sum(end - first for first, end in runs), sorted(items.union(earlier_items or ())), passages
 
     schema = f"n_words long, n_hit long, item_ids array<string>, passages {_PASSAGES}"
     return annotate(docs, schema, each_row(scan), whole_text(), F.col("item_ids"), F.col("passages"))

@@ -33,8 +33,8 @@ def test_twelve_words_are_no_hit_and_a_twentieth_contaminates(spark):
     ]
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [10**6, 400])
-def test_overlapping_windows_agree_with_brute_force_in_one_automaton_or_several(spark, max_pattern_bytes):
+@pytest.mark.parametrize("max_memory_bytes", [10**6, 4000])
+def test_overlapping_windows_agree_with_brute_force_in_one_automaton_or_several(spark, max_memory_bytes):
     chance = random.Random(3)
 
     def babble(count):
@@ -46,12 +46,34 @@ def test_overlapping_windows_agree_with_brute_force_in_one_automaton_or_several(
     texts += [None, "", "...", items[1][1]]
 
     benchmark = frame(spark, items, BENCHMARK)
-    found = by_id(find_contamination(documents(spark, texts), benchmark, max_pattern_bytes=max_pattern_bytes))
+    found = by_id(find_contamination(documents(spark, texts), benchmark, max_memory_bytes=max_memory_bytes))
 
     results = {doc_id: (row["n_words"], row["n_hit"], row["item_ids"]) for doc_id, row in found.items()}
     assert results == contamination_by_brute_force(dict(enumerate(texts)), items)
 
 
+@pytest.mark.parametrize("window_words", [1, 4, 5, 6, 13])
+def test_every_window_is_found_wherever_it_starts_and_nothing_shorter_is(spark, window_words):
+    item = [f"w{place}" for place in range(40)]
+    windows = [item[first : first + window_words] for first in range(len(item) - window_words + 1)]
+    near_misses = [[*window[:gap], "x", *window[gap + 1 :]] for window in windows for gap in range(window_words)]
+    docs = documents(spark, [" ".join(words) for words in windows + near_misses])
+
+    found = by_id(find_contamination(docs, frame(spark, [(1, " ".join(item))], BENCHMARK), window_words=window_words))
+
+    assert [row["n_hit"] for _, row in sorted(found.items())] == [window_words] * len(windows) + [0] * len(near_misses)
+
+
+def test_a_benchmark_of_200_000_windows_takes_one_pass(spark):
+    items = [(number, prose(112, seed=number)) for number in range(2000)]
+    leak = " ".join(items[-1][1].split()[-20:])
+
+    found = find_contamination(documents(spark, [leak]), frame(spark, items, BENCHMARK))
+
+    assert "Join" not in final_plan(found)
+    assert (by_id(found)[0]["n_hit"], by_id(found)[0]["item_ids"]) == (20, ["1999"])
+
+
 @pytest.mark.parametrize(("items", "n_hit"), [([], 0), ([(None, "two words")], 2)])
 def test_an_empty_benchmark_and_an_item_without_id(spark, items, n_hit):
     found = by_id(find_contamination(documents(spark, ["Just two words"]), frame(spark, items, BENCHMARK)))[0]
