@@ -34,6 +34,17 @@ def test_pieces_at_and_beyond_the_widths_of_the_matrices(vocabulary, library_enc
     assert encoded(vocabulary, texts) == [library_encoding.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_like_the_library_does(vocabulary, library_encoding, plane):
+    characters = [chr(code) for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code < 0xE000]
+    # After a letter or a number, 's is one token. A symbol takes the apostrophe away from it.
+    texts = [f"{character}'s" for character in characters]
+
+    found = zip(texts, encoded(vocabulary, texts))
+
+    assert [ascii(text) for text, ids in found if ids != library_encoding.encode_ordinary(text)] == []
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     small = bpe.Vocabulary(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258})
 
