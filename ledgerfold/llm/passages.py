@@ -1,4 +1,4 @@
-"""Removing repeated passages, by hashing the paragraphs, lines or sentences of the whole corpus.
+"""Removing repeated passages, by hashing the paragraphs, lines or clauses of the whole corpus.
 
 Only digests are grouped. The earliest occurrence is found by an aggregate, so a unit that a third of the corpus
 shares shrinks to one row per task before the shuffle. Each document is then told which of its units came first, so
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.batches import annotate, each_row, unused_name, whole_text
-from ledgerfold.llm.units import CUT_TEXT, SENTENCE_END, digest_of, units_of, without
+from ledgerfold.llm.units import CLAUSE_END, CUT_TEXT, count_words, digest_of, units_of, without
 from ledgerfold.operators.combine import lookup
 
 MIN_PASSAGE_WORDS = 25
@@ -21,14 +21,14 @@ MIN_PASSAGE_WORDS = 25
 
 def remove_repeated_passages(
     docs: DataFrame,
-    unit_end: re.Pattern = SENTENCE_END,
+    unit_end: re.Pattern = CLAUSE_END,
     min_words: int = MIN_PASSAGE_WORDS,
     rank: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit in `text`, cut later ones, and add their `removed_spans`.
 
     `unit_end` is one of the patterns in `units`. The default ends a unit at a line break and also at the end of
-    a sentence, which finds passages that were pasted into the middle of a line. Neighbouring repeats and the
+    a clause, which finds passages that were pasted into the middle of a line. Neighbouring repeats and the
     white space between them form a passage. Only passages of `min_words` or more are cut, so that a common short
     sentence stays in its prose. Spans count the code points of the original text.
 
@@ -60,7 +60,7 @@ def remove_repeated_passages(
             if not is_original:
                 spans = [span for _, span in run]
                 passages.append((spans[0][0], spans[-1][1]))
-        return without(text, [(start, end) for start, end in passages if len(text[start:end].split()) >= min_words])
+        return without(text, [(start, end) for start, end in passages if count_words(text[start:end]) >= min_words])
 
     marked = lookup(docs.withColumn(key, document), earliest, key, "left")
     return annotate(marked, CUT_TEXT, each_row(cut), whole_text(), F.col(firsts)).drop(key, firsts)

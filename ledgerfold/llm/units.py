@@ -1,4 +1,4 @@
-"""Cutting texts into paragraphs, lines or sentences, and removing some of them again."""
+"""Cutting texts into paragraphs, lines, sentences or clauses, and removing some of them again."""
 
 import re
 from collections.abc import Iterator
@@ -9,6 +9,17 @@ import xxhash
 PARAGRAPH_END = re.compile(r"\n\s*\n")
 LINE_END = re.compile(r"\n")
 SENTENCE_END = re.compile(r"[\n.!?。！？](?:(?<=\n)|[ \t\r]*\n|[ \t]+|(?<=[。！？]))")
+# A mark ends a clause only 20 characters or more after the last one. Shorter units recur by chance, and a run
+# of them would pass for a copied passage.
+CLAUSE_END = re.compile(
+    r"""[\n.!?,;:。！？] (?: (?<=\n)
+                         | (?<=[。！？]) [ \t\r]*\n?
+                         | (?<=[^\n.!?,;:]{20}.) [.!?]*+ (?:[ \t\r]*\n|[ \t]+) )""",
+    re.VERBOSE,
+)
+
+# Kana and ideographs, which are written without spaces.
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 
 CUT_TEXT = "text string, removed_spans array<struct<start: int, end: int>>"
 
@@ -27,6 +38,12 @@ def digest_of(unit: str) -> bytes:
     return xxhash.xxh3_128_digest(" ".join(unit.lower().split()).encode())
 
 
+def count_words(passage: str) -> int:
+    """The words between white space. In Chinese and Japanese, two characters count as one."""
+    spaced, characters = _UNSPACED.subn(" ", passage)
+    return len(spaced.split()) + characters // 2
+
+
 def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """The values of `CUT_TEXT`: what is left of a text without some ascending spans, and those spans."""
     bounds = [0, *(bound for span in spans for bound in span), len(text)]

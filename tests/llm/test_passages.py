@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm import jobs
 from ledgerfold.llm.passages import remove_repeated_passages
-from ledgerfold.llm.units import LINE_END, PARAGRAPH_END, SENTENCE_END, units_of
+from ledgerfold.llm.units import CLAUSE_END, LINE_END, PARAGRAPH_END, SENTENCE_END, units_of
 from tests.llm.corpus import by_id, documents, prose, sample_table
 from tests.support import bag, frame
 
@@ -24,6 +24,35 @@ def test_sentences_end_at_marks_and_line_breaks():
     assert found == ["One. ", "Two!\n", "v1.2 three\n", "四。", "五"]
 
 
+def test_clauses_end_at_marks_unless_they_are_short():
+    clauses = ["Yes. Well, a clause that is long enough, ", "and so is this next one?! \n", "no, 1.5\n", "四。", "五"]
+    text = "".join(clauses)
+
+    assert [text[start:end] for start, end in units_of(text, CLAUSE_END)] == clauses
+
+
+def test_a_part_of_one_long_sentence_goes(spark):
+    passage = "".join(f"{prose(10, seed)}, " for seed in range(5))
+    texts = [f"{prose(9, seed)}; {passage}{prose(9, seed + 50)}." for seed in (20, 21)]
+
+    assert texts_of(remove_repeated_passages(documents(spark, texts))) == [texts[0], texts[1].replace(passage, "")]
+
+
+def test_known_exclamations_in_a_new_order_are_no_passage_but_a_copy_of_them_is(spark):
+    shouts = [f"NO{number}!! " for number in range(40)]
+    texts = ["".join(shouts), "".join(reversed(shouts)), "".join(shouts)]
+
+    assert texts_of(remove_repeated_passages(documents(spark, texts))) == [*texts[:2], ""]
+
+
+def test_a_passage_without_spaces_is_measured_by_its_characters(spark):
+    short, long = "春夏秋冬。", "".join(f"{character * 12}。" for character in "山川草木花")
+
+    found = remove_repeated_passages(documents(spark, [short + long, f"甲。{long}乙。{short}"]))
+
+    assert texts_of(found) == [short + long, f"甲。乙。{short}"]
+
+
 def test_lines_are_compared_without_case_and_spacing(spark):
     texts = ["Alpha beta\n\nown\nalpha beta", "😀 new\n  ALPHA \t beta\r\n\nend"]
 
