@@ -11,33 +11,20 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.arrays import binary_array, bytes_and_offsets, offsets_of, ranges
 from ledgerfold.llm.batches import annotate, whole_text
+from ledgerfold.llm.pieces import SPLIT_PATTERN, Splitter
 
-# The split pattern that belongs to the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# The letters and numbers that Unicode added after version 16. The tiktoken library takes them for symbols.
-_NEWER_CODE_POINTS = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
-    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
-    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
-    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
-    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-""".split()
-_NEWER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in _NEWER_CODE_POINTS) + "]"
-
 UINT16, UINT32 = np.dtype("<u2"), np.dtype("<u4")
 
 # Pads the rows of a matrix, and is the rank of a pair that makes no token.
@@ -87,7 +74,7 @@ class Vocabulary:
         if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("A vocabulary needs a token for every byte, and ranks that count up from 0")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
+        self._split = Splitter(pattern)
         self._tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pair_ranks = _PairRanks(ranks)
@@ -104,12 +91,10 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the offsets of each text's ids in them."""
-        has_newer = pc.match_substring_regex(pa.array(texts, pa.string()), _NEWER).to_pylist()
-        split = [self._split(text, newer) for text, newer in zip(texts, has_newer)]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        ids, starts, counts = self._encode_pieces(pieces.dictionary.cast(pa.binary()))
+        pieces, first_pieces = self._split(texts)
+        pieces = pieces.dictionary_encode()
+        ids, starts, counts = self._encode_pieces(pieces.dictionary)
         order = pieces.indices.to_numpy()
-        first_pieces = offsets_of([len(text_pieces) for text_pieces in split])
         return ids[ranges(starts[order], counts[order])], offsets_of(counts[order])[first_pieces]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -117,13 +102,6 @@ class Vocabulary:
         data, token_offsets = bytes_and_offsets(self._tokens.take(ids))
         return binary_array(data, token_offsets[offsets])
 
-    def _split(self, text: str, has_newer: bool) -> list[str]:
-        """The pieces of a text. A symbol stands in for each newer character while their bounds are found."""
-        if not has_newer:
-            return self._pattern.findall(text, concurrent=False)
-        masked = pc.replace_substring_regex(text, _NEWER, "\N{REPLACEMENT CHARACTER}").as_py()
-        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
-
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A buffer of ids, with the start and count of each piece's ids in it. They overwrite its bytes."""
         data, offsets = bytes_and_offsets(pieces)
