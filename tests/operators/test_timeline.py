@@ -82,3 +82,22 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, at):
     assert sum(task.rows for task in tasks) == 30_000
     assert max(task.n for task in tasks) == 10_000
     assert max(task.rows for task in tasks) < 3_000
+
+
+@pytest.mark.parametrize("size", [20_000, 80_000])
+@pytest.mark.parametrize("key", ["id div 4", "id div 100000"], ids=["ordinary keys", "a hot key"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        pytest.param(lambda part, line: line.running(part, n=Running("sum", "one")), id="running"),
+        pytest.param(lambda part, line: line.neighbours(part, ["one"]), id="neighbours"),
+    ],
+)
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, job, key, size):
+    rows = spark.range(size).selectExpr(f"{key} AS key", "id AS at", "1 AS one")
+
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "2000"}):
+        tasks = along_timelines(rows, ["key"], "at", job).withColumn("task", F.spark_partition_id()).toArrow()
+
+    assert tasks.num_rows == size
+    assert max(bag(tasks.select(["task"])).values()) < 6_000
