@@ -75,7 +75,7 @@ def broken_life_cycles(feed: Feed, raw: DataFrame) -> DataFrame:
     def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
         one_second = Window.partitionBy(key, "op_ts")
         steps = (
-            rows.distinct()
+            timeline.by_instant(rows.distinct())
             .withColumn("source_ts", F.when(F.every(F.isnotnull("source_ts")).over(one_second), F.col("source_ts")))
             .groupBy(key, "op_ts", "source_ts")
             .agg(F.expr("any(op_type = 'I') AS inserts"), F.expr("any(op_type = 'D') AS deletes"))
@@ -84,7 +84,8 @@ def broken_life_cycles(feed: Feed, raw: DataFrame) -> DataFrame:
         earlier = timeline.running(steps, earlier=Running("max", "after", strict=True))
         before = F.coalesce(F.lag("after").over(one_second.orderBy("source_ts")), "earlier")
         return (
-            earlier.withColumn("before", before)
+            timeline.by_instant(earlier)
+            .withColumn("before", before)
             .where("NOT (inserts AND deletes) AND inserts = if(before IS NULL, false, before.live)")
             .selectExpr(key, "op_ts", "before.op_ts AS previous_op_ts", "if(inserts, 'D', 'I') AS missing")
         )

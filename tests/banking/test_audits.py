@@ -1,5 +1,6 @@
 """Finding and repairing faults of the feeds, by worked examples."""
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -9,10 +10,11 @@ from ledgerfold.banking import arrivals, audits, schemas, screening
 from ledgerfold.banking.feeds import ACCOUNTS, TRANSACTIONS
 from ledgerfold.banking.run import BankingRun
 from ledgerfold.functions.utc import instant
+from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
 from ledgerfold.plans import checks
 from ledgerfold.plans.extract import SNAPSHOT_TIME, Extract
 from tests.banking.changes import account, books, customer, transaction
-from tests.support import bag, frame
+from tests.support import bag, executed_plans, frame, session_settings
 
 
 def test_a_heartbeat_ends_a_silence_and_a_dead_feed_is_silent_up_to_the_clock(spark):
@@ -66,6 +68,26 @@ def test_lost_inserts_and_deletes_show_in_the_changes_that_follow_them(spark):
     assert bag(findings) == bag([(2, "LOST_INSERT"), (3, "LOST_DELETE"), (4, "LOST_INSERT")])
 
 
+def test_life_cycles_are_judged_in_as_many_tasks_as_the_changes_fill(spark):
+    changes = spark.range(80_000).selectExpr(
+        "if(id < 40000, 0, id div 4) AS account_id",
+        "timestamp_seconds(id) AS op_ts",
+        "timestamp_seconds(id) AS source_ts",
+        "if(id IN (0, 20000) OR id > 40000 AND id % 4 = 0, 'I', 'U') AS op_type",
+    )
+
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "2000"}), executed_plans(spark) as plans:
+        found = bag(arrivals.broken_life_cycles(ACCOUNTS, changes).select("record_id", "finding"))
+
+    assert found == bag([(0, "LOST_DELETE"), (10_000, "LOST_INSERT")])
+    by_record, by_instant = (
+        [int(tasks) for tasks in re.findall(rf"Exchange hashpartitioning\({columns}, (\d+)\)", "".join(plans))]
+        for columns in (r"account_id#\w+", r"account_id#\w+, op_ts#\w+")
+    )
+    # The other shuffle by record carries just one row per slice of the busy account.
+    assert max(by_record) >= 18 and min(by_instant) >= 18
+
+
 def test_applying_the_corrections_makes_the_accounts_agree_with_the_snapshot(spark, settings):
     run = BankingRun(spark, settings)
     flows, table = run.flows[ACCOUNTS], run.tables.silver(ACCOUNTS)
