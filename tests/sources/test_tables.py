@@ -1,16 +1,18 @@
 """Stored tables: a write shows whole or not at all, and a repeated one changes nothing."""
 
+import random
 import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerfold.operators import cdc, layout
 from ledgerfold.operators.quality import RuleCount
 from ledgerfold.operators.timeline import HOT_KEY_ROWS_SETTING
-from ledgerfold.sources import buckets
+from ledgerfold.sources import buckets, keyed
 from ledgerfold.sources.catalog import Namespace
 from ledgerfold.sources.keyed import KeyedTable
 from ledgerfold.sources.tables import RESET_ALLOWED, AppendTable, MissingTable, ProtectedTable, SnapshotTable
@@ -253,6 +255,49 @@ def test_neither_a_small_merge_nor_a_read_shuffles_the_base_of_a_current_state(s
     assert latest == bag((key, 0 if key < 980 else 2 if key < 995 else 1) for key in range(1010))
 
 
+def test_a_small_merge_that_rewrites_the_base_neither_shuffles_it_nor_folds_its_other_rows(spark, path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 300)
+    table, seen = KeyedTable(spark, path, ["id"]), Observation()
+    table.merge(spark.range(1000).selectExpr("id", "1L AS n"), "load", summed, batch_rows=2000)
+    for number in range(4):
+        table.merge(spark.range(100).selectExpr(f"id + {number}00 AS id", "1L AS n"), f"day-{number}", summed)
+
+    with executed_plans(spark) as plans:
+        batch = spark.range(390, 410).selectExpr("id", "5L AS n")
+        table.merge(batch, "last", lambda rows: summed(rows).observe(seen, F.count("*").alias("keys")), 20)
+
+    assert [local(folder).name for folder in table.folders()] == ["000000005-last"]
+    assert seen.get["keys"] == 410
+    assert not any("ENSURE_REQUIREMENTS" in plan for plan in plans)
+    assert bag(table.read()) == bag((key, 1 + (key < 400) + 5 * (390 <= key < 410)) for key in range(1000))
+
+
+def test_a_base_has_a_bucket_for_every_core_as_far_as_its_rows_go(spark, path, monkeypatch):
+    monkeypatch.setattr(buckets, "FEWEST_ROWS_PER_BUCKET", 100)
+    cores = spark.sparkContext.defaultParallelism
+
+    for rows, files in ((150, 1), (300 * cores, cores)):
+        table = KeyedTable(spark, f"{path}-{rows}", ["id"])
+        table.merge(spark.range(rows).withColumn("n", F.lit(1)), "load", summed)
+        assert len(table.read().inputFiles()) == files
+
+
+@pytest.mark.parametrize("most_dealt", [5, 500], ids=["batches larger than a bucket", "batches that fit a bucket"])
+def test_a_growing_table_stays_current_through_late_changes_deletes_and_empty_batches(
+    spark, path, monkeypatch, most_dealt
+):
+    monkeypatch.setattr(buckets, "FEWEST_ROWS_PER_BUCKET", 90)
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", most_dealt)
+    table, pick, latest = KeyedTable(spark, path, ["id"]), random.Random(0).randrange, {}
+    days = [[(pick(260), pick(9), pick(4) == 0) for _ in range(size)] for size in (20, 0, 20, 20, 20, 20, 0, 20)]
+
+    for number, day in enumerate([[(key, 4, False) for key in range(200)], *days]):
+        writers.merge_current(table, frame(spark, day, "id int, seq int, is_delete boolean"), f"day-{number}", _SPEC)
+        for change in day:
+            latest[change[0]] = max(change, latest.get(change[0], change))
+        assert bag(table.with_deletes()) == bag(latest.values())
+
+
 def test_a_history_splits_its_hot_key_and_is_scanned_once_and_not_shuffled_by_a_small_merge(spark, path, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
     table, namespace = KeyedTable(spark, path, ["id"], unique=False), Namespace(spark, "test_history", f"{path}-names")
